@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxbeat.analytics import activity
 from rxbeat.functions.arithmetic import MONEY, crore, percent, ratio, sum_or_zero
 from rxbeat.functions.measures import coverage_rag, growth_pct
-from rxbeat.operators.combine import stack
+from rxbeat.operators.combine import literal_rows, stack
 from rxbeat.operators.ranking import short_list
 from rxbeat.sources.star import Source, open_star
 
@@ -18,7 +18,7 @@ def _roll_up_zones(rows: DataFrame, lower_levels: list[str], *measures: Column)
 
     Spark gives no total for no rows, so a blank row takes part and its own zone is dropped again.
     """
-    blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("zone_name"))
+    blank = literal_rows(rows.sparkSession, [{"zone_name": None}], "zone_name string")
     levels = stack([rows, blank]).rollup("zone_name", *lower_levels)
     totals = levels.agg((F.grouping("zone_name") == 1).alias("is_total"), *measures)
     return totals.where(F.col("is_total") | F.col("zone_name").isNotNull())

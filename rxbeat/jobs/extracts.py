@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.functions.arithmetic import or_zero, sum_if, sum_or_zero
-from rxbeat.operators.combine import as_rows, stack
+from rxbeat.operators.combine import literal_rows, stack
 from rxbeat.operators.profiling import value_counts
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import TABLES
@@ -33,8 +33,8 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
         for table in TABLES
         for name, kind in table.columns.items()
     ]
-    columns = stack([counts, as_rows(spark.range(1, numPartitions=1), declared)]).groupBy("table_name", "column_name")
-    return columns.agg(
+    columns = stack([counts, literal_rows(spark, declared, "table_name string, column_name string, is_text boolean")])
+    return columns.groupBy("table_name", "column_name").agg(
         sum_or_zero("rows").alias("row_count"),
         or_zero(sum_if(F.col("value").isNull(), "rows")).alias("null_count"),
         F.count("value").alias("distinct_count"),
@@ -47,4 +47,4 @@ def raw_csv_ingest(spark: SparkSession, source: Source, target: Location | None
 
     The profile equals that of the source, which is how the receiver can tell that nothing was lost.
     """
-    return column_profile(spark, export_csv(open_star(spark, source), target))
+    return column_profile(spark, export_csv(open_star(spark, source, strict=True), target))

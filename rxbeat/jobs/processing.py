@@ -49,7 +49,7 @@ def clean_all_tables(spark: SparkSession, source: Source, target: Location | Non
     The counts are taken from the files on both sides. Unlike task metrics, they stay right when
     a lost executor makes Spark repeat work.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source, strict=True)
     written = row_counts(publish_processed(star, target), "rows_out")
     delivered = [
         star.raw(table).agg(
@@ -80,6 +80,6 @@ def data_quality_report(spark: SparkSession, source: Source, target: Location |
     Failed checks raise nothing: they are logged, and ``exit_code`` is 1.
     """
     target = target or new_folder(spark, "validation")
-    processed = publish_processed(open_star(spark, source), f"{target}/processed")
+    processed = publish_processed(open_star(spark, source, strict=True), f"{target}/processed")
     checks, _ = validate(processed, f"{target}/quality")
     return summarise_checks(checks)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxbeat.jobs.processing import publish_processed, row_counts, validate
 from rxbeat.jobs.warehouse import warehouse_load
-from rxbeat.operators.combine import as_rows
+from rxbeat.operators.combine import literal_rows
 from rxbeat.sources.folders import Location
 from rxbeat.sources.scratch import new_folder
 from rxbeat.sources.star import Source, Star, open_star
@@ -36,8 +36,8 @@ class RunLog:
         self._draft.commit(run_id=self._run_id, entries=self._entries)
 
     def as_frame(self) -> DataFrame:
-        entries = as_rows(self._draft.spark.range(1, numPartitions=1), self._entries)
-        return entries.withColumn("row_count", F.col("row_count").cast("bigint"))
+        columns = "attempt int, stage string, status string, row_count bigint"
+        return literal_rows(self._draft.spark, self._entries, columns)
 
 
 def _total(counts: DataFrame, column: str) -> int:
@@ -64,7 +64,7 @@ def rebuild(
     default today's UTC date, reuses the stages that finished; a new id starts afresh. ``row_count``
     is the rows written by clean and load, and the checks that failed in validate.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source, strict=True)
     log = RunLog(spark, f"{target}/run_log", run_id or _today())
 
     if (rows := log.earlier_count("clean")) is None:

@@ -10,7 +10,7 @@ from rxbeat.functions.arithmetic import crore, or_zero, quotient
 from rxbeat.functions.measures import growth_pct, roi
 from rxbeat.operators.combine import as_rows, with_scalars
 from rxbeat.plans import opportunity
-from rxbeat.plans.segments import doctor_segments
+from rxbeat.plans.segments import segments_table
 from rxbeat.session import map_concurrently
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import COMPETITOR_RX, PRESCRIPTIONS, SPEND
@@ -65,12 +65,13 @@ def diagnostic_report(spark: SparkSession, source: Source, target: Location | No
     return draft.read("headline")
 
 
-def _register(star: Star, segments: Location | None) -> DataFrame:
-    spark = star.spark
-    doctors = Release(spark, segments).read("doctor_segments") if segments else doctor_segments(spark, star)
+def _register(star: Star, draft: Draft, segments: Location | None) -> DataFrame:
+    if segments is None:
+        draft.replace("doctor_segments", segments_table(star))
+    stored = draft if segments is None else Release(star.spark, segments)
     values = with_scalars(
-        opportunity.white_space_total(doctors),
-        opportunity.share_recapture(spark, star).select("recapture_cr"),
+        opportunity.white_space_total(stored.read("doctor_segments")),
+        opportunity.share_recapture(star.spark, star).select("recapture_cr"),
         opportunity.reallocation_gain(star),
     )
     levers = (
@@ -88,18 +89,19 @@ def opportunity_register(
     """Publish the value of the three growth levers as CSV, with the market, region, brand and channel tables.
 
     White space comes from the ``doctor_segments`` table published in the folder ``segments``, so
-    that the register agrees with what the field was given. Without one, that job runs first.
+    that the register agrees with what the field was given. Without one, the segments are built
+    first and published along with the register.
     """
     star = open_star(spark, source)
     star = star.staged(PRESCRIPTIONS, COMPETITOR_RX, SPEND, months=star.calendar.two_years)
+    draft = Draft(spark, target)
     tables = {
-        "opportunity_register": lambda: _register(star, segments),
+        "opportunity_register": lambda: _register(star, draft, segments),
         "market_by_area": lambda: market.market_by_area(spark, star),
         "region_quadrant": lambda: opportunity.region_quadrant(spark, star),
         "product_matrix": lambda: brands.product_matrix(spark, star),
         "channel_reallocation": lambda: marketing.channel_reallocation(spark, star),
     }
-    draft = Draft(spark, target)
     map_concurrently(spark, lambda name: draft.replace(name, tables[name](), "csv"), tables)
     draft.commit()
     return draft.read("opportunity_register")

@@ -58,19 +58,17 @@ def load_waves() -> Iterator[tuple[Table, ...]]:
 def _load_table(draft: Draft, table: Table, offered: DataFrame) -> None:
     """Send each row to the table or to its quarantine in one pass. Links must find a parent that was loaded."""
     links, columns = enforced_links(table), list(table.columns)
-    reason = F.concat_ws(
-        ", ",
-        *(F.when(rule.broken, f"{rule.kind}:{rule.column}") for rule in rules_of(table)),
-        *(F.when(is_orphan(link), f"link:{link.column}") for link in links),
-    )
+    faults = {f"{rule.kind}:{rule.column}": rule.broken for rule in rules_of(table)}
+    faults |= {f"link:{link.column}": is_orphan(link) for link in links}
+    reasons = ", ".join(f"if({found}, '{reason}', NULL)" for reason, found in faults.items())
     screened = with_parents(with_defaults(offered, table), links, lambda parent: draft.read(parent.name))
-    accepted = F.col("reject_reason") == ""
+    screened = screened.selectExpr("*", f"concat_ws(', ', {reasons}) AS reject_reason", "reject_reason = '' AS accepted")
     # A rejected row travels inside ``record``, so that an impossible month cannot become a partition.
-    routed = screened.withColumn("reject_reason", reason).select(
-        F.when(accepted, table.name).otherwise(quarantine_name(table)).alias("destination"),
-        *(F.when(accepted, F.col(name)).alias(name) for name in columns),
+    routed = screened.selectExpr(
+        f"if(accepted, '{table.name}', '{quarantine_name(table)}') AS destination",
+        *(f"if(accepted, {name}, NULL) AS {name}" for name in columns),
         "reject_reason",
-        F.when(~accepted, F.struct(*columns)).alias("record"),
+        f"if(accepted, NULL, struct({', '.join(columns)})) AS record",
     )
     partitions = ["month_id"] if table.is_fact else []
     if partitions:
@@ -95,7 +93,7 @@ def warehouse_load(spark: SparkSession, source: Source, target: Location | None
     and no enforced link dangles. It goes to ``<table>_rejected`` with the reasons. Facts are
     partitioned by month.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source, strict=True)
     draft = Draft(spark, target)
     for wave in load_waves():
         map_concurrently(spark, lambda table: _load_table(draft, table, star.table(table)), wave)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity
 from rxbeat.functions.arithmetic import or_zero, sum_if, sum_or_zero
-from rxbeat.operators.combine import as_rows, stack
+from rxbeat.operators.combine import literal_rows, stack
 from rxbeat.operators.series import fill_months
 from rxbeat.sources.schema import CHANNELS
 from rxbeat.sources.star import Source, Star, open_star
@@ -21,24 +20,16 @@ _SPENDS = [f"spend_{number}" for number in range(len(CHANNELS))]
 COLLINEARITY_TOLERANCE = 1e-11
 
 
-def _smallest_slopes(moments: Column) -> Column:
-    """Solve normal equations, given row by row with the right-hand side last, for the solution of least norm."""
-
-    @F.pandas_udf("array<double>")
-    def solve(systems: pd.Series) -> pd.Series:
-        def slopes(rows: np.ndarray) -> np.ndarray:
-            gram, target = np.vstack(rows)[:, :-1], np.vstack(rows)[:, -1]
-            # Rank is judged on standardised channels, so that a small budget is not mistaken for none.
-            scale = np.where(gram.diagonal() > 0, np.sqrt(gram.diagonal()), 1)
-            variances, mixes = np.linalg.eigh(gram / np.outer(scale, scale))
-            varies, mixes = variances > COLLINEARITY_TOLERANCE, mixes / scale[:, None]
-            fitted = mixes[:, varies] @ (mixes[:, varies].T @ target / variances[varies])
-            idle, _ = np.linalg.qr(mixes[:, ~varies])
-            return np.where(gram.diagonal() > 0, fitted - idle @ (idle.T @ fitted), 0.0)
-
-        return systems.map(slopes)
-
-    return solve(moments)
+def smallest_slopes(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Of the solutions to the normal equations ``gram @ slopes = target``, the one of least norm."""
+    used = gram.diagonal() > 0
+    # Rank is judged on standardised channels, so that a small budget is not mistaken for none.
+    scale = np.where(used, np.sqrt(gram.diagonal()), 1)
+    variances, mixes = np.linalg.eigh(gram / np.outer(scale, scale))
+    varies, mixes = variances > COLLINEARITY_TOLERANCE, mixes / scale[:, None]
+    fitted = mixes[:, varies] @ (mixes[:, varies].T @ target / variances[varies])
+    idle, _ = np.linalg.qr(mixes[:, ~varies])
+    return np.where(used, fitted - idle @ (idle.T @ fitted), 0.0)
 
 
 def _monthly_panel(star: Star) -> DataFrame:
@@ -66,17 +57,20 @@ def marketing_mix_model(spark: SparkSession, source: Source) -> DataFrame:
     five-by-five system per area is solved. Where the data cannot tell channels apart, the slopes
     with the smallest sum of squares are chosen; an unused channel gets 0.
     """
-    series = Window.partitionBy(*_SERIES)
+    series, variables = f"OVER (PARTITION BY {', '.join(_SERIES)})", [*_SPENDS, "revenue"]
     # Scaled by the number of months, the deviations are exact decimals: constant spend centres to 0.
-    deviations = [
-        (F.col(name) * F.count("*").over(series) - F.sum(name).over(series)).cast("double").alias(name)
-        for name in (*_SPENDS, "revenue")
-    ]
-    centred = _monthly_panel(open_star(spark, source)).select("ta_name", *deviations)
-    moments = [F.array(*(F.sum(F.col(row) * F.col(column)) for column in (*_SPENDS, "revenue"))) for row in _SPENDS]
-    areas = centred.groupBy("ta_name").agg(F.array(*moments).alias("moments"), F.count("*").alias("observations"))
-    records = [
-        {"channel": channel, "revenue_per_rupee": F.col("slopes")[number], "observations": F.col("observations")}
-        for number, channel in enumerate(CHANNELS)
-    ]
-    return as_rows(areas.withColumn("slopes", _smallest_slopes(F.col("moments"))), records, ["ta_name"])
+    deviations = [f"double({name} * count(*) {series} - sum({name}) {series}) AS {name}" for name in variables]
+    centred = _monthly_panel(open_star(spark, source)).selectExpr("ta_name", *deviations)
+    products = ", ".join(f"sum({row} * {column})" for row in _SPENDS for column in variables)
+    # One row per therapeutic area, of which the product catalogue has a handful.
+    areas = centred.groupBy("ta_name").agg(F.expr(f"array({products})"), F.count("*")).collect()
+
+    records = []
+    for area, moments, observations in areas:
+        system = np.reshape(moments, (len(_SPENDS), len(variables)))
+        slopes = smallest_slopes(system[:, :-1], system[:, -1])
+        records += [
+            {"ta_name": area, "channel": channel, "revenue_per_rupee": slope, "observations": observations}
+            for channel, slope in zip(CHANNELS, slopes.tolist(), strict=True)
+        ]
+    return literal_rows(spark, records, "ta_name string, channel string, revenue_per_rupee double, observations bigint")

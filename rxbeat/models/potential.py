@@ -7,15 +7,12 @@ statistic is taken once per fold without that fold's doctors, so nobody's own sa
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity
-from rxbeat.functions.arithmetic import or_zero, sum_or_zero
+from rxbeat.functions.arithmetic import or_zero, ratio
 from rxbeat.functions.measures import usable_panel
-from rxbeat.operators.combine import with_group_stats
 from rxbeat.operators.scaling import with_min_max
 from rxbeat.sources.scratch import pin
 from rxbeat.sources.star import Source, Star, open_star
@@ -44,36 +41,32 @@ def _examples(star: Star) -> DataFrame:
     )
 
 
-def _without_each_fold(**statistics: Callable[[Column, Column], Column]) -> Column:
-    """An array that holds, at each fold's index, statistics of the units and panels of the other folds."""
-    per_fold = []
-    for fold in range(FOLDS):
-        units, panel = (F.when(F.col("fold") != fold, F.col(name).cast("double")) for name in ("ttm_units", "panel"))
-        per_fold.append(F.struct(*(statistic(units, panel).alias(name) for name, statistic in statistics.items())))
-    return F.array(*per_fold)
+def _other_folds(examples: DataFrame, keys: list[str], name: str, **terms: Column) -> DataFrame:
+    """Per group and fold, a struct of the sums of whole-number terms over the group's other folds."""
+    own = examples.groupBy(*keys, "fold").agg(*(F.sum(term).alias(field) for field, term in terms.items()))
+    folds = Window.partitionBy(*keys)
+    others = [(F.sum(field).over(folds) - F.col(field)).cast("double").alias(field) for field in terms]
+    return own.select(*keys, "fold", F.struct(*others).alias(name))
 
 
 def doctor_potential_model(spark: SparkSession, source: Source) -> DataFrame:
     """Each doctor's expected TTM units given panel, specialty, hospital type and city tier, scored from 0 to 100."""
     examples = pin(_examples(open_star(spark, source)))
-    lines = _without_each_fold(
-        slope=lambda units, panel: or_zero(F.when(F.min(panel) < F.max(panel), F.regr_slope(units, panel))),
-        mean_units=lambda units, _: or_zero(F.avg(units)),
-        mean_panel=lambda _, panel: or_zero(F.avg(panel)),
-    )
-    totals = _without_each_fold(
-        doctors=lambda units, _: F.count(units),
-        units=lambda units, _: sum_or_zero(units),
-        panel=lambda _, panel: sum_or_zero(panel),
-    )
-    doctors = with_group_stats(examples, (), lines=lines)
-    line = F.col("lines")[F.col("fold")]
-    intercept = line.mean_units - line.slope * line.mean_panel
-    expected = intercept + line.slope * F.col("panel")
+    panel, units = F.col("panel"), F.col("ttm_units")
+    terms = {"doctors": F.lit(1), "panel": panel, "units": units}
+    wide_panel = panel.cast("decimal(10,0)")
+    moments = _other_folds(examples, [], "all_peers", **terms, square=wide_panel * panel, cross=wide_panel * units)
+    doctors, peers = examples.join(moments, "fold"), F.col("all_peers")
+    mean_panel, mean_units = or_zero(ratio(peers.panel, peers.doctors)), or_zero(ratio(peers.units, peers.doctors))
+    # The added 1 is lost in any real spread of panels, and makes the slope 0 where there is none.
+    slope = (peers.cross - mean_panel * peers.units) / (peers.square - mean_panel * peers.panel + 1)
+    doctors = doctors.withColumns({"slope": slope, "intercept": mean_units - slope * mean_panel})
+
+    expected = F.col("intercept") + F.col("slope") * panel
     for attribute in (*_TEXT_ATTRIBUTES, "has_panel"):
-        doctors = doctors.join(examples.groupBy(attribute).agg(totals.alias(f"{attribute}_peers")), attribute)
-        peers = F.col(f"{attribute}_peers")[F.col("fold")]
-        residual = peers.units - intercept * peers.doctors - line.slope * peers.panel
+        doctors = doctors.join(_other_folds(examples, [attribute], f"{attribute}_peers", **terms), [attribute, "fold"])
+        peers = F.col(f"{attribute}_peers")
+        residual = peers.units - F.col("intercept") * peers.doctors - F.col("slope") * peers.panel
         expected += residual / (peers.doctors + SHRINKAGE_DOCTORS)
 
     predicted = pin(doctors.select("doctor_id", "ttm_units", F.greatest(expected, F.lit(0.0)).alias("expected_units")))

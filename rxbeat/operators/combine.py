@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +15,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, object]], ddl: str) -> DataFrame:
+    """A handful of Python records as a frame. Unlike ``createDataFrame``, it starts no Python worker."""
+    parsed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{ddl}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def as_rows(frame: DataFrame, records: Iterable[Mapping[str, object]], keep: Sequence[str] = ()) -> DataFrame:
     """Turn every row into one row per record. A record maps output names to columns or plain values."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records]

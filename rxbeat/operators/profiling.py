@@ -13,9 +13,9 @@ def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Values are counted in their own types and before the shuffle, so a frequent one costs nothing extra.
     """
-    grouped_column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
-    counts = frame.groupingSets([[name] for name in columns], *columns).agg(
-        grouped_column.alias("column_name"), F.count("*").alias("rows")
-    )
-    value = F.coalesce(*(F.col(name).cast("string") for name in columns))
-    return counts.select("column_name", value.alias("value"), "rows")
+    names = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in columns)
+    values = ", ".join(f"string({name})" for name in columns)
+    keys = [F.col(name) for name in columns]
+    groups = frame.groupingSets([[key] for key in keys], *keys)
+    counts = groups.agg(F.expr(f"CASE {names} END AS column_name"), F.expr("count(*) AS rows"))
+    return counts.selectExpr("column_name", f"coalesce({values}) AS value", "rows")

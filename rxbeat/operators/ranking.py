@@ -128,10 +128,14 @@ def counts_below(frame: DataFrame, values: Mapping[str, Column], key: str, keep:
     Returns the unique ``key``, the ``keep`` columns, one count per name, and the ``population``.
     All values share a single sort.
     """
-    records = [{"_measure": n, "_value": value.cast("double")} for n, value in enumerate(values.values())]
+    # The kept columns ride along on one of each row's records, which saves a join back to the frame.
+    records = [
+        {"_measure": n, "_value": value.cast("double")} | {name: F.col(name) if n == 0 else None for name in keep}
+        for n, value in enumerate(values.values())
+    ]
     long = ranked(as_rows(frame, records, [key]), "_value", ties=[key], within=["_measure"], with_rank=True)
-    counts = long.groupBy(key).agg(
+    return long.groupBy(key).agg(
+        *(F.max(name).alias(name) for name in keep),
         *(F.max(F.when(F.col("_measure") == n, F.col("rank") - 1)).alias(name) for n, name in enumerate(values)),
         F.max("group_size").alias("population"),
     )
-    return frame.select(key, *keep).join(counts, key) if keep else counts

@@ -101,9 +101,9 @@ def segmented_doctors(star: Star) -> DataFrame:
     return with_nine_box(with_white_space(doctors, star.settings), doctors)
 
 
-def doctor_segments(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
-    """Publish every doctor's nine-box tiers, white space and the action on call effort as ``doctor_segments``."""
-    segments = segmented_doctors(open_star(spark, source)).select(
+def segments_table(star: Star) -> DataFrame:
+    """The rows of ``doctor_segments``, unpublished."""
+    return segmented_doctors(star).select(
         "doctor_id",
         "panel",
         "ttm_revenue",
@@ -114,7 +114,11 @@ def doctor_segments(spark: SparkSession, source: Source, target: Location | None
         percent("ttm_revenue", "potential_revenue").alias("realisation_pct"),
         "action",
     )
-    return publish_table(target, "doctor_segments", segments)
+
+
+def doctor_segments(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+    """Publish every doctor's nine-box tiers, white space and the action on call effort as ``doctor_segments``."""
+    return publish_table(target, "doctor_segments", segments_table(open_star(spark, source)))
 
 
 def _summary_by(star: Star, *keys: str) -> DataFrame:

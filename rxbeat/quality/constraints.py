@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.functions.arithmetic import sum_or_zero
-from rxbeat.operators.combine import as_rows, stack
+from rxbeat.operators.combine import stack
 from rxbeat.sources import schema
 from rxbeat.sources.schema import Table
 from rxbeat.sources.star import Source, open_star
@@ -49,8 +49,8 @@ class Rule:
     condition: str
 
     @property
-    def broken(self) -> Column:
-        return F.expr(f"({self.condition}) IS FALSE")
+    def broken(self) -> str:
+        return f"({self.condition}) IS FALSE"
 
 
 def rules_of(table: Table) -> list[Rule]:
@@ -75,24 +75,19 @@ def rules_of(table: Table) -> list[Rule]:
     return rules
 
 
-def _finding(table: Table, kind: str, column: str, violations: Column) -> dict[str, object]:
-    return {"table_name": table.name, "rule_kind": kind, "column_name": column, "violations": violations}
-
-
-def _broken_rules(rows: DataFrame, table: Table) -> DataFrame:
-    rules = rules_of(table)
-    counts = rows.agg(F.array(*(F.count_if(rule.broken) for rule in rules)).alias("counts"))
-    return as_rows(counts, [_finding(table, rule.kind, rule.column, F.col("counts")[n]) for n, rule in enumerate(rules)])
-
-
-def _repeated_values(rows: DataFrame, table: Table, column: str) -> DataFrame:
-    repeats = rows.dropna(subset=column).groupBy(column).count().agg(sum_or_zero(F.col("count") - 1).alias("repeats"))
-    return as_rows(repeats, [_finding(table, "unique", column, F.col("repeats"))])
+def _violations(rows: DataFrame, table: Table) -> DataFrame:
+    counts = ", ".join(f"('{rule.kind}', '{rule.column}', count_if({rule.broken}))" for rule in rules_of(table))
+    findings = rows.selectExpr(f"inline(array({counts})) AS (rule_kind, column_name, violations)")
+    if column := UNIQUE.get(table):
+        values = rows.dropna(subset=column).groupBy(column).count()
+        findings = findings.union(values.agg(F.lit("unique"), F.lit(column), sum_or_zero(F.col("count") - 1)))
+    return findings.select(F.lit(table.name).alias("table_name"), "*")
 
 
 def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
-    """How many delivered rows break each constraint, for those that any row breaks. One scan per table."""
+    """How many delivered rows break each constraint, for those that any row breaks.
+
+    All the row rules of a table share one scan.
+    """
     star = open_star(spark, source)
-    findings = [_broken_rules(star.raw(table), table) for table in schema.TABLES]
-    findings += [_repeated_values(star.raw(table), table, column) for table, column in UNIQUE.items()]
-    return stack(findings).where("violations > 0")
+    return stack(_violations(star.raw(table), table) for table in schema.TABLES).where("violations > 0")

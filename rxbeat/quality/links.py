@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.functions.measures import lookup
@@ -17,19 +17,16 @@ from rxbeat.sources.star import Source, open_star
 def with_parents(rows: DataFrame, links: Iterable[Link], read_parent: Callable[[Table], DataFrame]) -> DataFrame:
     """Look every link up in its parent, keeping each row once, so that ``is_orphan`` can be asked."""
     for link in links:
-        keys = read_parent(link.parent).select(F.col(link.parent_column).alias(f"_parent_{link.column}"))
+        keys = read_parent(link.parent).selectExpr(f"{link.parent_column} AS _parent_{link.column}")
         if link.parent_column != link.parent.key:
             keys = keys.distinct()
-        rows = rows.join(keys, F.col(link.column) == F.col(f"_parent_{link.column}"), "left")
+        rows = rows.join(keys, F.expr(f"{link.column} = _parent_{link.column}"), "left")
     return rows
 
 
-def is_orphan(link: Link) -> Column:
-    return F.col(link.column).isNotNull() & F.col(f"_parent_{link.column}").isNull()
-
-
-def _parent_key(link: Link) -> str:
-    return f"{link.parent.name}.{link.parent_column}"
+def is_orphan(link: Link) -> str:
+    """The SQL condition under which a row's link dangles."""
+    return f"{link.column} IS NOT NULL AND _parent_{link.column} IS NULL"
 
 
 def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,20 +35,23 @@ def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     Each table is scanned once and reduced to its distinct keys before these meet the parents.
     """
     star = open_star(spark, source)
-    used, present = [], {}
-    for table in filter(links_of, TABLES):
-        parents = {link.column: _parent_key(link) for link in links_of(table)}
-        counts = value_counts(star.raw(table), list(parents)).dropna(subset="value")
-        used.append(counts.withColumns({"table_name": F.lit(table.name), "parent_key": lookup("column_name", parents)}))
-        for link in links_of(table):
-            present[_parent_key(link)] = star.raw(link.parent).select(
-                F.lit(_parent_key(link)).alias("parent_key"), F.col(link.parent_column).cast("string").alias("value")
-            )
-    missing = stack(used).join(stack(present.values()), ["parent_key", "value"], "left_anti")
+    links = {table: links_of(table) for table in TABLES if links_of(table)}
+    used = stack(
+        value_counts(star.raw(table), [link.column for link in own]).withColumn("table_name", F.lit(table.name))
+        for table, own in links.items()
+    )
+    # A column name stands for the same link in every table that has it.
+    by_column = {link.column: link for own in links.values() for link in own}
+    present = stack(
+        star.raw(link.parent).selectExpr(f"'{column}' AS column_name", f"string({link.parent_column}) AS value")
+        for column, link in by_column.items()
+    )
+    parent = lookup("column_name", {column: link.parent.name for column, link in by_column.items()})
+    missing = used.dropna(subset="value").join(present, ["column_name", "value"], "left_anti")
     return missing.select(
         "table_name",
         "column_name",
         F.col("value").alias("missing_key"),
-        F.substring_index("parent_key", ".", 1).alias("parent_table"),
+        parent.alias("parent_table"),
         F.col("rows").alias("orphan_rows"),
     )

@@ -119,7 +119,7 @@ def portfolio_signal_checks(spark: SparkSession, source: Source) -> DataFrame:
         growth(F.col("lifecycle_stage") == "Decline").alias("decline_pct"),
         growth(F.col("lifecycle_stage") == "Growth").alias("growth_pct"),
     )
-    overfunded_spend = sum_if(F.col("channel") == settings.overfunded_channel, "spend")
+    overfunded_spend = or_zero(sum_if(F.col("channel") == settings.overfunded_channel, "spend"))
     channels = activity.channel_totals(star).agg(
         channel_roi(settings.overfunded_channel).alias("print_roi"),
         channel_roi(settings.underfunded_channel).alias("digital_roi"),

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxbeat.functions.arithmetic import or_zero, sum_if
-from rxbeat.operators.combine import as_rows, stack
+from rxbeat.operators.combine import stack
 from rxbeat.quality.constraints import CROSS_COLUMN
 from rxbeat.quality.links import is_orphan, with_parents
 from rxbeat.sources.schema import CALLS, COMPETITOR_RX, DOCTOR, HOSPITAL, PRESCRIPTIONS, REP, SPEND, Table, links_of
@@ -37,42 +36,40 @@ ROW_CHECKS = {
 }
 
 
+def _tally(rows: DataFrame, checks: Mapping[str, str], versions: Versions) -> DataFrame:
+    """Sum each check's SQL over the rows of each ``version``, giving a row per check and a column per version."""
+
+    def totals(violations: str) -> str:
+        return ", ".join(f"coalesce(sum({violations}) FILTER (WHERE version = '{name}'), 0)" for name in versions)
+
+    records = ", ".join(f"('{name}', {totals(violations)})" for name, violations in checks.items())
+    return rows.selectExpr(f"inline(array({records})) AS (check_name, {', '.join(versions)})")
+
+
 def _table_violations(star: Star, table: Table, versions: Versions) -> DataFrame:
     """All checks of one table. Rows are first counted per grain, and only grains look up their parents."""
     row_checks = ROW_CHECKS.get(table, {})
-    tallies = [F.count("*").alias("rows"), *(F.sum(F.expr(sql)).alias(name) for name, sql in row_checks.items())]
+    tallies = [F.expr(f"sum({sql}) AS {name}") for name, sql in {"copies": "1", **row_checks}.items()]
     groups = stack(
-        read(table).groupBy(*(table.grain or GATED_LINKS[table])).agg(*tallies).withColumn("version", F.lit(version))
+        read(table).groupBy(*(table.grain or GATED_LINKS[table])).agg(F.lit(version).alias("version"), *tallies)
         for version, read in versions.items()
     )
     links = [link for link in links_of(table) if link.column in GATED_LINKS[table]]
-    checks: dict[str, Column] = {
-        f"fk:{table.name}.{link.column}": F.when(is_orphan(link), F.col("rows")) for link in links
-    }
+    checks = {f"fk:{table.name}.{link.column}": f"if({is_orphan(link)}, copies, 0)" for link in links}
     if table.is_fact:
-        checks[f"grain:{table.name}"] = F.col("rows") - 1
-    checks |= {name: F.col(name) for name in row_checks}
-
-    totals = [
-        F.array(*(or_zero(sum_if(F.col("version") == version, count)) for count in checks.values())).alias(version)
-        for version in versions
-    ]
-    records = [
-        {"check_name": name} | {version: F.col(version)[n] for version in versions} for n, name in enumerate(checks)
-    ]
-    return as_rows(with_parents(groups, links, star.table).agg(*totals), records)
+        checks[f"grain:{table.name}"] = "copies - 1"
+    return _tally(with_parents(groups, links, star.table), checks | {name: name for name in row_checks}, versions)
 
 
 def _entity_violations(star: Star, versions: Versions) -> DataFrame:
     settings = star.settings
     expected = {DOCTOR: settings.expected_doctors, HOSPITAL: settings.expected_hospitals, REP: settings.expected_reps}
     sizes = stack(
-        read(table).agg(F.lit(version).alias("version"), (F.count("*") != size).alias("missed"))
+        read(table).selectExpr(f"'{version}' AS version", f"int(count(*) <> {size:d}) AS missed")
         for version, read in versions.items()
         for table, size in expected.items()
     )
-    misses = [F.count_if(F.col("missed") & (F.col("version") == version)).alias(version) for version in versions]
-    return sizes.agg(F.lit("entity_counts").alias("check_name"), *misses)
+    return _tally(sizes, {"entity_counts": "missed"}, versions)
 
 
 def count_violations(star: Star, **versions: Callable[[Table], DataFrame]) -> DataFrame:

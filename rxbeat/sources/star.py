@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,9 @@ from rxbeat.operators.cleaning import clean_table
 from rxbeat.session import map_concurrently
 from rxbeat.settings import Settings
 from rxbeat.sources import schema
-from rxbeat.sources.csv_format import read_csv
+from rxbeat.sources.extracts import read_extract
 from rxbeat.sources.folders import Folder, Location
+from rxbeat.sources.normalised import is_normalised, read_normalised
 from rxbeat.sources.periods import Calendar, Months
 from rxbeat.sources.schema import Table
 from rxbeat.sources.scratch import stage
@@ -25,6 +26,7 @@ class Star:
 
     Everything but ``raw`` gives cleaned rows. Raw extracts are cleaned on the fly, at the price of
     one shuffle per fact; tables listed in ``cleaned`` were processed before and are only scanned.
+    ``folder`` is where raw extracts keep arriving, if they do.
     """
 
     def __init__(
@@ -34,27 +36,29 @@ class Star:
         *,
         cleaned: Collection[Table] = (),
         settings: Settings | None = None,
+        folder: Folder | None = None,
     ):
         self.spark = spark
+        self.folder = folder
         self.settings = settings or Settings()
         self._read = read
         self._cleaned = frozenset(cleaned)
         self._opened: dict[Table, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, location: Location, settings: Settings | None = None) -> Star:
-        """Open a folder that a job published, or one of raw ``<table>.parquet`` or ``<table>.csv`` extracts."""
+    def open(
+        cls, spark: SparkSession, location: Location, settings: Settings | None = None, *, strict: bool = False
+    ) -> Star:
+        """Open a folder that a job published, or one of raw ``<table>.parquet`` or ``<table>.csv`` extracts.
+
+        Spark reads a column that a Parquet file lacks as null. With ``strict``, that is an error.
+        """
         folder = Folder(spark, location)
         if folder.exists(RELEASES):
             return cls.from_release(Release(spark, location), settings)
-
-        def read(table: Table) -> DataFrame:
-            as_parquet, as_csv = f"{table.name}.parquet", f"{table.name}.csv"
-            if not folder.exists(as_parquet) and folder.exists(as_csv):
-                return read_csv(spark, folder.path(as_csv), table.ddl)
-            return spark.read.schema(table.ddl).parquet(folder.path(as_parquet))
-
-        return cls(spark, read, settings=settings)
+        if is_normalised(folder):
+            return cls(spark, partial(read_normalised, spark, folder), settings=settings)
+        return cls(spark, partial(read_extract, spark, folder, strict=strict), settings=settings, folder=folder)
 
     @classmethod
     def from_release(cls, release: Release, settings: Settings | None = None) -> Star:
@@ -103,48 +107,48 @@ class Star:
     def spend(self, months: Months | None = None) -> DataFrame:
         return self.table(schema.SPEND, months)
 
-    @property
+    @cached_property
     def months(self) -> DataFrame:
         return self.table(schema.MONTH)
 
-    @property
+    @cached_property
     def closed_months(self) -> DataFrame:
         return self.months.where("NOT is_forecast")
 
-    @property
+    @cached_property
     def regions(self) -> DataFrame:
         return self.table(schema.REGION)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return self.table(schema.PRODUCT)
 
-    @property
+    @cached_property
     def territories(self) -> DataFrame:
         return self.table(schema.TERRITORY)
 
-    @property
+    @cached_property
     def reps(self) -> DataFrame:
         return self.table(schema.REP)
 
-    @property
+    @cached_property
     def hospitals(self) -> DataFrame:
         return self.table(schema.HOSPITAL)
 
-    @property
+    @cached_property
     def doctors(self) -> DataFrame:
         return self.table(schema.DOCTOR)
 
-    @property
+    @cached_property
     def campaigns(self) -> DataFrame:
         return self.table(schema.CAMPAIGN)
 
-    @property
+    @cached_property
     def placed_territories(self) -> DataFrame:
         """Territories whose region is known, with its name and zone."""
         return self.territories.join(self.regions.select("region_id", "region_name", "zone_name"), "region_id")
 
-    @property
+    @cached_property
     def placed_doctors(self) -> DataFrame:
         """Doctors whose territory and region are known, with the columns of both."""
         return self.doctors.join(self.placed_territories, "territory_id")
@@ -153,6 +157,6 @@ class Star:
 Source = Location | Star
 
 
-def open_star(spark: SparkSession, source: Source) -> Star:
+def open_star(spark: SparkSession, source: Source, *, strict: bool = False) -> Star:
     """Accept what every report and job accepts as its input: a folder, or a ``Star`` that is already open."""
-    return source if isinstance(source, Star) else Star.open(spark, source)
+    return source if isinstance(source, Star) else Star.open(spark, source, strict=strict)

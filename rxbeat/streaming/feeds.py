@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxbeat.sources.folders import Folder, Location
+from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import Table
+from rxbeat.sources.star import Star
 from rxbeat.sources.store import Draft, Release, no_rows
 
 CHECKPOINT = "_checkpoint"
@@ -16,14 +17,16 @@ CHECKPOINT = "_checkpoint"
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
-def read_feed(spark: SparkSession, source: Location, fact: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The raw rows of ``<source>/<fact>.parquet`` as a stream with the declared schema."""
-    folder, name = Folder(spark, source), f"{fact.name}.parquet"
+def read_feed(star: Star, fact: Table, files_per_batch: int | None = None) -> DataFrame:
+    """The raw rows of a fact's Parquet extract as a stream with the declared schema."""
+    folder, name = star.folder, f"{fact.name}.parquet"
+    if folder is None:
+        raise ValueError("a stream reads a folder of raw Parquet extracts, not published tables")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
     # A file stream takes a folder or a glob, so a single file is named by a glob that matches only it.
     path = folder.path(f"{{{name}}}" if folder.is_file(name) else name)
     # By default Spark ignores a file that is dated a week before the newest one; late files must count.
-    return spark.readStream.schema(fact.ddl).options(**limit, maxFileAge="36500d").parquet(path)
+    return star.spark.readStream.schema(fact.ddl).options(**limit, maxFileAge="36500d").parquet(path)
 
 
 def consume(

@@ -17,22 +17,22 @@ from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import stack
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import CALLS, COMPETITOR_RX, PRESCRIPTIONS, Table
-from rxbeat.sources.star import Star
+from rxbeat.sources.star import Source, Star, open_star
 from rxbeat.streaming.feeds import consume, read_feed
 from rxbeat.streaming.running_totals import RunningTotals
 
 
-def _valid_feed(star: Star, source: Location, fact: Table, files_per_batch: int | None) -> DataFrame:
-    rows = read_feed(star.spark, source, fact, files_per_batch)
+def _valid_feed(star: Star, fact: Table, files_per_batch: int | None) -> DataFrame:
+    rows = read_feed(star, fact, files_per_batch)
     valid = rows.where(has_valid_measures(fact) & in_months(star.calendar.months))
     return valid.select(F.col(fact.key).alias("row_id"), *fact.grain, *fact.measures)
 
 
 def stream_monthly_portfolio(
-    spark: SparkSession, source: Location, target: Location | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, target: Location | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Bring the table ``monthly_portfolio`` up to date: prescriptions, revenue, units and new patients per month."""
-    star = Star.open(spark, source)
+    star = open_star(spark, source)
     totals = RunningTotals(
         name="monthly_portfolio",
         grain=PRESCRIPTIONS.grain,
@@ -44,42 +44,47 @@ def stream_monthly_portfolio(
             F.sum("new_patient_count").alias("new_patients"),
         ),
     )
-    feed = _valid_feed(star, source, PRESCRIPTIONS, files_per_batch)
+    feed = _valid_feed(star, PRESCRIPTIONS, files_per_batch)
     return consume(spark, feed, target, totals.apply).read(totals.name)
 
 
 def stream_market_share(
-    spark: SparkSession, source: Location, target: Location | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, target: Location | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Bring the table ``market_share`` up to date: own and competitor units per region, area and month.
 
     The two feeds are stacked rather than joined, so neither has to wait for the other.
     """
-    star = Star.open(spark, source)
+    star = open_star(spark, source)
+    areas = star.products.select("product_id", F.col("ta_name").alias("own_area"))
+
+    def with_area_and_region(rows: DataFrame) -> DataFrame:
+        named = rows.join(areas, "product_id", "left").withColumn("ta_name", F.coalesce("own_area", "rival_area"))
+        known = named.join(star.products, "ta_name", "left_semi")
+        return in_geography(star, known).select(*rows.columns, "ta_name", "region_id")
+
     totals = RunningTotals(
         name="market_share",
-        # Only own rows have a product, and that fixes their area, so one grain serves both feeds.
-        grain=("doctor_id", "product_id", "ta_name", "month_id"),
+        # Own rows have a product and competitor rows an area, so one grain serves both feeds.
+        grain=("doctor_id", "product_id", "rival_area", "month_id"),
         keys=("region_id", "ta_name", "month_id"),
         measures=(
             sum_or_zero("units_prescribed").alias("our_units"),
             sum_or_zero("competitor_units").alias("competitor_units"),
         ),
+        enrich=with_area_and_region,
         finish=lambda cells: cells.withColumn("share_pct", share_pct("our_units", "competitor_units")),
     )
-    areas = star.products.select("product_id", "ta_name")
-    own = _valid_feed(star, source, PRESCRIPTIONS, files_per_batch).join(areas, "product_id")
-    rivals = _valid_feed(star, source, COMPETITOR_RX, files_per_batch).join(areas, "ta_name", "left_semi")
-    feed = in_geography(star, stack([own, rivals]))
-    feed = feed.select("row_id", *totals.grain, "region_id", "units_prescribed", "competitor_units")
-    return consume(spark, feed, target, totals.apply).read(totals.name)
+    own = _valid_feed(star, PRESCRIPTIONS, files_per_batch)
+    rivals = _valid_feed(star, COMPETITOR_RX, files_per_batch).withColumnRenamed("ta_name", "rival_area")
+    return consume(spark, stack([own, rivals]), target, totals.apply).read(totals.name)
 
 
 def stream_call_coverage(
-    spark: SparkSession, source: Location, target: Location | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, target: Location | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Bring the table ``call_coverage`` up to date: calls and the exact doctors seen per territory and month."""
-    star = Star.open(spark, source)
+    star = open_star(spark, source)
     sizes = star.doctors.groupBy("territory_id").agg(F.count("*").alias("doctors"))
 
     def with_coverage(cells: DataFrame) -> DataFrame:
@@ -92,8 +97,8 @@ def stream_call_coverage(
         grain=CALLS.grain,
         keys=("territory_id", "month_id"),
         measures=(*sums("calls_planned", "calls_made"), F.count_distinct(seen).alias("doctors_covered")),
+        enrich=lambda rows: in_geography(star, rows).select(*rows.columns, "territory_id"),
         finish=with_coverage,
     )
-    feed = in_geography(star, _valid_feed(star, source, CALLS, files_per_batch))
-    feed = feed.select("row_id", *CALLS.grain, "territory_id", "calls_planned", "calls_made")
+    feed = _valid_feed(star, CALLS, files_per_batch).drop("samples_dropped")
     return consume(spark, feed, target, totals.apply).read(totals.name)

@@ -12,7 +12,7 @@ from rxbeat.operators.combine import stack
 from rxbeat.quality.links import is_orphan, with_parents
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import PRESCRIPTIONS, links_of
-from rxbeat.sources.star import Star
+from rxbeat.sources.star import Source, Star, open_star
 from rxbeat.sources.store import Draft
 from rxbeat.streaming.feeds import consume, read_feed
 
@@ -29,8 +29,8 @@ def classified(star: Star, rows: DataFrame) -> DataFrame:
     links = links_of(PRESCRIPTIONS)
     row_class = (
         F.when(~has_valid_measures(PRESCRIPTIONS), "invalid")
-        .when(F.greatest(*(F.isnull(link.column) for link in links)), "null_key")
-        .when(F.greatest(*map(is_orphan, links)), "orphan")
+        .when(F.expr(" OR ".join(f"{link.column} IS NULL" for link in links)), "null_key")
+        .when(F.expr(" OR ".join(map(is_orphan, links))), "orphan")
         .otherwise("accepted")
     )
     late = (row_class == "accepted") & (months_apart(utc_date("received_at"), "month_date") >= LATE_FROM_MONTHS)
@@ -51,11 +51,19 @@ def _record_batch(draft: Draft, batch: DataFrame) -> None:
 
 
 def stream_feed_monitor(
-    spark: SparkSession, source: Location, target: Location | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, target: Location | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Bring the table ``feed_quality`` up to date: rows per UTC day of arrival by class, repeats included.
 
     Rows that are not accepted are added to the table ``quarantine`` with their class.
     """
-    feed = classified(Star.open(spark, source), read_feed(spark, source, PRESCRIPTIONS, files_per_batch))
-    return consume(spark, feed, target, _record_batch).read(FEED_QUALITY)
+    star = open_star(spark, source)
+
+    def screen(draft: Draft, batch: DataFrame) -> None:
+        rows = classified(star, batch).persist()
+        try:
+            _record_batch(draft, rows)
+        finally:
+            rows.unpersist()
+
+    return consume(spark, read_feed(star, PRESCRIPTIONS, files_per_batch), target, screen).read(FEED_QUALITY)

@@ -29,21 +29,24 @@ _CELL = ("doctor_id", "month_id")
 class RunningTotals:
     """A stored table ``name`` of ``measures`` per ``keys``, over the row with the lowest ``row_id`` of each ``grain``.
 
-    The feed holds valid rows of calendar months with their dimension columns, which stay as they
-    were on arrival. The measures must add up across doctors and months, as sums and counts of
-    distinct doctors do. ``finish`` adds the columns that do not, such as percentages.
+    The feed holds valid rows of calendar months. ``enrich`` adds dimension columns to them once
+    their copies are gone; these stay as they were on arrival. The measures must add up across
+    doctors and months, as sums and counts of distinct doctors do. ``finish`` adds the columns that
+    do not, such as percentages.
     """
 
     name: str
     grain: tuple[str, ...]
     keys: tuple[str, ...]
     measures: tuple[Column, ...]
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         """Write the rows of one micro-batch and the totals that follow from them."""
         seen = draft.read(SEEN_ROWS) if SEEN_ROWS in draft.tables else None
-        arrived = draft.append(SEEN_ROWS, self._cleaned(batch).sortWithinPartitions("month_id", "doctor_id"))
+        rows = self.enrich(self._cleaned(batch))
+        arrived = draft.append(SEEN_ROWS, rows.sortWithinPartitions("month_id", "doctor_id"))
         totals = self._summary(arrived) if seen is None else self._updated(draft.read(self.name), seen, arrived)
         draft.replace(self.name, self.finish(totals))
 

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rxbeat.definitions import definition
 from rxbeat.sources.schema import TABLES
@@ -62,24 +60,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
         assert all(map(_same, left, right)), f"{got.column_names}: {left} != {right}"
 
 
-@contextmanager
-def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Run a block under other session options."""
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-# Makes small data take the paths of large data: many partitions, and no side small enough to broadcast.
-AS_AT_SCALE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+def rows_by(frame: DataFrame, key: str, *columns: str) -> dict:
+    """A small result as ``{key: value}``, or as ``{key: (values)}`` for several columns."""
+    rows = frame.select(key, *columns).collect()
+    assert len({row[0] for row in rows}) == len(rows), f"{key} repeats"
+    return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}

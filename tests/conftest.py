@@ -1,4 +1,4 @@
-"""Shared fixtures: one Spark session, the sample data sets, and DuckDB views of them."""
+"""Shared fixtures: one Spark session, the sample data sets, and data sets that the tests build."""
 
 from __future__ import annotations
 
@@ -8,27 +8,69 @@ from pathlib import Path
 import pytest
 
 from rxbeat import build_session
+from tests import factory
+
+# Makes small data take the paths of large data: several partitions, and no side small enough to broadcast.
+AS_AT_SCALE = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.buffer.pageSize": "2m",
+        # The queries here are many and tiny, so the optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample data sets, one per scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def session_with(spark):
+    """Make a session that shares the cluster but has SQL options of its own."""
+
+    def make(options: dict[str, str]):
+        session = spark.newSession()
+        for name, value in options.items():
+            session.conf.set(name, value)
+        return session
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def at_scale(session_with):
+    """A session that plans as it would for large data, in a time zone other than UTC."""
+    return session_with(AS_AT_SCALE)
 
 
 @pytest.fixture(scope="session")
-def tiny(samples) -> Path:
-    return samples / "sf0.001"
+def sample() -> Path:
+    """The sample extracts with 1,500 doctors."""
+    return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small(samples) -> Path:
-    return samples / "sf0.01"
+def awkward(tmp_path_factory) -> Path:
+    """Small extracts that are dense with ties, nulls, orphans, copies and rows out of order."""
+    return factory.write_star(tmp_path_factory.mktemp("awkward"), **factory.awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def silent(tmp_path_factory) -> Path:
+    """One row in each growing dimension, and facts without any row."""
+    return factory.write_star(tmp_path_factory.mktemp("silent"))
+
+
+@pytest.fixture
+def extracts(tmp_path_factory):
+    """Write raw extracts from a few rows per table; see ``factory.write_star``."""
+    return lambda **tables: factory.write_star(tmp_path_factory.mktemp("extracts"), **tables)
