@@ -56,10 +56,14 @@ def monthly_sales(star: Star) -> DataFrame:
     return star.closed_months.join(totals, "month_id", "left")
 
 
+def brand_prescriptions(star: Star, months: Months | None = None) -> DataFrame:
+    """Prescriptions of known products, with their ``ta_name``."""
+    return star.prescriptions(months).join(star.products.select("product_id", "ta_name"), "product_id")
+
+
 def known_prescriptions(star: Star, months: Months) -> DataFrame:
     """Prescriptions whose doctor and product are both in their dimensions."""
-    rows = star.prescriptions(months).join(star.products.select("product_id"), "product_id")
-    return rows.join(star.doctors.select("doctor_id"), "doctor_id")
+    return brand_prescriptions(star, months).join(star.doctors.select("doctor_id"), "doctor_id")
 
 
 def doctor_year(star: Star) -> DataFrame:
@@ -91,9 +95,8 @@ def market_rows(star: Star, months: Months) -> DataFrame:
     Own rows carry ``product_id``, ``our_units`` and ``revenue``, competitor rows ``competitor_units``;
     the other side's columns are null, so a null sum means that the side has no row.
     """
-    areas = star.products.select("product_id", "ta_name")
-    own = star.prescriptions(months).join(areas, "product_id").withColumnRenamed("units_prescribed", "our_units")
-    rivals = star.competitor_rx(months).join(areas, "ta_name", "left_semi")
+    own = brand_prescriptions(star, months).withColumnRenamed("units_prescribed", "our_units")
+    rivals = star.competitor_rx(months).join(star.products, "ta_name", "left_semi")
     cell = ("doctor_id", "ta_name", "month_id")
     return stack([own.select(*cell, "product_id", "our_units", "revenue"), rivals.select(*cell, "competitor_units")])
 

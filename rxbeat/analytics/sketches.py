@@ -22,8 +22,8 @@ VALUE_PERCENTILES = (25, 50, 75, 97)
 
 def prescriber_sketches(star: Star) -> DataFrame:
     """A mergeable sketch of the doctors with positive units, per known brand and closed month."""
-    rows = star.prescriptions(star.calendar.closed).where("units_prescribed > 0 AND doctor_id IS NOT NULL")
-    cells = rows.join(star.products.select("product_id"), "product_id").groupBy("product_id", "month_id")
+    rows = activity.brand_prescriptions(star, star.calendar.closed)
+    cells = rows.where("units_prescribed > 0 AND doctor_id IS NOT NULL").groupBy("product_id", "month_id")
     return cells.agg(F.hll_sketch_agg("doctor_id", SKETCH_BITS).alias("sketch"))
 
 
@@ -49,8 +49,7 @@ def approx_prescriber_reach(
 
 def approx_rx_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated quartiles and 97th percentile of each brand's monthly prescription values, as thresholds."""
-    star = open_star(spark, source)
-    rows = star.prescriptions().join(star.products.select("product_id"), "product_id")
+    rows = activity.brand_prescriptions(open_star(spark, source))
     estimates = F.percentile_approx("revenue", [pct / 100 for pct in VALUE_PERCENTILES], QUANTILE_ACCURACY)
     brands = rows.groupBy("product_id").agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
     records = [

@@ -108,7 +108,7 @@ def decile_migration(spark: SparkSession, source: Source) -> DataFrame:
 def decile_by_group(spark: SparkSession, source: Source) -> DataFrame:
     """Each prescriber's value decile among those of the same region and therapeutic area; 1 is the top."""
     star = open_star(spark, source)
-    rows = star.prescriptions(star.calendar.ttm).join(star.products.select("product_id", "ta_name"), "product_id")
+    rows = activity.brand_prescriptions(star, star.calendar.ttm)
     values = activity.in_geography(star, rows).groupBy("doctor_id", "ta_name", "region_id")
     values = values.agg(F.sum("revenue").alias("ttm_revenue"))
     order = ranked(values, "ttm_revenue", descending=True, ties=["doctor_id"], within=["region_id", "ta_name"])

@@ -43,9 +43,11 @@ def segment_validation(spark: SparkSession, source: Source, seed: int = 42) -> D
     values = doctor_values(open_star(spark, source))
     labels = ["doctor_id", "potential_tier", "value_tier"]
     standard = with_nine_box(with_z_scores(values, {"panel_z": "panel", "revenue_z": "ttm_revenue"}), values)
-    points = pin(standard.select(*labels, "segment", array_to_vector(F.array("panel_z", "revenue_z")).alias("features")))
+    points = pin(standard.select(*labels, "segment", "panel_z", "revenue_z"))
+    points = points.withColumn("features", array_to_vector(F.array("panel_z", "revenue_z")))
 
-    if points.isEmpty():
+    # K-means needs two different points; if all doctors are alike, all their standard scores are 0.
+    if points.where("panel_z <> 0 OR revenue_z <> 0").isEmpty():
         clustered = points.withColumn("cluster_id", F.lit(0))
     else:
         k_means = KMeans(

@@ -1,69 +1,26 @@
-"""Forecasts with an additive trend and twelve-month seasonality.
-
-The model is a least-squares fit in which old months count less and the trend and seasons are
-shrunk a little, which matters for sparse series. All series share one calendar, so a forecast is
-the same weighted sum of past months for each of them, and one aggregate fits them all.
-"""
+"""Forecasts of portfolio revenue, and of units per brand and region."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity
-from rxbeat.functions.arithmetic import crore, or_zero, percent, sum_if, sums
-from rxbeat.functions.dates import month_number
+from rxbeat.functions.arithmetic import crore, or_zero, percent, sums
+from rxbeat.models.seasonal_trend import with_forecast
 from rxbeat.operators.combine import as_rows, with_scalars
+from rxbeat.operators.series import monthly_values
 from rxbeat.plans.opportunity import revenue_levers
 from rxbeat.sources.folders import Location
-from rxbeat.sources.periods import Months
 from rxbeat.sources.schema import PRESCRIPTIONS
 from rxbeat.sources.star import Source, Star, open_star
 from rxbeat.sources.store import publish_table
 
-# The weight of a month relative to the next, and the shrinkage in units of the latest month's weight.
-MONTHLY_DISCOUNT = 0.95
-TREND_SHRINKAGE = 0.5
-SEASON_SHRINKAGE = 0.3
-
 BACKTEST_MONTHS = 6
 # The part of the revenue opportunity that the scenario has captured after twelve months.
 SCENARIO_CAPTURE = 0.5
 
 
-def _running_months(month_ids: Months) -> np.ndarray:
-    return np.array([month // 100 * 12 + month % 100 for month in month_ids], dtype=int)
-
-
-def _design(offsets: np.ndarray) -> np.ndarray:
-    """Level, yearly trend and twelve seasons, for months counted from the last one observed."""
-    return np.column_stack([np.ones(len(offsets)), offsets / 12, np.eye(12)[offsets % 12]])
-
-
-def forecast_weights(history: Months, horizons: Sequence[int]) -> np.ndarray:
-    """How much each month of ``history`` (columns) contributes to the forecast at each horizon (rows)."""
-    if not history:
-        return np.zeros((len(horizons), 0))
-    offsets = _running_months(history) - _running_months(history[-1:])
-    design = _design(offsets)
-    discounted = design.T * MONTHLY_DISCOUNT**-offsets
-    shrinkage = np.diag([0, TREND_SHRINKAGE, *[SEASON_SHRINKAGE] * 12])
-    return _design(np.array(horizons, dtype=int)) @ np.linalg.solve(discounted @ design + shrinkage, discounted)
-
-
-def forecasts(value: str, history: Months, horizons: Sequence[int]) -> list[Column]:
-    """One aggregate per horizon over a series' rows. Months outside ``history`` are ignored; missing ones are 0."""
-    columns = []
-    for weights in forecast_weights(history, horizons).tolist():
-        by_month = F.expr(f"array({', '.join(f'{weight!r}D' for weight in weights)})").cast("array<double>")
-        weighted = F.col(value) * F.get(by_month, month_number(history) - 1)
-        columns.append(F.greatest(F.sum(weighted), F.lit(0.0)))
-    return columns
-
-
 def brand_region_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly units ahead for every brand and region with sales, and a backtest that shows how far to trust them.
 
@@ -72,33 +29,27 @@ def brand_region_forecast(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     closed, keys = star.calendar.closed, ["product_id", "region_id"]
     training, held_out = closed[:-BACKTEST_MONTHS], closed[-BACKTEST_MONTHS:]
-    ahead = range(1, star.settings.forecast_months + 1)
-    rows = activity.in_geography(star, star.prescriptions(closed).join(star.products.select("product_id"), "product_id"))
+    rows = activity.in_geography(star, activity.brand_prescriptions(star, closed))
     months = rows.groupBy(*keys, "month_id").agg(F.sum("units_prescribed").alias("units"))
-    series = months.groupBy(*keys).agg(
-        F.array(*(or_zero(sum_if(F.col("month_id") == month, "units")) for month in held_out)).alias("actual"),
-        F.array(*forecasts("units", training, range(1, len(held_out) + 1))).alias("backtest"),
-        F.array(*forecasts("units", closed, ahead)).alias("forecast"),
-    )
-    records = [
-        {
-            "phase": phase,
-            "horizon": step + 1,
-            "actual_units": F.col("actual")[step] if phase == "backtest" else F.lit(None).cast("bigint"),
-            "predicted_units": F.col(phase)[step],
-        }
-        for phase, steps in (("backtest", len(held_out)), ("forecast", len(ahead)))
-        for step in range(steps)
+    series = months.groupBy(*keys).agg(monthly_values("units", closed).alias("units"))
+    series = with_forecast(series, "backtest", F.slice("units", 1, len(training)), training, len(held_out))
+    series = with_forecast(series, "forecast", F.col("units"), closed, star.settings.forecast_months)
+    actual = F.slice("units", len(training) + 1, len(held_out))
+    phases = [
+        {"phase": "backtest", "predicted": F.col("backtest"), "actual": actual},
+        {"phase": "forecast", "predicted": F.col("forecast"), "actual": None},
     ]
-    return as_rows(series, records, keys)
+    steps = as_rows(series, phases, keys).select("*", F.posexplode("predicted").alias("step", "predicted_units"))
+    horizon, actual_units = (F.col("step") + 1).alias("horizon"), F.get("actual", "step").alias("actual_units")
+    return steps.select(*keys, "phase", horizon, actual_units, "predicted_units")
 
 
 def _scenarios(star: Star) -> DataFrame:
     closed = star.calendar.closed
     star = star.staged(PRESCRIPTIONS, months=closed)
     months = star.prescriptions(closed).groupBy("month_id").agg(crore(F.sum("revenue")).alias("revenue_cr"))
-    ahead = range(1, star.settings.forecast_months + 1)
-    baseline = months.agg(F.array(*forecasts("revenue_cr", closed, ahead)).alias("baseline"))
+    portfolio = months.agg(monthly_values("revenue_cr", closed).alias("revenue_cr"))
+    baseline = with_forecast(portfolio, "baseline", F.col("revenue_cr"), closed, star.settings.forecast_months)
     pool = revenue_levers(star).select((or_zero("white_space_cr") + or_zero("recapture_cr")).alias("pool_cr"))
     steps = with_scalars(baseline, pool).select("pool_cr", F.posexplode("baseline").alias("step", "baseline_cr"))
     horizon = F.col("step") + 1

@@ -18,7 +18,7 @@ RATE_STEPS = 400
 def _response_levels(star: Star) -> DataFrame:
     """The ``observations`` and their mean ``response`` per zone and number of monthly ``calls``."""
     closed = star.calendar.closed
-    rows = activity.in_geography(star, star.prescriptions(closed).join(star.products.select("product_id"), "product_id"))
+    rows = activity.in_geography(star, activity.brand_prescriptions(star, closed))
     usual = F.avg("units_prescribed").over(Window.partitionBy("doctor_id", "product_id"))
     observed = rows.select("doctor_id", "month_id", "zone_name", ratio("units_prescribed", usual).alias("response"))
     calls = star.calls(closed).groupBy("doctor_id", "month_id").agg(F.sum("calls_made").alias("calls"))

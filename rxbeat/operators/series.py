@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxbeat.functions.arithmetic import or_zero
 from rxbeat.functions.dates import month_array, month_number
 
 
@@ -15,6 +16,12 @@ def for_each_month(frame: DataFrame, months: Sequence[int]) -> DataFrame:
     return frame.withColumn("month_id", F.explode(month_array(months)))
 
 
+def monthly_values(value: str, months: Sequence[int]) -> Column:
+    """An aggregate that turns a series' rows, at most one per month, into an array over ``months``; gaps are 0."""
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_id", value)))
+    return F.transform(month_array(months), lambda month: or_zero(F.try_element_at(by_month, month)))
+
+
 def fill_months(frame: DataFrame, keys: Sequence[str], measures: Sequence[str], months: Sequence[int]) -> DataFrame:
     """Give each series a row for all ``months``; added rows have ``observed`` false and measures of 0.
 

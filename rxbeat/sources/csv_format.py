@@ -1,6 +1,7 @@
 """The CSV dialect of the extracts: UTF-8, a header, doubled quotes, and nothing trimmed.
 
 A null is an empty field and empty text is ``""``, so no text at all, not even ``NA``, stands for null.
+The reader takes each file's line ending from its header.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -26,7 +26,7 @@ _DIALECT = {
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files that ``read_csv`` reads back without loss."""
     frame.write.options(
-        **_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX", maxRecordsPerFile=ROWS_PER_FILE
+        **_DIALECT, lineSep="\n", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX", maxRecordsPerFile=ROWS_PER_FILE
     ).csv(folder)
 
 

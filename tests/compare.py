@@ -6,10 +6,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rxbeat.definitions import definition
+from rxbeat.definitions import definition, has_definition
 from rxbeat.sources.schema import TABLES
 
 
@@ -28,6 +29,12 @@ def defined(folder: Path, name: str) -> pa.Table:
     return run_sql(folder, definition(name))
 
 
+def table_of(folder: Path, name: str) -> pd.DataFrame:
+    """A raw table or a SQL definition for brute-force work in pandas, with money as floats."""
+    table = run_sql(folder, definition(name) if has_definition(name) else f"SELECT * FROM {name}")
+    return table.to_pandas().astype({field.name: float for field in table.schema if pa.types.is_decimal(field.type)})
+
+
 def _comparable(table: pa.Table) -> list[tuple]:
     """Rows in an order that rounding noise cannot change, with timestamps as numbers."""
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]

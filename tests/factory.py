@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from rxbeat.sources import schema
 from rxbeat.sources.schema import Table
@@ -19,6 +21,7 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(14,2)": pa.decimal128(14, 2),
+    "double": pa.float64(),
     "string": pa.string(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
@@ -67,17 +70,28 @@ def calendar(closed: int = 36, forecast: int = 2) -> list[dict]:
     return rows
 
 
-def write_rows(path: Path, table: Table, rows: list[dict]) -> None:
-    """Write one Parquet file. Keys count from 1 unless given, and other missing columns take their usual value."""
-    columns = {}
-    for name, kind in table.columns.items():
-        usual = USUAL.get(name, name if kind == "string" else 1)
-        values = [row.get(name, number if name == table.key else usual) for number, row in enumerate(rows, start=1)]
+def _arrow_table(columns: Mapping[str, str], rows: Sequence[Sequence]) -> pa.Table:
+    arrays = {}
+    for index, (name, kind) in enumerate(columns.items()):
+        values = [row[index] for row in rows]
         if kind.startswith("decimal"):
             values = [value if value is None else Decimal(str(value)) for value in values]
-        columns[name] = pa.array(values, ARROW_TYPES[kind])
+        arrays[name] = pa.array(values, ARROW_TYPES[kind])
+    return pa.table(arrays)
+
+
+def frame_of(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence]) -> DataFrame:
+    """A frame of the given column types and rows."""
+    return spark.createDataFrame(_arrow_table(columns, rows))
+
+
+def write_rows(path: Path, table: Table, rows: list[dict]) -> None:
+    """Write one Parquet file. Keys count from 1 unless given, and other missing columns take their usual value."""
+    usual = {name: USUAL.get(name, name if kind == "string" else 1) for name, kind in table.columns.items()}
+    complete = [list((usual | {table.key: number} | row).values()) for number, row in enumerate(rows, start=1)]
+    assert all(len(row) == len(usual) for row in complete), f"a row names a column that {table.name} lacks"
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path)
+    pq.write_table(_arrow_table(table.columns, complete), path)
 
 
 def deliver(folder: Path, table: Table, rows: list[dict]) -> None:
