@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxbeat.functions.arithmetic import sum_if, sums
+from rxbeat.functions.arithmetic import MONEY, sum_if, sums
 from rxbeat.functions.dates import in_months
 from rxbeat.operators.combine import stack, with_totals
 from rxbeat.sources.periods import Months
@@ -38,8 +38,8 @@ def year_on_year(star: Star, *keys: str, rows: DataFrame | None = None) -> DataF
     if rows is None:
         rows = star.prescriptions(star.calendar.two_years)
     return rows.groupBy(*keys).agg(
-        sum_if(ttm, "revenue").alias("ttm_revenue"),
-        sum_if(py, "revenue").alias("py_revenue"),
+        sum_if(ttm, "revenue").cast(MONEY).alias("ttm_revenue"),
+        sum_if(py, "revenue").cast(MONEY).alias("py_revenue"),
         sum_if(ttm, "units_prescribed").alias("ttm_units"),
         sum_if(py, "units_prescribed").alias("py_units"),
     )

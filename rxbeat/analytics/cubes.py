@@ -15,10 +15,12 @@ from rxbeat.analytics import activity
 from rxbeat.functions.arithmetic import MONEY, percent, sum_or_zero, sums
 from rxbeat.functions.measures import gross_margin, roi, share_pct
 from rxbeat.operators.combine import stack
-from rxbeat.sources.star import Source, open_star
+from rxbeat.sources.star import Source, Star, open_star
 
 PRODUCT_PATH = ("ta_name", "product_id")
 CALENDAR_PATH = ("cal_year", "cal_quarter", "month_id")
+# Every pair of how far the two paths are followed, from not at all to their ends.
+DEPTHS = tuple(product(range(len(PRODUCT_PATH) + 1), range(len(CALENDAR_PATH) + 1)))
 
 
 def slicer_cube(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,19 +41,26 @@ def slicer_cube(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _with_calendar_overlap(rows: DataFrame) -> DataFrame:
-    """Add ``overlap_<depth>``: how many calendar levels a row shares with the doctor's previous one.
+def _monthly_cells(star: Star) -> DataFrame:
+    """Sales per brand and month, with ``first_<product depth>_<calendar depth>``: the doctors whose first
+    row in that group of the drill-down lies in this cell.
 
-    There is one column for each depth of the product path, and it is -1 on a doctor's first row
-    there. A cleaned doctor has at most one row per brand and month, so these windows are bounded.
+    A cleaned doctor has at most one row per brand and month, so the windows are bounded.
     """
-    for depth in range(len(PRODUCT_PATH) + 1):
-        history = Window.partitionBy("doctor_id", *PRODUCT_PATH[:depth]).orderBy("month_id")
-        overlap = F.when(F.lag("month_id").over(history).isNull(), -1)
-        for shared, level in enumerate(CALENDAR_PATH):
-            overlap = overlap.when(F.lag(level).over(history) != F.col(level), shared)
-        rows = rows.withColumn(f"overlap_{depth}", overlap.otherwise(len(CALENDAR_PATH)))
-    return rows
+    rows = activity.brand_prescriptions(star, star.calendar.closed)
+    for across in range(len(PRODUCT_PATH) + 1):
+        history = Window.partitionBy("doctor_id", *PRODUCT_PATH[:across]).orderBy("month_id")
+        rows = rows.withColumn(f"previous_{across}", F.lag("month_id").over(history))
+    starts = [
+        F.min("month_id").over(Window.partitionBy(*CALENDAR_PATH[:down])).alias(f"start_{down}")
+        for down in range(len(CALENDAR_PATH) + 1)
+    ]
+    newcomers = [
+        F.expr(f"count(doctor_id) FILTER (WHERE (previous_{across} >= start_{down}) IS NOT TRUE) first_{across}_{down}")
+        for across, down in DEPTHS
+    ]
+    cells = rows.join(star.closed_months.select("month_id", *starts), "month_id").groupBy("product_id", "month_id")
+    return cells.agg(*sums("revenue"), F.sum("units_prescribed").alias("units"), *newcomers)
 
 
 def product_calendar_drilldown(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,25 +70,15 @@ def product_calendar_drilldown(spark: SparkSession, source: Source) -> DataFrame
     twelve groupings cost one shuffle by doctor instead of a twelvefold copy of the fact.
     """
     star = open_star(spark, source)
-    keys = [*PRODUCT_PATH, *CALENDAR_PATH]
-    depths = list(product(range(len(PRODUCT_PATH) + 1), range(len(CALENDAR_PATH) + 1)))
-    rows = star.prescriptions(star.calendar.closed).join(star.products, "product_id").join(star.months, "month_id")
-    first_rows = [
-        F.count(F.when(F.col(f"overlap_{across}") < down, F.col("doctor_id"))).alias(f"first_{across}_{down}")
-        for across, down in depths
-    ]
-    cells = _with_calendar_overlap(rows).groupBy(*keys)
-    cells = cells.agg(*sums("revenue"), F.sum("units_prescribed").alias("units"), *first_rows)
-    cells = cells.join(star.products.select("product_id", "unit_price", "cost_per_unit"), "product_id")
-
+    cells = _monthly_cells(star).join(star.products, "product_id").join(star.months, "month_id")
     product_depth = sum(1 - F.grouping(level) for level in PRODUCT_PATH)
     calendar_depth = sum(1 - F.grouping(level) for level in CALENDAR_PATH)
     prescribers = [
         F.when((product_depth == across) & (calendar_depth == down), F.sum(f"first_{across}_{down}"))
-        for across, down in depths
+        for across, down in DEPTHS
     ]
-    groupings = [[*PRODUCT_PATH[:across], *CALENDAR_PATH[:down]] for across, down in depths]
-    return cells.groupingSets(groupings, *keys).agg(
+    groupings = [[*PRODUCT_PATH[:across], *CALENDAR_PATH[:down]] for across, down in DEPTHS]
+    return cells.groupingSets(groupings, *PRODUCT_PATH, *CALENDAR_PATH).agg(
         F.sum("revenue").cast(MONEY).alias("revenue"),
         F.sum("units").alias("units"),
         F.sum(gross_margin("units")).cast(MONEY).alias("margin"),

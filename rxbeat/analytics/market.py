@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity
 from rxbeat.analytics.kpi import region_market_share
-from rxbeat.functions.arithmetic import crore, ratio, sum_if, sum_or_zero, sums
+from rxbeat.functions.arithmetic import MONEY, crore, ratio, sum_if, sum_or_zero, sums
 from rxbeat.functions.dates import in_months
 from rxbeat.functions.measures import is_pressured, share_pct
 from rxbeat.operators.ranking import short_list
@@ -25,6 +25,7 @@ def market_by_area(spark: SparkSession, source: Source) -> DataFrame:
     share, price = share_pct("our_units", "competitor_units"), ratio("our_revenue", "our_units")
     return areas.withColumns(
         {
+            "our_revenue": F.col("our_revenue").cast(MONEY),
             "share_pct": share,
             "headroom_pct": 100 - share,
             "avg_price": price,

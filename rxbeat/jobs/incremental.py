@@ -6,15 +6,18 @@ its line in the load log are published together, so a stopped load resumes witho
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rxbeat.functions.arithmetic import sums
 from rxbeat.functions.dates import in_months, month_id_of, storage_period, utc_date
 from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import stack, with_totals
+from rxbeat.operators.history import rows_matching
 from rxbeat.operators.ranking import short_list
 from rxbeat.session import map_concurrently
 from rxbeat.sources.folders import Location
@@ -30,14 +33,23 @@ _RECEIPT = ["arrival_month", "rows_received", "rows_invalid"]
 
 
 def _receipts(deliveries: DataFrame, fact: Table) -> DataFrame:
-    """One row per batch: its size, when it arrived, and the partitions of the stored fact that it touches."""
-    return deliveries.groupBy("arrival_month").agg(
+    """One row per batch: its size, when it arrived, and its rows for each partition of the stored fact."""
+    parts = deliveries.groupBy("arrival_month", "period").agg(
         F.count("*").alias("rows_received"),
         F.count_if(~has_valid_measures(fact)).alias("rows_invalid"),
-        F.unix_micros(F.min("received_at")).alias("first_arrival"),
-        F.unix_micros(F.max("received_at")).alias("last_arrival"),
-        F.collect_set("period").alias("periods"),
+        F.min("received_at").alias("first_arrival"),
+        F.max("received_at").alias("last_arrival"),
     )
+    return parts.groupBy("arrival_month").agg(
+        *sums("rows_received", "rows_invalid"),
+        F.unix_micros(F.min("first_arrival")).alias("first_arrival"),
+        F.unix_micros(F.max("last_arrival")).alias("last_arrival"),
+        F.map_from_entries(F.collect_list(F.struct("period", "rows_received"))).alias("rows_by_period"),
+    )
+
+
+def _rows_by_period(batches: Sequence[Row]) -> Counter[int]:
+    return sum((Counter(batch.rows_by_period) for batch in batches), Counter())
 
 
 def _rows_of(deliveries: DataFrame, batches: Sequence[Row]) -> DataFrame:
@@ -53,8 +65,9 @@ def _insert_new_grains(draft: Draft, fact: Table, rows: DataFrame, batches: Sequ
     """Let stored keys and valid rows compete for each grain in one shuffle: stored first, then by batch and id."""
     contenders = [rows.where(has_valid_measures(fact)).withColumn("is_new", F.lit(True))]
     if fact.name in draft.tables:
-        touched = in_months(sorted({period for batch in batches for period in batch.periods}), "period")
-        contenders.append(draft.read(fact.name).where(touched).select(*fact.grain, F.lit(False).alias("is_new")))
+        arrived = {period: n for period, n in _rows_by_period(batches).items() if period in draft.notes["periods"]}
+        taken = rows_matching(draft.read(fact.name), rows, fact.grain, "period", arrived)
+        contenders.append(taken.select(*fact.grain, F.lit(False).alias("is_new")))
     order = ["is_new", "arrival_month", fact.key]
     entry = F.struct(*order, *(name for name in rows.columns if name not in (*order, *fact.grain)))
     winners = stack(contenders).groupBy(*fact.grain).agg(F.min(entry).alias("winner")).select(*fact.grain, "winner.*")
@@ -68,6 +81,11 @@ def _quarantine_invalid(draft: Draft, fact: Table, rows: DataFrame, batches: Seq
     draft.append(QUARANTINE, invalid)
 
 
+def _load_batches(draft: Draft, fact: Table, rows: DataFrame, batches: Sequence[Row]) -> None:
+    steps = (_insert_new_grains, _quarantine_invalid)
+    map_concurrently(draft.spark, lambda step: step(draft, fact, rows, batches), steps)
+
+
 def _update_log(draft: Draft, fact: Table, receipts: DataFrame, batches: Sequence[Row]) -> None:
     these = in_months([batch.arrival_month for batch in batches], "arrival_month")
     stored = draft.read(fact.name).where(these)
@@ -110,7 +128,7 @@ def load_deliveries(
     for batches in commits:
         _load_batches(draft, fact, _rows_of(deliveries, batches), batches)
         _update_log(draft, fact, receipts, batches)
-        draft.commit()
+        draft.commit(periods=sorted({*draft.notes.get("periods", ()), *_rows_by_period(batches)}))
     return draft.read(LOAD_LOG).select(
         *_RECEIPT,
         (F.col("rows_received") - F.col("rows_invalid") - F.col("rows_inserted")).alias("rows_duplicate"),
@@ -120,11 +138,6 @@ def load_deliveries(
     )
 
 
-def _load_batches(draft: Draft, fact: Table, rows: DataFrame, batches: Sequence[Row]) -> None:
-    steps = (_insert_new_grains, _quarantine_invalid)
-    map_concurrently(draft.spark, lambda step: step(draft, fact, rows, batches), steps)
-
-
 def incremental_fact_load(
     spark: SparkSession, source: Source, target: Location | None = None, batches_per_commit: int = 12
 ) -> DataFrame:

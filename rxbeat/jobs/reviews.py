@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity, brands, coverage, effort, market, marketing, targeting, trends
-from rxbeat.functions.arithmetic import crore, or_zero, quotient
+from rxbeat.functions.arithmetic import crore, or_zero, quotient, sums
 from rxbeat.functions.measures import growth_pct, roi
-from rxbeat.operators.combine import as_rows, with_scalars
+from rxbeat.operators.combine import as_rows, with_scalars, with_totals
 from rxbeat.plans import opportunity
-from rxbeat.plans.segments import segments_table
+from rxbeat.plans.segments import doctor_positions, segments_table
 from rxbeat.session import map_concurrently
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import COMPETITOR_RX, PRESCRIPTIONS, SPEND
@@ -42,14 +42,18 @@ def _headline(star: Star, figures: Release) -> DataFrame:
 def diagnostic_report(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Publish the tables behind the ten figures of the commercial diagnostic, and return its ``headline`` row.
 
-    Each fact is cleaned once, and the five figures about doctors share one summary of them.
+    Each fact is cleaned once. The figures about doctors share one summary of them, and those about
+    the portfolio one summary by brand and month.
     """
     star = open_star(spark, source).staged(PRESCRIPTIONS, SPEND)
     doctors = pin(activity.doctor_history(star))
+    portfolio = star.with_facts(
+        [PRESCRIPTIONS], lambda fact: star.table(fact).groupBy("product_id", "month_id").agg(*sums(*fact.measures))
+    )
     figures = {
-        "revenue_trend": lambda: trends.revenue_trend(spark, star),
-        "brand_growth": lambda: brands.brand_growth(spark, star),
-        "lifecycle_revenue": lambda: trends.lifecycle_revenue_matrix(spark, star),
+        "revenue_trend": lambda: trends.revenue_trend(spark, portfolio),
+        "brand_growth": lambda: brands.brand_growth(spark, portfolio),
+        "lifecycle_revenue": lambda: trends.lifecycle_revenue_matrix(spark, portfolio),
         "revenue_concentration": lambda: targeting.concentration_curve(doctors),
         "effort_gap": lambda: effort.high_potential_doctors(doctors),
         "effort_correlation": lambda: effort.call_correlations(doctors),
@@ -60,17 +64,14 @@ def diagnostic_report(spark: SparkSession, source: Source, target: Location | No
     }
     draft = Draft(spark, target)
     map_concurrently(spark, lambda name: draft.replace(name, figures[name]()), figures)
-    draft.replace("headline", _headline(star, draft))
+    draft.replace("headline", _headline(portfolio, draft))
     draft.commit()
     return draft.read("headline")
 
 
-def _register(star: Star, draft: Draft, segments: Location | None) -> DataFrame:
-    if segments is None:
-        draft.replace("doctor_segments", segments_table(star))
-    stored = draft if segments is None else Release(star.spark, segments)
+def _register(star: Star, segments: DataFrame) -> DataFrame:
     values = with_scalars(
-        opportunity.white_space_total(stored.read("doctor_segments")),
+        opportunity.white_space_total(segments),
         opportunity.share_recapture(star.spark, star).select("recapture_cr"),
         opportunity.reallocation_gain(star),
     )
@@ -89,16 +90,19 @@ def opportunity_register(
     """Publish the value of the three growth levers as CSV, with the market, region, brand and channel tables.
 
     White space comes from the ``doctor_segments`` table published in the folder ``segments``, so
-    that the register agrees with what the field was given. Without one, the segments are built
-    first and published along with the register.
+    that register and regions agree with what the field was given. Without one, the segments are
+    built first and published along with the register.
     """
-    star = open_star(spark, source)
-    star = star.staged(PRESCRIPTIONS, COMPETITOR_RX, SPEND, months=star.calendar.two_years)
-    draft = Draft(spark, target)
+    star = open_star(spark, source).summed_by_year(PRESCRIPTIONS, COMPETITOR_RX, SPEND)
+    doctors, draft = doctor_positions(star), Draft(spark, target)
+    if segments is None:
+        draft.replace("doctor_segments", segments_table(doctors, star.settings))
+    stored = (draft if segments is None else Release(spark, segments)).read("doctor_segments")
+    doctors = with_totals(doctors, "doctor_id", stored.select("doctor_id", "white_space_value"))
     tables = {
-        "opportunity_register": lambda: _register(star, draft, segments),
+        "opportunity_register": lambda: _register(star, stored),
         "market_by_area": lambda: market.market_by_area(spark, star),
-        "region_quadrant": lambda: opportunity.region_quadrant(spark, star),
+        "region_quadrant": lambda: opportunity.regions_by_opportunity(star, doctors),
         "product_matrix": lambda: brands.product_matrix(spark, star),
         "channel_reallocation": lambda: marketing.channel_reallocation(spark, star),
     }

@@ -31,6 +31,8 @@ def brand_region_forecast(spark: SparkSession, source: Source) -> DataFrame:
     training, held_out = closed[:-BACKTEST_MONTHS], closed[-BACKTEST_MONTHS:]
     rows = activity.in_geography(star, activity.brand_prescriptions(star, closed))
     months = rows.groupBy(*keys, "month_id").agg(F.sum("units_prescribed").alias("units"))
+    # The series are few bytes but much arithmetic; left to itself, Spark would fit them all in one task.
+    months = months.repartition(spark.sparkContext.defaultParallelism, *keys)
     series = months.groupBy(*keys).agg(monthly_values("units", closed).alias("units"))
     series = with_forecast(series, "backtest", F.slice("units", 1, len(training)), training, len(held_out))
     series = with_forecast(series, "forecast", F.col("units"), closed, star.settings.forecast_months)

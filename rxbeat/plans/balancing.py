@@ -86,5 +86,5 @@ def balance(doctors: DataFrame, capacities: DataFrame, sizes: Sequence[int]) ->
 def territory_balancing(spark: SparkSession, source: Source) -> DataFrame:
     """A new territory for every placed doctor, relieving overload as far as the region's spare capacity goes."""
     star = open_star(spark, source)
-    doctors = pin(prioritised_doctors(star).select("doctor_id", "territory_id", "ideal_calls", "score_position"))
+    doctors = prioritised_doctors(star).select("doctor_id", "territory_id", "ideal_calls", "score_position")
     return balance(doctors, territory_capacities(star), list(IDEAL_CALLS_PER_YEAR.values())).drop("score_position")

@@ -13,23 +13,29 @@ from rxbeat.operators.quantiles import quantiles
 from rxbeat.operators.ranking import ranked
 from rxbeat.plans.scoring import SCORE_WEIGHTS, scored_doctors
 from rxbeat.plans.segments import doctor_positions, with_nine_box
+from rxbeat.settings import Settings
 from rxbeat.sources.folders import Location
 from rxbeat.sources.scratch import pin
 from rxbeat.sources.star import Source, Star, open_star
 from rxbeat.sources.store import publish_table
 
 IDEAL_CALLS_PER_YEAR = {"P1": 18, "P2": 9, "P3": 3}
+CALL_PLAN_COLUMNS = ("doctor_id", "territory_id", "priority_tier", "current_calls", "ideal_calls", "planned_calls")
 
 # A territory is reinforced below, and trimmed above, these ratios of current to required calls.
 REINFORCE_BELOW = 0.8
 TRIM_ABOVE = 1.25
 
 
+def prioritise(positions: DataFrame, settings: Settings) -> DataFrame:
+    """Score ``doctor_positions`` that have calls, add the ``ideal_calls`` of each tier, and pin the result."""
+    scores = scored_doctors(positions, settings, ["territory_id", "region_id", "white_space_value", "ttm_calls"])
+    return pin(scores.withColumn("ideal_calls", lookup("priority_tier", IDEAL_CALLS_PER_YEAR)))
+
+
 def prioritised_doctors(star: Star) -> DataFrame:
-    """The scored doctors with the ``ttm_calls`` that they got and the ``ideal_calls`` of their tier."""
-    scores = scored_doctors(doctor_positions(star), star.settings)
-    doctors = with_totals(scores, "doctor_id", activity.ttm_calls_by_doctor(star))
-    return doctors.withColumn("ideal_calls", lookup("priority_tier", IDEAL_CALLS_PER_YEAR))
+    """The scored doctors with the calls that they got and should get: the start of every field plan."""
+    return prioritise(doctor_positions(star, with_calls=True), star.settings)
 
 
 def territory_capacities(star: Star) -> DataFrame:
@@ -54,10 +60,9 @@ def priority_tier_summary(spark: SparkSession, source: Source) -> DataFrame:
 def top_priority_doctors(spark: SparkSession, source: Source, limit: int = 15) -> DataFrame:
     """The doctors with the highest opportunity score, with their region, segment, revenue, calls and white space."""
     star = open_star(spark, source)
-    positions = doctor_positions(star)
-    top = scored_doctors(positions, star.settings).where(F.col("score_position") <= limit)
-    sales = positions.select("doctor_id", "panel", "ttm_revenue")
-    listed = with_nine_box(with_totals(top, "doctor_id", sales, activity.ttm_calls_by_doctor(star)), positions)
+    positions = doctor_positions(star, with_calls=True).fillna(0, "ttm_revenue")
+    top = scored_doctors(positions, star.settings, ["white_space_value"]).where(F.col("score_position") <= limit)
+    listed = with_nine_box(top.join(positions, "doctor_id"), positions)
     return listed.join(star.regions, "region_id").select(
         "score_position",
         "doctor_id",
@@ -70,23 +75,25 @@ def top_priority_doctors(spark: SparkSession, source: Source, limit: int = 15) -
     )
 
 
-def act_now_list(spark: SparkSession, source: Source) -> DataFrame:
-    """Top-priority doctors who get fewer calls than the median, numbered by score within their territory."""
+def overdue_doctors(doctors: DataFrame) -> DataFrame:
+    """The rows of ``act_now_list`` for a frame of prioritised doctors."""
     shown = ["doctor_id", "territory_id", "opportunity_score", "white_space_value", "ttm_calls"]
-    doctors = pin(prioritised_doctors(open_star(spark, source)).select(*shown, "priority_tier", "score_position"))
     median = quantiles(doctors, median=("ttm_calls", 0.5)).scalar()
     neglected = doctors.where((F.col("priority_tier") == "P1") & (F.col("ttm_calls") < median))
-    order = ranked(neglected, "score_position", within=["territory_id"])
+    order = ranked(neglected.select(*shown, "score_position"), "score_position", within=["territory_id"])
     return order.select(*shown, F.col("position").cast("int").alias("visit_order"))
 
 
-def _planned_calls(star: Star) -> DataFrame:
-    doctors = prioritised_doctors(star).withColumnRenamed("ttm_calls", "current_calls")
-    doctors = pin(
-        doctors.select("doctor_id", "territory_id", "priority_tier", "current_calls", "ideal_calls", "white_space_value")
-    )
-    shared = with_group_stats(doctors, ["territory_id"], budget=F.sum("current_calls"), need=F.sum("ideal_calls"))
-    return shared.select(*doctors.columns, ratio(F.col("budget") * F.col("ideal_calls"), "need").alias("planned_calls"))
+def act_now_list(spark: SparkSession, source: Source) -> DataFrame:
+    """Top-priority doctors who get fewer calls than the median, numbered by score within their territory."""
+    return overdue_doctors(prioritised_doctors(open_star(spark, source)))
+
+
+def with_planned_calls(doctors: DataFrame) -> DataFrame:
+    """Add to prioritised doctors their ``current_calls`` and their part of the territory's, ``planned_calls``."""
+    shared = with_group_stats(doctors, ["territory_id"], budget=F.sum("ttm_calls"), need=F.sum("ideal_calls"))
+    planned = ratio(F.col("budget") * F.col("ideal_calls"), "need")
+    return shared.select(*doctors.columns, F.col("ttm_calls").alias("current_calls"), planned.alias("planned_calls"))
 
 
 def call_plan(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
@@ -94,8 +101,8 @@ def call_plan(spark: SparkSession, source: Source, target: Location | None = Non
 
     No territory gains or loses a call, so the plan costs nothing.
     """
-    plan = _planned_calls(open_star(spark, source)).drop("white_space_value")
-    return publish_table(target, "doctor_call_plan", plan)
+    plan = with_planned_calls(prioritised_doctors(open_star(spark, source)))
+    return publish_table(target, "doctor_call_plan", plan.select(*CALL_PLAN_COLUMNS))
 
 
 def _territory_action(service_level: Column) -> Column:
@@ -107,10 +114,10 @@ def _territory_action(service_level: Column) -> Column:
     )
 
 
-def planned_territories(star: Star) -> DataFrame:
-    """The rows of ``territory_plan``, unpublished, with each territory's total ``current_calls``."""
-    doctors = _planned_calls(star)
-    loads = doctors.groupBy("territory_id").agg(
+def planned_territories(star: Star, doctors: DataFrame) -> DataFrame:
+    """The rows of ``territory_plan`` for prioritised doctors, with each territory's total ``current_calls``."""
+    territories = with_planned_calls(doctors).groupBy("territory_id")
+    loads = territories.agg(
         F.count("*").alias("doctors"),
         F.count_if(F.col("priority_tier") == "P1").alias("p1_doctors"),
         F.sum("current_calls").alias("current_calls"),
@@ -133,15 +140,23 @@ def territory_plan(spark: SparkSession, source: Source, target: Location | None
     A vacant territory needs a rep deployed. The others are reinforced, maintained or trimmed as
     their current calls fall short of, meet or exceed the required ones.
     """
-    return publish_table(target, "territory_plan", planned_territories(open_star(spark, source)).drop("current_calls"))
+    star = open_star(spark, source)
+    plans = planned_territories(star, prioritised_doctors(star))
+    return publish_table(target, "territory_plan", plans.drop("current_calls"))
 
 
-def field_plan_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """The field plan in one row: calls that move, territories per action, and the white space that is unlocked."""
+def plan_headline(territories: DataFrame) -> DataFrame:
+    """The row of ``field_plan_summary`` for a frame of ``planned_territories``."""
     action = F.col("action")
-    return planned_territories(open_star(spark, source)).agg(
+    return territories.agg(
         or_zero(F.sum("moved_calls")).alias("moved_calls"),
         percent(F.sum("moved_calls"), F.sum("current_calls")).alias("moved_pct"),
         *(F.count_if(action == name).alias(f"territories_to_{name}") for name in ("deploy", "reinforce", "trim")),
         or_zero(sum_if(action.isin("deploy", "reinforce"), "white_space_cr")).alias("unlocked_white_space_cr"),
     )
+
+
+def field_plan_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """The field plan in one row: calls that move, territories per action, and the white space that is unlocked."""
+    star = open_star(spark, source)
+    return plan_headline(planned_territories(star, prioritised_doctors(star)))

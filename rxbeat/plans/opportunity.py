@@ -88,13 +88,8 @@ def opportunity_bridge(spark: SparkSession, source: Source) -> DataFrame:
     return as_rows(with_scalars(revenue_levers(star), today), records)
 
 
-def region_quadrant(spark: SparkSession, source: Source) -> DataFrame:
-    """Regions by share and growth, ranked by white space; a laggard is below the median on both.
-
-    A region needs sales in both years and TTM competitor rows to be placed.
-    """
-    star = open_star(spark, source)
-    doctors = with_white_space(doctor_positions(star), star.settings)
+def regions_by_opportunity(star: Star, doctors: DataFrame) -> DataFrame:
+    """The rows of ``region_quadrant`` for a frame of ``doctor_positions`` with their white space."""
     totals = sums("ttm_revenue", "py_revenue", "ttm_units", "competitor_units", "white_space_value")
     regions = doctors.groupBy("region_id").agg(*totals).dropna().join(star.regions, "region_id")
     regions = regions.select(
@@ -111,6 +106,15 @@ def region_quadrant(spark: SparkSession, source: Source) -> DataFrame:
     return regions.withColumns({"laggard": F.coalesce(slow & weak, F.lit(False)), "white_space_rank": rank})
 
 
+def region_quadrant(spark: SparkSession, source: Source) -> DataFrame:
+    """Regions by share and growth, ranked by white space; a laggard is below the median on both.
+
+    A region needs sales in both years and TTM competitor rows to be placed.
+    """
+    star = open_star(spark, source)
+    return regions_by_opportunity(star, with_white_space(doctor_positions(star), star.settings))
+
+
 def region_opportunity_top(spark: SparkSession, source: Source, limit: int = 8) -> DataFrame:
     """The regions of ``region_quadrant`` with the most white space, largest first: where to start."""
     return region_quadrant(spark, source).orderBy("white_space_rank").limit(limit)

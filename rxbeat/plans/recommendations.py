@@ -16,7 +16,7 @@ from rxbeat.functions.arithmetic import crore, ratio
 from rxbeat.functions.measures import BREAK_EVEN_ROI, is_pressured, lookup, roi
 from rxbeat.operators.combine import stack, with_scalars, with_totals
 from rxbeat.operators.ranking import ranked, short_list
-from rxbeat.plans.calls import planned_territories
+from rxbeat.plans.calls import planned_territories, prioritised_doctors
 from rxbeat.plans.opportunity import reallocation_gain, share_recapture
 from rxbeat.session import map_concurrently
 from rxbeat.sources.schema import COMPETITOR_RX, PRESCRIPTIONS, SPEND
@@ -54,7 +54,7 @@ def _fact(template: str, value: Column | str) -> Column:
 
 
 def _for_territories(star: Star) -> DataFrame:
-    plans = planned_territories(star).join(star.territories, "territory_id")
+    plans = planned_territories(star, prioritised_doctors(star)).join(star.territories, "territory_id")
     evidence = F.format_string(
         "%d of %d doctors are top priority; %d calls made, %d required",
         "p1_doctors",
@@ -110,8 +110,7 @@ def field_recommendations(spark: SparkSession, source: Source) -> DataFrame:
 
     ``priority`` numbers all actions from the most valuable down.
     """
-    star = open_star(spark, source)
-    star = star.staged(PRESCRIPTIONS, COMPETITOR_RX, SPEND, months=star.calendar.two_years)
+    star = open_star(spark, source).summed_by_year(PRESCRIPTIONS, COMPETITOR_RX, SPEND)
     scopes = (_for_territories, _for_brands, _for_channels)
     actions = stack(map_concurrently(spark, lambda recommend: pin(recommend(star)), scopes))
     order = ranked(actions, "value_cr", descending=True, ties=["scope", "subject_id"])

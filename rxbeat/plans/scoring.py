@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from rxbeat.sources.store import publish_table
 
 # The components of the opportunity score, in percent.
 SCORE_WEIGHTS = {"potential": 30, "headroom": 30, "momentum": 15, "accessibility": 15, "competitive": 10}
+SCORE_COLUMNS = ("doctor_id", *SCORE_WEIGHTS, "opportunity_score", "priority_tier")
 ACCESSIBILITY = {"Metro": 4, "Tier-1": 3, "Tier-2": 2, "Tier-3": 1}
 OPINION_LEADER_WEIGHT = 0.6
 
@@ -34,14 +37,14 @@ def _score_inputs() -> dict[str, Column]:
     }
 
 
-def scored_doctors(positions: DataFrame, settings: Settings) -> DataFrame:
+def scored_doctors(positions: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     """The placed doctors of ``doctor_positions`` with components, score, ``score_position`` and priority tier.
 
     Doctors are ordered by whole-number points, so equal scores tie exactly and the lower id wins.
+    ``keep`` names the columns of ``with_white_space`` to carry along.
     """
     placed = with_white_space(positions, settings).dropna(subset="region_id")
-    kept = ["territory_id", "region_id", "white_space_value"]
-    counts = counts_below(placed, _score_inputs(), "doctor_id", kept)
+    counts = counts_below(placed, _score_inputs(), "doctor_id", keep)
     points = sum(F.col(name) * weight for name, weight in SCORE_WEIGHTS.items())
     order = ranked(counts.withColumn("points", points), "points", descending=True, ties=["doctor_id"])
 
@@ -50,7 +53,7 @@ def scored_doctors(positions: DataFrame, settings: Settings) -> DataFrame:
     tier = F.when(position * 5 <= doctors, "P1").when(position * 2 <= doctors, "P2").otherwise("P3")
     return order.select(
         "doctor_id",
-        *kept,
+        *keep,
         *(percent(name, others).alias(name) for name in SCORE_WEIGHTS),
         ratio("points", others).alias("opportunity_score"),
         position.alias("score_position"),
@@ -67,8 +70,7 @@ def opportunity_score(spark: SparkSession, source: Source, target: Location | No
     """
     star = open_star(spark, source)
     scores = scored_doctors(doctor_positions(star), star.settings)
-    published = scores.select("doctor_id", *SCORE_WEIGHTS, "opportunity_score", "priority_tier")
-    return publish_table(target, "doctor_opportunity_score", published)
+    return publish_table(target, "doctor_opportunity_score", scores.select(*SCORE_COLUMNS))
 
 
 def influence_score(spark: SparkSession, source: Source) -> DataFrame:

@@ -40,22 +40,29 @@ PEER_QUANTILE = 0.75
 SMALLEST_GAP = 0.001
 
 
-def doctor_values(star: Star) -> DataFrame:
-    """Every doctor's specialty, usable ``panel`` and TTM revenue, pinned for the passes that follow."""
+def doctor_values(star: Star, *extra: str) -> DataFrame:
+    """Every doctor's specialty, usable ``panel`` and TTM revenue, pinned for the passes that follow.
+
+    ``extra`` names further columns of ``activity.doctor_year``.
+    """
     doctors = activity.doctor_year(star).withColumn("panel", usable_panel())
-    return pin(doctors.select("doctor_id", "specialty", "panel", "ttm_revenue"))
+    return pin(doctors.select("doctor_id", "specialty", "panel", "ttm_revenue", *extra))
 
 
-def doctor_positions(star: Star) -> DataFrame:
-    """Like ``doctor_values``, with geography, the prior year and competitor volume. Empty sums stay null."""
+def doctor_positions(star: Star, *, with_calls: bool = False) -> DataFrame:
+    """Like ``doctor_values``, with geography, the prior year, competitor volume and on request ``ttm_calls``.
+
+    Sums of sales stay null where a doctor has no row.
+    """
     rivals = star.competitor_rx(star.calendar.ttm).groupBy("doctor_id")
     places = star.placed_territories.select("territory_id", "region_id", "urbanicity_tier")
-    return pin(
+    doctors = (
         star.doctors.select("doctor_id", "territory_id", "specialty", usable_panel().alias("panel"))
         .join(places, "territory_id", "left")
         .join(activity.year_on_year(star, "doctor_id").drop("py_units"), "doctor_id", "left")
         .join(rivals.agg(F.sum("competitor_units").alias("competitor_units")), "doctor_id", "left")
     )
+    return pin(with_totals(doctors, "doctor_id", activity.ttm_calls_by_doctor(star)) if with_calls else doctors)
 
 
 def with_white_space(doctors: DataFrame, settings: Settings) -> DataFrame:
@@ -95,15 +102,14 @@ def with_nine_box(doctors: DataFrame, everybody: DataFrame) -> DataFrame:
     return tiered.withColumns({"segment": _box_entry(0), "action": _box_entry(1)})
 
 
-def segmented_doctors(star: Star) -> DataFrame:
-    """``doctor_values`` with white space and the nine-box."""
-    doctors = doctor_values(star)
-    return with_nine_box(with_white_space(doctors, star.settings), doctors)
+def _segmented(doctors: DataFrame, settings: Settings) -> DataFrame:
+    doctors = doctors.fillna(0, "ttm_revenue")
+    return with_nine_box(with_white_space(doctors, settings), doctors)
 
 
-def segments_table(star: Star) -> DataFrame:
-    """The rows of ``doctor_segments``, unpublished."""
-    return segmented_doctors(star).select(
+def segments_table(doctors: DataFrame, settings: Settings) -> DataFrame:
+    """The rows of ``doctor_segments`` for a frame of ``doctor_values`` or ``doctor_positions``."""
+    return _segmented(doctors, settings).select(
         "doctor_id",
         "panel",
         "ttm_revenue",
@@ -118,11 +124,12 @@ def segments_table(star: Star) -> DataFrame:
 
 def doctor_segments(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Publish every doctor's nine-box tiers, white space and the action on call effort as ``doctor_segments``."""
-    return publish_table(target, "doctor_segments", segments_table(open_star(spark, source)))
+    star = open_star(spark, source)
+    return publish_table(target, "doctor_segments", segments_table(doctor_values(star), star.settings))
 
 
 def _summary_by(star: Star, *keys: str) -> DataFrame:
-    doctors = with_totals(segmented_doctors(star), "doctor_id", activity.ttm_calls_by_doctor(star))
+    doctors = _segmented(doctor_values(star, "ttm_calls"), star.settings)
     revenue = F.sum("ttm_revenue")
     return doctors.groupBy(*keys).agg(
         F.count("*").alias("doctors"),

@@ -108,12 +108,13 @@ def portfolio_signal_checks(spark: SparkSession, source: Source) -> DataFrame:
     first, last = star.calendar.closed[:12], star.calendar.ttm
 
     def growth(brands: Column) -> Column:
-        return growth_pct(*(or_zero(sum_if(brands & in_months(year), "revenue")) for year in (last, first)))
+        return growth_pct(or_zero(sum_if(brands, "last_year")), or_zero(sum_if(brands, "first_year")))
 
     def channel_roi(name: str) -> Column:
         return roi(*(sum_if(F.col("channel") == name, measure) for measure in ("conversions", "spend")), settings)
 
-    sales = star.prescriptions(first + last).join(star.products, "product_id")
+    years = [sum_if(in_months(first), "revenue").alias("first_year"), sum_if(in_months(last), "revenue").alias("last_year")]
+    sales = star.prescriptions(first + last).groupBy("product_id").agg(*years).join(star.products, "product_id")
     stages = sales.agg(
         growth(F.lit(True)).alias("portfolio_pct"),
         growth(F.col("lifecycle_stage") == "Decline").alias("decline_pct"),

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import stack
 from rxbeat.quality.constraints import CROSS_COLUMN
 from rxbeat.quality.links import is_orphan, with_parents
 from rxbeat.sources.schema import CALLS, COMPETITOR_RX, DOCTOR, HOSPITAL, PRESCRIPTIONS, REP, SPEND, Table, links_of
 from rxbeat.sources.star import Source, Star, open_star
 
-Versions = Mapping[str, Callable[[Table], DataFrame]]
+# Turns the violations in single rows into an aggregate over the rows of one grain.
+Tally = Callable[[Table, Column], Column]
 
 # The links that gate a load. In a fact they are all part of the grain.
 GATED_LINKS = {
@@ -36,46 +38,52 @@ ROW_CHECKS = {
 }
 
 
-def _tally(rows: DataFrame, checks: Mapping[str, str], versions: Versions) -> DataFrame:
-    """Sum each check's SQL over the rows of each ``version``, giving a row per check and a column per version."""
+def as_stored(_: Table, violations: Column) -> Column:
+    return F.sum(violations)
 
-    def totals(violations: str) -> str:
-        return ", ".join(f"coalesce(sum({violations}) FILTER (WHERE version = '{name}'), 0)" for name in versions)
 
-    records = ", ".join(f"('{name}', {totals(violations)})" for name, violations in checks.items())
-    return rows.selectExpr(f"inline(array({records})) AS (check_name, {', '.join(versions)})")
+def after_cleaning(table: Table, violations: Column) -> Column:
+    """Count only the row that cleaning keeps: of a fact's grain, the valid one with the lowest id."""
+    if not table.is_fact:
+        return F.sum(violations)
+    return F.min_by(violations, F.when(has_valid_measures(table), F.col(table.key)))
 
 
-def _table_violations(star: Star, table: Table, versions: Versions) -> DataFrame:
+def _table_violations(star: Star, table: Table, tallies: Mapping[str, Tally]) -> DataFrame:
     """All checks of one table. Rows are first counted per grain, and only grains look up their parents."""
     row_checks = ROW_CHECKS.get(table, {})
-    tallies = [F.expr(f"sum({sql}) AS {name}") for name, sql in {"copies": "1", **row_checks}.items()]
-    groups = stack(
-        read(table).groupBy(*(table.grain or GATED_LINKS[table])).agg(F.lit(version).alias("version"), *tallies)
-        for version, read in versions.items()
-    )
+    counts = [
+        tally(table, F.expr(sql)).alias(f"{name}_{column}")
+        for name, sql in {"copies": "1", **row_checks}.items()
+        for column, tally in tallies.items()
+    ]
+    grains = star.raw(table).groupBy(*(table.grain or GATED_LINKS[table])).agg(*counts)
+
     links = [link for link in links_of(table) if link.column in GATED_LINKS[table]]
-    checks = {f"fk:{table.name}.{link.column}": f"if({is_orphan(link)}, copies, 0)" for link in links}
+    checks = {name: [f"{name}_{column}" for column in tallies] for name in row_checks}
+    for link in links:
+        checks[f"fk:{table.name}.{link.column}"] = [f"if({is_orphan(link)}, copies_{column}, 0)" for column in tallies]
     if table.is_fact:
-        checks[f"grain:{table.name}"] = "copies - 1"
-    return _tally(with_parents(groups, links, star.table), checks | {name: name for name in row_checks}, versions)
+        checks[f"grain:{table.name}"] = [f"copies_{column} - 1" for column in tallies]
+    records = ", ".join(
+        f"('{name}', {', '.join(f'coalesce(sum({sql}), 0)' for sql in columns)})" for name, columns in checks.items()
+    )
+    linked = with_parents(grains, links, star.raw)
+    return linked.selectExpr(f"inline(array({records})) AS (check_name, {', '.join(tallies)})")
 
 
-def _entity_violations(star: Star, versions: Versions) -> DataFrame:
+def _entity_violations(star: Star, tallies: Mapping[str, Tally]) -> DataFrame:
+    """Cleaning takes no row from a dimension, so this count is the same before and after."""
     settings = star.settings
     expected = {DOCTOR: settings.expected_doctors, HOSPITAL: settings.expected_hospitals, REP: settings.expected_reps}
-    sizes = stack(
-        read(table).selectExpr(f"'{version}' AS version", f"int(count(*) <> {size:d}) AS missed")
-        for version, read in versions.items()
-        for table, size in expected.items()
-    )
-    return _tally(sizes, {"entity_counts": "missed"}, versions)
+    sizes = stack(star.raw(table).agg((F.count("*") != size).alias("missed")) for table, size in expected.items())
+    return sizes.agg(F.lit("entity_counts").alias("check_name"), *(F.count_if("missed").alias(name) for name in tallies))
 
 
-def count_violations(star: Star, **versions: Callable[[Table], DataFrame]) -> DataFrame:
-    """One row per ``check_name``, with a column of violations for each named way of reading the tables."""
-    tables = [_table_violations(star, table, versions) for table in GATED_LINKS]
-    return stack([*tables, _entity_violations(star, versions)])
+def count_violations(star: Star, **tallies: Tally) -> DataFrame:
+    """One row per ``check_name``, with a column for each named tally. They all share one shuffle per fact."""
+    tables = [_table_violations(star, table, tallies) for table in GATED_LINKS]
+    return stack([*tables, _entity_violations(star, tallies)])
 
 
 def structural_checks(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,6 +91,5 @@ def structural_checks(spark: SparkSession, source: Source) -> DataFrame:
 
     A check passes if cleaning leaves no violation; what remains has to be repaired at the source.
     """
-    star = open_star(spark, source)
-    counts = count_violations(star, raw_violations=star.raw, violations=star.table)
+    counts = count_violations(open_star(spark, source), raw_violations=as_stored, violations=after_cleaning)
     return counts.withColumn("passed", F.col("violations") == 0)

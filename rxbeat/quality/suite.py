@@ -11,7 +11,7 @@ from rxbeat.functions.measures import lookup
 from rxbeat.operators.combine import as_rows, stack
 from rxbeat.operators.ranking import short_list
 from rxbeat.quality import signals
-from rxbeat.quality.structure import count_violations
+from rxbeat.quality.structure import as_stored, count_violations
 from rxbeat.session import map_concurrently
 from rxbeat.sources.schema import FACTS
 from rxbeat.sources.scratch import pin
@@ -90,7 +90,7 @@ def _record(name: object, category: str, passed: Column, value: Column, target:
 def _structural_records(star: Star) -> DataFrame:
     violations = F.col("violations")
     record = _record(F.col("check_name"), "structural", violations == 0, violations, "0")
-    return as_rows(count_violations(star, violations=star.table), [record])
+    return as_rows(count_violations(star, violations=as_stored), [record])
 
 
 def _plausibility_records(star: Star) -> DataFrame:

@@ -6,7 +6,9 @@ from collections.abc import Callable, Collection
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rxbeat.functions.arithmetic import sums
 from rxbeat.functions.dates import in_months
 from rxbeat.operators.cleaning import clean_table
 from rxbeat.session import map_concurrently
@@ -77,20 +79,36 @@ class Star:
         rows = self.raw(table) if months is None else self.raw(table).where(in_months(months))
         return rows if table in self._cleaned else clean_table(rows, table)
 
-    def staged(self, *facts: Table, months: Months | None = None) -> Star:
-        """Clean some facts once, for a job that reads them several times and needs only ``months``."""
-        pending = [fact for fact in facts if fact not in self._cleaned]
-        frames = map_concurrently(
-            self.spark, lambda fact: stage(self.table(fact, months).drop(fact.key, "received_at")), pending
-        )
-        ready = dict(zip(pending, frames, strict=True))
+    def with_facts(self, facts: Collection[Table], prepare: Callable[[Table], DataFrame]) -> Star:
+        """This data set with some facts replaced by the cleaned rows that ``prepare`` gives, computed once."""
+        ready = dict(zip(facts, map_concurrently(self.spark, lambda fact: stage(prepare(fact)), facts), strict=True))
         return Star(
             self.spark,
             lambda table: ready[table] if table in ready else self.raw(table),
-            cleaned=self._cleaned.union(pending),
+            cleaned=self._cleaned.union(facts),
             settings=self.settings,
         )
 
+    def staged(self, *facts: Table, months: Months | None = None) -> Star:
+        """Clean some facts once, for a job that reads them several times and needs only ``months``."""
+        pending = [fact for fact in facts if fact not in self._cleaned]
+        return self.with_facts(pending, lambda fact: self.table(fact, months).drop(fact.key, "received_at"))
+
+    def summed_by_year(self, *facts: Table) -> Star:
+        """Sum some facts over TTM and over PY, and book each sum on the last month of its year.
+
+        A report that needs only the totals of those years gives the same answer, from far fewer rows.
+        """
+        ttm, py = self.calendar.ttm, self.calendar.py
+        year_end = F.when(in_months(ttm), max(ttm, default=None)).otherwise(max(py, default=None)).cast("bigint")
+
+        def yearly(fact: Table) -> DataFrame:
+            rows = self.table(fact, py + ttm).withColumn("month_id", year_end)
+            links = [name for name in fact.columns if name not in (fact.key, "received_at", *fact.measures)]
+            return rows.groupBy(*links).agg(*sums(*fact.measures))
+
+        return self.with_facts(facts, yearly)
+
     @cached_property
     def calendar(self) -> Calendar:
         return Calendar.from_dimension(self.months)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxbeat.functions.arithmetic import sums
+from rxbeat.functions.arithmetic import or_zero, sum_if, sums
 from rxbeat.functions.dates import months_apart, utc_date
 from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import stack
@@ -25,7 +27,7 @@ LATE_FROM_MONTHS = 2
 
 
 def classified(star: Star, rows: DataFrame) -> DataFrame:
-    """Add to raw prescriptions the first ``row_class`` that fits, and whether an accepted row ``is_late``."""
+    """Add to raw prescriptions the first ``row_class`` that fits."""
     links = links_of(PRESCRIPTIONS)
     row_class = (
         F.when(~has_valid_measures(PRESCRIPTIONS), "invalid")
@@ -33,18 +35,33 @@ def classified(star: Star, rows: DataFrame) -> DataFrame:
         .when(F.expr(" OR ".join(map(is_orphan, links))), "orphan")
         .otherwise("accepted")
     )
-    late = (row_class == "accepted") & (months_apart(utc_date("received_at"), "month_date") >= LATE_FROM_MONTHS)
-    dated = with_parents(rows, links, star.table).join(star.months.select("month_id", "month_date"), "month_id", "left")
-    return dated.select(*rows.columns, row_class.alias("row_class"), late.alias("is_late"))
+    return with_parents(rows, links, star.table).select(*rows.columns, row_class.alias("row_class"))
+
 
+def _daily_counts(star: Star, batch: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Count the whole batch as accepted and move the quarantined rows to their classes.
 
-def _record_batch(draft: Draft, batch: DataFrame) -> None:
-    draft.append(QUARANTINE, batch.where(F.col("row_class") != "accepted").drop("is_late"))
-    days = batch.groupBy(utc_date("received_at").alias("received_date")).agg(
-        F.count("*").alias("rows_received"),
-        *(F.count_if(F.col("row_class") == name).alias(f"{name}_rows") for name in ROW_CLASSES),
-        F.count_if("is_late").alias("late_rows"),
+    That spares the batch a second join with the doctors, and caching it instead.
+    """
+    accepted = F.lit("accepted").alias("row_class")
+    entries = stack(
+        rows.groupBy(utc_date("received_at").alias("received_date"), "month_id", row_class).agg(
+            (F.count("*") * sign).alias("rows")
+        )
+        for rows, row_class, sign in ((batch, accepted, 1), (quarantined, accepted, -1), (quarantined, "row_class", 1))
+    )
+    is_late = (F.col("row_class") == "accepted") & (months_apart("received_date", "month_date") >= LATE_FROM_MONTHS)
+    days = entries.join(star.months, "month_id", "left").groupBy("received_date")
+    return days.agg(
+        F.sum("rows").alias("rows_received"),
+        *(or_zero(sum_if(F.col("row_class") == name, "rows")).alias(f"{name}_rows") for name in ROW_CLASSES),
+        or_zero(sum_if(is_late, "rows")).alias("late_rows"),
     )
+
+
+def _screen(star: Star, draft: Draft, batch: DataFrame) -> None:
+    quarantined = draft.append(QUARANTINE, classified(star, batch).where(F.col("row_class") != "accepted"))
+    days = _daily_counts(star, batch, quarantined)
     if FEED_QUALITY in draft.tables:
         days = stack([days, draft.read(FEED_QUALITY)]).groupBy("received_date").agg(*sums(*days.columns[1:]))
     draft.replace(FEED_QUALITY, days)
@@ -58,12 +75,5 @@ def stream_feed_monitor(
     Rows that are not accepted are added to the table ``quarantine`` with their class.
     """
     star = open_star(spark, source)
-
-    def screen(draft: Draft, batch: DataFrame) -> None:
-        rows = classified(star, batch).persist()
-        try:
-            _record_batch(draft, rows)
-        finally:
-            rows.unpersist()
-
-    return consume(spark, read_feed(star, PRESCRIPTIONS, files_per_batch), target, screen).read(FEED_QUALITY)
+    feed = read_feed(star, PRESCRIPTIONS, files_per_batch)
+    return consume(spark, feed, target, partial(_screen, star)).read(FEED_QUALITY)

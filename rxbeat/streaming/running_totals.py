@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxbeat.functions.dates import in_months
 from rxbeat.operators.cleaning import one_per_grain
-from rxbeat.operators.combine import join_null_safe, stack
+from rxbeat.operators.combine import stack
+from rxbeat.operators.history import rows_matching
 from rxbeat.sources.scratch import stage
 from rxbeat.sources.store import Draft
 
@@ -51,9 +51,9 @@ class RunningTotals:
         draft.replace(self.name, self.finish(totals))
 
     def _updated(self, totals: DataFrame, seen: DataFrame, arrived: DataFrame) -> DataFrame:
-        months = arrived.agg(F.collect_set("month_id")).first()[0]
-        touched = arrived.select(*_CELL).distinct()
-        earlier = stage(join_null_safe(seen.where(in_months(months)), touched, _CELL, "left_semi"))
+        # The feed holds only months of the calendar, which bounds this list.
+        per_month = dict(arrived.groupBy("month_id").count().collect())
+        earlier = stage(rows_matching(seen, arrived, _CELL, "month_id", per_month))
         before = self._summary(self._cleaned(earlier))
         after = self._summary(self._cleaned(earlier.unionByName(arrived)))
         fields = [field for field in after.schema if field.name not in self.keys]

@@ -134,12 +134,19 @@ def test_the_diagnostic_publishes_the_table_of_every_figure(spark, awkward, tmp_
         assert_same_rows(report.read(name), defined(awkward, definitions.get(name, name)))
 
 
-def test_the_register_uses_stored_segments_and_publishes_its_evidence(spark, awkward, tmp_path):
-    publish(spark, tmp_path / "segments", {"doctor_segments": spark.sql("SELECT 125e6 AS white_space_value")})
-    register = opportunity_register(spark, awkward, tmp_path / "register", segments=tmp_path / "segments")
+def test_the_register_publishes_its_segments_and_evidence(spark, awkward, tmp_path):
+    opportunity_register(spark, awkward, tmp_path)
+    for name in ("doctor_segments", "market_by_area", "region_quadrant", "product_matrix", "channel_reallocation"):
+        assert_same_rows(Release(spark, tmp_path).read(name), defined(awkward, name))
+
+
+def test_register_and_regions_take_white_space_from_stored_segments(spark, extracts, tmp_path):
+    folder = extracts(fact_prescriptions=[{}, {"month_id": 202506}], fact_competitor_rx=[{}])
+    segments = spark.sql("SELECT 1L AS doctor_id, 125e6 AS white_space_value")
+    publish(spark, tmp_path / "segments", {"doctor_segments": segments})
+    register = opportunity_register(spark, folder, tmp_path / "register", segments=tmp_path / "segments")
     assert rows_by(register, "lever", "value_cr")["white_space"] == 12.5
-    for name in ("market_by_area", "region_quadrant", "product_matrix", "channel_reallocation"):
-        assert_same_rows(Release(spark, tmp_path / "register").read(name), defined(awkward, name))
+    assert Release(spark, tmp_path / "register").read("region_quadrant").first().white_space_cr == 12.5
 
 
 def test_a_stopped_load_resumes_and_a_replay_changes_nothing(spark, awkward, tmp_path):
