@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity
-from rxbeat.functions.arithmetic import MONEY, crore, percent, ratio, sum_or_zero
-from rxbeat.functions.measures import coverage_rag, growth_pct
-from rxbeat.operators.combine import literal_rows, stack
+from rxbeat.functions.arithmetic import MONEY, crore, percent, ratio, sum_if, sum_or_zero, sums
+from rxbeat.functions.dates import in_months
+from rxbeat.functions.measures import coverage_rag, gross_margin, growth_pct, roi, share_pct
+from rxbeat.operators.combine import literal_rows, stack, with_totals
 from rxbeat.operators.ranking import short_list
-from rxbeat.sources.star import Source, open_star
+from rxbeat.sources.star import Source, Star, open_star
 
 
 def _roll_up_zones(rows: DataFrame, lower_levels: list[str], *measures: Column) -> DataFrame:
@@ -92,3 +93,53 @@ def geography_drilldown(spark: SparkSession, source: Source) -> DataFrame:
         coverage_rag(coverage).alias("coverage_rag"),
         ratio("ttm_revenue", "reps").alias("revenue_per_rep"),
     )
+
+
+def _market_by_region(star: Star) -> DataFrame:
+    ttm, py = in_months(star.calendar.ttm), in_months(star.calendar.py)
+    rows = activity.in_geography(star, activity.market_rows(star, star.calendar.two_years))
+    brands = rows.groupBy("region_id", "product_id").agg(
+        sum_if(ttm, "revenue").alias("ttm_revenue"),
+        sum_if(py, "revenue").alias("py_revenue"),
+        sum_if(ttm, "our_units").alias("units"),
+        sum_if(ttm, "competitor_units").alias("competitor_units"),
+    )
+    return brands.join(star.products, "product_id", "left").select(*brands.columns, gross_margin("units").alias("margin"))
+
+
+def _effort_by_region(star: Star) -> DataFrame:
+    calls = star.calls(star.calendar.ttm).groupBy("doctor_id").agg(*sums("calls_planned", "calls_made"))
+    doctors = with_totals(star.placed_doctors, "doctor_id", calls)
+    return doctors.groupBy("region_id").agg(
+        F.count("*").alias("doctors"),
+        F.count_if(F.col("calls_made") > 0).alias("doctors_covered"),
+        *sums("calls_planned", "calls_made"),
+    )
+
+
+def commercial_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """The TTM headline measures of sales, market, field force and marketing for each region, zone and the nation.
+
+    Sales are those of known brands to placed doctors, so that margin and share have the same base
+    as revenue. The market is valued at our own average price. A total has a null region, and the
+    nation a null zone too.
+    """
+    star = open_star(spark, source)
+    spend = star.spend(star.calendar.ttm).groupBy("region_id").agg(*sums("spend", "conversions"))
+    parts = stack([_market_by_region(star), _effort_by_region(star), spend]).join(star.regions, "region_id")
+    revenue, units, rival_units = map(sum_or_zero, ("ttm_revenue", "units", "competitor_units"))
+    return _roll_up_zones(
+        parts,
+        ["region_id"],
+        revenue.cast(MONEY).alias("ttm_revenue"),
+        growth_pct(revenue, F.sum("py_revenue")).alias("yoy_growth_pct"),
+        sum_or_zero("margin").cast(MONEY).alias("ttm_margin"),
+        percent(F.sum("margin"), revenue).alias("margin_pct"),
+        share_pct(units, rival_units).alias("share_pct"),
+        crore((units + rival_units) * ratio(revenue, units)).alias("market_size_cr"),
+        percent(F.sum("doctors_covered"), F.sum("doctors")).alias("coverage_pct"),
+        percent(F.sum("calls_made"), F.sum("calls_planned")).alias("adherence_pct"),
+        ratio(units, F.sum("calls_made")).alias("rx_per_call"),
+        percent(sum_or_zero("spend"), revenue).alias("marketing_pct"),
+        roi(F.sum("conversions"), F.sum("spend"), star.settings).alias("roi"),
+    ).drop("is_total")

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity
 from rxbeat.analytics.kpi import region_market_share
-from rxbeat.functions.arithmetic import MONEY, crore, ratio, sum_if, sum_or_zero, sums
+from rxbeat.functions.arithmetic import MONEY, crore, or_zero, ratio, sum_if, sums
 from rxbeat.functions.dates import in_months
 from rxbeat.functions.measures import is_pressured, share_pct
 from rxbeat.operators.ranking import short_list
-from rxbeat.sources.star import Source, open_star
+from rxbeat.sources.star import Source, Star, open_star
 
 # Erosion compares this many months at the start of the history with as many at its end.
 EROSION_WINDOW_MONTHS = 6
 
+_YEARLY_UNITS = ("ttm_units", "ttm_competitor_units", "py_units", "py_competitor_units")
+
 
 def market_by_area(spark: SparkSession, source: Source) -> DataFrame:
     """The TTM market of each area in which both sides sell, valued at our own average price."""
@@ -66,28 +68,45 @@ def share_trend_summary(spark: SparkSession, source: Source) -> DataFrame:
     return lines.agg(first.alias("first_share_pct"), last.alias("last_share_pct"), (last - first).alias("change_pts"))
 
 
+def _yearly_units(star: Star) -> list[Column]:
+    """Aggregates of ``activity.market_rows``: own and competitor units of both years, 0 if none."""
+    years = {"ttm": in_months(star.calendar.ttm), "py": in_months(star.calendar.py)}
+    return [
+        or_zero(sum_if(in_year, measure)).alias(f"{year}_{name}")
+        for year, in_year in years.items()
+        for name, measure in (("units", "our_units"), ("competitor_units", "competitor_units"))
+    ]
+
+
+def _movement() -> list[Column]:
+    now, before = share_pct("ttm_units", "ttm_competitor_units"), share_pct("py_units", "py_competitor_units")
+    return [
+        now.alias("ttm_share_pct"),
+        before.alias("py_share_pct"),
+        ((now - before) * 100).alias("share_change_bps"),
+        ratio("ttm_competitor_units", F.col("ttm_units") + F.col("ttm_competitor_units")).alias("pressure_index"),
+    ]
+
+
 def share_movement(spark: SparkSession, source: Source) -> DataFrame:
     """Share won or lost since the prior year, and the rivals' part of the market, per territory and area.
 
     Rows with a null territory total a region. Cells in which only competitors sell are included.
     """
     star = open_star(spark, source)
-    ttm, py = in_months(star.calendar.ttm), in_months(star.calendar.py)
-    units = {
-        "own": sum_if(ttm, "our_units"),
-        "rival": sum_if(ttm, "competitor_units"),
-        "own_before": sum_if(py, "our_units"),
-        "rival_before": sum_if(py, "competitor_units"),
-    }
     keys = ["region_id", "territory_id", "ta_name"]
     rows = activity.in_geography(star, activity.market_rows(star, star.calendar.two_years))
-    cells = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in units.items()))
+    cells = rows.groupBy(*keys).agg(*_yearly_units(star))
     levels = cells.groupingSets([keys, ["region_id", "ta_name"]], *keys)
-    now, before = share_pct("own", "rival"), share_pct("own_before", "rival_before")
-    return levels.agg(*(sum_or_zero(name).alias(name) for name in units)).select(
-        *keys,
-        now.alias("ttm_share_pct"),
-        before.alias("py_share_pct"),
-        ((now - before) * 100).alias("share_change_bps"),
-        ratio("rival", F.col("own") + F.col("rival")).alias("pressure_index"),
-    )
+    return levels.agg(*sums(*_YEARLY_UNITS)).select(*keys, *_movement())
+
+
+def doctor_market_share(spark: SparkSession, source: Source) -> DataFrame:
+    """Our share of each known doctor's prescribing in each area, and its change: who is switching to a rival.
+
+    A doctor who prescribes only competitors' brands in an area is listed with a share of 0.
+    """
+    star = open_star(spark, source)
+    rows = activity.market_rows(star, star.calendar.two_years).join(star.doctors.select("doctor_id"), "doctor_id")
+    cells = rows.groupBy("doctor_id", "ta_name").agg(*_yearly_units(star))
+    return cells.select("doctor_id", "ta_name", "ttm_units", "ttm_competitor_units", *_movement())

@@ -98,11 +98,36 @@ def voice_vs_market_share(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def regional_voice_gap(spark: SparkSession, source: Source) -> DataFrame:
+    """Within each region, every brand's share of TTM spend against its share of TTM units.
+
+    Only known brands and regions count. A brand that is promoted there but not sold, or the reverse,
+    is listed with a share of 0, since those are the widest gaps.
+    """
+    star = open_star(spark, source)
+    ttm, keys = star.calendar.ttm, ["region_id", "product_id"]
+    sales = activity.in_geography(star, star.prescriptions(ttm)).select(*keys, "units_prescribed")
+    spend = star.spend(ttm).join(star.regions, "region_id").select(*keys, "spend")
+    cells = stack([sales, spend]).groupBy(*keys)
+    cells = cells.agg(sum_or_zero("spend").alias("spend"), sum_or_zero("units_prescribed").alias("units"))
+    voice, market = (percent(name, F.sum(name).over(Window.partitionBy("region_id"))) for name in ("spend", "units"))
+    return cells.join(star.products, "product_id").select(
+        *keys,
+        "spend",
+        "units",
+        voice.alias("share_of_voice_pct"),
+        market.alias("share_of_market_pct"),
+        (voice - market).alias("voice_minus_market"),
+    )
+
+
 def campaign_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Every campaign's funnel and return, and what was booked before its start or after its end."""
     star = open_star(spark, source)
     off_flight = (F.col("month_id") < F.col("start_month_id")) | (F.col("month_id") > F.col("end_month_id"))
-    rows = star.campaigns.join(star.spend().drop("product_id"), "campaign_id", "left")
+    booked = star.spend().drop("product_id").join(star.campaigns, "campaign_id")
+    # Unlike an outer join to the spend, stacking the campaigns on lets Spark split one that dominates it.
+    rows = stack([booked, star.campaigns])
     campaigns = rows.groupBy("campaign_id", "channel").agg(
         *(sum_or_zero(name).alias(name) for name in ("spend", "leads", "conversions")),
         or_zero(sum_if(off_flight, "spend")).alias("off_flight_spend"),
@@ -127,7 +152,7 @@ def acquisition_cost(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     ttm, keys = star.calendar.ttm, ["product_id", "region_id"]
-    rows = activity.in_geography(star, star.prescriptions(star.calendar.closed))
+    rows = activity.in_geography(star, activity.brand_prescriptions(star, star.calendar.closed))
     pairs = rows.groupBy("doctor_id", *keys).agg(
         sum_if(in_months(ttm), "units_prescribed").alias("units"),
         sum_if(in_months(ttm), "new_patient_count").alias("new_patients"),

@@ -1,8 +1 @@
-WITH deciles AS (
-    SELECT ntile(10) OVER (ORDER BY sum(if(is_ttm, revenue, 0)) DESC, doctor_id) AS ttm_decile,
-           ntile(10) OVER (ORDER BY sum(if(is_py, revenue, 0)) DESC, doctor_id) AS py_decile
-    FROM clean_prescriptions JOIN closed_months USING (month_id)
-    WHERE doctor_id IS NOT NULL
-    GROUP BY doctor_id
-)
-SELECT (py_decile - ttm_decile)::INT AS deciles_improved, count(*) AS doctors FROM deciles GROUP BY ALL
+SELECT deciles_improved, count(*) AS doctors FROM doctor_decile_moves GROUP BY deciles_improved

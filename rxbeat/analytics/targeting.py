@@ -89,8 +89,8 @@ def region_leader(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def decile_migration(spark: SparkSession, source: Source) -> DataFrame:
-    """How many prescribers climbed or fell by how many value deciles from the prior year to this one.
+def doctor_decile_moves(spark: SparkSession, source: Source) -> DataFrame:
+    """Each prescriber's national value decile this year and last; a positive move is a climb.
 
     Everybody with a prescription in any closed month takes part, known to the doctor list or not.
     """
@@ -101,8 +101,12 @@ def decile_migration(spark: SparkSession, source: Source) -> DataFrame:
     for period in ("ttm", "py"):
         order = ranked(doctors, f"{period}_revenue", descending=True, ties=["doctor_id"])
         doctors = order.select(*doctors.columns, even_bucket(10).alias(f"{period}_decile"))
-    improved = (F.col("py_decile") - F.col("ttm_decile")).alias("deciles_improved")
-    return doctors.groupBy(improved).agg(F.count("*").alias("doctors"))
+    return doctors.withColumn("deciles_improved", F.col("py_decile") - F.col("ttm_decile"))
+
+
+def decile_migration(spark: SparkSession, source: Source) -> DataFrame:
+    """How many prescribers climbed or fell by how many value deciles from the prior year to this one."""
+    return doctor_decile_moves(spark, source).groupBy("deciles_improved").agg(F.count("*").alias("doctors"))
 
 
 def decile_by_group(spark: SparkSession, source: Source) -> DataFrame:

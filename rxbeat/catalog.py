@@ -26,6 +26,7 @@ from rxbeat.jobs import (
     extracts,
     incentives,
     incremental,
+    planning,
     processing,
     rebuild,
     restatements,
@@ -33,7 +34,7 @@ from rxbeat.jobs import (
     warehouse,
 )
 from rxbeat.models import clustering, forecast, marketing_mix, potential, referrals, response
-from rxbeat.plans import allocation, balancing, calls, opportunity, recommendations, scoring, segments
+from rxbeat.plans import allocation, balancing, calls, finance, opportunity, recommendations, scoring, segments
 from rxbeat.quality import constraints, links, master_data, signals, structure, suite
 from rxbeat.streaming import live_kpis, monitor
 
@@ -80,6 +81,7 @@ SECTIONS: dict[str, tuple[Entry, ...]] = {
         targeting.top_prescribers,
         targeting.region_leader,
         targeting.decile_migration,
+        targeting.doctor_decile_moves,
         targeting.decile_by_group,
         targeting.revenue_concentration,
         targeting.top_hospitals,
@@ -89,11 +91,13 @@ SECTIONS: dict[str, tuple[Entry, ...]] = {
         geography.regional_scorecard,
         geography.zone_rollup,
         geography.geography_drilldown,
+        geography.commercial_scorecard,
         market.market_by_area,
         market.weakest_share,
         market.share_trend,
         market.share_trend_summary,
         market.share_movement,
+        market.doctor_market_share,
     ),
     "Brands and trends": (
         brands.product_rank_in_area,
@@ -114,6 +118,7 @@ SECTIONS: dict[str, tuple[Entry, ...]] = {
         marketing.roi_ladder,
         marketing.channel_reallocation,
         marketing.voice_vs_market_share,
+        marketing.regional_voice_gap,
         marketing.campaign_funnel,
         marketing.acquisition_cost,
     ),
@@ -151,10 +156,12 @@ SECTIONS: dict[str, tuple[Entry, ...]] = {
     "Plans": (
         calls.priority_tier_summary,
         calls.top_priority_doctors,
+        calls.territory_opportunity,
         calls.act_now_list,
         calls.call_plan,
         calls.territory_plan,
         calls.field_plan_summary,
+        planning.field_planning,
         balancing.territory_balancing,
         allocation.call_capacity_allocation,
         allocation.budget_split,
@@ -163,6 +170,7 @@ SECTIONS: dict[str, tuple[Entry, ...]] = {
         opportunity.opportunity_bridge,
         opportunity.region_quadrant,
         opportunity.region_opportunity_top,
+        finance.deployment_business_case,
         recommendations.field_recommendations,
     ),
     "Models": (

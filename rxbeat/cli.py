@@ -1,4 +1,4 @@
-"""The command line: list the catalogue, run one of its entries, run the gated rebuild, or query with SQL."""
+"""The command line: run reports and jobs, query with SQL, and look at what was published."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rxbeat.briefs import ROWS_PER_SECTION, brief
 from rxbeat.catalog import CATALOG, SECTIONS
 from rxbeat.jobs.rebuild import rebuild
 from rxbeat.jobs.warehouse import register_views
 from rxbeat.session import build_session
 from rxbeat.settings import Settings
 from rxbeat.sources.star import Star
-from rxbeat.sources.store import publish
+from rxbeat.sources.store import Release, publish
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -77,15 +78,38 @@ def _rebuild(arguments: argparse.Namespace) -> int:
 def _sql(arguments: argparse.Namespace) -> int:
     star = _open(arguments)
     register_views(star.spark, star)
+    for target in arguments.targets:
+        Release(star.spark, target).register()
     _deliver(star.spark.sql(arguments.query), "result", arguments)
     return 0
 
 
+def _published(arguments: argparse.Namespace) -> Release:
+    release = Release(build_session(arguments.master), arguments.target)
+    if not release.tables:
+        raise SystemExit(f"no table is published in {arguments.target}")
+    return release
+
+
+def _tables(arguments: argparse.Namespace) -> int:
+    release = _published(arguments)
+    current = (f"{name}\t{path}" for name in sorted(release.tables) for path in release.paths(name))
+    for line in release.superseded() if arguments.superseded else current:
+        print(line)
+    return 0
+
+
+def _brief(arguments: argparse.Namespace) -> int:
+    print(brief(_published(arguments), arguments.rows))
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
-    reading = argparse.ArgumentParser(add_help=False)
+    connecting = argparse.ArgumentParser(add_help=False)
+    connecting.add_argument("--master", help="Spark master, if spark-submit does not give one")
+    reading = argparse.ArgumentParser(add_help=False, parents=[connecting])
     reading.add_argument("--source", required=True, help="folder of raw extracts, processed tables or the warehouse")
     reading.add_argument("--settings", help="TOML file that overrides business settings")
-    reading.add_argument("--master", help="Spark master, if spark-submit does not give one")
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--output", help="publish the whole result in this folder instead of printing its start")
     showing.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="file format for --output")
@@ -110,7 +134,18 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[reading, showing], help="query the cleaned tables and vw_* KPI views")
     sql.add_argument("query")
+    sql.add_argument("--with", dest="targets", action="append", default=[], help="also query this target's tables")
     sql.set_defaults(handler=_sql)
+
+    tables = commands.add_parser("tables", parents=[connecting], help="print the folders of a target's current tables")
+    tables.add_argument("target")
+    tables.add_argument("--superseded", action="store_true", help="print the folders that are no longer used instead")
+    tables.set_defaults(handler=_tables)
+
+    written = commands.add_parser("brief", parents=[connecting], help="print what a job published as Markdown")
+    written.add_argument("target")
+    written.add_argument("--rows", type=int, default=ROWS_PER_SECTION, help="rows per section")
+    written.set_defaults(handler=_brief)
     return parser
 
 

@@ -11,7 +11,6 @@ from rxbeat.functions.measures import growth_pct, roi
 from rxbeat.operators.combine import as_rows, with_scalars, with_totals
 from rxbeat.plans import opportunity
 from rxbeat.plans.segments import doctor_positions, segments_table
-from rxbeat.session import map_concurrently
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import COMPETITOR_RX, PRESCRIPTIONS, SPEND
 from rxbeat.sources.scratch import pin
@@ -63,7 +62,7 @@ def diagnostic_report(spark: SparkSession, source: Source, target: Location | No
         "share_trend": lambda: market.share_trend(spark, star),
     }
     draft = Draft(spark, target)
-    map_concurrently(spark, lambda name: draft.replace(name, figures[name]()), figures)
+    draft.replace_each(figures)
     draft.replace("headline", _headline(portfolio, draft))
     draft.commit()
     return draft.read("headline")
@@ -106,6 +105,6 @@ def opportunity_register(
         "product_matrix": lambda: brands.product_matrix(spark, star),
         "channel_reallocation": lambda: marketing.channel_reallocation(spark, star),
     }
-    map_concurrently(spark, lambda name: draft.replace(name, tables[name](), "csv"), tables)
+    draft.replace_each(tables, "csv")
     draft.commit()
     return draft.read("opportunity_register")

@@ -38,6 +38,13 @@ def prioritised_doctors(star: Star) -> DataFrame:
     return prioritise(doctor_positions(star, with_calls=True), star.settings)
 
 
+def with_planned_calls(doctors: DataFrame) -> DataFrame:
+    """Add to prioritised doctors their ``current_calls`` and their part of the territory's, ``planned_calls``."""
+    shared = with_group_stats(doctors, ["territory_id"], budget=F.sum("ttm_calls"), need=F.sum("ideal_calls"))
+    planned = ratio(F.col("budget") * F.col("ideal_calls"), "need")
+    return shared.select(*doctors.columns, F.col("ttm_calls").alias("current_calls"), planned.alias("planned_calls"))
+
+
 def territory_capacities(star: Star) -> DataFrame:
     """Whether each territory is ``vacant``, and its rep's yearly ``capacity`` in calls, 0 if there is none."""
     territories = activity.with_rep(star, star.territories, "employment_status", "monthly_call_target")
@@ -46,17 +53,45 @@ def territory_capacities(star: Star) -> DataFrame:
     return territories.select("territory_id", "region_id", vacant.alias("vacant"), capacity.alias("capacity"))
 
 
-def priority_tier_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Mean components, calls and total white space per priority tier, which shows effort missing opportunity."""
-    doctors = prioritised_doctors(open_star(spark, source))
-    return doctors.groupBy("priority_tier").agg(
+def tier_profiles(doctors: DataFrame) -> DataFrame:
+    """The rows of ``priority_tier_summary`` for a frame of prioritised doctors."""
+    tiers = with_planned_calls(doctors).groupBy("priority_tier")
+    return tiers.agg(
         F.count("*").alias("doctors"),
         *(F.avg(name).alias(f"avg_{name}") for name in (*SCORE_WEIGHTS, "opportunity_score")),
         F.avg("ttm_calls").alias("avg_calls"),
+        F.avg("planned_calls").alias("avg_planned_calls"),
         crore(F.sum("white_space_value")).alias("white_space_cr"),
     )
 
 
+def priority_tier_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Mean components, current and planned calls, and white space per tier, which shows effort missing opportunity."""
+    return tier_profiles(prioritised_doctors(open_star(spark, source)))
+
+
+def territory_scores(doctors: DataFrame) -> DataFrame:
+    """The rows of ``territory_opportunity`` for a frame of prioritised doctors."""
+    territories = doctors.groupBy("territory_id", "region_id").agg(
+        F.count("*").alias("doctors"),
+        F.count_if(F.col("priority_tier") == "P1").alias("p1_doctors"),
+        F.avg("opportunity_score").alias("avg_opportunity_score"),
+        crore(F.sum("white_space_value")).alias("white_space_cr"),
+        F.sum(F.col("points").cast("decimal(28,0)")).alias("points"),
+    )
+    order = ranked(territories, "points", descending=True, ties=["territory_id"], within=["region_id"], running=["points"])
+    return order.select(
+        *territories.drop("points").columns,
+        percent("points", "total_points").alias("region_opportunity_pct"),
+        F.col("position").alias("rank_in_region"),
+    )
+
+
+def territory_opportunity(spark: SparkSession, source: Source) -> DataFrame:
+    """Territories ranked within their region by the summed opportunity scores of their doctors, for its manager."""
+    return territory_scores(prioritised_doctors(open_star(spark, source)))
+
+
 def top_priority_doctors(spark: SparkSession, source: Source, limit: int = 15) -> DataFrame:
     """The doctors with the highest opportunity score, with their region, segment, revenue, calls and white space."""
     star = open_star(spark, source)
@@ -89,13 +124,6 @@ def act_now_list(spark: SparkSession, source: Source) -> DataFrame:
     return overdue_doctors(prioritised_doctors(open_star(spark, source)))
 
 
-def with_planned_calls(doctors: DataFrame) -> DataFrame:
-    """Add to prioritised doctors their ``current_calls`` and their part of the territory's, ``planned_calls``."""
-    shared = with_group_stats(doctors, ["territory_id"], budget=F.sum("ttm_calls"), need=F.sum("ideal_calls"))
-    planned = ratio(F.col("budget") * F.col("ideal_calls"), "need")
-    return shared.select(*doctors.columns, F.col("ttm_calls").alias("current_calls"), planned.alias("planned_calls"))
-
-
 def call_plan(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Publish ``doctor_call_plan``: each territory's TTM calls, re-split in proportion to the ideal cadence.
 

@@ -40,7 +40,7 @@ def _score_inputs() -> dict[str, Column]:
 def scored_doctors(positions: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     """The placed doctors of ``doctor_positions`` with components, score, ``score_position`` and priority tier.
 
-    Doctors are ordered by whole-number points, so equal scores tie exactly and the lower id wins.
+    Doctors are ordered by whole-number ``points``, so equal scores tie exactly and the lower id wins.
     ``keep`` names the columns of ``with_white_space`` to carry along.
     """
     placed = with_white_space(positions, settings).dropna(subset="region_id")
@@ -56,6 +56,7 @@ def scored_doctors(positions: DataFrame, settings: Settings, keep: Sequence[str]
         *keep,
         *(percent(name, others).alias(name) for name in SCORE_WEIGHTS),
         ratio("points", others).alias("opportunity_score"),
+        "points",
         position.alias("score_position"),
         tier.alias("priority_tier"),
     )

@@ -31,6 +31,11 @@ class Settings:
     recaptured_fraction: float = 0.5
     white_space_capture: float = 0.5
 
+    annual_rep_cost: float = 1_200_000
+    annual_discount_rate: float = 0.12
+    ramp_up_months: int = 12
+    appraisal_months: int = 36
+
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:
         """Read overrides from a flat TOML file. A misspelt key is an error, not a silent default."""

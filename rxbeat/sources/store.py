@@ -9,8 +9,9 @@ the earlier output without deleting files that a running query may still need.
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,28 @@ class Release:
         base = self.folder.path(entry["folders"][0].partition("/")[0])
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
 
+    def register(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
+    def superseded(self) -> list[str]:
+        """Folders that only earlier releases or abandoned runs used. They may expire once their readers are done.
+
+        What a running job is writing for a later release is not listed.
+        """
+        used = {folder for entry in self.tables.values() for folder in entry["folders"]}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for name in self.tables:
+            for label in self.folder.names(f"{name}/version=v*"):
+                version = f"{name}/{label}"
+                if version in partly_used:
+                    unused += [f"{version}/{part}" for part in self.folder.names(f"{version}/*=*")]
+                elif int(re.search(r"\d+", label)[0]) <= self.number:
+                    unused.append(version)
+        return [self.folder.path(folder) for folder in unused if folder not in used]
+
 
 class Draft(Release):
     """The next release of a target. It reads its own writes; others see them after ``commit``."""
@@ -73,6 +96,10 @@ class Draft(Release):
             frame.write.parquet(self.folder.path(version))
         self._record(name, frame, [version], file_format)
 
+    def replace_each(self, tables: Mapping[str, Callable[[], DataFrame]], file_format: FileFormat = "parquet") -> None:
+        """Build and write several tables side by side."""
+        map_concurrently(self.spark, lambda name: self.replace(name, tables[name](), file_format), tables)
+
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, and return just those rows as they were written."""
         version = self._new_version(name)

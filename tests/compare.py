@@ -72,3 +72,8 @@ def rows_by(frame: DataFrame, key: str, *columns: str) -> dict:
     rows = frame.select(key, *columns).collect()
     assert len({row[0] for row in rows}) == len(rows), f"{key} repeats"
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
+
+
+def plan_of(frame: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

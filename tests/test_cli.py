@@ -7,6 +7,8 @@ import pytest
 from rxbeat import Release
 from rxbeat.catalog import CATALOG
 from rxbeat.cli import main
+from rxbeat.sources.store import publish
+from tests.factory import frame_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -38,6 +40,39 @@ def test_sql_sees_the_views_under_the_given_settings(extracts, tmp_path, capsys)
     assert "4.31" in capsys.readouterr().out
 
 
+def test_sql_sees_the_tables_that_a_job_published(extracts, tmp_path, capsys):
+    folder = extracts(fact_prescriptions=[{"revenue": 300_050}], dim_sales_rep=[{"rep_name": "Ann"}])
+    run("run", "rep_incentives", "--source", folder, "--target", tmp_path)
+    query = "SELECT rep_name || ' ' || incentive_bonus FROM rep_incentives_summary JOIN dim_sales_rep USING (rep_id)"
+    assert run("sql", query, "--source", folder, "--with", tmp_path) == 0
+    assert "Ann 6001.0000" in capsys.readouterr().out
+
+
+def test_tables_prints_current_or_superseded_folders(spark, tmp_path, capsys):
+    old, new = (publish(spark, tmp_path, {"numbers": spark.range(1)}).paths("numbers")[0] for _ in range(2))
+    assert run("tables", tmp_path) == run("tables", tmp_path, "--superseded") == 0
+    assert capsys.readouterr().out.splitlines() == [f"numbers\t{new}", old]
+    with pytest.raises(SystemExit, match="no table is published"):
+        run("tables", tmp_path / "elsewhere")
+
+
+def test_a_brief_orders_rows_escapes_text_and_says_what_it_leaves_out(spark, tmp_path, capsys):
+    columns = {"channel": "string", "spend": "decimal(14,2)", "roi": "double"}
+    channels = frame_of(spark, columns, [("Small", 1, 2.0), ("Print |\nRadio", 1234.5, None), ("Web", 20, 0.126)])
+    publish(spark, tmp_path, {"channel_roi": channels})
+    assert run("brief", tmp_path, "--rows", 2) == 0
+    assert capsys.readouterr().out.splitlines()[2:] == [
+        "## Return by channel",
+        "",
+        "| channel | spend | roi |",
+        "| --- | --- | --- |",
+        "| Print \\| Radio | 1,234.50 |  |",
+        "| Web | 20.00 | 0.13 |",
+        "",
+        "These are the first 2; the rest are in the table `channel_roi`.",
+    ]
+
+
 def test_failed_checks_end_with_exit_code_one(silent, tmp_path):
     assert run("run", "data_quality_report", "--source", silent, "--target", tmp_path / "report") == 1
     rebuild = ["rebuild", "--source", silent, "--target", tmp_path / "nightly", "--run-id", "monday", "--no-load"]

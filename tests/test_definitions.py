@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rxbeat.catalog import CATALOG
 from rxbeat.definitions import has_definition
-from tests.compare import assert_same_rows, defined
+from tests.compare import assert_same_rows, defined, plan_of
 
 # The data set fixtures, and the session fixture that each runs on.
 SESSIONS = {"sample": "spark", "awkward": "at_scale", "silent": "spark"}
 
 
 def _compare(spark, folder, name):
-    assert_same_rows(CATALOG[name](spark, folder), defined(folder, name))
+    result = CATALOG[name](spark, folder)
+    assert_same_rows(result, defined(folder, name))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.fixture(scope="module")

@@ -9,10 +9,12 @@ import pytest
 
 from rxbeat import Release, Star
 from rxbeat.analytics.kpi import doctor_kpi
+from rxbeat.briefs import brief
 from rxbeat.jobs import rebuild as rebuild_job
 from rxbeat.jobs.dashboard import dashboard_extracts
 from rxbeat.jobs.extracts import export_csv
 from rxbeat.jobs.incremental import incremental_fact_load
+from rxbeat.jobs.planning import field_planning
 from rxbeat.jobs.processing import clean_all_tables, data_quality_report
 from rxbeat.jobs.restatements import merge_prescriptions
 from rxbeat.jobs.reviews import diagnostic_report, opportunity_register
@@ -60,6 +62,7 @@ def test_failed_checks_are_recorded_and_reported(spark, awkward, tmp_path, caplo
         assert values[check["check_name"]] == str(check["violations"])
     written = {row["table_name"]: row["rows_out"] for row in defined(awkward, "clean_all_tables").to_pylist()}
     assert rows_by(report.read("row_counts"), "table_name", "row_count") == written
+    assert "| funnel | structural | no |" in brief(report).partition("## Passed checks")[0]
 
 
 def test_rejection_cascades_with_reasons_and_views_see_only_loaded_rows(spark, extracts, tmp_path):
@@ -132,12 +135,24 @@ def test_the_diagnostic_publishes_the_table_of_every_figure(spark, awkward, tmp_
     assert len(report.tables) == 11
     for name in report.tables:
         assert_same_rows(report.read(name), defined(awkward, definitions.get(name, name)))
+    assert "| blended_roi |" in brief(report)
+
+
+def test_the_planning_run_publishes_what_the_single_jobs_give(spark, awkward, tmp_path):
+    field_planning(spark, awkward, tmp_path)
+    plans = Release(spark, tmp_path)
+    definitions = {"doctor_opportunity_score": "opportunity_score", "doctor_call_plan": "call_plan"}
+    assert (plans.number, len(plans.tables)) == (1, 8)
+    for name in plans.tables:
+        assert_same_rows(plans.read(name), defined(awkward, definitions.get(name, name)))
+    assert "## Vacancies to fill" in brief(plans)
 
 
 def test_the_register_publishes_its_segments_and_evidence(spark, awkward, tmp_path):
     opportunity_register(spark, awkward, tmp_path)
     for name in ("doctor_segments", "market_by_area", "region_quadrant", "product_matrix", "channel_reallocation"):
         assert_same_rows(Release(spark, tmp_path).read(name), defined(awkward, name))
+    assert "| share_recapture | Revenue |" in brief(Release(spark, tmp_path))
 
 
 def test_register_and_regions_take_white_space_from_stored_segments(spark, extracts, tmp_path):

@@ -1,4 +1,4 @@
-"""The plans that no SQL states: territory balancing by its laws, and recommendations by their totals."""
+"""Territory balancing by its laws, recommendations by their totals, and an appraisal worked by hand."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import random
 import pandas as pd
 import pytest
 
+from rxbeat import Settings
 from rxbeat.plans.balancing import balance, territory_balancing
+from rxbeat.plans.finance import appraise
 from rxbeat.plans.recommendations import field_recommendations
 from tests.compare import rows_by, table_of
 from tests.factory import frame_of
@@ -81,3 +83,12 @@ def test_recommendations_cover_everything_once_and_add_up_to_the_levers(spark, s
     assert values.white_space == pytest.approx(plans.white_space_cr.sum())
     for lever in ("share_recapture", "marketing_reallocation"):
         assert values[lever] == pytest.approx(register.value_cr[lever], abs=0.05)
+
+
+def test_a_rep_pays_back_once_the_ramped_up_margin_has_covered_the_cost(spark):
+    # The rep costs 100 a month and money halves in value each month. At 120 a month the flows are -40, 20, 20, 20.
+    settings = Settings(annual_rep_cost=1200, annual_discount_rate=2**12 - 1, ramp_up_months=2, appraisal_months=4)
+    cases = appraise(frame_of(spark, {"annual_margin": "double"}, [(1440.0,), (0.0,)]), settings)
+    found = rows_by(cases, "annual_margin", "npv", "roi", "payback_month")
+    assert found[1440] == pytest.approx((-40 / 2 + 20 / 4 + 20 / 8 + 20 / 16, 1.05, 3))
+    assert found[0] == (pytest.approx(-93.75), 0, None)

@@ -131,6 +131,26 @@ def test_the_slower_of_two_runs_cannot_commit(spark, tmp_path):
     assert Release(spark, tmp_path).notes == {"winner": "first"}
 
 
+def test_only_folders_that_no_current_table_uses_are_superseded(spark, tmp_path):
+    def months(*values):
+        return frame_of(spark, {"month": "int", "units": "int"}, [(month, 1) for month in values])
+
+    draft = Draft(spark, tmp_path)
+    draft.replace("whole", months(1))
+    draft.append("log", months(1), ["month"])
+    draft.replace_partitions("fact", months(1, 2), "month")
+    draft.commit()
+    first = Release(spark, tmp_path)
+    assert first.superseded() == []
+
+    draft.replace("whole", months(2))
+    draft.append("log", months(2), ["month"])
+    draft.replace_partitions("fact", months(2), "month")
+    assert first.superseded() == []
+    draft.commit()
+    assert Release(spark, tmp_path).superseded() == [*first.paths("whole"), first.paths("fact")[1]]
+
+
 def stand_in_session(master, setting):
     session = Mock()
     session.conf.get.return_value = setting
