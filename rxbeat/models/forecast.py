@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity
-from rxbeat.functions.arithmetic import crore, or_zero, percent, sums
-from rxbeat.models.seasonal_trend import with_forecast
+from rxbeat.functions.arithmetic import crore, or_zero, percent, sum_if, sums
+from rxbeat.models.seasonal_trend import SeasonalTrend
 from rxbeat.operators.combine import as_rows, with_scalars
-from rxbeat.operators.series import monthly_values
 from rxbeat.plans.opportunity import revenue_levers
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import PRESCRIPTIONS
@@ -29,39 +28,40 @@ def brand_region_forecast(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     closed, keys = star.calendar.closed, ["product_id", "region_id"]
     training, held_out = closed[:-BACKTEST_MONTHS], closed[-BACKTEST_MONTHS:]
+    backtest, forecast = SeasonalTrend(training, len(held_out)), SeasonalTrend(closed, star.settings.forecast_months)
     rows = activity.in_geography(star, activity.brand_prescriptions(star, closed))
     months = rows.groupBy(*keys, "month_id").agg(F.sum("units_prescribed").alias("units"))
-    # The series are few bytes but much arithmetic; left to itself, Spark would fit them all in one task.
-    months = months.repartition(spark.sparkContext.defaultParallelism, *keys)
-    series = months.groupBy(*keys).agg(monthly_values("units", closed).alias("units"))
-    series = with_forecast(series, "backtest", F.slice("units", 1, len(training)), training, len(held_out))
-    series = with_forecast(series, "forecast", F.col("units"), closed, star.settings.forecast_months)
-    actual = F.slice("units", len(training) + 1, len(held_out))
+    actual = F.array(*(or_zero(sum_if(F.col("month_id") == month, "units")) for month in held_out))
+    series = months.groupBy(*keys).agg(
+        backtest.summarise("units").alias("backtest"),
+        forecast.summarise("units").alias("forecast"),
+        actual.cast("array<bigint>").alias("actual"),
+    )
     phases = [
-        {"phase": "backtest", "predicted": F.col("backtest"), "actual": actual},
-        {"phase": "forecast", "predicted": F.col("forecast"), "actual": None},
+        {"phase": "backtest", "actual": F.col("actual")},
+        {"phase": "forecast", "actual": F.array_repeat(F.lit(None), forecast.horizon)},
     ]
-    steps = as_rows(series, phases, keys).select("*", F.posexplode("predicted").alias("step", "predicted_units"))
-    horizon, actual_units = (F.col("step") + 1).alias("horizon"), F.get("actual", "step").alias("actual_units")
-    return steps.select(*keys, "phase", horizon, actual_units, "predicted_units")
+    steps = as_rows(series, phases, [*keys, "backtest", "forecast"])
+    steps = steps.select("*", F.posexplode("actual").alias("step", "actual_units"))
+    horizon = F.col("step") + 1
+    predicted = F.when(F.col("phase") == "backtest", backtest.predict(F.col("backtest"), horizon))
+    predicted = predicted.otherwise(forecast.predict(F.col("forecast"), horizon))
+    return steps.select(*keys, "phase", horizon.alias("horizon"), "actual_units", predicted.alias("predicted_units"))
 
 
 def _scenarios(star: Star) -> DataFrame:
     closed = star.calendar.closed
     star = star.staged(PRESCRIPTIONS, months=closed)
     months = star.prescriptions(closed).groupBy("month_id").agg(crore(F.sum("revenue")).alias("revenue_cr"))
-    portfolio = months.agg(monthly_values("revenue_cr", closed).alias("revenue_cr"))
-    baseline = with_forecast(portfolio, "baseline", F.col("revenue_cr"), closed, star.settings.forecast_months)
+    model = SeasonalTrend(closed, star.settings.forecast_months)
     pool = revenue_levers(star).select((or_zero("white_space_cr") + or_zero("recapture_cr")).alias("pool_cr"))
-    steps = with_scalars(baseline, pool).select("pool_cr", F.posexplode("baseline").alias("step", "baseline_cr"))
-    horizon = F.col("step") + 1
+    portfolio = with_scalars(months.agg(model.summarise("revenue_cr").alias("summary")), pool)
+    horizon = F.col("horizon")
     uplift = F.col("pool_cr") / 12 * SCENARIO_CAPTURE * F.least(horizon, F.lit(12)) / 12
-    return steps.select(
-        horizon.alias("horizon"),
-        "baseline_cr",
-        uplift.alias("uplift_cr"),
-        (F.col("baseline_cr") + uplift).alias("scenario_cr"),
+    steps = portfolio.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(model.horizon)))).select(
+        "horizon", model.predict(F.col("summary"), horizon).alias("baseline_cr"), uplift.alias("uplift_cr")
     )
+    return steps.withColumn("scenario_cr", F.col("baseline_cr") + F.col("uplift_cr"))
 
 
 def revenue_forecast(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:

@@ -4,19 +4,18 @@ The fit is least squares in which older months count less. Trend and seasons are
 by the part of them that noise alone would explain (the James-Stein rule): a clean series is
 continued exactly, and an erratic one falls back to its level.
 
-All series share one calendar, so the matrices are worked out once from the months alone, and
-Spark applies them to every series with array expressions.
+All series share one calendar, so the matrices are worked out once from the months alone. What is
+left of a fit is a few weighted sums per series, which is an ordinary aggregate.
 """
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxbeat.functions.arithmetic import ratio
+from rxbeat.functions.arithmetic import ratio, sum_or_zero
+from rxbeat.functions.dates import month_number
 from rxbeat.sources.periods import Months
 
 # The weight of a month relative to the one after it.
@@ -31,52 +30,53 @@ def _design(offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(offsets)), offsets / 12, np.eye(12)[offsets % 12, 1:]])
 
 
-def _constant(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
-
-
-def _products(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a * b)
-
+def _entry(values: np.ndarray, index: Column) -> Column:
+    """A constant chosen by an index from 0; null outside the values."""
+    return F.get(F.expr(f"array({', '.join(f'{value}D' for value in values)})"), index)
 
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(_products(left, right), F.lit(0.0), lambda total, term: total + term)
 
+class SeasonalTrend:
+    """The model for series observed over ``history`` and forecast for ``horizon`` months after it.
 
-def _times(matrix: np.ndarray, vector: Column) -> Column:
-    return F.transform(_constant(matrix), lambda row: _dot(row, vector))
-
-
-def with_forecast(series: DataFrame, name: str, values: Column, history: Months, horizon: int) -> DataFrame:
-    """Add an array of the next ``horizon`` months, none negative, to rows with one value per month of ``history``.
-
-    A trend or seasons that the history is too short to tell from noise are left out.
+    A trend or seasons that the history is too short to tell from noise are left out, and without
+    any history the forecast is 0.
     """
-    if not history:
-        return series.withColumn(name, _constant(np.zeros(horizon)))
-    running = np.array([month // 100 * 12 + month % 100 for month in history])
-    weights = MONTHLY_DISCOUNT ** (running[-1] - running)
-    design = _design(running - running[-1]) * np.sqrt(weights)[:, None]
-    terms = [term for term in _TERMS if np.linalg.matrix_rank(design[:, : term.stop]) == term.stop < len(history)]
-    width = 1 + sum(map(len, terms))
-
-    # In an orthonormal basis the terms are fitted, and can be shrunk, independently of each other.
-    basis, to_design = np.linalg.qr(design[:, :width])
-    onwards = _design(np.arange(1, horizon + 1))[:, :width] @ np.linalg.inv(to_design)
-    noise_shares = weights @ basis**2
-    weighted, scores = F.col("_weighted"), F.col("_scores")
-    unexplained = F.greatest(_dot(weighted, weighted) - _dot(scores, scores), F.lit(0.0))
-    noise = ratio(unexplained, float(weights.sum() - noise_shares.sum()))
-
-    kept = [F.array(F.lit(1.0))]
-    for term in terms:
-        own = F.slice(scores, term.start + 1, len(term))
-        signal = 1 - ratio(F.col("_noise") * float(noise_shares[term].sum()), _dot(own, own))
-        kept.append(F.array_repeat(F.greatest(signal, F.lit(0.0)), len(term)))
-    predicted = _times(onwards, _products(scores, F.concat(*kept)))
-    return (
-        series.withColumn("_weighted", _products(values, _constant(np.sqrt(weights))))
-        .withColumn("_scores", _times(basis.T, weighted))
-        .withColumn("_noise", noise)
-        .select(*series.columns, F.transform(predicted, lambda month: F.greatest(month, F.lit(0.0))).alias(name))
-    )
+
+    def __init__(self, history: Months, horizon: int):
+        self.history, self.horizon = history, horizon
+        running = np.array([month // 100 * 12 + month % 100 for month in history or (0,)])
+        self._weights = MONTHLY_DISCOUNT ** (running[-1] - running)
+        scale = np.sqrt(self._weights)[:, None]
+        design = _design(running - running[-1]) * scale
+        self._terms = [
+            term for term in _TERMS if np.linalg.matrix_rank(design[:, : term.stop]) == term.stop < len(history)
+        ]
+        width = 1 + sum(map(len, self._terms))
+
+        # In an orthonormal basis the terms are fitted, and can be shrunk, independently of each other.
+        basis, to_design = np.linalg.qr(design[:, :width])
+        self._loadings = basis * scale
+        self._onwards = _design(np.arange(1, horizon + 1))[:, :width] @ np.linalg.inv(to_design)
+        self._noise_shares = self._weights @ basis**2
+
+    def summarise(self, value: str) -> Column:
+        """The aggregate from which ``predict`` works. A series has at most one row per month; gaps are 0."""
+        index, observed = month_number(self.history) - 1, F.col(value).cast("double")
+        scores = [sum_or_zero(observed * _entry(loadings, index)) for loadings in self._loadings.T]
+        energy = sum_or_zero(observed * observed * _entry(self._weights, index))
+        return F.struct(F.array(*scores).alias("scores"), energy.alias("energy"))
+
+    def predict(self, summary: Column, months_ahead: Column) -> Column:
+        """The forecast of a summarised series for 1 to ``horizon`` months ahead. It is never negative."""
+        step = months_ahead - 1
+        scores = [summary.scores[column] for column in range(self._onwards.shape[1])]
+        squares = [score * score for score in scores]
+        parts = [score * _entry(path, step) for score, path in zip(scores, self._onwards.T, strict=True)]
+        unexplained = F.greatest(summary.energy - sum(squares), F.lit(0.0))
+        noise = ratio(unexplained, float(self._weights.sum() - self._noise_shares.sum()))
+
+        predicted = parts[0]
+        for term in self._terms:
+            chance = ratio(noise * float(self._noise_shares[term].sum()), sum(squares[column] for column in term))
+            predicted += F.greatest(1 - chance, F.lit(0.0)) * sum(parts[column] for column in term)
+        return F.greatest(predicted, F.lit(0.0))

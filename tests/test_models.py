@@ -18,7 +18,7 @@ from rxbeat.models.marketing_mix import marketing_mix_model, smallest_slopes
 from rxbeat.models.potential import doctor_potential_model
 from rxbeat.models.referrals import network_influence_score, referral_centrality
 from rxbeat.models.response import call_response_fit
-from rxbeat.models.seasonal_trend import with_forecast
+from rxbeat.models.seasonal_trend import SeasonalTrend
 from rxbeat.session import map_concurrently
 from rxbeat.sources.schema import CHANNELS
 from tests import factory
@@ -49,8 +49,10 @@ def test_everything_without_a_definition_copes_with_empty_facts(spark, silent):
 
 def continued(spark, values, horizon) -> list[float]:
     history = tuple(month["month_id"] for month in factory.calendar(len(values), forecast=0))
-    observed = F.lit([float(value) for value in values])
-    return with_forecast(spark.range(1), "ahead", observed, history, horizon).first().ahead
+    model = SeasonalTrend(history, horizon)
+    months = factory.frame_of(spark, {"month_id": "bigint", "units": "double"}, list(zip(history, values, strict=True)))
+    ahead = [model.predict(F.col("summary"), F.lit(step + 1)) for step in range(horizon)]
+    return list(months.agg(model.summarise("units").alias("summary")).select(*ahead).first())
 
 
 def test_forecast_continues_a_planted_trend_and_season(spark):
