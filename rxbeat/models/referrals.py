@@ -7,6 +7,7 @@ hospital passes patients on to its doctors by seniority. Centrality is PageRank
 
 No pair of doctors is ever formed. What reaches a doctor is linear in the pool of referrals of the
 territory where their hospital stands, so only these pools are iterated, over at most one edge per doctor.
+Summaries are pinned before they are joined back, or Spark could not split a hot hospital or territory.
 """
 
 from __future__ import annotations
@@ -18,14 +19,13 @@ from pyspark.sql import functions as F
 
 from rxbeat.functions.arithmetic import or_zero, sums
 from rxbeat.functions.measures import usable_panel
-from rxbeat.operators.combine import stack, with_group_stats
+from rxbeat.operators.combine import stack
 from rxbeat.operators.ranking import ranked
 from rxbeat.operators.scaling import with_min_max
 from rxbeat.plans.scoring import influence_score
 from rxbeat.sources.scratch import pin
 from rxbeat.sources.star import Source, Star, open_star
 
-STEPS_PER_CHECKPOINT = 5
 CENTRALITY_WEIGHT = 0.25
 
 
@@ -42,7 +42,7 @@ def _routes(star: Star) -> tuple[DataFrame, DataFrame]:
         "staff_seniority",
     )
     hospitals = pin(hospitals)
-    sites = hospitals.groupBy("site").agg(F.sum("beds").alias("site_beds"))
+    sites = pin(hospitals.groupBy("site").agg(F.sum("beds").alias("site_beds")))
 
     has_own, has_local = (F.isnotnull(name).cast("int") for name in ("staff_seniority", "site_beds"))
     options = F.greatest(has_own + has_local, F.lit(1))
@@ -72,7 +72,7 @@ def _caseloads(star: Star, damping: float) -> DataFrame:
         (1 / (1 - damping * F.sum(F.col("staff_share") * F.col("to_own")))).alias("gain"),
     )
     taken = damping * F.col("staff_share") * F.col("gain")
-    return doctors.join(hospitals.join(inner, "hospital_id"), "hospital_id", "left").select(
+    return doctors.join(pin(hospitals.join(inner, "hospital_id")), "hospital_id", "left").select(
         "doctor_id",
         "hospital_id",
         "territory_id",
@@ -90,12 +90,10 @@ def _pools(caseloads: DataFrame, steps: int) -> DataFrame:
     edges = sending.where("per_pool > 0").groupBy("site", "territory_id")
     edges = pin(edges.agg(F.sum(F.col("per_pool") * F.col("to_local")).alias("weight")))
     pools = seeds
-    for step in range(1, steps + 1):
+    for _ in range(steps):
         passed_on = edges.join(pools.withColumnRenamed("territory_id", "site"), "site")
         passed_on = passed_on.select("territory_id", (F.col("weight") * F.col("pool")).alias("pool"))
-        pools = stack([seeds, passed_on]).groupBy("territory_id").agg(*sums("pool"))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            pools = pin(pools)
+        pools = pin(stack([seeds, passed_on]).groupBy("territory_id").agg(*sums("pool")))
     return pools.withColumnRenamed("territory_id", "site")
 
 

@@ -1,4 +1,4 @@
-"""Feature scaling, over all rows or within groups. Each operator reads its input more than once."""
+"""Feature scaling. Each operator reads its input more than once."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxbeat.functions.arithmetic import ratio
-from rxbeat.operators.combine import with_group_stats
+from rxbeat.operators.combine import join_null_safe, with_group_stats
 
 
 def with_min_max(frame: DataFrame, name: str, column: str) -> DataFrame:
@@ -40,5 +40,6 @@ def with_z_scores(
 def with_softmax(frame: DataFrame, name: str, column: str, within: Sequence[str]) -> DataFrame:
     """Add each row's share of ``exp(column)`` in its group. Taking off the group's peak averts overflow."""
     weight = F.exp(F.col(column) - F.col("_peak"))
-    totalled = with_group_stats(with_group_stats(frame, within, _peak=F.max(column)), within, _total=F.sum(weight))
+    groups = with_group_stats(frame, within, _peak=F.max(column)).groupBy(*within, "_peak")
+    totalled = join_null_safe(frame, groups.agg(F.sum(weight).alias("_total")), within, "left")
     return totalled.select(*frame.columns, (weight / F.col("_total")).alias(name))
