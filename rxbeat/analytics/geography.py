@@ -104,7 +104,8 @@ def _market_by_region(star: Star) -> DataFrame:
         sum_if(ttm, "our_units").alias("units"),
         sum_if(ttm, "competitor_units").alias("competitor_units"),
     )
-    return brands.join(star.products, "product_id", "left").select(*brands.columns, gross_margin("units").alias("margin"))
+    priced = brands.join(star.products, "product_id", "left")
+    return priced.select(*brands.columns, gross_margin("units").alias("margin"))
 
 
 def _effort_by_region(star: Star) -> DataFrame:

@@ -10,7 +10,8 @@ FROM (
     SELECT zone_name, region_id, coalesce(sum(revenue), 0) AS sales, sum(py_revenue) AS earlier_sales,
         coalesce(sum(margin), 0) AS profit, coalesce(sum(units_prescribed), 0) AS own,
         coalesce(sum(competitor_units), 0) AS rival, count(DISTINCT visited) AS seen, count(doctor_id) AS listed,
-        sum(calls_made) AS made, sum(calls_planned) AS planned, coalesce(sum(spend), 0) AS spent, sum(conversions) AS won
+        sum(calls_made) AS made, sum(calls_planned) AS planned, coalesce(sum(spend), 0) AS spent,
+        sum(conversions) AS won
     FROM (
         SELECT region_id, revenue, units_prescribed, units_prescribed * (unit_price - cost_per_unit) AS margin
         FROM clean_prescriptions JOIN placed_doctors USING (doctor_id) JOIN dim_product USING (product_id)
@@ -28,7 +29,8 @@ FROM (
         FROM clean_calls JOIN placed_doctors USING (doctor_id) JOIN period_flags USING (month_id)
         WHERE period_band = 'TTM'
         UNION ALL BY NAME
-        SELECT region_id, spend, conversions FROM clean_spend JOIN period_flags USING (month_id) WHERE period_band = 'TTM'
+        SELECT region_id, spend, conversions
+        FROM clean_spend JOIN period_flags USING (month_id) WHERE period_band = 'TTM'
         UNION ALL BY NAME
         SELECT region_id, doctor_id FROM placed_doctors
     ) JOIN dim_region USING (region_id)

@@ -11,7 +11,8 @@ WITH sales AS (
     FROM clean_prescriptions LEFT JOIN closed_months USING (month_id)
     GROUP BY doctor_id
 ), visits AS (
-    SELECT doctor_id, sum(calls_made) FILTER (is_ttm) AS ttm_calls, sum(calls_made) AS total_calls, count(*) AS call_rows
+    SELECT doctor_id, sum(calls_made) FILTER (is_ttm) AS ttm_calls, sum(calls_made) AS total_calls,
+           count(*) AS call_rows
     FROM clean_calls LEFT JOIN closed_months USING (month_id)
     GROUP BY doctor_id
 )

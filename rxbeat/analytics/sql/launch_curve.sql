@@ -5,7 +5,8 @@ WITH months AS (
     JOIN coerce_master_types ON column_name = 'launch_date' AND row_id = product_id
     WHERE months_since_launch >= 0
 ), sales AS (
-    SELECT product_id, month_id, doctor_id, units_prescribed FROM clean_prescriptions JOIN months USING (product_id, month_id)
+    SELECT product_id, month_id, doctor_id, units_prescribed
+    FROM clean_prescriptions JOIN months USING (product_id, month_id)
 )
 SELECT m.product_id, m.month_id, months_since_launch,
        coalesce(sum(units_prescribed) FILTER (s.month_id = m.month_id), 0)::BIGINT AS units,

@@ -1,5 +1,6 @@
 WITH budgets AS (
-    SELECT product_id, sum(spend) AS spend FROM clean_spend JOIN closed_months USING (month_id) WHERE is_ttm GROUP BY ALL
+    SELECT product_id, sum(spend) AS spend
+    FROM clean_spend JOIN closed_months USING (month_id) WHERE is_ttm GROUP BY ALL
 )
 SELECT product_id, p.brand_name, p.ta_name, p.lifecycle_stage, p.ttm_revenue, ttm_units, p.py_revenue,
        yoy_pct AS growth_pct,

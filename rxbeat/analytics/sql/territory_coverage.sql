@@ -6,5 +6,6 @@ WITH territories AS (
     GROUP BY territory_id
 )
 SELECT *,
-       total_panel > median(total_panel) OVER () AND coverage_pct < quantile_cont(coverage_pct, 0.25) OVER () AS underserved
+       total_panel > median(total_panel) OVER () AND coverage_pct < quantile_cont(coverage_pct, 0.25) OVER ()
+           AS underserved
 FROM territories

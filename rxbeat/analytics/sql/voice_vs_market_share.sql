@@ -1,5 +1,6 @@
 WITH voices AS (
-    SELECT product_id, 100 * sum(spend) / nullif(sum(sum(spend)) OVER (), 0) AS voice FROM clean_spend GROUP BY product_id
+    SELECT product_id, 100 * sum(spend) / nullif(sum(sum(spend)) OVER (), 0) AS voice
+    FROM clean_spend GROUP BY product_id
 ), markets AS (
     SELECT product_id, 100 * sum(units_prescribed) / nullif(sum(sum(units_prescribed)) OVER (), 0) AS market
     FROM clean_prescriptions

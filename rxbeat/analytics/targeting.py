@@ -84,9 +84,8 @@ def region_leader(spark: SparkSession, source: Source) -> DataFrame:
     doctors = _placed_values(open_star(spark, source))
     best = F.min_by(F.struct("doctor_id", "specialty", "ttm_revenue"), F.struct(-F.col("ttm_revenue"), "doctor_id"))
     regions = doctors.groupBy("region_id", "region_name").agg(best.alias("best"))
-    return regions.select(
-        "region_id", "region_name", "best.doctor_id", "best.specialty", lakh("best.ttm_revenue", 1).alias("ttm_rev_lakh")
-    )
+    revenue = lakh("best.ttm_revenue", 1).alias("ttm_rev_lakh")
+    return regions.select("region_id", "region_name", "best.doctor_id", "best.specialty", revenue)
 
 
 def doctor_decile_moves(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity
-from rxbeat.functions.arithmetic import CRORE, MONEY, crore, or_zero, ratio, sum_if, sums
+from rxbeat.functions.arithmetic import CRORE, MONEY, crore, or_zero, ratio, sum_if
 from rxbeat.functions.dates import month_id_of, months_apart
 from rxbeat.functions.measures import growth_pct
 from rxbeat.operators.combine import with_totals

@@ -14,8 +14,9 @@ from rxbeat.briefs import ROWS_PER_SECTION, brief
 from rxbeat.catalog import CATALOG, SECTIONS
 from rxbeat.jobs.rebuild import rebuild
 from rxbeat.jobs.warehouse import register_views
-from rxbeat.session import build_session
+from rxbeat.session import build_session, size_tasks
 from rxbeat.settings import Settings
+from rxbeat.sources.schema import PRESCRIPTIONS
 from rxbeat.sources.star import Star
 from rxbeat.sources.store import Release, publish
 
@@ -33,7 +34,9 @@ def _parameter(text: str) -> tuple[str, object]:
 
 def _open(arguments: argparse.Namespace) -> Star:
     settings = Settings.from_toml(arguments.settings) if arguments.settings else None
-    return Star.open(build_session(arguments.master), arguments.source, settings, strict=True)
+    star = Star.open(build_session(arguments.master), arguments.source, settings, strict=True)
+    size_tasks(star.raw(PRESCRIPTIONS))
+    return star
 
 
 def _deliver(result: DataFrame, name: str, arguments: argparse.Namespace) -> None:
@@ -67,9 +70,8 @@ def _run(arguments: argparse.Namespace) -> int:
 
 def _rebuild(arguments: argparse.Namespace) -> int:
     star = _open(arguments)
-    log = rebuild(
-        star.spark, star, arguments.target, load=arguments.load, waive_gate=arguments.waive_gate, run_id=arguments.run_id
-    )
+    options = {"load": arguments.load, "waive_gate": arguments.waive_gate, "run_id": arguments.run_id}
+    log = rebuild(star.spark, star, arguments.target, **options)
     log.show(log.count(), truncate=False)
     latest_gate = log.where("stage = 'validate'").orderBy("attempt", ascending=False).first()
     return int(latest_gate.status == "failed")

@@ -21,7 +21,7 @@ from rxbeat.operators.history import rows_matching
 from rxbeat.operators.ranking import short_list
 from rxbeat.session import map_concurrently
 from rxbeat.sources.folders import Location
-from rxbeat.sources.schema import PRESCRIPTIONS, Table
+from rxbeat.sources.schema import FACTS, PRESCRIPTIONS, Table
 from rxbeat.sources.scratch import pin
 from rxbeat.sources.star import Source, open_star
 from rxbeat.sources.store import Draft
@@ -118,6 +118,8 @@ def load_deliveries(
     worked off ``batches_per_commit`` at a time, with the same result as one by one.
     """
     draft = Draft(deliveries.sparkSession, target)
+    if draft.tables and draft.notes.get("fact") != fact.name:
+        raise ValueError(f"{draft.folder.root} is in use; the incremental load of {fact.name} needs its own target")
     deliveries = deliveries.withColumns(
         {"arrival_month": month_id_of(utc_date("received_at")), "period": storage_period()}
     )
@@ -128,7 +130,7 @@ def load_deliveries(
     for batches in commits:
         _load_batches(draft, fact, _rows_of(deliveries, batches), batches)
         _update_log(draft, fact, receipts, batches)
-        draft.commit(periods=sorted({*draft.notes.get("periods", ()), *_rows_by_period(batches)}))
+        draft.commit(fact=fact.name, periods=sorted({*draft.notes.get("periods", ()), *_rows_by_period(batches)}))
     return draft.read(LOAD_LOG).select(
         *_RECEIPT,
         (F.col("rows_received") - F.col("rows_invalid") - F.col("rows_inserted")).alias("rows_duplicate"),
@@ -139,7 +141,14 @@ def load_deliveries(
 
 
 def incremental_fact_load(
-    spark: SparkSession, source: Source, target: Location | None = None, batches_per_commit: int = 12
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    batches_per_commit: int = 12,
+    fact: str = PRESCRIPTIONS.name,
 ) -> DataFrame:
-    """Append the prescription deliveries to the stored fact month by month, and account for each month's rows."""
-    return load_deliveries(open_star(spark, source).raw(PRESCRIPTIONS), PRESCRIPTIONS, target, batches_per_commit)
+    """Append the deliveries of a fact to its stored table month by month, and account for each month's rows."""
+    facts = {table.name: table for table in FACTS}
+    if fact not in facts:
+        raise ValueError(f"{fact} is none of {', '.join(facts)}")
+    return load_deliveries(open_star(spark, source).raw(facts[fact]), facts[fact], target, batches_per_commit)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rxbeat.operators.combine import stack
+from rxbeat.operators.profiling import count_rows
 from rxbeat.plans import calls
 from rxbeat.plans.scoring import SCORE_COLUMNS
 from rxbeat.plans.segments import doctor_positions, segments_table
@@ -38,4 +37,4 @@ def field_planning(spark: SparkSession, source: Source, target: Location | None
     draft = Draft(spark, target)
     draft.replace_each(tables)
     draft.commit()
-    return stack(draft.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in tables)
+    return count_rows({name: draft.read(name) for name in tables})

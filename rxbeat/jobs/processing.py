@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxbeat.functions.arithmetic import sums
 from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import stack
+from rxbeat.operators.profiling import count_rows
 from rxbeat.quality.suite import quality_checks, summarise_checks
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import TABLES, Table
@@ -33,9 +34,7 @@ def publish_processed(star: Star, target: Location | None = None) -> Star:
 
 def row_counts(star: Star, name: str = "row_count") -> DataFrame:
     """The stored rows of every table."""
-    return stack(
-        star.raw(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias(name)) for table in TABLES
-    )
+    return count_rows({table.name: star.raw(table) for table in TABLES}, name)
 
 
 def clean_prescriptions(spark: SparkSession, source: Source) -> DataFrame:

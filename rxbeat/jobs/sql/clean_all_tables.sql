@@ -8,7 +8,8 @@ WITH counts (table_name, rows_in, rows_valid, rows_out) AS (
     UNION ALL SELECT 'dim_doctor', count(*), count(*), count(*) FROM dim_doctor
     UNION ALL SELECT 'dim_campaign', count(*), count(*), count(*) FROM dim_campaign
     UNION ALL
-    SELECT 'fact_prescriptions', count(*), count(*) FILTER (units_prescribed >= 0 AND revenue >= 0 AND new_patient_count >= 0),
+    SELECT 'fact_prescriptions', count(*),
+           count(*) FILTER (units_prescribed >= 0 AND revenue >= 0 AND new_patient_count >= 0),
            (SELECT count(*) FROM clean_prescriptions)
     FROM fact_prescriptions
     UNION ALL
@@ -16,7 +17,8 @@ WITH counts (table_name, rows_in, rows_valid, rows_out) AS (
            (SELECT count(*) FROM clean_competitor_rx)
     FROM fact_competitor_rx
     UNION ALL
-    SELECT 'fact_sales_calls', count(*), count(*) FILTER (calls_planned >= 0 AND calls_made >= 0 AND samples_dropped >= 0),
+    SELECT 'fact_sales_calls', count(*),
+           count(*) FILTER (calls_planned >= 0 AND calls_made >= 0 AND samples_dropped >= 0),
            (SELECT count(*) FROM clean_calls)
     FROM fact_sales_calls
     UNION ALL
@@ -24,5 +26,6 @@ WITH counts (table_name, rows_in, rows_valid, rows_out) AS (
            (SELECT count(*) FROM clean_spend)
     FROM fact_marketing_spend
 )
-SELECT table_name, rows_in, rows_in - rows_valid AS dropped_invalid, rows_valid - rows_out AS dropped_duplicate, rows_out
+SELECT table_name, rows_in, rows_in - rows_valid AS dropped_invalid, rows_valid - rows_out AS dropped_duplicate,
+       rows_out
 FROM counts

@@ -13,7 +13,8 @@ WITH faulty AS (
     SEMI JOIN regions USING (region_id)
 ), reps AS (
     SELECT * FROM dim_sales_rep ANTI JOIN faulty ON table_name = 'dim_sales_rep' AND row_id = rep_id
-    SEMI JOIN regions USING (region_id) SEMI JOIN regions managers USING (rm_id) SEMI JOIN territories USING (territory_id)
+    SEMI JOIN regions USING (region_id) SEMI JOIN regions managers USING (rm_id)
+    SEMI JOIN territories USING (territory_id)
 ), hospitals AS (
     SELECT * FROM dim_hospital ANTI JOIN faulty ON table_name = 'dim_hospital' AND row_id = hospital_id
     SEMI JOIN territories USING (territory_id)

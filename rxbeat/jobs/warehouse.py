@@ -62,7 +62,8 @@ def _load_table(draft: Draft, table: Table, offered: DataFrame) -> None:
     faults |= {f"link:{link.column}": is_orphan(link) for link in links}
     reasons = ", ".join(f"if({found}, '{reason}', NULL)" for reason, found in faults.items())
     screened = with_parents(with_defaults(offered, table), links, lambda parent: draft.read(parent.name))
-    screened = screened.selectExpr("*", f"concat_ws(', ', {reasons}) AS reject_reason", "reject_reason = '' AS accepted")
+    screened = screened.withColumn("reject_reason", F.expr(f"concat_ws(', ', {reasons})"))
+    screened = screened.withColumn("accepted", F.col("reject_reason") == "")
     # A rejected row travels inside ``record``, so that an impossible month cannot become a partition.
     routed = screened.selectExpr(
         f"if(accepted, '{table.name}', '{quarantine_name(table)}') AS destination",

@@ -60,6 +60,5 @@ def segment_validation(spark: SparkSession, source: Source, seed: int = 42) -> D
     separation = None
     if len({cell.cluster_id for cell in cells}) > 1:
         separation = ClusteringEvaluator(predictionCol="cluster_id").evaluate(clustered)
-    return clustered.select(
-        *labels, "cluster_id", F.lit(agreement).alias("adjusted_rand"), F.lit(separation).cast("double").alias("silhouette")
-    )
+    figures = {"adjusted_rand": F.lit(agreement), "silhouette": F.lit(separation).cast("double")}
+    return clustered.select(*labels, "cluster_id").withColumns(figures)

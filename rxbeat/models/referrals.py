@@ -128,6 +128,7 @@ def network_influence_score(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     central = pin(referral_centrality(spark, star).select("doctor_id", F.log("centrality").alias("log_centrality")))
-    doctors = influence_score(spark, star).join(with_min_max(central, "centrality_scaled", "log_centrality"), "doctor_id")
+    scaled = with_min_max(central, "centrality_scaled", "log_centrality")
+    doctors = influence_score(spark, star).join(scaled, "doctor_id")
     score = (1 - CENTRALITY_WEIGHT) * F.col("influence_score") + CENTRALITY_WEIGHT * 100 * F.col("centrality_scaled")
     return doctors.select("doctor_id", "is_kol", "panel_scaled", "centrality_scaled", score.alias("influence_score"))

@@ -1,12 +1,21 @@
-"""Count the values of many columns in one scan."""
+"""Count the rows of many tables, and the values of many columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxbeat.operators.combine import as_rows, stack
+
+
+def count_rows(tables: Mapping[str, DataFrame], column: str = "row_count") -> DataFrame:
+    """One row per ``table_name`` with its rows in ``column``. All tables are counted in a single stage."""
+    tagged = stack(frame.selectExpr(f"{number} AS tag") for number, frame in enumerate(tables.values()))
+    counts = tagged.selectExpr(*(f"count_if(tag = {number}) AS rows_{number}" for number in range(len(tables))))
+    return as_rows(counts, ({"table_name": name, column: counts[number]} for number, name in enumerate(tables)))
+
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``column_name`` and distinct ``value`` (as text, null included) with its ``rows``.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxbeat.analytics import activity
 from rxbeat.functions.arithmetic import crore, lakh, or_zero, percent, ratio, sum_if
 from rxbeat.functions.measures import lookup
-from rxbeat.operators.combine import with_group_stats, with_totals
+from rxbeat.operators.combine import with_group_stats
 from rxbeat.operators.quantiles import quantiles
 from rxbeat.operators.ranking import ranked
 from rxbeat.plans.scoring import SCORE_WEIGHTS, scored_doctors
@@ -79,7 +79,9 @@ def territory_scores(doctors: DataFrame) -> DataFrame:
         crore(F.sum("white_space_value")).alias("white_space_cr"),
         F.sum(F.col("points").cast("decimal(28,0)")).alias("points"),
     )
-    order = ranked(territories, "points", descending=True, ties=["territory_id"], within=["region_id"], running=["points"])
+    order = ranked(
+        territories, "points", descending=True, ties=["territory_id"], within=["region_id"], running=["points"]
+    )
     return order.select(
         *territories.drop("points").columns,
         percent("points", "total_points").alias("region_opportunity_pct"),

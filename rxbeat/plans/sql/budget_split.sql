@@ -9,5 +9,6 @@ WITH budgets AS (
 )
 SELECT campaign_id, region_id, channel, per_campaign * weight AS planned_spend,
        coalesce(sum(spend), 0)::DECIMAL(24, 2) AS actual_spend
-FROM cells JOIN budgets USING (channel) JOIN regions USING (region_id) LEFT JOIN clean_spend USING (campaign_id, region_id)
+FROM cells JOIN budgets USING (channel) JOIN regions USING (region_id)
+LEFT JOIN clean_spend USING (campaign_id, region_id)
 GROUP BY ALL

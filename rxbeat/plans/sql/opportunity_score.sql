@@ -3,8 +3,8 @@ WITH counts AS (
            rank() OVER (ORDER BY panel) - 1 AS by_panel,
            rank() OVER (ORDER BY white_space_value) - 1 AS by_white_space,
            rank() OVER (ORDER BY a.ttm_revenue - py_revenue) - 1 AS by_change,
-           rank() OVER (ORDER BY coalesce(list_position(['Tier-3', 'Tier-2', 'Tier-1', 'Metro'], urbanicity_tier), 0)) - 1
-               AS by_city,
+           rank() OVER (ORDER BY coalesce(list_position(['Tier-3', 'Tier-2', 'Tier-1', 'Metro'], urbanicity_tier), 0))
+               - 1 AS by_city,
            rank() OVER (ORDER BY coalesce(rival_units / nullif(rival_units + ttm_units, 0), 0)) - 1 AS by_rivals
     FROM placed_doctors
     JOIN doctor_activity a USING (doctor_id)

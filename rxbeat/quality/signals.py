@@ -108,12 +108,12 @@ def portfolio_signal_checks(spark: SparkSession, source: Source) -> DataFrame:
     first, last = star.calendar.closed[:12], star.calendar.ttm
 
     def growth(brands: Column) -> Column:
-        return growth_pct(or_zero(sum_if(brands, "last_year")), or_zero(sum_if(brands, "first_year")))
+        return growth_pct(or_zero(sum_if(brands, "last")), or_zero(sum_if(brands, "first")))
 
     def channel_roi(name: str) -> Column:
         return roi(*(sum_if(F.col("channel") == name, measure) for measure in ("conversions", "spend")), settings)
 
-    years = [sum_if(in_months(first), "revenue").alias("first_year"), sum_if(in_months(last), "revenue").alias("last_year")]
+    years = [sum_if(in_months(year), "revenue").alias(name) for name, year in (("first", first), ("last", last))]
     sales = star.prescriptions(first + last).groupBy("product_id").agg(*years).join(star.products, "product_id")
     stages = sales.agg(
         growth(F.lit(True)).alias("portfolio_pct"),

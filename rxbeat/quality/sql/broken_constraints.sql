@@ -34,6 +34,7 @@ SELECT table_name, row_id, rule_kind, column_name FROM judged WHERE rule_kind IS
 UNION ALL
 SELECT 'dim_product', product_id, 'cross', 'unit_price' FROM dim_product WHERE unit_price <= cost_per_unit
 UNION ALL
-SELECT 'fact_sales_calls', call_id, 'cross', 'calls_made' FROM fact_sales_calls WHERE calls_made > calls_planned::INT + 2
+SELECT 'fact_sales_calls', call_id, 'cross', 'calls_made'
+FROM fact_sales_calls WHERE calls_made > calls_planned::INT + 2
 UNION ALL
 SELECT 'fact_marketing_spend', spend_id, 'cross', 'conversions' FROM fact_marketing_spend WHERE conversions > leads

@@ -1,7 +1,8 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (ORDER BY total_calls, doctor_id) - 1 AS i, count(*) OVER () AS n FROM doctor_activity
 ), deciles AS (
-    SELECT greatest(1, ceil(10 * i / nullif(n - 1, 0))) AS decile, sum(total_units) / greatest(sum(total_calls), 1) AS yield
+    SELECT greatest(1, ceil(10 * i / nullif(n - 1, 0))) AS decile,
+           sum(total_units) / greatest(sum(total_calls), 1) AS yield
     FROM numbered
     GROUP BY decile
 ), territories AS (

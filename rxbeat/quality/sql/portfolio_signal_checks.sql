@@ -13,7 +13,8 @@ WITH stages AS (
            (SELECT budget_share_pct FROM channel_roi WHERE channel = 'Print & Conferences') AS print_share_pct
 )
 SELECT portfolio_pct, decline_pct, growth_pct,
-       coalesce(portfolio_pct > -8 AND portfolio_pct < 4 AND decline_pct < -10 AND growth_pct > 15, false) AS brands_diverge,
+       coalesce(portfolio_pct > -8 AND portfolio_pct < 4 AND decline_pct < -10 AND growth_pct > 15, false)
+           AS brands_diverge,
        print_roi, digital_roi, print_share_pct,
        coalesce(print_roi < 1 AND digital_roi > 2 AND print_share_pct > 25, false) AS spend_skewed
 FROM figures

@@ -14,7 +14,8 @@ WITH rx AS (
                AS "fk:fact_prescriptions.product_id",
            (month_id NOT IN (SELECT month_id FROM dim_month) AND month_id IS NOT NULL)::INT
                AS "fk:fact_prescriptions.month_id",
-           (row_number() OVER (PARTITION BY is_raw, doctor_id, product_id, month_id) > 1)::INT AS "grain:fact_prescriptions",
+           (row_number() OVER (PARTITION BY is_raw, doctor_id, product_id, month_id) > 1)::INT
+               AS "grain:fact_prescriptions",
            (units_prescribed < 0 OR revenue < 0)::INT AS non_negative,
            4 - list_count([doctor_id, product_id, month_id, units_prescribed]) AS null_cells
     FROM rx
@@ -24,7 +25,8 @@ WITH rx AS (
                AS "fk:fact_competitor_rx.doctor_id",
            (ta_name NOT IN (SELECT ta_name FROM dim_product) AND ta_name IS NOT NULL)::INT
                AS "fk:fact_competitor_rx.ta_name",
-           (row_number() OVER (PARTITION BY is_raw, doctor_id, ta_name, month_id) > 1)::INT AS "grain:fact_competitor_rx"
+           (row_number() OVER (PARTITION BY is_raw, doctor_id, ta_name, month_id) > 1)::INT
+               AS "grain:fact_competitor_rx"
     FROM rivals
     UNION ALL BY NAME
     SELECT is_raw,
@@ -47,7 +49,8 @@ WITH rx AS (
     FROM booked
     UNION ALL BY NAME
     SELECT unnest([true, false]) AS is_raw,
-           (SELECT count(*) FROM dim_doctor ANTI JOIN dim_territory USING (territory_id)) AS "fk:dim_doctor.territory_id",
+           (SELECT count(*) FROM dim_doctor ANTI JOIN dim_territory USING (territory_id))
+               AS "fk:dim_doctor.territory_id",
            (SELECT count(*) FROM dim_sales_rep ANTI JOIN dim_territory USING (territory_id))
                AS "fk:dim_sales_rep.territory_id",
            (SELECT count(*) <> 1500 FROM dim_doctor)::INT + (SELECT count(*) <> 150 FROM dim_hospital)::INT

@@ -77,7 +77,8 @@ def _entity_violations(star: Star, tallies: Mapping[str, Tally]) -> DataFrame:
     settings = star.settings
     expected = {DOCTOR: settings.expected_doctors, HOSPITAL: settings.expected_hospitals, REP: settings.expected_reps}
     sizes = stack(star.raw(table).agg((F.count("*") != size).alias("missed")) for table, size in expected.items())
-    return sizes.agg(F.lit("entity_counts").alias("check_name"), *(F.count_if("missed").alias(name) for name in tallies))
+    misses = [F.count_if("missed").alias(column) for column in tallies]
+    return sizes.agg(F.lit("entity_counts").alias("check_name"), *misses)
 
 
 def count_violations(star: Star, **tallies: Tally) -> DataFrame:

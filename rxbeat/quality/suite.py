@@ -55,7 +55,9 @@ SIGNALS = {
             f"corr_units above {signals.MIN_VOLUME_CORRELATION} and {signals.MIN_CORRELATION_LEAD} ahead",
         ),
         Signal("diminishing", "diminishing", ("low_yield", "high_yield"), "low_yield above high_yield"),
-        Signal("has_underserved", "has_underserved", ("underserved",), f"{signals.MIN_UNDERSERVED_TERRITORIES} or more"),
+        Signal(
+            "has_underserved", "has_underserved", ("underserved",), f"{signals.MIN_UNDERSERVED_TERRITORIES} or more"
+        ),
     ),
     signals.portfolio_signal_checks: (
         Signal(

@@ -7,12 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
+# A fact row takes about 10 bytes as Parquet and 120 in the hash table of cleaning, so this much stays under 400 MB.
+INPUT_BYTES_PER_TASK = "32m"
 
 # No result depends on these options, so the jobs also run on a session made elsewhere.
 SESSION_OPTIONS = {
@@ -36,6 +38,21 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_tasks(largest: DataFrame) -> None:
+    """Size the session's tasks by its largest table, so that they fit in memory at any volume of data.
+
+    Shuffles start with one partition per input split of that table, and Spark merges them where
+    there is less to do. Whatever was set when the application was submitted is left as it is.
+    """
+    spark = largest.sparkSession
+    submitted = spark.sparkContext.getConf()
+    if not submitted.contains("spark.sql.files.maxPartitionBytes"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", INPUT_BYTES_PER_TASK)
+    if not submitted.contains("spark.sql.shuffle.partitions"):
+        splits = largest.rdd.getNumPartitions()
+        spark.conf.set("spark.sql.shuffle.partitions", max(splits, spark.sparkContext.defaultParallelism))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item at once, so that small tables do not leave the cluster idle.
 

@@ -30,10 +30,14 @@ def write_csv(frame: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read CSV with declared types. A header or a value that does not fit them fails the reading job."""
+def reading_options() -> dict[str, str | bool]:
+    """Options under which a header or a value that does not fit the declared schema fails the reading job."""
     # Spark turns both empty fields and any text equal to nullValue into null. A token that no
     # file holds leaves only the first meaning, which keeps quoted empty text apart from null.
     absent_token = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=absent_token)
-    return reader.csv(paths, mode="FAILFAST", enforceSchema=False)
+    return {**_DIALECT, "multiLine": True, "nullValue": absent_token, "mode": "FAILFAST", "enforceSchema": False}
+
+
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+    """Read CSV strictly, with declared types."""
+    return spark.read.schema(schema).options(**reading_options()).csv(paths)

@@ -9,11 +9,17 @@ from rxbeat.sources.folders import Folder
 from rxbeat.sources.schema import Table
 
 
-def read_extract(spark: SparkSession, folder: Folder, table: Table, *, strict: bool = False) -> DataFrame:
-    """Read ``<table>.parquet``, or else ``<table>.csv``; either may be one file or a folder of files."""
+def extract_name(folder: Folder, table: Table) -> str:
+    """``<table>.parquet``, or else ``<table>.csv``; either may be one file or a folder of files."""
     as_parquet, as_csv = f"{table.name}.parquet", f"{table.name}.csv"
-    if not folder.exists(as_parquet) and folder.exists(as_csv):
-        return read_csv(spark, folder.path(as_csv), table.ddl)
-    if strict and (missing := table.columns.keys() - spark.read.parquet(folder.path(as_parquet)).columns):
-        raise ValueError(f"{folder.path(as_parquet)} lacks the columns {', '.join(sorted(missing))}")
-    return spark.read.schema(table.ddl).parquet(folder.path(as_parquet))
+    return as_csv if not folder.exists(as_parquet) and folder.exists(as_csv) else as_parquet
+
+
+def read_extract(spark: SparkSession, folder: Folder, table: Table, *, strict: bool = False) -> DataFrame:
+    """The rows of a table's extract. With ``strict``, Parquet files must have every declared column."""
+    path = folder.path(extract_name(folder, table))
+    if path.endswith(".csv"):
+        return read_csv(spark, path, table.ddl)
+    if strict and (missing := table.columns.keys() - spark.read.parquet(path).columns):
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(table.ddl).parquet(path)

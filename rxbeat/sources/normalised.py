@@ -30,7 +30,9 @@ CODE_LISTS = {
     "rm_name": CodeList(
         "dim_regional_manager.csv", "rm_id", "rm_id bigint, region_id bigint, rm_name string, experience_years smallint"
     ),
-    "ta_name": CodeList("dim_therapeutic_area.csv", "ta_id", "ta_id bigint, ta_name string, seasonality_profile string"),
+    "ta_name": CodeList(
+        "dim_therapeutic_area.csv", "ta_id", "ta_id bigint, ta_name string, seasonality_profile string"
+    ),
 }
 DUMP_NAMES = {"cal_year": "year", "cal_quarter": "quarter", "state_name": "state"}
 

@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxbeat.sources.csv_format import reading_options
+from rxbeat.sources.extracts import extract_name
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import Table
 from rxbeat.sources.star import Star
@@ -18,15 +20,17 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_feed(star: Star, fact: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The raw rows of a fact's Parquet extract as a stream with the declared schema."""
-    folder, name = star.folder, f"{fact.name}.parquet"
+    """The raw rows of a fact's extract, Parquet or CSV, as a stream with the declared schema."""
+    folder = star.folder
     if folder is None:
-        raise ValueError("a stream reads a folder of raw Parquet extracts, not published tables")
+        raise ValueError("a stream reads a folder of raw extracts, not published tables or a normalised dump")
+    name = extract_name(folder, fact)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
     # A file stream takes a folder or a glob, so a single file is named by a glob that matches only it.
     path = folder.path(f"{{{name}}}" if folder.is_file(name) else name)
     # By default Spark ignores a file that is dated a week before the newest one; late files must count.
-    return star.spark.readStream.schema(fact.ddl).options(**limit, maxFileAge="36500d").parquet(path)
+    reader = star.spark.readStream.schema(fact.ddl).options(**limit, maxFileAge="36500d")
+    return reader.options(**reading_options()).csv(path) if name.endswith(".csv") else reader.parquet(path)
 
 
 def consume(

@@ -54,7 +54,8 @@ def _same(left: object, right: object) -> bool:
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.column_names, kinds, strict=True))
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:

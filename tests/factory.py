@@ -134,7 +134,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     months = calendar(closed=20)
     month_ids = [month["month_id"] for month in months if month["month_id"] != 202510] + [202413, -5, None]
     arrivals = [
-        datetime(2025, month, 1, tzinfo=UTC) + timedelta(microseconds=offset) for month in (5, 7, 9) for offset in (-1, 0)
+        datetime(2025, month, 1, tzinfo=UTC) + timedelta(microseconds=offset)
+        for month in (5, 7, 9)
+        for offset in (-1, 0)
     ]
     names = ["Ann", "Bo", "Cy", "Di", "NA", "", ' a,"b"\\\n c ', "é𝒱" * 40, "x" * 101, None]
     dates = ["2020-01-15"] * 8 + [" 2025-09 ", "2026-02-28", "2027-01", "2023-02-30", "2020-1-5", " ", None]

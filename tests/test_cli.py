@@ -23,7 +23,8 @@ def test_list_names_every_entry(capsys):
 
 
 def test_run_takes_parameters_and_publishes_the_result(spark, awkward, tmp_path):
-    assert run("run", "top_hospitals", "--source", awkward, "--set", "limit=3", "--output", tmp_path, "--format", "csv") == 0
+    output = ["--output", tmp_path, "--format", "csv"]
+    assert run("run", "top_hospitals", "--source", awkward, "--set", "limit=3", *output) == 0
     assert Release(spark, tmp_path).read("top_hospitals").count() == 3
 
 

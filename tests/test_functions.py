@@ -37,7 +37,8 @@ def half_away_from_zero(value: Fraction, places: int) -> float:
 @given(pairs=st.lists(st.tuples(amounts, amounts), max_size=60), places=st.integers(0, 3))
 def test_rounded_ratio_is_exact(spark, pairs, places):
     pairs = [*pairs, (201, 200), (-201, 200), (5, 2), (1, 0), (Decimal("49999999.99"), 10**9)]
-    rows = frame_of(spark, {"a": "decimal(14,2)", "b": "decimal(14,2)"}, pairs).select(ratio("a", "b", places)).collect()
+    amounts = frame_of(spark, {"a": "decimal(14,2)", "b": "decimal(14,2)"}, pairs)
+    rows = amounts.select(ratio("a", "b", places)).collect()
     assert [row[0] for row in rows] == [
         half_away_from_zero(Fraction(a) / Fraction(b), places) if b else None for a, b in pairs
     ]

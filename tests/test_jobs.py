@@ -188,6 +188,15 @@ def test_a_month_that_keeps_arriving_is_loaded_again_without_doubles(spark, extr
     assert Release(spark, tmp_path).read("quarantine").count() == 2
 
 
+def test_any_fact_loads_incrementally_into_a_target_of_its_own(spark, extracts, tmp_path):
+    calls = [{"call_id": 9, **arrived(6)}, {"call_id": 1, **arrived(7)}, {"call_id": 2, "rep_id": None, **arrived(7)}]
+    folder = extracts(fact_sales_calls=calls)
+    incremental_fact_load(spark, folder, tmp_path, batches_per_commit=1, fact="fact_sales_calls")
+    assert rows_by(Release(spark, tmp_path).read("fact_sales_calls"), "call_id", "rep_id") == {9: 1, 2: None}
+    with pytest.raises(ValueError, match="needs its own target"):
+        incremental_fact_load(spark, folder, tmp_path)
+
+
 def test_a_merge_rewrites_only_touched_months_and_can_be_repeated(spark, extracts, tmp_path):
     def deliveries(*rows):
         return Star.open(spark, extracts(fact_prescriptions=list(rows))).raw(PRESCRIPTIONS)

@@ -148,7 +148,8 @@ def test_a_doctors_own_sales_do_not_move_their_potential(spark, awkward, extract
     tables = factory.awkward_rows()
     tables["fact_prescriptions"].append({"rx_id": -1, "doctor_id": 5, "units_prescribed": 10**6})
     before, after = (
-        rows_by(doctor_potential_model(spark, data), "doctor_id", "expected_units") for data in (awkward, extracts(**tables))
+        rows_by(doctor_potential_model(spark, data), "doctor_id", "expected_units")
+        for data in (awkward, extracts(**tables))
     )
     assert len(before) == len(tables["dim_doctor"])
     assert before != after

@@ -51,7 +51,9 @@ def test_ranked_equals_a_window(frame, within, descending):
             "rank": F.rank().over(group.orderBy(order)).cast("bigint"),
         }
     )
-    actual = ranked(frame, "value", descending=descending, ties=["key"], within=within, running=["amount"], with_rank=True)
+    actual = ranked(
+        frame, "value", descending=descending, ties=["key"], within=within, running=["amount"], with_rank=True
+    )
     assert_same_rows(actual, expected)
 
 

@@ -41,8 +41,12 @@ def assert_balanced(plan: pd.DataFrame, territories: pd.DataFrame) -> None:
 
 def test_balancing_keeps_its_laws_in_hundreds_of_random_regions(at_scale):
     rng = random.Random(11)
-    territories = [(n, rng.choice([0, rng.randrange(300), rng.randrange(300)]), 12 * rng.randrange(7)) for n in range(1500)]
-    doctors = [(n, rng.choice([0, rng.randrange(1500), rng.randrange(1500)]), rng.choice([3, 9, 18]), n) for n in range(7000)]
+
+    def one_of(count):
+        return rng.choice([0, rng.randrange(count), rng.randrange(count)])
+
+    territories = [(n, one_of(300), 12 * rng.randrange(7)) for n in range(1500)]
+    doctors = [(n, one_of(1500), rng.choice([3, 9, 18]), n) for n in range(7000)]
     plan = balance(
         frame_of(at_scale, DOCTOR_COLUMNS, doctors), frame_of(at_scale, TERRITORY_COLUMNS, territories), [3, 9, 18]
     ).toPandas()
@@ -53,7 +57,8 @@ def test_balancing_keeps_its_laws_in_hundreds_of_random_regions(at_scale):
 def test_room_freed_by_a_large_move_takes_a_small_one(spark):
     territories = frame_of(spark, TERRITORY_COLUMNS, [(1, 1, 24), (2, 1, 18), (3, 1, 0), (4, 2, 120)])
     doctors = frame_of(spark, DOCTOR_COLUMNS, [(1, 1, 18, 2), (2, 1, 18, 1), (3, 3, 3, 4), (4, 3, 9, 3)])
-    assert rows_by(balance(doctors, territories, [3, 9, 18]), "doctor_id", "new_territory_id") == {1: 1, 2: 2, 3: 1, 4: 3}
+    plan = balance(doctors, territories, [3, 9, 18])
+    assert rows_by(plan, "doctor_id", "new_territory_id") == {1: 1, 2: 2, 3: 1, 4: 3}
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
@@ -79,7 +84,8 @@ def test_recommendations_cover_everything_once_and_add_up_to_the_levers(spark, s
     assert found.scope.value_counts().to_dict() == sizes
     assert (found.action == "fill the vacancy").sum() == plans.vacant.sum()
 
-    values, register = found.groupby("lever").value_cr.sum(), table_of(sample, "opportunity_register").set_index("lever")
+    values = found.groupby("lever").value_cr.sum()
+    register = table_of(sample, "opportunity_register").set_index("lever")
     assert values.white_space == pytest.approx(plans.white_space_cr.sum())
     for lever in ("share_recapture", "marketing_reallocation"):
         assert values[lever] == pytest.approx(register.value_cr[lever], abs=0.05)

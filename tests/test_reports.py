@@ -93,7 +93,8 @@ def test_reach_depth_and_price_multiply_to_revenue_growth(spark, extracts):
         ],
     )
     ratios = ["reach_ratio", "depth_ratio", "price_ratio", "revenue_ratio"]
-    assert rows_by(brands.growth_drivers(spark, folder), "product_id", *ratios) == dict.fromkeys([1, None], (2, 3, 0.5, 3))
+    found = rows_by(brands.growth_drivers(spark, folder), "product_id", *ratios)
+    assert found == dict.fromkeys([1, None], (2, 3, 0.5, 3))
 
 
 def test_a_prescriber_counts_once_at_every_level(spark, extracts):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import functions as F
 
-from rxbeat import Star
+from rxbeat import Star, size_tasks
 from rxbeat.analytics import brands, kpi, market
 from rxbeat.jobs.warehouse import warehouse_load
 from rxbeat.operators import history
@@ -49,7 +51,9 @@ def test_no_dimension_is_broadcast_regardless_of_its_size(at_scale, awkward, vie
     assert "Broadcast" not in plan_of(view(at_scale, awkward))
 
 
-@pytest.mark.parametrize(("most_keys", "joins"), [(0, {"SortMerge"}), (3, {"SortMerge", "BroadcastHash"}), (7, {"BroadcastHash"})])
+@pytest.mark.parametrize(
+    ("most_keys", "joins"), [(0, {"SortMerge"}), (3, {"SortMerge", "BroadcastHash"}), (7, {"BroadcastHash"})]
+)
 def test_history_is_matched_alike_on_both_sides_of_the_broadcast_bound(at_scale, monkeypatch, most_keys, joins):
     monkeypatch.setattr(history, "MAX_BROADCAST_KEYS", most_keys)
     columns = {"doctor_id": "bigint", "month_id": "bigint"}
@@ -75,3 +79,14 @@ def test_intermediate_results_need_neither_executor_storage_nor_their_input(spar
     for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
         cached.unpersist(True)
     assert kept.agg(F.sum("id")).first()[0] == 4950
+
+
+def test_shuffles_follow_the_size_of_the_input_unless_their_size_was_submitted(session_with, sample, monkeypatch):
+    monkeypatch.setattr("rxbeat.session.INPUT_BYTES_PER_TASK", "10000")
+    session = session_with({})
+    size_tasks(Star.open(session, sample).raw(PRESCRIPTIONS))
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    with patch.object(SparkConf, "contains", return_value=False):
+        size_tasks(Star.open(session, sample).raw(PRESCRIPTIONS))
+    splits = (sample / f"{PRESCRIPTIONS.name}.parquet").stat().st_size / 10_000
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) == pytest.approx(splits, abs=1)

@@ -70,6 +70,17 @@ def test_a_feed_may_start_without_files(spark, tmp_path):
     assert stream_monthly_portfolio(spark, source, target).collect() == [(202606, 1, 8, 1, 1)]
 
 
+def test_a_feed_may_arrive_as_csv(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "target"
+    factory.write_rows(source / "dim_month.parquet", MONTH, factory.calendar())
+    feed = source / f"{PRESCRIPTIONS.name}.csv"
+    feed.mkdir()
+    for rx_id, revenue in ((7, 80), (3, 50)):
+        row = f"{rx_id},,1,202606,2,{revenue}.00,0,2026-07-03T10:00:00Z"
+        (feed / f"{rx_id}.csv").write_text(f"{','.join(PRESCRIPTIONS.columns)}\n{row}\n")
+        assert stream_monthly_portfolio(spark, source, target).collect() == [(202606, 1, revenue, 2, 0)]
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, silent, tmp_path):
     Draft(spark, tmp_path).commit(batch_id=4)
     with pytest.raises(FileNotFoundError, match="lost its stream checkpoint"):
