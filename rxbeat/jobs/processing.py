@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
     """Order each file of a fact by month, so that readers skip other months without a second shuffle here."""
-    return rows.sortWithinPartitions("month_id", table.grain[0]) if table.is_fact else rows
+    return rows.sortWithinPartitions("month_id", table.owner) if table.is_fact else rows
 
 
 def publish_processed(star: Star, target: Location | None = None) -> Star:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxbeat.functions.parsing import parse_date, parse_flag
+from rxbeat.operators.skew import aggregate_within
 from rxbeat.sources.schema import Table
 
 
@@ -40,7 +41,10 @@ def clean_table(rows: DataFrame, table: Table) -> DataFrame:
     of a valid one is ignored.
     """
     if table.is_fact:
-        return one_per_grain(rows.where(has_valid_measures(table)), table.grain, table.key)
+        is_valid = has_valid_measures(table)
+        return aggregate_within(
+            rows, table.owner, lambda part: one_per_grain(part.where(is_valid), table.grain, table.key)
+        )
     typed = {name: parse_flag(F.col(name)) for name in table.flags}
     typed |= {name: parse_date(F.col(name)) for name in table.dates}
     return with_defaults(rows.withColumns(typed) if typed else rows, table)

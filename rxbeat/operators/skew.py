@@ -1,0 +1,44 @@
+"""Shuffle a large table once by the key that later steps need, while its hot keys go another way."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxbeat.operators.ranking import short_list
+
+# Below this many bytes of input, looking for hot keys costs more than the shuffle that it saves.
+LARGE_INPUT_SETTING = "spark.rxbeat.largeInputBytes"
+LARGE_INPUT_BYTES = 64 * 2**20
+
+BUCKETS_PER_PARTITION = 16
+MAX_BUCKETS = 2**16
+# A bucket is hot if it holds this many times its fair share of the rows.
+HOT_FACTOR = 4
+
+
+def _is_large(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size >= int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(LARGE_INPUT_BYTES)))
+
+
+def aggregate_within(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``aggregate(rows)``, for an aggregate that groups by ``key`` among other columns.
+
+    Left to itself, Spark scatters a key's groups over all partitions, and a later sum or join by
+    that key shuffles them again. Here the keys are hashed into a bounded number of buckets, which
+    are counted. The rows of ordinary buckets are shuffled by ``key`` alone. Those of hot buckets are
+    combined before their shuffle and spread by whole groups, as a small table is. Without a hot
+    bucket, Spark drops that second branch before running it.
+    """
+    if not _is_large(rows):
+        return aggregate(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(BUCKETS_PER_PARTITION * partitions, MAX_BUCKETS)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    sizes = rows.groupBy(bucket.alias("_bucket")).count().withColumn("total", F.sum("count").over(short_list()))
+    hot = F.broadcast(sizes.where(F.col("count") > F.col("total") * (HOT_FACTOR / buckets)).select("_bucket"))
+    ordinary, crowded = (rows.join(hot, bucket == F.col("_bucket"), how) for how in ("left_anti", "left_semi"))
+    return aggregate(ordinary.repartition(key)).unionByName(aggregate(crowded))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import stack
+from rxbeat.operators.skew import aggregate_within
 from rxbeat.quality.constraints import CROSS_COLUMN
 from rxbeat.quality.links import is_orphan, with_parents
 from rxbeat.sources.schema import CALLS, COMPETITOR_RX, DOCTOR, HOSPITAL, PRESCRIPTIONS, REP, SPEND, Table, links_of
@@ -57,7 +58,10 @@ def _table_violations(star: Star, table: Table, tallies: Mapping[str, Tally]) ->
         for name, sql in {"copies": "1", **row_checks}.items()
         for column, tally in tallies.items()
     ]
-    grains = star.raw(table).groupBy(*(table.grain or GATED_LINKS[table])).agg(*counts)
+    if table.is_fact:
+        grains = aggregate_within(star.raw(table), table.owner, lambda rows: rows.groupBy(*table.grain).agg(*counts))
+    else:
+        grains = star.raw(table).groupBy(*GATED_LINKS[table]).agg(*counts)
 
     links = [link for link in links_of(table) if link.column in GATED_LINKS[table]]
     checks = {name: [f"{name}_{column}" for column in tallies] for name in row_checks}

@@ -33,6 +33,11 @@ class Table:
     def is_fact(self) -> bool:
         return bool(self.grain)
 
+    @property
+    def owner(self) -> str:
+        """The link of a fact to its largest dimension, by which reports mostly sum and join it."""
+        return "doctor_id" if "doctor_id" in self.grain else self.grain[0]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())

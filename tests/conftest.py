@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 
 from rxbeat import build_session
+from rxbeat.operators.skew import LARGE_INPUT_SETTING
 from tests import factory
 
-# Makes small data take the paths of large data: several partitions, and no side small enough to broadcast.
+# Gives small data the plans of large data: several partitions, a search for hot keys, no automatic broadcast.
 AS_AT_SCALE = {
+    LARGE_INPUT_SETTING: "0",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

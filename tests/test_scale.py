@@ -11,44 +11,69 @@ from pyspark.sql import functions as F
 
 from rxbeat import Star, size_tasks
 from rxbeat.analytics import brands, kpi, market
+from rxbeat.analytics.activity import ttm_sales_by_doctor
 from rxbeat.jobs.warehouse import warehouse_load
 from rxbeat.operators import history
 from rxbeat.sources.schema import COMPETITOR_RX, PRESCRIPTIONS, SPEND
 from rxbeat.sources.scratch import pin, stage
-from tests.compare import assert_same_rows, defined, plan_of
+from tests.compare import assert_same_rows, defined, plan_of, rows_by
 from tests.factory import frame_of
 
 
-def scan_of(plan: str, column: str) -> str:
-    """The details of the one file scan that reads a column."""
-    (scan,) = (node for node in plan.split("\n\n") if re.search(rf"ReadSchema: .*\b{column}:", node))
-    return scan
+def scans_of(plan: str, column: str) -> list[str]:
+    """The details of the file scans that read a column."""
+    return [node for node in plan.split("\n\n") if re.search(rf"ReadSchema: .*\b{column}:", node)]
 
 
-def test_months_and_columns_are_cut_in_the_scan_of_a_raw_fact(at_scale, awkward):
-    scan = scan_of(plan_of(kpi.product_performance(at_scale, awkward)), "revenue")
-    assert re.search(r"PushedFilters: .*In\(month_id", scan)
-    assert "received_at" not in scan
+def test_months_and_columns_are_cut_in_every_scan_of_a_raw_fact(at_scale, awkward):
+    plan = plan_of(kpi.product_performance(at_scale, awkward))
+    assert scans_of(plan, "revenue")
+    assert all(re.search(r"PushedFilters: .*In\(month_id", scan) for scan in scans_of(plan, "doctor_id"))
+    assert not scans_of(plan, "received_at")
 
 
-def test_copies_collapse_before_the_only_shuffle_of_cleaning(at_scale, awkward):
-    plan = plan_of(Star.open(at_scale, awkward).prescriptions())
+def test_copies_in_a_small_fact_collapse_before_its_only_shuffle(spark, awkward):
+    plan = plan_of(Star.open(spark, awkward).prescriptions())
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
     assert steps == ["Scan", "Filter", "HashAggregate", "Exchange", "HashAggregate", "AdaptiveSparkPlan"]
 
 
+def evenly_spread() -> list[dict]:
+    return [{"doctor_id": doctor, "product_id": product % 3} for doctor in range(1000) for product in range(4)]
+
+
+def test_a_large_fact_is_cleaned_and_summed_by_doctor_in_one_shuffle(at_scale, extracts):
+    totals = ttm_sales_by_doctor(Star.open(at_scale, extracts(fact_prescriptions=evenly_spread())))
+    assert [row.ttm_units for row in totals.collect()] == [3] * 1000
+    executed = plan_of(totals).partition("== Initial Plan ==")[0]
+    assert (executed.count("Exchange"), executed.count("Scan parquet")) == (1, 1)
+
+
+@pytest.mark.parametrize("hot_doctor", [-1, None])
+@pytest.mark.parametrize("products", [1, 500])
+def test_a_doctor_with_a_third_of_a_large_fact_is_spread_by_grain(at_scale, extracts, hot_doctor, products):
+    crowd = [{"doctor_id": hot_doctor, "product_id": n % products, "revenue": n} for n in range(2000)]
+    folder = extracts(fact_prescriptions=evenly_spread() + crowd)
+    cleaned = Star.open(at_scale, folder).prescriptions()
+    assert_same_rows(cleaned, defined(folder, "clean_prescriptions"))
+    assert "Union" in plan_of(cleaned).partition("== Initial Plan ==")[0]
+    tasks = cleaned.select("doctor_id", F.spark_partition_id()).distinct().groupBy("doctor_id").count()
+    assert rows_by(tasks, "doctor_id", "count")[hot_doctor] == min(products, 4)
+
+
 def test_the_warehouse_is_pruned_by_month_and_not_cleaned_again(spark, extracts, tmp_path):
     session = spark.newSession()
     warehouse_load(session, extracts(fact_prescriptions=[{}, {"month_id": 202307}]), tmp_path)
-    scan = scan_of(plan_of(kpi.product_performance(session, tmp_path)), "revenue")
+    (scan,) = scans_of(plan_of(kpi.product_performance(session, tmp_path)), "revenue")
     assert re.search(r"PartitionFilters: \[month_id", scan)
     assert "rx_id" not in scan
     assert "doctor_id" not in scan
 
 
 @pytest.mark.parametrize("view", [kpi.rx_enriched, kpi.doctor_kpi, kpi.territory_kpi, kpi.marketing_roi])
-def test_no_dimension_is_broadcast_regardless_of_its_size(at_scale, awkward, view):
-    assert "Broadcast" not in plan_of(view(at_scale, awkward))
+def test_no_dimension_is_broadcast_regardless_of_its_size(session_with, awkward, view):
+    session = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Broadcast" not in plan_of(view(session, awkward))
 
 
 @pytest.mark.parametrize(
