@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from rxbeat.functions.arithmetic import MONEY, sum_if, sums
 from rxbeat.functions.dates import in_months
 from rxbeat.operators.combine import stack, with_totals
+from rxbeat.operators.skew import is_large
 from rxbeat.sources.periods import Months
+from rxbeat.sources.schema import PRESCRIPTIONS
 from rxbeat.sources.star import Star
 
 
@@ -61,9 +63,8 @@ def brand_prescriptions(star: Star, months: Months | None = None) -> DataFrame:
     return star.prescriptions(months).join(star.products.select("product_id", "ta_name"), "product_id")
 
 
-def known_prescriptions(star: Star, months: Months) -> DataFrame:
-    """Prescriptions whose doctor and product are both in their dimensions."""
-    return brand_prescriptions(star, months).join(star.doctors.select("doctor_id"), "doctor_id")
+def of_known_doctors(star: Star, rows: DataFrame) -> DataFrame:
+    return rows.join(star.doctors.select("doctor_id"), "doctor_id")
 
 
 def doctor_year(star: Star) -> DataFrame:
@@ -106,6 +107,19 @@ def in_geography(star: Star, rows: DataFrame) -> DataFrame:
     return rows.join(star.placed_doctors.select("doctor_id", "territory_id", "region_id", "zone_name"), "doctor_id")
 
 
+def yearly_market(star: Star, months: Months, *keys: str) -> DataFrame:
+    """The ``market_rows`` of placed doctors with their geography, to be summed per year, area and ``keys``.
+
+    ``months`` is TTM, PY or both. In large data the join with the doctors takes a shuffle, so each
+    doctor's rows are summed first, and booked on the last month of their year.
+    """
+    rows = market_rows(star, months)
+    if is_large(star.raw(PRESCRIPTIONS)):
+        cells = rows.groupBy("doctor_id", "ta_name", *keys, star.calendar.year_end().alias("month_id"))
+        rows = cells.agg(*sums("our_units", "revenue", "competitor_units"))
+    return in_geography(star, rows)
+
+
 def with_rep(star: Star, territories: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the rep that each territory names. ``rep_id`` becomes null if that rep is unknown."""
     reps = star.reps.select("rep_id", F.col("rep_id").alias("_known_rep"), *columns)

@@ -100,8 +100,8 @@ def product_matrix(spark: SparkSession, source: Source) -> DataFrame:
 def rx_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Growth in units for each known doctor and brand: -100 for a pair that lapsed, null for a new one."""
     star = open_star(spark, source)
-    rows = activity.known_prescriptions(star, star.calendar.two_years)
-    pairs = activity.year_on_year(star, "doctor_id", "product_id", rows=rows)
+    rows = activity.brand_prescriptions(star, star.calendar.two_years)
+    pairs = activity.of_known_doctors(star, activity.year_on_year(star, "doctor_id", "product_id", rows=rows))
     pairs = pairs.select("doctor_id", "product_id", "ttm_units", "py_units").fillna(0, ["ttm_units", "py_units"])
     return pairs.withColumn("growth_pct", growth_pct("ttm_units", "py_units"))
 
@@ -112,8 +112,8 @@ def growth_drivers(spark: SparkSession, source: Source) -> DataFrame:
     The three TTM-over-PY ratios multiply to the revenue ratio. A null product is the whole portfolio.
     """
     star = open_star(spark, source)
-    rows = activity.known_prescriptions(star, star.calendar.two_years).where("units_prescribed > 0")
-    pairs = activity.year_on_year(star, "doctor_id", "product_id", rows=rows)
+    rows = activity.brand_prescriptions(star, star.calendar.two_years).where("units_prescribed > 0")
+    pairs = activity.of_known_doctors(star, activity.year_on_year(star, "doctor_id", "product_id", rows=rows))
     totals = sums("ttm_units", "py_units", "ttm_revenue", "py_revenue")
     prescribers = pairs.groupingSets([["doctor_id", "product_id"], ["doctor_id"]], "doctor_id", "product_id")
     brands = (

@@ -97,7 +97,7 @@ def geography_drilldown(spark: SparkSession, source: Source) -> DataFrame:
 
 def _market_by_region(star: Star) -> DataFrame:
     ttm, py = in_months(star.calendar.ttm), in_months(star.calendar.py)
-    rows = activity.in_geography(star, activity.market_rows(star, star.calendar.two_years))
+    rows = activity.yearly_market(star, star.calendar.two_years, "product_id")
     brands = rows.groupBy("region_id", "product_id").agg(
         sum_if(ttm, "revenue").alias("ttm_revenue"),
         sum_if(py, "revenue").alias("py_revenue"),

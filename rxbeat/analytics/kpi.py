@@ -141,7 +141,7 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
 def region_market_share(spark: SparkSession, source: Source) -> DataFrame:
     """TTM share of units against competitors, for each region and therapeutic area with own sales."""
     star = open_star(spark, source)
-    rows = activity.in_geography(star, activity.market_rows(star, star.calendar.ttm))
+    rows = activity.yearly_market(star, star.calendar.ttm)
     cells = rows.groupBy("region_id", "ta_name").agg(*sums("our_units", "competitor_units"))
     contested = cells.dropna(subset="our_units").fillna(0, "competitor_units")
     return contested.join(star.regions, "region_id").select(

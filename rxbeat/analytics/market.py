@@ -95,7 +95,7 @@ def share_movement(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     keys = ["region_id", "territory_id", "ta_name"]
-    rows = activity.in_geography(star, activity.market_rows(star, star.calendar.two_years))
+    rows = activity.yearly_market(star, star.calendar.two_years)
     cells = rows.groupBy(*keys).agg(*_yearly_units(star))
     levels = cells.groupingSets([keys, ["region_id", "ta_name"]], *keys)
     return levels.agg(*sums(*_YEARLY_UNITS)).select(*keys, *_movement())
@@ -107,6 +107,6 @@ def doctor_market_share(spark: SparkSession, source: Source) -> DataFrame:
     A doctor who prescribes only competitors' brands in an area is listed with a share of 0.
     """
     star = open_star(spark, source)
-    rows = activity.market_rows(star, star.calendar.two_years).join(star.doctors.select("doctor_id"), "doctor_id")
-    cells = rows.groupBy("doctor_id", "ta_name").agg(*_yearly_units(star))
+    rows = activity.market_rows(star, star.calendar.two_years)
+    cells = activity.of_known_doctors(star, rows.groupBy("doctor_id", "ta_name").agg(*_yearly_units(star)))
     return cells.select("doctor_id", "ta_name", "ttm_units", "ttm_competitor_units", *_movement())

@@ -106,7 +106,8 @@ def regional_voice_gap(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     ttm, keys = star.calendar.ttm, ["region_id", "product_id"]
-    sales = activity.in_geography(star, star.prescriptions(ttm)).select(*keys, "units_prescribed")
+    pairs = star.prescriptions(ttm).groupBy("doctor_id", "product_id").agg(*sums("units_prescribed"))
+    sales = activity.in_geography(star, pairs).select(*keys, "units_prescribed")
     spend = star.spend(ttm).join(star.regions, "region_id").select(*keys, "spend")
     cells = stack([sales, spend]).groupBy(*keys)
     cells = cells.agg(sum_or_zero("spend").alias("spend"), sum_or_zero("units_prescribed").alias("units"))
@@ -152,14 +153,14 @@ def acquisition_cost(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     ttm, keys = star.calendar.ttm, ["product_id", "region_id"]
-    rows = activity.in_geography(star, activity.brand_prescriptions(star, star.calendar.closed))
-    pairs = rows.groupBy("doctor_id", *keys).agg(
+    rows = star.prescriptions(star.calendar.closed)
+    pairs = rows.groupBy("doctor_id", "product_id").agg(
         sum_if(in_months(ttm), "units_prescribed").alias("units"),
         sum_if(in_months(ttm), "new_patient_count").alias("new_patients"),
         F.min(F.when(F.col("units_prescribed") > 0, F.col("month_id"))).alias("first_month"),
     )
     spend = star.spend(ttm).join(star.regions, "region_id").select(*keys, "spend")
-    both = stack([pairs.dropna(subset="units"), spend])
+    both = stack([activity.in_geography(star, pairs.dropna(subset="units")), spend])
     cells = both.groupBy(*keys).agg(
         *(sum_or_zero(name).alias(name) for name in ("spend", "units", "new_patients")),
         F.count_if(in_months(ttm, "first_month")).alias("new_prescribers"),

@@ -112,8 +112,8 @@ def decile_by_group(spark: SparkSession, source: Source) -> DataFrame:
     """Each prescriber's value decile among those of the same region and therapeutic area; 1 is the top."""
     star = open_star(spark, source)
     rows = activity.brand_prescriptions(star, star.calendar.ttm)
-    values = activity.in_geography(star, rows).groupBy("doctor_id", "ta_name", "region_id")
-    values = values.agg(F.sum("revenue").alias("ttm_revenue"))
+    sales = rows.groupBy("doctor_id", "ta_name").agg(F.sum("revenue").alias("ttm_revenue"))
+    values = activity.in_geography(star, sales).select("doctor_id", "ta_name", "region_id", "ttm_revenue")
     order = ranked(values, "ttm_revenue", descending=True, ties=["doctor_id"], within=["region_id", "ta_name"])
     return order.select(*values.columns, even_bucket(10).alias("decile"))
 

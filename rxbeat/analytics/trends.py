@@ -120,5 +120,5 @@ def launch_curve(spark: SparkSession, source: Source) -> DataFrame:
 def dense_prescription_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Every known doctor and brand that ever met, with a row for each closed month, for time-series work."""
     star = open_star(spark, source)
-    rows = activity.known_prescriptions(star, star.calendar.closed)
+    rows = activity.of_known_doctors(star, activity.brand_prescriptions(star, star.calendar.closed))
     return fill_months(rows, ["doctor_id", "product_id"], ["units_prescribed", "revenue"], star.calendar.closed)

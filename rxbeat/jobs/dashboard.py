@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxbeat.functions.arithmetic import crore, sum_or_zero, sums
+from rxbeat.analytics import activity
+from rxbeat.functions.arithmetic import MONEY, crore, sum_or_zero, sums
 from rxbeat.functions.dates import in_months
 from rxbeat.operators.combine import stack
 from rxbeat.sources.folders import Location
@@ -24,13 +25,13 @@ _LISTED = {
 
 def _extracts(star: Star) -> dict[str, DataFrame]:
     """All four extracts from a single pass over the prescriptions."""
-    keys = ["month_id", "product_id", "region_id"]
-    rows = star.prescriptions().join(star.placed_doctors.select("doctor_id", "region_id"), "doctor_id", "left")
-    totals = pin(rows.groupingSets([[key] for key in keys], *keys).agg(*sums("revenue")))
-    months, products, regions = (totals.select(key, "revenue", crore("revenue").alias("revenue_cr")) for key in keys)
+    keys = ["month_id", "product_id", "doctor_id"]
+    totals = pin(star.prescriptions().groupingSets([keys[:2], keys[2:]], *keys).agg(*sums("revenue")))
+    revenue = [F.sum("revenue").cast(MONEY).alias("revenue"), crore(F.sum("revenue")).alias("revenue_cr")]
 
-    months = months.where(in_months(star.calendar.closed))
-    products = star.products.join(products, "product_id", "left")
+    months = totals.where(in_months(star.calendar.closed)).groupBy("month_id").agg(*revenue)
+    products = star.products.join(totals.groupBy("product_id").agg(*revenue), "product_id", "left")
+    regions = activity.in_geography(star, totals).groupBy("region_id").agg(*revenue)
     regions = star.regions.select("region_id", "region_name", "zone_name").join(regions, "region_id")
     figures = {
         "annual_revenue_cr": (months.orderBy(F.desc("month_id")).limit(12), crore(sum_or_zero("revenue"))),

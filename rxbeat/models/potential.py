@@ -55,8 +55,9 @@ def doctor_potential_model(spark: SparkSession, source: Source) -> DataFrame:
     panel, units = F.col("panel"), F.col("ttm_units")
     terms = {"doctors": F.lit(1), "panel": panel, "units": units}
     wide_panel = panel.cast("decimal(10,0)")
+    # One row per fold, however many doctors there are.
     moments = _other_folds(examples, [], "all_peers", **terms, square=wide_panel * panel, cross=wide_panel * units)
-    doctors, peers = examples.join(moments, "fold"), F.col("all_peers")
+    doctors, peers = examples.join(F.broadcast(moments), "fold"), F.col("all_peers")
     mean_panel, mean_units = or_zero(ratio(peers.panel, peers.doctors)), or_zero(ratio(peers.units, peers.doctors))
     # The added 1 is lost in any real spread of panels, and makes the slope 0 where there is none.
     slope = (peers.cross - mean_panel * peers.units) / (peers.square - mean_panel * peers.panel + 1)

@@ -65,7 +65,9 @@ def ranked(
     result = sliced.repartitionById(slices, _SLICE).withColumns(added)
 
     if slices > 1:
-        result = _with_other_slices(result, sliced, slices, within, list(outputs), "_group")
+        ends = {"_low": F.min(by), "_high": F.max(by)}
+        groups = _split_runs(sliced, slices, within, list(outputs), "_group", **ends)
+        result = join_null_safe(result, groups, [_SLICE, *within], "left")
         for name, (up_to_row, total) in outputs.items():
             result = result.withColumns(
                 {
@@ -74,31 +76,38 @@ def ranked(
                 }
             )
         if with_rank:
-            result = _with_other_slices(result, sliced, slices, [*within, by], [_ONE], "_tie")
+            # A tie can cross a border only at either end of a group that does.
+            at_an_end = F.col(by).isNull() | (F.col(by) == F.col("_low")) | (F.col(by) == F.col("_high"))
+            outermost = join_null_safe(sliced, groups, [_SLICE, *within], "inner").where(at_an_end)
+            split_ties = _split_runs(outermost, slices, [*within, by], [_ONE], "_tie")
+            result = join_null_safe(result, split_ties, [_SLICE, *within, by], "left")
             ahead = or_zero(f"_group_before_{_ONE}") - or_zero(f"_tie_before_{_ONE}")
             result = result.withColumn("rank", F.col("rank") + ahead)
     return result.select(*frame.columns, *added)
 
 
-def _with_other_slices(
-    rows: DataFrame, sliced: DataFrame, slices: int, keys: Sequence[str], summed: Sequence[str], prefix: str
+def _split_runs(
+    sliced: DataFrame, slices: int, keys: Sequence[str], summed: Sequence[str], prefix: str, **own: Column
 ) -> DataFrame:
-    """Where a run of equal ``keys`` spans slices, add its sums in earlier slices and in all of them."""
-    pieces = sliced.groupBy(_SLICE, *keys).agg(*(F.sum(name).alias(f"_sum_{name}") for name in summed))
+    """A row per slice of each run of equal ``keys`` that spans several.
+
+    It holds the run's sums in the earlier slices and in all of them, and the piece's ``own`` aggregates.
+    """
+    stats = own | {f"_sum_{name}": F.sum(name) for name in summed}
+    pieces = sliced.groupBy(_SLICE, *keys).agg(*(value.alias(name) for name, value in stats.items()))
     run = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier = run.rowsBetween(Window.unboundedPreceding, -1)
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = pieces.select(
         _SLICE,
         *keys,
+        *own,
         F.count("*").over(whole).alias("_pieces"),
         *(F.sum(f"_sum_{name}").over(earlier).alias(f"{prefix}_before_{name}") for name in summed),
         *(F.sum(f"_sum_{name}").over(whole).alias(f"{prefix}_total_{name}") for name in summed),
     )
     borders = pieces.where("_pieces > 1").drop("_pieces")
-    if slices <= MAX_SLICES_FOR_BROADCAST:
-        borders = F.broadcast(borders)
-    return join_null_safe(rows, borders, [_SLICE, *keys], "left")
+    return F.broadcast(borders) if slices <= MAX_SLICES_FOR_BROADCAST else borders
 
 
 def leaders(frame: DataFrame, by: str, key: str, limit: int) -> DataFrame:

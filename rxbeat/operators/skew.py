@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rxbeat.operators.ranking import short_list
 
-# Below this many bytes of input, looking for hot keys costs more than the shuffle that it saves.
 LARGE_INPUT_SETTING = "spark.rxbeat.largeInputBytes"
+# About seven million fact rows as Parquet.
 LARGE_INPUT_BYTES = 64 * 2**20
 
 BUCKETS_PER_PARTITION = 16
@@ -19,7 +19,8 @@ MAX_BUCKETS = 2**16
 HOT_FACTOR = 4
 
 
-def _is_large(rows: DataFrame) -> bool:
+def is_large(rows: DataFrame) -> bool:
+    """Whether a table's files are big enough for saving a shuffle to be worth an extra stage."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size >= int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(LARGE_INPUT_BYTES)))
 
@@ -33,7 +34,7 @@ def aggregate_within(rows: DataFrame, key: str, aggregate: Callable[[DataFrame],
     combined before their shuffle and spread by whole groups, as a small table is. Without a hot
     bucket, Spark drops that second branch before running it.
     """
-    if not _is_large(rows):
+    if not is_large(rows):
         return aggregate(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = min(BUCKETS_PER_PARTITION * partitions, MAX_BUCKETS)

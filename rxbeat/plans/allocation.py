@@ -11,7 +11,7 @@ from rxbeat.functions.measures import lookup
 from rxbeat.operators.combine import with_group_stats, with_totals
 from rxbeat.operators.ranking import short_list
 from rxbeat.operators.scaling import with_softmax, with_z_scores
-from rxbeat.sources.scratch import pin
+from rxbeat.sources.scratch import pin, stage
 from rxbeat.sources.star import Source, open_star
 
 # How reps weigh doctors, how much of their time they have, and how fast the response to calls saturates.
@@ -74,8 +74,8 @@ def budget_split(spark: SparkSession, source: Source) -> DataFrame:
 def calibrate_to_target(spark: SparkSession, source: Source) -> DataFrame:
     """Quotas per doctor and brand: TTM units scaled by the one factor that meets the annual target at list price."""
     star = open_star(spark, source)
-    rows = activity.known_prescriptions(star, star.calendar.ttm)
-    pairs = pin(rows.groupBy("doctor_id", "product_id").agg(F.sum("units_prescribed").alias("ttm_units")))
+    pairs = activity.brand_prescriptions(star, star.calendar.ttm).groupBy("doctor_id", "product_id")
+    pairs = stage(activity.of_known_doctors(star, pairs.agg(F.sum("units_prescribed").alias("ttm_units"))))
     priced = pairs.join(star.products.select("product_id", "unit_price"), "product_id")
     factor = ratio(star.settings.annual_revenue_target_cr * CRORE, F.sum(F.col("ttm_units") * F.col("unit_price")))
     units = F.col("ttm_units") * F.col("scale_factor")

@@ -27,7 +27,7 @@ def share_recapture(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     pressured = is_pressured(star.settings)
-    rows = activity.in_geography(star, activity.market_rows(star, star.calendar.ttm))
+    rows = activity.yearly_market(star, star.calendar.ttm)
     totals = rows.agg(
         or_zero(sum_if(pressured, "our_units")).alias("own"),
         or_zero(sum_if(pressured, "competitor_units")).alias("rival"),

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rxbeat.functions.dates import in_months
 
 MAX_CALENDAR_MONTHS = 12_000
 
@@ -42,3 +45,8 @@ class Calendar:
     @property
     def two_years(self) -> Months:
         return self.py + self.ttm
+
+    def year_end(self) -> Column:
+        """For a row of TTM or PY, the last month of that year."""
+        latest, earlier = max(self.ttm, default=None), max(self.py, default=None)
+        return F.when(in_months(self.ttm), latest).otherwise(earlier).cast("bigint")

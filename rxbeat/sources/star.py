@@ -6,7 +6,6 @@ from collections.abc import Callable, Collection
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxbeat.functions.arithmetic import sums
 from rxbeat.functions.dates import in_months
@@ -99,11 +98,9 @@ class Star:
 
         A report that needs only the totals of those years gives the same answer, from far fewer rows.
         """
-        ttm, py = self.calendar.ttm, self.calendar.py
-        year_end = F.when(in_months(ttm), max(ttm, default=None)).otherwise(max(py, default=None)).cast("bigint")
 
         def yearly(fact: Table) -> DataFrame:
-            rows = self.table(fact, py + ttm).withColumn("month_id", year_end)
+            rows = self.table(fact, self.calendar.two_years).withColumn("month_id", self.calendar.year_end())
             links = [name for name in fact.columns if name not in (fact.key, "received_at", *fact.measures)]
             return rows.groupBy(*links).agg(*sums(*fact.measures))
 
