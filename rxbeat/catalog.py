@@ -149,6 +149,7 @@ SECTIONS: dict[str, tuple[Entry, ...]] = {
         segments.white_space_by_action,
         segments.hospital_segments,
         segments.hospital_tier_summary,
+        segments.hospital_opportunity,
         scoring.opportunity_score,
         scoring.influence_score,
         scoring.doctor_feature_scaling,

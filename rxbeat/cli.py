@@ -7,14 +7,16 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from rxbeat.briefs import ROWS_PER_SECTION, brief
 from rxbeat.catalog import CATALOG, SECTIONS
 from rxbeat.jobs.rebuild import rebuild
 from rxbeat.jobs.warehouse import register_views
-from rxbeat.session import build_session, size_tasks
+from rxbeat.session import build_session, size_shuffles
 from rxbeat.settings import Settings
 from rxbeat.sources.schema import PRESCRIPTIONS
 from rxbeat.sources.star import Star
@@ -35,7 +37,9 @@ def _parameter(text: str) -> tuple[str, object]:
 def _open(arguments: argparse.Namespace) -> Star:
     settings = Settings.from_toml(arguments.settings) if arguments.settings else None
     star = Star.open(build_session(arguments.master), arguments.source, settings, strict=True)
-    size_tasks(star.raw(PRESCRIPTIONS))
+    # A feed may have no file yet. A job that cannot do without prescriptions reports their absence itself.
+    with suppress(AnalysisException):
+        size_shuffles(star.raw(PRESCRIPTIONS))
     return star
 
 

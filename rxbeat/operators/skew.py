@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.operators.ranking import short_list
+from rxbeat.session import stored_bytes
 
 LARGE_INPUT_SETTING = "spark.rxbeat.largeInputBytes"
 # About seven million fact rows as Parquet.
@@ -21,8 +22,12 @@ HOT_FACTOR = 4
 
 def is_large(rows: DataFrame) -> bool:
     """Whether a table's files are big enough for saving a shuffle to be worth an extra stage."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size >= int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(LARGE_INPUT_BYTES)))
+    return stored_bytes(rows) >= int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(LARGE_INPUT_BYTES)))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def aggregate_within(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -36,8 +41,7 @@ def aggregate_within(rows: DataFrame, key: str, aggregate: Callable[[DataFrame],
     """
     if not is_large(rows):
         return aggregate(rows)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(BUCKETS_PER_PARTITION * partitions, MAX_BUCKETS)
+    buckets = min(BUCKETS_PER_PARTITION * _shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
     sizes = rows.groupBy(bucket.alias("_bucket")).count().withColumn("total", F.sum("count").over(short_list()))
     hot = F.broadcast(sizes.where(F.col("count") > F.col("total") * (HOT_FACTOR / buckets)).select("_bucket"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity
 from rxbeat.analytics.targeting import hospital_values
-from rxbeat.functions.arithmetic import MONEY, crore, or_zero, percent, ratio
+from rxbeat.functions.arithmetic import MONEY, crore, or_zero, percent, ratio, sums
 from rxbeat.functions.buckets import even_bucket
 from rxbeat.functions.measures import lookup, usable_panel
 from rxbeat.operators.combine import join_null_safe, with_scalars, with_totals
 from rxbeat.operators.quantiles import quantiles, tier_ceilings
 from rxbeat.operators.ranking import ranked, short_list
+from rxbeat.operators.scaling import with_min_max
 from rxbeat.settings import Settings
 from rxbeat.sources.folders import Location
 from rxbeat.sources.scratch import pin
@@ -170,3 +171,23 @@ def hospital_tier_summary(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("affiliated_doctors").alias("affiliated_doctors"),
         F.sum("ttm_revenue").cast(MONEY).alias("ttm_revenue"),
     )
+
+
+def hospital_opportunity(spark: SparkSession, source: Source) -> DataFrame:
+    """What each hospital's doctors could bring against what they do, to choose the key accounts to develop.
+
+    All affiliated doctors count, placed or not. The score stretches potential revenue from 0 to 100.
+    """
+    star = open_star(spark, source)
+    doctors = with_white_space(doctor_values(star, "hospital_id"), star.settings)
+    totals = doctors.groupBy("hospital_id").agg(
+        F.count("*").alias("affiliated_doctors"),
+        F.sum("ttm_revenue").cast(MONEY).alias("ttm_revenue"),
+        *sums("potential_revenue", "white_space_value"),
+    )
+    hospitals = pin(with_totals(star.hospitals.select("hospital_id", "hospital_type"), "hospital_id", totals))
+    return with_min_max(hospitals, "scaled", "potential_revenue").select(
+        *hospitals.columns,
+        percent("ttm_revenue", "potential_revenue").alias("realisation_pct"),
+        (100 * F.col("scaled")).alias("potential_score"),
+    )

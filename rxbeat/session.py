@@ -13,8 +13,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
-# A fact row takes about 10 bytes as Parquet and 120 in the hash table of cleaning, so this much stays under 400 MB.
-INPUT_BYTES_PER_TASK = "32m"
+# A fact row takes about 10 bytes as Parquet and 240 while it is cleaned, so a task then needs about 400 MB.
+INPUT_BYTES_PER_PARTITION = 16 * 2**20
+# Beyond this, shuffle blocks get so small and many that spilling is the lesser cost.
+MAX_SHUFFLE_PARTITIONS = 50_000
 
 # No result depends on these options, so the jobs also run on a session made elsewhere.
 SESSION_OPTIONS = {
@@ -38,19 +40,20 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def size_tasks(largest: DataFrame) -> None:
-    """Size the session's tasks by its largest table, so that they fit in memory at any volume of data.
+def stored_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which for a table is the size of its files. No job is run."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    Shuffles start with one partition per input split of that table, and Spark merges them where
-    there is less to do. Whatever was set when the application was submitted is left as it is.
+
+def size_shuffles(largest: DataFrame) -> None:
+    """Set the session's shuffle partitions by its largest table, unless the application was submitted with a number.
+
+    Spark merges partitions where there is less to do.
     """
     spark = largest.sparkSession
-    submitted = spark.sparkContext.getConf()
-    if not submitted.contains("spark.sql.files.maxPartitionBytes"):
-        spark.conf.set("spark.sql.files.maxPartitionBytes", INPUT_BYTES_PER_TASK)
-    if not submitted.contains("spark.sql.shuffle.partitions"):
-        splits = largest.rdd.getNumPartitions()
-        spark.conf.set("spark.sql.shuffle.partitions", max(splits, spark.sparkContext.defaultParallelism))
+    if not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        needed = min(stored_bytes(largest) // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(needed, spark.sparkContext.defaultParallelism))
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

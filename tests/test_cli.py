@@ -7,8 +7,9 @@ import pytest
 from rxbeat import Release
 from rxbeat.catalog import CATALOG
 from rxbeat.cli import main
+from rxbeat.sources.schema import MONTH
 from rxbeat.sources.store import publish
-from tests.factory import frame_of
+from tests.factory import calendar, frame_of, write_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -49,6 +50,12 @@ def test_sql_sees_the_tables_that_a_job_published(extracts, tmp_path, capsys):
     assert "Ann 6001.0000" in capsys.readouterr().out
 
 
+def test_a_stream_can_be_started_before_its_first_file(tmp_path):
+    write_rows(tmp_path / "dim_month.parquet", MONTH, calendar())
+    (tmp_path / "fact_prescriptions.parquet").mkdir()
+    assert run("run", "stream_monthly_portfolio", "--source", tmp_path, "--target", tmp_path / "live") == 0
+
+
 def test_tables_prints_current_or_superseded_folders(spark, tmp_path, capsys):
     old, new = (publish(spark, tmp_path, {"numbers": spark.range(1)}).paths("numbers")[0] for _ in range(2))
     assert run("tables", tmp_path) == run("tables", tmp_path, "--superseded") == 0

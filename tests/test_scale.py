@@ -9,7 +9,7 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import functions as F
 
-from rxbeat import Star, size_tasks
+from rxbeat import Star, size_shuffles
 from rxbeat.analytics import brands, kpi, market
 from rxbeat.analytics.activity import ttm_sales_by_doctor
 from rxbeat.jobs.warehouse import warehouse_load
@@ -107,11 +107,14 @@ def test_intermediate_results_need_neither_executor_storage_nor_their_input(spar
 
 
 def test_shuffles_follow_the_size_of_the_input_unless_their_size_was_submitted(session_with, sample, monkeypatch):
-    monkeypatch.setattr("rxbeat.session.INPUT_BYTES_PER_TASK", "10000")
-    session = session_with({})
-    size_tasks(Star.open(session, sample).raw(PRESCRIPTIONS))
-    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    def partitions() -> int:
+        session = session_with({})
+        size_shuffles(Star.open(session, sample).raw(PRESCRIPTIONS))
+        return int(session.conf.get("spark.sql.shuffle.partitions"))
+
+    monkeypatch.setattr("rxbeat.session.INPUT_BYTES_PER_PARTITION", 10_000)
+    assert partitions() == 8
     with patch.object(SparkConf, "contains", return_value=False):
-        size_tasks(Star.open(session, sample).raw(PRESCRIPTIONS))
-    splits = (sample / f"{PRESCRIPTIONS.name}.parquet").stat().st_size / 10_000
-    assert int(session.conf.get("spark.sql.shuffle.partitions")) == pytest.approx(splits, abs=1)
+        assert partitions() == (sample / f"{PRESCRIPTIONS.name}.parquet").stat().st_size // 10_000
+        monkeypatch.setattr("rxbeat.session.MAX_SHUFFLE_PARTITIONS", 33)
+        assert partitions() == 33
