@@ -21,6 +21,8 @@ from rxbeat.sources.scratch import stage
 from rxbeat.sources.store import Draft
 
 SEEN_ROWS = "seen_rows"
+# Every batch adds a folder to that table; this many are merged into one.
+MAX_FOLDERS = 200
 
 _CELL = ("doctor_id", "month_id")
 
@@ -44,12 +46,18 @@ class RunningTotals:
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         """Write the rows of one micro-batch and the totals that follow from them."""
-        seen = draft.read(SEEN_ROWS) if SEEN_ROWS in draft.tables else None
+        seen = self._seen_rows(draft) if SEEN_ROWS in draft.tables else None
         rows = self.enrich(self._cleaned(batch))
         arrived = draft.append(SEEN_ROWS, rows.sortWithinPartitions("month_id", "doctor_id"))
         totals = self._summary(arrived) if seen is None else self._updated(draft.read(self.name), seen, arrived)
         draft.replace(self.name, self.finish(totals))
 
+    def _seen_rows(self, draft: Draft) -> DataFrame:
+        """The rows of earlier batches. Merging their folders drops displaced rows and brings each month together."""
+        if len(draft.paths(SEEN_ROWS)) >= MAX_FOLDERS:
+            draft.replace(SEEN_ROWS, self._cleaned(draft.read(SEEN_ROWS)).orderBy("month_id", "doctor_id"))
+        return draft.read(SEEN_ROWS)
+
     def _updated(self, totals: DataFrame, seen: DataFrame, arrived: DataFrame) -> DataFrame:
         # The feed holds only months of the calendar, which bounds this list.
         per_month = dict(arrived.groupBy("month_id").count().collect())

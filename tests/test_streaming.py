@@ -11,7 +11,8 @@ from rxbeat import Release
 from rxbeat.catalog import SECTIONS
 from rxbeat.sources.schema import CALLS, FACTS, MONTH, PRESCRIPTIONS
 from rxbeat.sources.store import Draft
-from rxbeat.streaming.live_kpis import stream_call_coverage, stream_monthly_portfolio
+from rxbeat.streaming import running_totals
+from rxbeat.streaming.live_kpis import stream_call_coverage, stream_market_share, stream_monthly_portfolio
 from rxbeat.streaming.monitor import stream_feed_monitor
 from tests import factory
 from tests.compare import assert_same_rows, defined, rows_by
@@ -34,6 +35,17 @@ def test_outages_on_either_side_of_a_commit_lose_and_double_nothing(spark, extra
     assert_same_rows(stream(spark, folder, tmp_path), defined(folder, stream.__name__))
 
 
+def test_merging_the_folders_of_earlier_batches_changes_no_total(spark, extracts, tmp_path, monkeypatch):
+    monkeypatch.setattr(running_totals, "MAX_FOLDERS", 2)
+    tables = factory.awkward_rows()
+    folder = extracts(**tables | {PRESCRIPTIONS.name: tables[PRESCRIPTIONS.name][0::4]})
+    for part in (1, 2, 3):
+        factory.deliver(folder, PRESCRIPTIONS, tables[PRESCRIPTIONS.name][part::4])
+    shares = stream_market_share(spark, folder, tmp_path, files_per_batch=1)
+    assert_same_rows(shares, defined(folder, "stream_market_share"))
+    assert len(Release(spark, tmp_path).paths(running_totals.SEEN_ROWS)) == 2
+
+
 def test_a_late_row_with_a_lower_id_takes_back_what_was_counted(spark, extracts, tmp_path):
     folder = extracts(
         dim_doctor=[{}] * 4,
