@@ -70,7 +70,8 @@ def _for_brands(star: Star) -> DataFrame:
     sales = activity.in_geography(star, star.prescriptions(star.calendar.ttm).join(star.products, "product_id"))
     exposure = sales.where(is_pressured(star.settings)).groupBy("product_id").agg(F.sum("revenue").alias("exposed"))
     brands = with_totals(product_performance(star.spark, star), "product_id", exposure)
-    brands = with_scalars(brands, share_recapture(star.spark, star).select("recapture_cr"))
+    # As a subquery this would reuse the doctors' shuffle above, and Spark would then not split a hot territory.
+    brands = with_scalars(brands, pin(share_recapture(star.spark, star).select("recapture_cr")))
     value = F.col("recapture_cr") * ratio("exposed", F.sum("exposed").over(short_list()))
     growth = F.col("yoy_growth_pct")
     action = (

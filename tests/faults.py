@@ -1,4 +1,4 @@
-"""Stop a job at the moments that matter."""
+"""Stop a job at the moments that matter, or take its work in progress away."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from rxbeat.sources.store import Draft
 
 
@@ -28,3 +30,12 @@ def outage_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
 
     with patch.object(Draft, "commit", failing):
         yield
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does those of a lost executor."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)

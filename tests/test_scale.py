@@ -10,7 +10,7 @@ from pyspark import SparkConf
 from pyspark.sql import functions as F
 
 from rxbeat import Star, size_shuffles
-from rxbeat.analytics import brands, kpi, market
+from rxbeat.analytics import brands, effort, kpi, market, targeting
 from rxbeat.analytics.activity import ttm_sales_by_doctor
 from rxbeat.jobs.warehouse import warehouse_load
 from rxbeat.operators import history
@@ -18,6 +18,7 @@ from rxbeat.sources.schema import COMPETITOR_RX, PRESCRIPTIONS, SPEND
 from rxbeat.sources.scratch import pin, stage
 from tests.compare import assert_same_rows, defined, plan_of, rows_by
 from tests.factory import frame_of
+from tests.faults import lose_executors
 
 
 def scans_of(plan: str, column: str) -> list[str]:
@@ -101,11 +102,18 @@ def test_intermediate_results_need_neither_executor_storage_nor_their_input(spar
     spark.range(100).write.parquet(source)
     kept = keep(spark.read.parquet(source))
     spark.range(1).write.parquet(source, mode="overwrite")
-    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+    lose_executors(spark)
     assert kept.agg(F.sum("id")).first()[0] == 4950
 
 
+@pytest.mark.parametrize("report", [targeting.top_doctors, targeting.revenue_concentration, effort.effort_gap])
+def test_rankings_come_out_the_same_when_lost_work_is_repeated(at_scale, awkward, report):
+    result = report(at_scale, awkward)
+    result.collect()
+    lose_executors(at_scale)
+    assert_same_rows(result, defined(awkward, report.__name__))
+
+
 def test_shuffles_follow_the_size_of_the_input_unless_their_size_was_submitted(session_with, sample, monkeypatch):
     def partitions() -> int:
         session = session_with({})
