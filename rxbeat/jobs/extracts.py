@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,21 @@ from rxbeat.functions.arithmetic import or_zero, sum_if, sum_or_zero
 from rxbeat.operators.combine import literal_rows, stack
 from rxbeat.operators.profiling import value_counts
 from rxbeat.sources.folders import Location
-from rxbeat.sources.schema import TABLES
+from rxbeat.sources.schema import TABLES, Table
 from rxbeat.sources.star import Source, Star, open_star
-from rxbeat.sources.store import publish
+from rxbeat.sources.store import Draft
+
+
+def _declared_columns(star: Star, table: Table) -> DataFrame:
+    return star.raw(table).select(*table.columns)
 
 
 def export_csv(star: Star, target: Location | None = None) -> Star:
     """Publish all tables, uncleaned, as folders of header CSV, and open those with their declared schemas."""
-    tables = {table.name: star.raw(table).select(*table.columns) for table in TABLES}
-    return Star.from_release(publish(star.spark, target, tables, "csv", cleaned=False), star.settings)
+    draft = Draft(star.spark, target)
+    draft.replace_each({table.name: partial(_declared_columns, star, table) for table in TABLES}, "csv")
+    draft.commit(cleaned=False)
+    return Star.from_release(draft, star.settings)
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:

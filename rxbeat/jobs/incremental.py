@@ -104,7 +104,7 @@ def _pending(draft: Draft, receipts: DataFrame) -> list[Row]:
         pending = receipts.withColumn("reopened", F.lit(False))
     else:
         log = draft.read(LOAD_LOG).select("arrival_month", F.col("rows_received").alias("rows_logged"))
-        pending = receipts.join(log, "arrival_month", "left").where("rows_logged IS DISTINCT FROM rows_received")
+        pending = receipts.join(log, "arrival_month", "left").where("rows_received > coalesce(rows_logged, 0)")
         pending = pending.withColumn("reopened", F.col("rows_logged").isNotNull())
     return sorted(pending.collect(), key=lambda batch: batch.arrival_month)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +17,23 @@ from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import TABLES, Table
 from rxbeat.sources.scratch import new_folder
 from rxbeat.sources.star import Source, Star, open_star
-from rxbeat.sources.store import publish
+from rxbeat.sources.store import Draft, publish
 
 logger = logging.getLogger(__name__)
 
 
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    """Order each file of a fact by month, so that readers skip other months without a second shuffle here."""
+def _processed(star: Star, table: Table) -> DataFrame:
+    """A cleaned table. Each file of a fact is ordered by month, so readers skip months without a shuffle here."""
+    rows = star.table(table)
     return rows.sortWithinPartitions("month_id", table.owner) if table.is_fact else rows
 
 
 def publish_processed(star: Star, target: Location | None = None) -> Star:
     """Publish the twelve cleaned tables as one release and open it."""
-    tables = {table.name: _laid_out(star.table(table), table) for table in TABLES}
-    return Star.from_release(publish(star.spark, target, tables, cleaned=True), star.settings)
+    draft = Draft(star.spark, target)
+    draft.replace_each({table.name: partial(_processed, star, table) for table in TABLES})
+    draft.commit(cleaned=True)
+    return Star.from_release(draft, star.settings)
 
 
 def row_counts(star: Star, name: str = "row_count") -> DataFrame:

@@ -142,16 +142,12 @@ class Draft(Release):
 
 
 def publish(
-    spark: SparkSession,
-    target: Location | None,
-    tables: Mapping[str, DataFrame],
-    file_format: FileFormat = "parquet",
-    **notes: Any,
+    spark: SparkSession, target: Location | None, tables: Mapping[str, DataFrame], file_format: FileFormat = "parquet"
 ) -> Release:
     """Write tables side by side and publish them as one release, replacing earlier ones of those names."""
     draft = Draft(spark, target)
     map_concurrently(spark, lambda name: draft.replace(name, tables[name], file_format), tables)
-    draft.commit(**notes)
+    draft.commit()
     return draft
 
 

@@ -188,6 +188,12 @@ def test_a_month_that_keeps_arriving_is_loaded_again_without_doubles(spark, extr
     assert Release(spark, tmp_path).read("quarantine").count() == 2
 
 
+def test_archiving_files_that_were_loaded_leaves_the_log_alone(spark, extracts, tmp_path):
+    rows = [{"doctor_id": doctor} for doctor in (1, 2, 3)]
+    log = incremental_fact_load(spark, extracts(fact_prescriptions=rows), tmp_path)
+    assert_same_rows(incremental_fact_load(spark, extracts(fact_prescriptions=rows[:1]), tmp_path), log)
+
+
 def test_any_fact_loads_incrementally_into_a_target_of_its_own(spark, extracts, tmp_path):
     calls = [{"call_id": 9, **arrived(6)}, {"call_id": 1, **arrived(7)}, {"call_id": 2, "rep_id": None, **arrived(7)}]
     folder = extracts(fact_sales_calls=calls)
