@@ -87,13 +87,15 @@ class Release:
 class Draft(Release):
     """The next release of a target. It reads its own writes; others see them after ``commit``."""
 
-    def replace(self, name: str, frame: DataFrame, file_format: FileFormat = "parquet") -> None:
+    def replace(
+        self, name: str, frame: DataFrame, file_format: FileFormat = "parquet", partition_by: Sequence[str] = ()
+    ) -> None:
         """Write a table that takes the place of the earlier one."""
         version = self._new_version(name)
         if file_format == "csv":
             write_csv(frame, self.folder.path(version))
         else:
-            frame.write.parquet(self.folder.path(version))
+            frame.write.partitionBy(*partition_by).parquet(self.folder.path(version))
         self._record(name, frame, [version], file_format)
 
     def replace_each(self, tables: Mapping[str, Callable[[], DataFrame]], file_format: FileFormat = "parquet") -> None:
