@@ -22,18 +22,26 @@ from rxbeat.sources.scratch import stage
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-DICTIONARY_BYTES = 2**16
-MAX_LANGUAGES = 1000
+DICTIONARY_BYTES = 2**17
+MAX_LANGUAGES = 500
 # Dictionaries are made of passages of at most this many characters, so that no one document fills them.
 PASSAGE_CHARS = 128
 # A text is compressed in pieces of this size. Further into one, it would be its own dictionary.
 PIECE_BYTES = 2048
-LEVEL = 3
+LEVEL = 5
+# Behind this, even one word is worth compressing. Alone it would be stored as it is, alike for all languages.
+PADDING = bytes(32)
+ONLY_LETTERS = bytes(value if value > 127 or chr(value).isalpha() else ord(" ") for value in range(256))
 MIN_MARGIN = 0.02
 
 
+def _letters(texts: pa.Array) -> list[bytes]:
+    """Lower-cased words between single spaces. ASCII digits and signs say little about a language."""
+    return [b" ".join([b"", *text.translate(ONLY_LETTERS).split(), b""]) for text in utf8_bytes(pc.utf8_lower(texts))]
+
+
 def train_dictionaries(docs: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES, seed: int = 0) -> dict[str, bytes]:
-    """Up to ``dictionary_bytes`` of lower-cased text for each ``lang``, from documents drawn by ``seed``.
+    """About ``dictionary_bytes`` of text for each ``lang``, the most frequent first, from documents drawn by ``seed``.
 
     Rows whose language is null or ``und``, or whose text has no letter, are ignored. Passages that several of
     the drawn documents share, such as licences, are used last and once.
@@ -41,47 +49,52 @@ def train_dictionaries(docs: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES
     known = docs.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(LETTER))
     known = known.select("lang", "text", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**62)).alias("draw"))
     # About as many documents are drawn as a dictionary has passages, by a filter that needs no sort.
-    share = F.least(F.lit(dictionary_bytes / PASSAGE_CHARS) / F.approx_count_distinct("draw"), F.lit(1))
-    cuts = stage(known.groupBy("lang").agg(F.greatest(F.ceil(share * 2**62), F.min("draw")).alias("cut")))
+    documents = F.approx_count_distinct("draw")
+    cut = F.greatest(F.ceil(F.least(dictionary_bytes / PASSAGE_CHARS / documents, F.lit(1)) * 2**62), F.min("draw"))
+    cuts = stage(known.groupBy("lang").agg(cut.alias("cut"), documents.alias("documents")))
     if cuts.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     drawn = known.join(F.broadcast(cuts), "lang").where("draw <= cut")
+    by_frequency = [row.lang for row in cuts.orderBy(F.desc("documents"), "lang").take(MAX_LANGUAGES)]
 
     passages = F.regexp_extract_all(F.lower("text"), F.lit(rf"[^\n]{{1,{PASSAGE_CHARS}}}"), 0)
     counted = drawn.select("lang", F.explode(passages).alias("passage")).groupBy("lang", "passage").count()
     in_order = Window.partitionBy("lang").orderBy("count", F.xxhash64(F.lit(seed), "passage"), "passage")
     chosen = counted.withColumn("filled", F.sum(F.octet_length("passage") + 1).over(in_order))
     content = F.array_join(F.sort_array(F.collect_list(F.struct("filled", "passage")))["passage"], " ")
-    rows = chosen.where(F.col("filled") <= dictionary_bytes).groupBy("lang").agg(content).collect()
-    return {lang: text.encode() for lang, text in sorted(rows)}
+    texts = dict(chosen.where(F.col("filled") <= dictionary_bytes).groupBy("lang").agg(content).collect())
+    return {lang: _letters(pa.array([texts[lang]]))[0] for lang in by_frequency if lang in texts}
 
 
-def compressed_sizes(texts: np.ndarray, dictionary: bytes) -> list[int]:
+def compressed_sizes(texts: list[bytes], dictionary: bytes) -> list[int]:
     """The bytes that each whole text takes with a raw-content dictionary."""
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL, source_size=PIECE_BYTES, dict_size=len(dictionary), format=zstandard.FORMAT_ZSTD1_MAGICLESS, min_match=4
+        LEVEL, source_size=PIECE_BYTES, dict_size=len(dictionary), min_match=4
     )
     content.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
-    return [sum(len(compress(text[at : at + PIECE_BYTES])) for at in range(0, len(text), PIECE_BYTES)) for text in texts]
+    return [
+        sum(len(compress(text[start : start + PIECE_BYTES] + PADDING)) for start in range(0, len(text), PIECE_BYTES))
+        for text in texts
+    ]
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Add ``best_lang``, its ``margin`` and the verdict ``detected_lang``, all from the whole ``text`` alone.
 
     The margin is the share of the runner-up's bytes that the best language saves, from 0 to 1; with one
-    dictionary it is 1. Below ``min_margin`` the verdict is ``und``. Ties go to the first language by name.
+    dictionary it is 1. Below ``min_margin`` the verdict is ``und``. Ties go to the earlier dictionary.
     A null text, one without a letter, and any text if there is no dictionary, are ``und`` with margin 0.
     """
-    names = sorted(dictionaries)
-    shared = docs.sparkSession.sparkContext.broadcast([dictionaries[name] for name in names])
+    names = list(dictionaries)
+    shared = docs.sparkSession.sparkContext.broadcast(list(dictionaries.values()))
 
     def compute(texts: pa.Array) -> Columns:
-        lowered = utf8_bytes(pc.utf8_lower(texts))
+        letters = _letters(texts)
         sizes = np.full((len(names) + 2, len(texts)), np.inf)
         for row, dictionary in enumerate(shared.value):
-            sizes[row] = compressed_sizes(lowered, dictionary)
+            sizes[row] = compressed_sizes(letters, dictionary)
         known = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False) & bool(names)
         smallest, runner_up = np.sort(sizes, axis=0)[:2]
         margin = 1 - np.divide(smallest, runner_up, out=np.ones(len(texts)), where=known)
