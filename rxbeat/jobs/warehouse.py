@@ -14,11 +14,13 @@ from rxbeat.functions.arithmetic import sums
 from rxbeat.jobs.processing import row_counts
 from rxbeat.operators.cleaning import with_defaults
 from rxbeat.operators.combine import stack
+from rxbeat.operators.profiling import count_rows
 from rxbeat.quality.constraints import rules_of
 from rxbeat.quality.links import is_orphan, with_parents
 from rxbeat.session import map_concurrently
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import REP, TABLES, TERRITORY, Link, Table, links_of
+from rxbeat.sources.scratch import pin
 from rxbeat.sources.star import Source, Star, open_star
 from rxbeat.sources.store import Draft
 
@@ -75,7 +77,23 @@ def _load_table(draft: Draft, table: Table, offered: DataFrame) -> None:
     if partitions:
         routed = routed.hint("rebalance", *partitions)
     outputs = {table.name: columns, quarantine_name(table): ["reject_reason", "record"]}
-    draft.replace_several(outputs, routed, "destination", partitions)
+    for name in outputs:
+        draft.withdraw(name)
+    draft.append_several(outputs, routed, "destination", partitions)
+
+
+def _reconciled_counts(offered: Star, draft: Draft) -> DataFrame:
+    """Count the input and the written files apart, and raise if a row is unaccounted for."""
+    sides = {
+        "rows_offered": offered.table,
+        "rows_rejected": lambda table: draft.read(quarantine_name(table)),
+        "rows_loaded": lambda table: draft.read(table.name),
+    }
+    counted = stack(count_rows({table.name: read(table) for table in TABLES}, name) for name, read in sides.items())
+    counts = pin(counted.groupBy("table_name").agg(*sums(*sides)))
+    if unbalanced := counts.where("rows_offered <> rows_rejected + rows_loaded").collect():
+        raise RuntimeError(f"the load does not add up, so nothing is published: {unbalanced}")
+    return counts
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
@@ -98,14 +116,11 @@ def warehouse_load(spark: SparkSession, source: Source, target: Location | None
     draft = Draft(spark, target)
     for wave in load_waves():
         map_concurrently(spark, lambda table: _load_table(draft, table, star.table(table)), wave)
+    counts = _reconciled_counts(star, draft)
     draft.commit(cleaned=True)
 
     warehouse = Star.from_release(draft, star.settings)
     register_views(spark, warehouse)
     weakest = spark.sql("SELECT channel, roi, budget_share_pct FROM vw_marketing_roi ORDER BY roi NULLS LAST").first()
     logger.info("published the warehouse in %s; weakest channel: %s", draft.folder.root, weakest)
-
-    quarantine = Star(spark, lambda table: draft.read(quarantine_name(table)))
-    counts = stack([row_counts(quarantine, "rows_rejected"), row_counts(warehouse, "rows_loaded")])
-    offered = (F.sum("rows_rejected") + F.sum("rows_loaded")).alias("rows_offered")
-    return counts.groupBy("table_name").agg(offered, *sums("rows_rejected", "rows_loaded"))
+    return counts

@@ -9,6 +9,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# About 100 MB as a hash table, for rows of a few numbers.
+MAX_BROADCAST_ROWS = 2**20
+
+
+def columns_named(names: Iterable[str]) -> list[Column]:
+    """Columns by their very names, which may hold dots and backticks."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that one frame lacks is null in its rows."""
@@ -41,6 +49,11 @@ def with_scalars(frame: DataFrame, *single_rows: DataFrame) -> DataFrame:
     return frame.withColumns(packed).select(*frame.columns, *(f"{name}.*" for name in packed))
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a frame of narrow rows and have it broadcast if they are few. Otherwise Spark joins it by shuffle."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -1,7 +1,8 @@
 """The CSV dialect of the extracts: UTF-8, a header, doubled quotes, and nothing trimmed.
 
 A null is an empty field and empty text is ``""``, so no text at all, not even ``NA``, stands for null.
-The reader takes each file's line ending from its header.
+Text may hold line breaks, so a file with a text column is read by one task, and a large table of that kind
+must come in several files. Spark splits all other files, among them those of prescriptions, calls and spend.
 """
 
 from __future__ import annotations
@@ -9,9 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-# A file with quoted line breaks cannot be split, so its size bounds the task that reads it.
+# Bounds the task that reads a file which cannot be split.
 ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {
@@ -30,14 +31,16 @@ def write_csv(frame: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def reading_options() -> dict[str, str | bool]:
+def reading_options(schema: StructType | str) -> dict[str, str | bool]:
     """Options under which a header or a value that does not fit the declared schema fails the reading job."""
     # Spark turns both empty fields and any text equal to nullValue into null. A token that no
     # file holds leaves only the first meaning, which keeps quoted empty text apart from null.
     absent_token = uuid.uuid4().hex
-    return {**_DIALECT, "multiLine": True, "nullValue": absent_token, "mode": "FAILFAST", "enforceSchema": False}
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
+    return {**_DIALECT, "multiLine": has_text, "nullValue": absent_token, "mode": "FAILFAST", "enforceSchema": False}
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
     """Read CSV strictly, with declared types."""
-    return spark.read.schema(schema).options(**reading_options()).csv(paths)
+    return spark.read.schema(schema).options(**reading_options(schema)).csv(paths)

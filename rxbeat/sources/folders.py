@@ -45,14 +45,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        pending, final = self._resolve(f"{name}.{uuid.uuid4().hex}.pending"), self._resolve(name)
-        stream = self._fs.create(pending, False)
+        pending = f"{name}.{uuid.uuid4().hex}.pending"
+        stream = self._fs.create(self._resolve(pending), False)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(pending, final):
-            raise FileExistsError(self.path(name))
+        self.rename(pending, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        self._fs.mkdirs(self._resolve(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._resolve(name), self._resolve(new_name)):
+            raise FileExistsError(self.path(new_name))
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -1,9 +1,12 @@
 """Publish the output tables of a job together, or not at all.
 
-Spark writes every table into a folder of its own that nobody reads yet. One small file,
+Spark writes every table into a folder of its own under ``_versions``. One small file,
 ``_releases/<number>.json``, then names the folders that make up the current tables. A reader
 sees the old release or the new one, a crash leaves the old one in force, and a rerun replaces
 the earlier output without deleting files that a running query may still need.
+
+CSV is meant for tools that know nothing of releases, so the current version of a CSV table lies
+at ``<target>/<table>``. It moves there right after the commit, and the one before moves back.
 """
 
 from __future__ import annotations
@@ -18,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxbeat.operators.combine import columns_named
 from rxbeat.session import map_concurrently
 from rxbeat.sources.csv_format import read_csv, write_csv
 from rxbeat.sources.folders import Folder, Location
 from rxbeat.sources.scratch import new_folder
 
 RELEASES = "_releases"
+VERSIONS = "_versions"
 FileFormat = Literal["parquet", "csv"]
 
 
@@ -48,18 +53,21 @@ class Release:
         """The folders that hold a table's files, for tools that read them without this library."""
         if name not in self.tables:
             raise LookupError(f"no table {name} is published in {self.folder.root}")
-        return [self.folder.path(folder) for folder in self.tables[name]["folders"]]
+        entry = self.tables[name]
+        shown = self._shown_version(name) if entry["format"] == "csv" else None
+        return [self.folder.path(name if folder == shown else folder) for folder in entry["folders"]]
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table with the schema it was written with."""
-        paths, entry = self.paths(name), self.tables[name]
+    def read(self, name: str, folders: slice = slice(None)) -> DataFrame:
+        """Read a table, or some of its ``folders``, with the schema it was written with."""
+        paths, entry = self.paths(name)[folders], self.tables[name]
         schema = StructType.fromJson(entry["schema"])
         if not paths:
             return no_rows(self.spark, schema)
         if entry["format"] == "csv":
             return read_csv(self.spark, paths, schema)
-        base = self.folder.path(entry["folders"][0].partition("/")[0])
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+        base = self.folder.path(entry["folders"][0].partition("/version=")[0])
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        return rows.select(columns_named(schema.names))
 
     def register(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -75,25 +83,41 @@ class Release:
         partly_used = {folder.rpartition("/")[0] for folder in used}
         unused = []
         for name in self.tables:
-            for label in self.folder.names(f"{name}/version=v*"):
-                version = f"{name}/{label}"
+            for label in self.folder.names(f"{VERSIONS}/{name}/version=v*"):
+                version = f"{VERSIONS}/{name}/{label}"
                 if version in partly_used:
                     unused += [f"{version}/{part}" for part in self.folder.names(f"{version}/*=*")]
                 elif int(re.search(r"\d+", label)[0]) <= self.number:
                     unused.append(version)
         return [self.folder.path(folder) for folder in unused if folder not in used]
 
+    def _shown_version(self, name: str) -> str | None:
+        """The version that lies at a table's fixed path. An empty file in it carries its label."""
+        marker = self.folder.last_name(f"{name}/_v*")
+        return marker and f"{VERSIONS}/{name}/version={marker[1:]}"
+
 
 class Draft(Release):
     """The next release of a target. It reads its own writes; others see them after ``commit``."""
 
+    def __init__(self, spark: SparkSession, target: Location | None, owner: str | None = None):
+        """A job that builds on its earlier releases names itself as ``owner``, and shares its target with no other."""
+        super().__init__(spark, target)
+        if self.number and self.notes.get("owner") != owner:
+            raise ValueError(f"{self.folder.root} is in use; {owner or self.notes['owner']} needs its own target")
+        if owner:
+            self.notes["owner"] = owner
+
     def replace(
         self, name: str, frame: DataFrame, file_format: FileFormat = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
         """Write a table that takes the place of the earlier one."""
         version = self._new_version(name)
         if file_format == "csv":
+            if self.folder.exists(name) and not self._shown_version(name):
+                raise FileExistsError(f"{self.folder.path(name)} was not published by a job, so it is not replaced")
             write_csv(frame, self.folder.path(version))
+            self.folder.create_text(f"{version}/_{version.rpartition('=')[2]}", "")
         else:
             frame.write.partitionBy(*partition_by).parquet(self.folder.path(version))
         self._record(name, frame, [version], file_format)
@@ -111,33 +135,50 @@ class Draft(Release):
 
     def replace_partitions(self, name: str, frame: DataFrame, column: str) -> None:
         """Replace the partitions in which ``frame`` has rows. The others keep their files."""
+        if not all(folder.rpartition("/")[2].startswith(f"{column}=") for folder in self._folders(name)):
+            raise ValueError(f"{name} in {self.folder.root} is not recorded by partitions of {column}")
         version = self._new_version(name)
         frame.write.partitionBy(column).parquet(self.folder.path(version))
         written = self.folder.names(f"{version}/{column}=*")
         kept = [folder for folder in self._folders(name) if folder.rpartition("/")[2] not in written]
         self._record(name, frame, kept + [f"{version}/{partition}" for partition in written])
 
-    def replace_several(
+    def append_several(
         self, columns: Mapping[str, Sequence[str]], frame: DataFrame, route: str, partition_by: Sequence[str] = ()
     ) -> None:
-        """Fill several tables in one pass: column ``route`` names each row's table, a key of ``columns``."""
+        """Add rows to several tables in one pass: column ``route`` names each row's table, a key of ``columns``."""
         version = self._new_version(next(iter(columns)))
         frame.write.partitionBy(route, *partition_by).parquet(self.folder.path(version))
         for name, names in columns.items():
             part = f"{version}/{route}={name}"
-            self._record(name, frame.select(*names), [part] if self.folder.exists(part) else [])
+            self._record(name, frame.select(*names), self._folders(name) + ([part] if self.folder.exists(part) else []))
+
+    def withdraw(self, name: str, keep: int = 0) -> None:
+        """Leave all but the first ``keep`` folders of a table out of this release. Their files stay."""
+        if name in self.tables:
+            self.tables[name]["folders"] = self._folders(name)[:keep]
 
     def commit(self, **notes: Any) -> None:
         """Publish everything written so far. Raises ``FileExistsError`` if another run published first."""
         record = {"number": self.number + 1, "tables": self.tables, "notes": {**self.notes, **notes}}
         self.folder.create_text(f"{RELEASES}/{record['number']:012d}.json", json.dumps(record))
         self.number, self.notes = record["number"], record["notes"]
+        for name, entry in self.tables.items():
+            if entry["format"] == "csv" or self.folder.exists(name):
+                self._show(name, entry["folders"][0] if entry["format"] == "csv" else None)
+
+    def _show(self, name: str, version: str | None) -> None:
+        shown = self._shown_version(name)
+        if shown and shown != version:
+            self.folder.rename(name, shown)
+        if version and shown != version:
+            self.folder.rename(version, name)
 
     def _folders(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self.tables else []
 
     def _new_version(self, name: str) -> str:
-        return f"{name}/version=v{self.number + 1}-{uuid.uuid4().hex[:12]}"
+        return f"{VERSIONS}/{name}/version=v{self.number + 1}-{uuid.uuid4().hex[:12]}"
 
     def _record(self, name: str, frame: DataFrame, folders: list[str], file_format: FileFormat = "parquet") -> None:
         self.tables[name] = {"format": file_format, "schema": frame.schema.jsonValue(), "folders": folders}

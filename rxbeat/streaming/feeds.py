@@ -11,7 +11,7 @@ from rxbeat.sources.extracts import extract_name
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import Table
 from rxbeat.sources.star import Star
-from rxbeat.sources.store import Draft, Release, no_rows
+from rxbeat.sources.store import Draft, no_rows
 
 CHECKPOINT = "_checkpoint"
 
@@ -30,24 +30,23 @@ def read_feed(star: Star, fact: Table, files_per_batch: int | None = None) -> Da
     path = folder.path(f"{{{name}}}" if folder.is_file(name) else name)
     # By default Spark ignores a file that is dated a week before the newest one; late files must count.
     reader = star.spark.readStream.schema(fact.ddl).options(**limit, maxFileAge="36500d")
-    return reader.options(**reading_options()).csv(path) if name.endswith(".csv") else reader.parquet(path)
+    return reader.options(**reading_options(fact.ddl)).csv(path) if name.endswith(".csv") else reader.parquet(path)
 
 
-def consume(
-    spark: SparkSession, feed: DataFrame, target: Location | None, apply: Callable[[Draft, DataFrame], None]
-) -> Release:
-    """Let ``apply`` write each waiting micro-batch of ``feed`` to the target, and return the last release.
+def consume(feed: DataFrame, target: Location | None, owner: str, apply: Callable[[Draft, DataFrame], None]) -> Draft:
+    """Let ``apply`` write each waiting micro-batch of ``feed`` to the target of ``owner``, and open the result.
 
     The batch's number is committed together with its tables. Spark replays a batch if the job stops
     before its own checkpoint is written, and that number is how a replay is recognised and skipped.
     """
-    start = Release(spark, target)
+    spark = feed.sparkSession
+    start = Draft(spark, target, owner)
     root = start.folder.root
     if "batch_id" in start.notes and not start.folder.exists(CHECKPOINT):
         raise FileNotFoundError(f"{root} has lost its stream checkpoint; rebuild the tables in a new target")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        draft = Draft(spark, root)
+        draft = Draft(spark, root, owner)
         if "batch_id" not in draft.notes or batch_id > draft.notes["batch_id"]:
             apply(draft, batch)
             draft.commit(batch_id=batch_id)
@@ -60,4 +59,4 @@ def consume(
         query.stop()
     # Before the first file arrives there is no batch; readers then get empty tables rather than none.
     apply_once(no_rows(spark, feed.schema), -1)
-    return Release(spark, root)
+    return Draft(spark, root, owner)

@@ -1,7 +1,8 @@
 """Monthly sales, market share and call coverage, kept current from the fact feeds.
 
-No row is dropped for being late, and the tables do not depend on the order of arrival, on how
-files fall into batches, or on restarts. Forecast months count, as they are the ones still filling.
+No row is dropped for being late, or for coming before its doctor, brand or month. The tables do not
+depend on the order of arrival, on how files fall into batches, or on restarts. Forecast months count,
+as they are the ones still filling.
 """
 
 from __future__ import annotations
@@ -9,25 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxbeat.analytics.activity import in_geography
 from rxbeat.functions.arithmetic import percent, sum_or_zero, sums
-from rxbeat.functions.dates import in_months
 from rxbeat.functions.measures import share_pct
 from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import stack
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import CALLS, COMPETITOR_RX, PRESCRIPTIONS, Table
 from rxbeat.sources.star import Source, Star, open_star
-from rxbeat.streaming.feeds import consume, read_feed
+from rxbeat.streaming.feeds import read_feed
 from rxbeat.streaming.running_totals import RunningTotals
 
 
 def _valid_feed(star: Star, fact: Table, files_per_batch: int | None) -> DataFrame:
     rows = read_feed(star, fact, files_per_batch)
-    valid = rows.where(has_valid_measures(fact) & in_months(star.calendar.months))
+    valid = rows.where(has_valid_measures(fact) & F.col("month_id").isNotNull())
     return valid.select(F.col(fact.key).alias("row_id"), *fact.grain, *fact.measures)
 
 
+def _with_place(star: Star, rows: DataFrame, place: str) -> DataFrame:
+    """Add the ``place`` of each row's doctor, if any is known. A row that names no doctor can never have one."""
+    return rows.dropna(subset="doctor_id").join(star.placed_doctors.select("doctor_id", place), "doctor_id", "left")
+
+
 def stream_monthly_portfolio(
     spark: SparkSession, source: Source, target: Location | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -43,9 +47,9 @@ def stream_monthly_portfolio(
             F.sum("units_prescribed").alias("units"),
             F.sum("new_patient_count").alias("new_patients"),
         ),
+        months=star.calendar.months,
     )
-    feed = _valid_feed(star, PRESCRIPTIONS, files_per_batch)
-    return consume(spark, feed, target, totals.apply).read(totals.name)
+    return totals.update(_valid_feed(star, PRESCRIPTIONS, files_per_batch), target)
 
 
 def stream_market_share(
@@ -56,12 +60,13 @@ def stream_market_share(
     The two feeds are stacked rather than joined, so neither has to wait for the other.
     """
     star = open_star(spark, source)
-    areas = star.products.select("product_id", F.col("ta_name").alias("own_area"))
+    own_areas = star.products.select("product_id", F.col("ta_name").alias("own_area"))
+    known_areas = star.products.select(F.col("ta_name").alias("rival_area"), "ta_name").distinct()
 
     def with_area_and_region(rows: DataFrame) -> DataFrame:
-        named = rows.join(areas, "product_id", "left").withColumn("ta_name", F.coalesce("own_area", "rival_area"))
-        known = named.join(star.products, "ta_name", "left_semi")
-        return in_geography(star, known).select(*rows.columns, "ta_name", "region_id")
+        named = rows.join(own_areas, "product_id", "left").join(known_areas, "rival_area", "left")
+        named = named.select(*rows.columns, F.coalesce("own_area", "ta_name").alias("ta_name"))
+        return _with_place(star, named, "region_id")
 
     totals = RunningTotals(
         name="market_share",
@@ -72,12 +77,13 @@ def stream_market_share(
             sum_or_zero("units_prescribed").alias("our_units"),
             sum_or_zero("competitor_units").alias("competitor_units"),
         ),
+        months=star.calendar.months,
         enrich=with_area_and_region,
         finish=lambda cells: cells.withColumn("share_pct", share_pct("our_units", "competitor_units")),
     )
     own = _valid_feed(star, PRESCRIPTIONS, files_per_batch)
     rivals = _valid_feed(star, COMPETITOR_RX, files_per_batch).withColumnRenamed("ta_name", "rival_area")
-    return consume(spark, stack([own, rivals]), target, totals.apply).read(totals.name)
+    return totals.update(stack([own, rivals]), target)
 
 
 def stream_call_coverage(
@@ -97,8 +103,8 @@ def stream_call_coverage(
         grain=CALLS.grain,
         keys=("territory_id", "month_id"),
         measures=(*sums("calls_planned", "calls_made"), F.count_distinct(seen).alias("doctors_covered")),
-        enrich=lambda rows: in_geography(star, rows).select(*rows.columns, "territory_id"),
+        months=star.calendar.months,
+        enrich=lambda rows: _with_place(star, rows, "territory_id"),
         finish=with_coverage,
     )
-    feed = _valid_feed(star, CALLS, files_per_batch).drop("samples_dropped")
-    return consume(spark, feed, target, totals.apply).read(totals.name)
+    return totals.update(_valid_feed(star, CALLS, files_per_batch).drop("samples_dropped"), target)

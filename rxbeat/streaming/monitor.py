@@ -76,4 +76,4 @@ def stream_feed_monitor(
     """
     star = open_star(spark, source)
     feed = read_feed(star, PRESCRIPTIONS, files_per_batch)
-    return consume(spark, feed, target, partial(_screen, star)).read(FEED_QUALITY)
+    return consume(feed, target, f"the stream {FEED_QUALITY}", partial(_screen, star)).read(FEED_QUALITY)

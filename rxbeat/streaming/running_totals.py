@@ -3,7 +3,8 @@
 A lower id may turn up at any time and displace the row that counted for its grain, so no watermark
 can ever retire a grain. That memory is kept as a table ordered by month, not as streaming state.
 A batch looks up the doctor-months that it touches, summarises them without and with its own rows,
-and adds the difference to the totals.
+and adds the difference to the totals. A row whose doctor, brand or month is not known yet waits in a
+second table, and is offered again by every run.
 """
 
 from __future__ import annotations
@@ -14,15 +15,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxbeat.functions.dates import in_months
 from rxbeat.operators.cleaning import one_per_grain
 from rxbeat.operators.combine import stack
 from rxbeat.operators.history import rows_matching
-from rxbeat.sources.scratch import stage
+from rxbeat.sources.folders import Location
+from rxbeat.sources.periods import Months
+from rxbeat.sources.scratch import pin
 from rxbeat.sources.store import Draft
+from rxbeat.streaming.feeds import consume
 
 SEEN_ROWS = "seen_rows"
-# Every batch adds a folder to that table; this many are merged into one.
-MAX_FOLDERS = 200
+WAITING_ROWS = "waiting_rows"
+# Every batch adds a folder of seen rows. So many folders of one generation are merged into one of the next.
+MERGED_FOLDERS = 20
 
 _CELL = ("doctor_id", "month_id")
 
@@ -31,37 +37,62 @@ _CELL = ("doctor_id", "month_id")
 class RunningTotals:
     """A stored table ``name`` of ``measures`` per ``keys``, over the row with the lowest ``row_id`` of each ``grain``.
 
-    The feed holds valid rows of calendar months. ``enrich`` adds dimension columns to them once
-    their copies are gone; these stay as they were on arrival. The measures must add up across
-    doctors and months, as sums and counts of distinct doctors do. ``finish`` adds the columns that
-    do not, such as percentages.
+    The feed holds valid rows. ``enrich`` adds dimension columns to them, null where it knows none. A row
+    counts once all its keys are there and it lies in ``months``, and keeps those keys from then on. The
+    measures must add up across doctors and months, as sums and counts of distinct doctors do. ``finish``
+    adds the columns that do not, such as percentages.
     """
 
     name: str
     grain: tuple[str, ...]
     keys: tuple[str, ...]
     measures: tuple[Column, ...]
+    months: Months
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
-    def apply(self, draft: Draft, batch: DataFrame) -> None:
-        """Write the rows of one micro-batch and the totals that follow from them."""
-        seen = self._seen_rows(draft) if SEEN_ROWS in draft.tables else None
-        rows = self.enrich(self._cleaned(batch))
-        arrived = draft.append(SEEN_ROWS, rows.sortWithinPartitions("month_id", "doctor_id"))
-        totals = self._summary(arrived) if seen is None else self._updated(draft.read(self.name), seen, arrived)
+    def update(self, feed: DataFrame, target: Location | None) -> DataFrame:
+        """Take in the rows that waited and the files that have arrived since the last run, and return the table."""
+        owner = f"the stream {self.name}"
+        draft = Draft(feed.sparkSession, target, owner)
+        if WAITING_ROWS in draft.tables:
+            waiting = draft.read(WAITING_ROWS)
+            draft.withdraw(WAITING_ROWS)
+            self._apply(draft, waiting)
+            draft.commit()
+        return consume(feed, draft.folder.root, owner, self._apply).read(self.name)
+
+    def _apply(self, draft: Draft, batch: DataFrame) -> None:
+        """Write the rows of one batch and the totals that follow from them."""
+        self._merge_folders(draft)
+        earlier = len(draft.notes.get("generations", ()))
+        counts = in_months(self.months) & F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
+        self._store(draft, self.enrich(self._cleaned(batch)), counts, batch.columns, generation=0)
+        seen, arrived = draft.read(SEEN_ROWS, slice(earlier)), draft.read(SEEN_ROWS, slice(earlier, None))
+        totals = self._updated(draft.read(self.name), seen, arrived) if earlier else self._summary(arrived)
         draft.replace(self.name, self.finish(totals))
 
-    def _seen_rows(self, draft: Draft) -> DataFrame:
-        """The rows of earlier batches. Merging their folders drops displaced rows and brings each month together."""
-        if len(draft.paths(SEEN_ROWS)) >= MAX_FOLDERS:
-            draft.replace(SEEN_ROWS, self._cleaned(draft.read(SEEN_ROWS)).orderBy("month_id", "doctor_id"))
-        return draft.read(SEEN_ROWS)
+    def _merge_folders(self, draft: Draft) -> None:
+        """Merge the newest folders when their generation is full. Older and larger ones are not touched."""
+        while len(newest := draft.notes.get("generations", [])[-MERGED_FOLDERS:]) == MERGED_FOLDERS:
+            if newest[0] != newest[-1]:
+                return
+            kept = draft.notes["generations"] = draft.notes["generations"][:-MERGED_FOLDERS]
+            rows = self._cleaned(draft.read(SEEN_ROWS, slice(len(kept), None))).hint("rebalance", "month_id")
+            draft.withdraw(SEEN_ROWS, len(kept))
+            self._store(draft, rows, F.lit(True), draft.read(WAITING_ROWS).columns, newest[0] + 1)
+
+    @staticmethod
+    def _store(draft: Draft, rows: DataFrame, counts: Column, delivered: list[str], generation: int) -> None:
+        routed = rows.withColumn("destination", F.when(counts, SEEN_ROWS).otherwise(WAITING_ROWS))
+        routed = routed.sortWithinPartitions("destination", "month_id", "doctor_id")
+        draft.append_several({SEEN_ROWS: rows.columns, WAITING_ROWS: delivered}, routed, "destination")
+        draft.notes["generations"] = [*draft.notes.get("generations", ()), generation][: len(draft.paths(SEEN_ROWS))]
 
     def _updated(self, totals: DataFrame, seen: DataFrame, arrived: DataFrame) -> DataFrame:
-        # The feed holds only months of the calendar, which bounds this list.
+        # Seen rows lie in the months of the calendar, which bounds this list.
         per_month = dict(arrived.groupBy("month_id").count().collect())
-        earlier = stage(rows_matching(seen, arrived, _CELL, "month_id", per_month))
+        earlier = pin(rows_matching(seen, arrived, _CELL, "month_id", per_month))
         before = self._summary(self._cleaned(earlier))
         after = self._summary(self._cleaned(earlier.unionByName(arrived)))
         fields = [field for field in after.schema if field.name not in self.keys]

@@ -17,12 +17,15 @@ class Outage(Exception):
 
 
 @contextmanager
-def outage_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
-    """Fail the commit of that number: just before it takes effect, or just after."""
+def outage_at_commit(number: int, *, after: bool = False, noting: str | None = None) -> Iterator[None]:
+    """Fail the commit of that number: just before it takes effect, or just after.
+
+    With ``noting``, only the commits that record that note are counted.
+    """
     commit, commits = Draft.commit, count(1)
 
     def failing(draft: Draft, **notes: object) -> None:
-        fails = next(commits) == number
+        fails = (noting is None or noting in notes) and next(commits) == number
         if after or not fails:
             commit(draft, **notes)
         if fails:

@@ -9,14 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from rxbeat import Release
 from rxbeat.catalog import SECTIONS
-from rxbeat.sources.schema import CALLS, FACTS, MONTH, PRESCRIPTIONS
+from rxbeat.sources.schema import CALLS, DOCTOR, FACTS, MONTH, PRESCRIPTIONS, PRODUCT
 from rxbeat.sources.store import Draft
 from rxbeat.streaming import running_totals
 from rxbeat.streaming.live_kpis import stream_call_coverage, stream_market_share, stream_monthly_portfolio
 from rxbeat.streaming.monitor import stream_feed_monitor
 from tests import factory
 from tests.compare import assert_same_rows, defined, rows_by
-from tests.faults import outage_at_commit
+from tests.faults import Outage, outage_at_commit
 
 
 @pytest.mark.parametrize("stream", SECTIONS["Streams"])
@@ -25,25 +25,59 @@ def test_outages_on_either_side_of_a_commit_lose_and_double_nothing(spark, extra
     folder = extracts(**tables | {fact.name: tables[fact.name][0::3] for fact in FACTS})
     for fact in FACTS:
         factory.deliver(folder, fact, tables[fact.name][1::3])
-    with outage_at_commit(2, after=True), pytest.raises(StreamingQueryException, match="staged outage"):
+    after_second_batch = outage_at_commit(2, after=True, noting="batch_id")
+    with after_second_batch, pytest.raises(StreamingQueryException, match="staged outage"):
         stream(spark, folder, tmp_path, files_per_batch=1)
 
     for fact in FACTS:
         factory.deliver(folder, fact, tables[fact.name][2::3])
-    with outage_at_commit(1), pytest.raises(StreamingQueryException, match="staged outage"):
+    with outage_at_commit(1, noting="batch_id"), pytest.raises(StreamingQueryException, match="staged outage"):
         stream(spark, folder, tmp_path, files_per_batch=1)
     assert_same_rows(stream(spark, folder, tmp_path), defined(folder, stream.__name__))
 
 
 def test_merging_the_folders_of_earlier_batches_changes_no_total(spark, extracts, tmp_path, monkeypatch):
-    monkeypatch.setattr(running_totals, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(running_totals, "MERGED_FOLDERS", 2)
     tables = factory.awkward_rows()
     folder = extracts(**tables | {PRESCRIPTIONS.name: tables[PRESCRIPTIONS.name][0::4]})
     for part in (1, 2, 3):
         factory.deliver(folder, PRESCRIPTIONS, tables[PRESCRIPTIONS.name][part::4])
     shares = stream_market_share(spark, folder, tmp_path, files_per_batch=1)
     assert_same_rows(shares, defined(folder, "stream_market_share"))
-    assert len(Release(spark, tmp_path).paths(running_totals.SEEN_ROWS)) == 2
+    # The first two batches were merged, and that folder was left alone afterwards.
+    release = Release(spark, tmp_path)
+    assert (release.notes["generations"], len(release.paths(running_totals.SEEN_ROWS))) == ([1, 0, 0], 3)
+
+
+def test_calls_wait_for_a_doctor_who_is_listed_later(spark, extracts, tmp_path):
+    calls = [{"doctor_id": 1}, {"doctor_id": 2, "calls_made": 3}, {"doctor_id": 2, "calls_made": 9}, {"doctor_id": 7}]
+    folder = extracts(fact_sales_calls=calls)
+    assert stream_call_coverage(spark, folder, tmp_path).collect() == [(1, 202606, 1, 1, 1, 100)]
+    factory.write_rows(folder / "dim_doctor.parquet", DOCTOR, [{}] * 4)
+    fresh = stream_call_coverage(spark, folder).collect()
+    assert fresh == [(1, 202606, 2, 4, 2, 50)]
+    for _ in range(2):
+        assert stream_call_coverage(spark, folder, tmp_path).collect() == fresh
+    assert rows_by(Release(spark, tmp_path).read(running_totals.WAITING_ROWS), "row_id", "doctor_id") == {4: 7}
+
+
+def test_market_rows_wait_for_their_doctor_brand_area_and_month(spark, extracts, tmp_path):
+    own = [{}, {"doctor_id": 2, "units_prescribed": 2}, {"product_id": 2, "units_prescribed": 5}, {"month_id": 202609}]
+    rivals = [{"doctor_id": 2, "competitor_units": 9}, {"ta_name": "Oncology", "competitor_units": 5}]
+    folder = extracts(fact_prescriptions=own, fact_competitor_rx=rivals)
+    assert stream_market_share(spark, folder, tmp_path).collect() == [(1, "Cardiology", 202606, 1, 0, 100)]
+    factory.write_rows(folder / "dim_doctor.parquet", DOCTOR, [{}, {}])
+    factory.write_rows(folder / "dim_product.parquet", PRODUCT, [{}, {"ta_name": "Oncology"}])
+    factory.write_rows(folder / "dim_month.parquet", MONTH, factory.calendar(forecast=3))
+    with outage_at_commit(1), pytest.raises(Outage):
+        stream_market_share(spark, folder, tmp_path)
+    resumed = stream_market_share(spark, folder, tmp_path)
+    assert sorted(resumed.collect()) == [
+        (1, "Cardiology", 202606, 3, 9, 25),
+        (1, "Cardiology", 202609, 1, 0, 100),
+        (1, "Oncology", 202606, 5, 5, 50),
+    ]
+    assert_same_rows(resumed, stream_market_share(spark, folder))
 
 
 def test_a_late_row_with_a_lower_id_takes_back_what_was_counted(spark, extracts, tmp_path):
@@ -94,6 +128,6 @@ def test_a_feed_may_arrive_as_csv(spark, tmp_path):
 
 
 def test_tables_without_their_checkpoint_are_refused(spark, silent, tmp_path):
-    Draft(spark, tmp_path).commit(batch_id=4)
+    Draft(spark, tmp_path, "the stream monthly_portfolio").commit(batch_id=4)
     with pytest.raises(FileNotFoundError, match="lost its stream checkpoint"):
         stream_monthly_portfolio(spark, silent, tmp_path)
