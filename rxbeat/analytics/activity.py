@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from rxbeat.functions.arithmetic import MONEY, sum_if, sums
 from rxbeat.functions.dates import in_months
 from rxbeat.operators.combine import stack, with_totals
-from rxbeat.operators.skew import is_large
 from rxbeat.sources.periods import Months
-from rxbeat.sources.schema import PRESCRIPTIONS
 from rxbeat.sources.star import Star
 
 
@@ -79,7 +77,7 @@ def doctor_history(star: Star) -> DataFrame:
     sales = prescriptions.groupBy("doctor_id").agg(
         F.sum("units_prescribed").alias("total_units"),
         sum_if(ttm, "units_prescribed").alias("ttm_units"),
-        sum_if(ttm, "revenue").alias("ttm_revenue"),
+        sum_if(ttm, "revenue").cast(MONEY).alias("ttm_revenue"),
     )
     effort = calls.groupBy("doctor_id").agg(
         F.sum("calls_made").alias("total_calls"),
@@ -90,6 +88,11 @@ def doctor_history(star: Star) -> DataFrame:
     return with_totals(doctors, "doctor_id", sales, effort)
 
 
+def rival_rows(star: Star, months: Months) -> DataFrame:
+    """Competitor rows of known areas."""
+    return star.competitor_rx(months).join(star.products, "ta_name", "left_semi")
+
+
 def market_rows(star: Star, months: Months) -> DataFrame:
     """Own and competitor rows of known areas, stacked so that one aggregate sums both sides.
 
@@ -97,7 +100,7 @@ def market_rows(star: Star, months: Months) -> DataFrame:
     the other side's columns are null, so a null sum means that the side has no row.
     """
     own = brand_prescriptions(star, months).withColumnRenamed("units_prescribed", "our_units")
-    rivals = star.competitor_rx(months).join(star.products, "ta_name", "left_semi")
+    rivals = rival_rows(star, months)
     cell = ("doctor_id", "ta_name", "month_id")
     return stack([own.select(*cell, "product_id", "our_units", "revenue"), rivals.select(*cell, "competitor_units")])
 
@@ -108,16 +111,12 @@ def in_geography(star: Star, rows: DataFrame) -> DataFrame:
 
 
 def yearly_market(star: Star, months: Months, *keys: str) -> DataFrame:
-    """The ``market_rows`` of placed doctors with their geography, to be summed per year, area and ``keys``.
+    """The ``market_rows`` summed per placed doctor, area, year and ``keys``, with the doctor's geography.
 
-    ``months`` is TTM, PY or both. In large data the join with the doctors takes a shuffle, so each
-    doctor's rows are summed first, and booked on the last month of their year.
+    ``months`` is TTM, PY or both. Each sum is booked on the last month of its year.
     """
-    rows = market_rows(star, months)
-    if is_large(star.raw(PRESCRIPTIONS)):
-        cells = rows.groupBy("doctor_id", "ta_name", *keys, star.calendar.year_end().alias("month_id"))
-        rows = cells.agg(*sums("our_units", "revenue", "competitor_units"))
-    return in_geography(star, rows)
+    cells = market_rows(star, months).groupBy("doctor_id", "ta_name", *keys, star.calendar.year_end().alias("month_id"))
+    return in_geography(star, cells.agg(*sums("our_units", "revenue", "competitor_units")))
 
 
 def with_rep(star: Star, territories: DataFrame, *columns: str) -> DataFrame:

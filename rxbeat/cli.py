@@ -135,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     gated.add_argument("--target", required=True, help="folder for the processed tables, checks and warehouse")
     gated.add_argument("--no-load", dest="load", action="store_false", help="stop after validation")
     gated.add_argument("--waive-gate", action="store_true", help="load even if checks fail")
-    gated.add_argument("--run-id", help="the run to start or restart (default: today's UTC date)")
+    gated.add_argument("--run-id", default="", help="a new one repeats all stages even if the source is unchanged")
     gated.set_defaults(handler=_rebuild)
 
     sql = commands.add_parser("sql", parents=[reading, showing], help="query the cleaned tables and vw_* KPI views")

@@ -1,7 +1,8 @@
 """Append monthly deliveries to a stored fact, loading no grain twice.
 
-A batch is everything that arrived in one UTC calendar month. Its new rows, its invalid rows and
-its line in the load log are published together, so a stopped load resumes without loss or doubles.
+A batch is what the files not yet loaded hold for one UTC calendar month of arrival. Its new rows, its invalid
+rows, the names of its files and its line in the load log are published together, so a stopped load resumes
+without loss or doubles, and files that were loaded may be archived at any time.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.functions.arithmetic import sums
 from rxbeat.functions.dates import in_months, month_id_of, storage_period, utc_date
 from rxbeat.operators.cleaning import has_valid_measures
-from rxbeat.operators.combine import stack, with_totals
+from rxbeat.operators.combine import broadcast_if_few, stack, with_totals
 from rxbeat.operators.history import rows_matching
 from rxbeat.operators.ranking import short_list
 from rxbeat.session import map_concurrently
@@ -28,37 +29,42 @@ from rxbeat.sources.store import Draft
 
 QUARANTINE = "quarantine"
 LOAD_LOG = "load_log"
+LOADED_FILES = "loaded_files"
 
-_RECEIPT = ["arrival_month", "rows_received", "rows_invalid"]
+_DELIVERY = ["file", "arrival_month"]
+_COUNTS = ["rows_received", "rows_invalid"]
 
 
-def _receipts(deliveries: DataFrame, fact: Table) -> DataFrame:
-    """One row per batch: its size, when it arrived, and its rows for each partition of the stored fact."""
-    parts = deliveries.groupBy("arrival_month", "period").agg(
+def _receipts(draft: Draft, deliveries: DataFrame, fact: Table) -> DataFrame:
+    """What is still to be loaded, per file, batch and partition of the stored fact."""
+    receipts = deliveries.groupBy(*_DELIVERY, "period").agg(
         F.count("*").alias("rows_received"),
         F.count_if(~has_valid_measures(fact)).alias("rows_invalid"),
-        F.min("received_at").alias("first_arrival"),
-        F.max("received_at").alias("last_arrival"),
-    )
-    return parts.groupBy("arrival_month").agg(
-        *sums("rows_received", "rows_invalid"),
-        F.unix_micros(F.min("first_arrival")).alias("first_arrival"),
-        F.unix_micros(F.max("last_arrival")).alias("last_arrival"),
-        F.map_from_entries(F.collect_list(F.struct("period", "rows_received"))).alias("rows_by_period"),
+        F.unix_micros(F.min("received_at")).alias("first_arrival"),
+        F.unix_micros(F.max("received_at")).alias("last_arrival"),
     )
+    return receipts.join(draft.read(LOADED_FILES), _DELIVERY, "left_anti") if LOADED_FILES in draft.tables else receipts
+
+
+def _batches(receipts: DataFrame) -> list[Row]:
+    """One row per month of arrival, oldest first: when its rows came, and how many belong in each partition."""
+    span = F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")
+    parts = receipts.groupBy("arrival_month", "period").agg(*span, *sums("rows_received"))
+    by_period = F.map_from_entries(F.collect_list(F.struct("period", "rows_received"))).alias("rows_by_period")
+    return sorted(parts.groupBy("arrival_month").agg(*span, by_period).collect(), key=lambda batch: batch.arrival_month)
 
 
 def _rows_by_period(batches: Sequence[Row]) -> Counter[int]:
     return sum((Counter(batch.rows_by_period) for batch in batches), Counter())
 
 
-def _rows_of(deliveries: DataFrame, batches: Sequence[Row]) -> DataFrame:
-    """Select batches by ranges of ``received_at``, which lets the scan skip the files of the others."""
+def _rows_of(deliveries: DataFrame, files: DataFrame, batches: Sequence[Row]) -> DataFrame:
+    """The rows of the batches' new files. Ranges of ``received_at`` let the scan skip most of the others."""
     chosen = F.lit(False)
     for batch in batches:
         first, last = (F.timestamp_micros(F.lit(micros)) for micros in (batch.first_arrival, batch.last_arrival))
         chosen |= F.col("received_at").between(first, last)
-    return deliveries.where(chosen)
+    return deliveries.where(chosen).join(broadcast_if_few(files), _DELIVERY, "left_semi").drop("file")
 
 
 def _insert_new_grains(draft: Draft, fact: Table, rows: DataFrame, batches: Sequence[Row]) -> None:
@@ -74,65 +80,51 @@ def _insert_new_grains(draft: Draft, fact: Table, rows: DataFrame, batches: Sequ
     draft.append(fact.name, winners.where("is_new").select(*rows.columns).hint("rebalance", "period"), ["period"])
 
 
-def _quarantine_invalid(draft: Draft, fact: Table, rows: DataFrame, batches: Sequence[Row]) -> None:
-    invalid = rows.where(~has_valid_measures(fact)).drop("period")
-    if reopened := [batch.arrival_month for batch in batches if batch.reopened]:
-        invalid = invalid.exceptAll(draft.read(QUARANTINE).where(in_months(reopened, "arrival_month")))
-    draft.append(QUARANTINE, invalid)
-
-
-def _load_batches(draft: Draft, fact: Table, rows: DataFrame, batches: Sequence[Row]) -> None:
-    steps = (_insert_new_grains, _quarantine_invalid)
-    map_concurrently(draft.spark, lambda step: step(draft, fact, rows, batches), steps)
-
-
-def _update_log(draft: Draft, fact: Table, receipts: DataFrame, batches: Sequence[Row]) -> None:
-    these = in_months([batch.arrival_month for batch in batches], "arrival_month")
-    stored = draft.read(fact.name).where(these)
-    inserted = stored.groupBy("arrival_month").agg(
-        F.count("*").alias("rows_inserted"), F.count_distinct("month_id").alias("months_touched")
-    )
-    lines = [with_totals(receipts.where(these).select(*_RECEIPT), "arrival_month", inserted)]
+def _update_log(draft: Draft, fact: Table, these: Column) -> None:
+    """Write the lines of some months anew, from all their files and stored rows."""
+    received = draft.read(LOADED_FILES).where(these).groupBy("arrival_month").agg(*sums(*_COUNTS))
+    stored = draft.read(fact.name).where(these).groupBy("arrival_month")
+    inserted = stored.agg(F.count("*").alias("rows_inserted"), F.count_distinct("month_id").alias("months_touched"))
+    lines = [with_totals(received, "arrival_month", inserted)]
     if LOAD_LOG in draft.tables:
         lines.append(draft.read(LOAD_LOG).where(~these))
     draft.replace(LOAD_LOG, stack(lines).hint("rebalance"))
 
 
-def _pending(draft: Draft, receipts: DataFrame) -> list[Row]:
-    """The batches that the log lacks, and the ``reopened`` ones that have grown since they were logged."""
-    if LOAD_LOG not in draft.tables:
-        pending = receipts.withColumn("reopened", F.lit(False))
-    else:
-        log = draft.read(LOAD_LOG).select("arrival_month", F.col("rows_received").alias("rows_logged"))
-        pending = receipts.join(log, "arrival_month", "left").where("rows_received > coalesce(rows_logged, 0)")
-        pending = pending.withColumn("reopened", F.col("rows_logged").isNotNull())
-    return sorted(pending.collect(), key=lambda batch: batch.arrival_month)
+def _load(draft: Draft, fact: Table, deliveries: DataFrame, receipts: DataFrame, batches: Sequence[Row]) -> None:
+    these = in_months([batch.arrival_month for batch in batches], "arrival_month")
+    files = draft.append(LOADED_FILES, receipts.where(these).groupBy(*_DELIVERY).agg(*sums(*_COUNTS)))
+    rows = _rows_of(deliveries, files.select(*_DELIVERY), batches)
+    writes = (
+        lambda: _insert_new_grains(draft, fact, rows, batches),
+        lambda: draft.append(QUARANTINE, rows.where(~has_valid_measures(fact)).drop("period")),
+    )
+    map_concurrently(draft.spark, lambda write: write(), writes)
+    _update_log(draft, fact, these)
+    draft.commit(periods=sorted({*draft.notes.get("periods", ()), *_rows_by_period(batches)}))
 
 
 def load_deliveries(
     deliveries: DataFrame, fact: Table, target: Location | None = None, batches_per_commit: int = 12
 ) -> DataFrame:
-    """Load the batches of raw rows that the target does not have yet, oldest first, and return its load log.
+    """Load the raw rows of the files that the target does not have yet, oldest first, and return its load log.
 
-    ``deliveries`` must hold each of its batches in full, as far as that has arrived. A backlog is
+    The column ``file`` names each row's delivery, which must never change under that name. A backlog is
     worked off ``batches_per_commit`` at a time, with the same result as one by one.
     """
-    draft = Draft(deliveries.sparkSession, target)
-    if draft.tables and draft.notes.get("fact") != fact.name:
-        raise ValueError(f"{draft.folder.root} is in use; the incremental load of {fact.name} needs its own target")
+    draft = Draft(deliveries.sparkSession, target, owner=f"the incremental load of {fact.name}")
     deliveries = deliveries.withColumns(
         {"arrival_month": month_id_of(utc_date("received_at")), "period": storage_period()}
     )
-    receipts = pin(_receipts(deliveries, fact))
-    commits = list(batched(_pending(draft, receipts), batches_per_commit))
+    receipts = pin(_receipts(draft, deliveries, fact))
+    commits = list(batched(_batches(receipts), batches_per_commit))
     if not commits and LOAD_LOG not in draft.tables:
         commits = [()]
     for batches in commits:
-        _load_batches(draft, fact, _rows_of(deliveries, batches), batches)
-        _update_log(draft, fact, receipts, batches)
-        draft.commit(fact=fact.name, periods=sorted({*draft.notes.get("periods", ()), *_rows_by_period(batches)}))
+        _load(draft, fact, deliveries, receipts, batches)
     return draft.read(LOAD_LOG).select(
-        *_RECEIPT,
+        "arrival_month",
+        *_COUNTS,
         (F.col("rows_received") - F.col("rows_invalid") - F.col("rows_inserted")).alias("rows_duplicate"),
         "rows_inserted",
         "months_touched",
@@ -151,4 +143,5 @@ def incremental_fact_load(
     facts = {table.name: table for table in FACTS}
     if fact not in facts:
         raise ValueError(f"{fact} is none of {', '.join(facts)}")
-    return load_deliveries(open_star(spark, source).raw(facts[fact]), facts[fact], target, batches_per_commit)
+    deliveries = open_star(spark, source).raw_by_file(facts[fact])
+    return load_deliveries(deliveries, facts[fact], target, batches_per_commit)

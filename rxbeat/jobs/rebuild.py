@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +17,12 @@ from rxbeat.sources.store import Draft
 class RunLog:
     """The stage outcomes of one run over all its attempts. Each is on disk before the next stage starts."""
 
-    def __init__(self, spark: SparkSession, target: Location, run_id: str):
-        self._draft = Draft(spark, target)
-        self._run_id = run_id
-        notes = self._draft.notes
-        self._entries: list[dict] = notes["entries"] if notes.get("run_id") == run_id else []
+    def __init__(self, spark: SparkSession, target: Location, run: str):
+        self._draft = Draft(spark, target, owner="the log of the rebuild")
+        # The earlier run is struck out first, since its tables are about to be replaced.
+        if self._draft.notes.get("run") != run:
+            self._draft.commit(run=run, entries=[])
+        self._entries: list[dict] = self._draft.notes["entries"]
         self.attempt = 1 + max((entry["attempt"] for entry in self._entries), default=0)
 
     def earlier_count(self, stage: str) -> int | None:
@@ -33,7 +32,7 @@ class RunLog:
 
     def record(self, stage: str, status: str, row_count: int | None) -> None:
         self._entries.append({"attempt": self.attempt, "stage": stage, "status": status, "row_count": row_count})
-        self._draft.commit(run_id=self._run_id, entries=self._entries)
+        self._draft.commit(entries=self._entries)
 
     def as_frame(self) -> DataFrame:
         columns = "attempt int, stage string, status string, row_count bigint"
@@ -44,10 +43,6 @@ def _total(counts: DataFrame, column: str) -> int:
     return counts.agg(F.sum(column)).first()[0]
 
 
-def _today() -> str:
-    return datetime.now(UTC).date().isoformat()
-
-
 def rebuild(
     spark: SparkSession,
     source: Source,
@@ -55,17 +50,18 @@ def rebuild(
     *,
     load: bool = True,
     waive_gate: bool = False,
-    run_id: str | None = None,
+    run_id: str = "",
 ) -> DataFrame:
     """Make one attempt at a run and return the run's log, earlier attempts included.
 
     The stages publish to ``processed``, ``quality`` and ``warehouse`` under ``target``. Any failed
-    check blocks the load unless the gate is waived. Another attempt with the same ``run_id``, by
-    default today's UTC date, reuses the stages that finished; a new id starts afresh. ``row_count``
-    is the rows written by clean and load, and the checks that failed in validate.
+    check blocks the load unless the gate is waived. A run is one state of the source under one set of
+    settings: another attempt at it, on whichever day, reuses the stages that finished, and any change
+    starts afresh. So does a new ``run_id``. ``row_count`` is the rows written by clean and load, and the
+    checks that failed in validate.
     """
     star = open_star(spark, source, strict=True)
-    log = RunLog(spark, f"{target}/run_log", run_id or _today())
+    log = RunLog(spark, f"{target}/run_log", f"{star.fingerprint()} {run_id}")
 
     if (rows := log.earlier_count("clean")) is None:
         log.record("clean", "done", _total(row_counts(publish_processed(star, f"{target}/processed")), "row_count"))
@@ -96,6 +92,6 @@ def daily_rebuild(spark: SparkSession, source: Source, target: Location | None =
     This is for a schedule that must end with a loaded warehouse: a failed gate is on record first,
     and the restart repeats no finished stage. Use ``rebuild`` where a failed gate must stop the load.
     """
-    target, run_id = target or new_folder(spark, "rebuild"), _today()
-    rebuild(spark, source, target, run_id=run_id)
-    return rebuild(spark, source, target, waive_gate=True, run_id=run_id)
+    star, target = open_star(spark, source, strict=True), target or new_folder(spark, "rebuild")
+    rebuild(spark, star, target)
+    return rebuild(spark, star, target, waive_gate=True)

@@ -44,9 +44,10 @@ def merge_prescriptions(deliveries: DataFrame, target: Location) -> DataFrame:
     """Merge raw rows into the stored fact, and return that fact with what this merge did to each row.
 
     A stored row gives way only to a valid row with a higher id. Just the months that the deliveries
-    touch are read and rewritten, and readers see all of the merge or none of it.
+    touch are read and rewritten, and readers see all of the merge or none of it. The target of another job
+    is refused, since its fact keeps the first version of a grain and not the last.
     """
-    draft, name = Draft(deliveries.sparkSession, target), PRESCRIPTIONS.name
+    draft, name = Draft(deliveries.sparkSession, target, owner="the restated fact"), PRESCRIPTIONS.name
     valid = deliveries.where(has_valid_measures(PRESCRIPTIONS))
     versions = [valid.withColumns({column: F.lit(None).cast(kind) for column, kind in _HISTORY.items()})]
     if name in draft.tables:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxbeat.operators.combine import as_rows, stack
@@ -17,14 +17,19 @@ def count_rows(tables: Mapping[str, DataFrame], column: str = "row_count") -> Da
     return as_rows(counts, ({"table_name": name, column: counts[number]} for number, name in enumerate(tables)))
 
 
-def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``column_name`` and distinct ``value`` (as text, null included) with its ``rows``.
+def per_value(frame: DataFrame, columns: Sequence[str], **measures: Column) -> DataFrame:
+    """One row per ``column_name`` and distinct ``value`` (as text, null included) with aggregates of its rows.
 
-    Values are counted in their own types and before the shuffle, so a frequent one costs nothing extra.
+    Values are grouped in their own types and before the shuffle, so a frequent one costs nothing extra.
     """
     names = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in columns)
     values = ", ".join(f"string({name})" for name in columns)
     keys = [F.col(name) for name in columns]
     groups = frame.groupingSets([[key] for key in keys], *keys)
-    counts = groups.agg(F.expr(f"CASE {names} END AS column_name"), F.expr("count(*) AS rows"))
-    return counts.selectExpr("column_name", f"coalesce({values}) AS value", "rows")
+    summed = groups.agg(F.expr(f"CASE {names} END AS column_name"), *(measures[name].alias(name) for name in measures))
+    return summed.selectExpr("column_name", f"coalesce({values}) AS value", *measures)
+
+
+def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` that hold each distinct ``value`` of each ``column_name``."""
+    return per_value(frame, columns, rows=F.count("*"))

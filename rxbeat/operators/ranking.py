@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rxbeat.functions.arithmetic import or_zero
+from rxbeat.functions.arithmetic import or_zero, sum_if
 from rxbeat.operators.combine import as_rows, join_null_safe, with_scalars
 from rxbeat.sources.scratch import pin
 
@@ -117,18 +117,27 @@ def leaders(frame: DataFrame, by: str, key: str, limit: int) -> DataFrame:
     ``rows_at_least`` and ``sum_at_least``, over the rows with at least as much; and ``sum_of_all``.
     """
     frame = pin(frame)
-    downwards = short_list().orderBy(F.desc(by))
-    levels = frame.groupBy(by).agg(F.count("*").alias("_rows"), F.sum(by).alias("_sum"))
-    levels = levels.orderBy(F.desc(by)).limit(limit)
-    levels = levels.select(
-        by,
-        (F.sum("_rows").over(downwards) - F.col("_rows") + 1).alias("rank"),
-        F.sum("_rows").over(downwards).alias("rows_at_least"),
-        F.sum("_sum").over(downwards).alias("sum_at_least"),
+    value, downwards = F.col(by), short_list().orderBy(F.desc(by))
+    top = frame.orderBy(F.desc(by), key).limit(limit)
+    # Everybody above the last listed value is listed. Only those tied with it have to be sought among the rest.
+    reaches_cut = value >= F.col("_cut")
+    everybody = with_scalars(frame.select(by), top.agg(F.min(by).alias("_cut"))).agg(
+        F.count("*").alias("group_size"),
+        F.sum(by).alias("sum_of_all"),
+        F.max("_cut").alias("_cut"),
+        F.count_if(reaches_cut).alias("_rows"),
+        sum_if(reaches_cut, by).alias("_sum"),
+    )
+    at_cut = value == F.col("_cut")
+    return with_scalars(top, everybody).select(
+        *frame.columns,
+        F.row_number().over(short_list().orderBy(F.desc(by), key)).cast("bigint").alias("position"),
+        F.rank().over(downwards).cast("bigint").alias("rank"),
+        F.when(at_cut, F.col("_rows")).otherwise(F.count("*").over(downwards)).alias("rows_at_least"),
+        F.when(at_cut, F.col("_sum")).otherwise(F.sum(by).over(downwards)).alias("sum_at_least"),
+        "group_size",
+        "sum_of_all",
     )
-    top = frame.orderBy(F.desc(by), key).limit(limit).join(levels, by, "left")
-    top = top.withColumn("position", F.row_number().over(short_list().orderBy(F.desc(by), key)).cast("bigint"))
-    return with_scalars(top, frame.agg(F.count("*").alias("group_size"), F.sum(by).alias("sum_of_all")))
 
 
 def counts_below(frame: DataFrame, values: Mapping[str, Column], key: str, keep: Sequence[str] = ()) -> DataFrame:

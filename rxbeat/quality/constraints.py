@@ -37,7 +37,14 @@ CROSS_COLUMN = {
     "conversions": "conversions <= leads",
 }
 MAX_LENGTHS = {"doctor_name": 80, "rep_name": 80, "campaign_name": 80, "hospital_name": 100}
-UNIQUE = {schema.PRODUCT: "brand_name", schema.REP: "territory_id"}
+UNIQUE = {
+    schema.PRODUCT: ("brand_name",),
+    schema.REP: ("territory_id",),
+    schema.ZONE: ("zone_id", "zone_name"),
+    schema.MANAGER: ("rm_id",),
+    schema.AREA: ("ta_id", "ta_name"),
+    schema.COMPETITOR_PRODUCT: ("competitor_product_id",),
+}
 
 
 @dataclass(frozen=True)
@@ -68,17 +75,18 @@ def rules_of(table: Table) -> list[Rule]:
             rules.append(Rule("range", name, f"{name} > 0"))
         if name in NOT_NEGATIVE or name in table.measures:
             rules.append(Rule("range", name, f"{name} >= 0"))
-        if name in CROSS_COLUMN:
+        if name in CROSS_COLUMN and table not in schema.CODE_LISTS:
             rules.append(Rule("cross", name, CROSS_COLUMN[name]))
         if name in MAX_LENGTHS:
             rules.append(Rule("length", name, f"length({name}) <= {MAX_LENGTHS[name]}"))
     return rules
 
 
-def _violations(rows: DataFrame, table: Table) -> DataFrame:
+def count_broken(rows: DataFrame, table: Table) -> DataFrame:
+    """The ``violations`` of each constraint of a table, 0 included."""
     counts = ", ".join(f"('{rule.kind}', '{rule.column}', count_if({rule.broken}))" for rule in rules_of(table))
     findings = rows.selectExpr(f"inline(array({counts})) AS (rule_kind, column_name, violations)")
-    if column := UNIQUE.get(table):
+    for column in UNIQUE.get(table, ()):
         values = rows.dropna(subset=column).groupBy(column).count()
         findings = findings.union(values.agg(F.lit("unique"), F.lit(column), sum_or_zero(F.col("count") - 1)))
     return findings.select(F.lit(table.name).alias("table_name"), "*")
@@ -87,7 +95,10 @@ def _violations(rows: DataFrame, table: Table) -> DataFrame:
 def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
     """How many delivered rows break each constraint, for those that any row breaks.
 
-    All the row rules of a table share one scan.
+    All the row rules of a table share one scan. In a normalised dump, the code lists are checked too.
     """
     star = open_star(spark, source)
-    return stack(_violations(star.raw(table), table) for table in schema.TABLES).where("violations > 0")
+    tables = [count_broken(star.raw(table), table) for table in schema.TABLES]
+    if star.dumped:
+        tables += [count_broken(star.dumped(table), table) for table in schema.CODE_LISTS]
+    return stack(tables).where("violations > 0")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxbeat.functions.measures import lookup
-from rxbeat.operators.combine import stack
+from rxbeat.operators.combine import broadcast_if_few, stack
 from rxbeat.operators.profiling import value_counts
-from rxbeat.sources.schema import TABLES, Link, Table, links_of
+from rxbeat.sources.schema import CODE_LINKS, TABLES, Link, Table, links_of
 from rxbeat.sources.star import Source, open_star
 
 
@@ -19,7 +19,8 @@ def with_parents(rows: DataFrame, links: Iterable[Link], read_parent: Callable[[
     for link in links:
         keys = read_parent(link.parent).selectExpr(f"{link.parent_column} AS _parent_{link.column}")
         if link.parent_column != link.parent.key:
-            keys = keys.distinct()
+            # Such a column has a handful of values, which a shuffle would send to as few tasks.
+            keys = broadcast_if_few(keys.distinct())
         rows = rows.join(keys, F.expr(f"{link.column} = _parent_{link.column}"), "left")
     return rows
 
@@ -29,29 +30,40 @@ def is_orphan(link: Link) -> str:
     return f"{link.column} IS NOT NULL AND _parent_{link.column} IS NULL"
 
 
-def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Every missing key of every link with the delivered rows that hold it: the repair list for the sources.
+def without_parent(keys: DataFrame, links: Iterable[Link], read: Callable[[Table], DataFrame]) -> DataFrame:
+    """The rows of ``column_name`` and ``value`` whose value the parent of that column lacks, or is null.
 
-    Each table is scanned once and reduced to its distinct keys before these meet the parents.
+    A column name stands for the same link in every table that has it.
     """
-    star = open_star(spark, source)
-    links = {table: links_of(table) for table in TABLES if links_of(table)}
+    present = stack(
+        read(link.parent).selectExpr(f"'{link.column}' AS column_name", f"string({link.parent_column}) AS value")
+        for link in dict.fromkeys(links)
+    )
+    return keys.join(present, ["column_name", "value"], "left_anti")
+
+
+def missing_keys(links: Mapping[Table, Sequence[Link]], read: Callable[[Table], DataFrame]) -> DataFrame:
+    """The rows of ``orphan_keys`` for the given links of each table."""
     used = stack(
-        value_counts(star.raw(table), [link.column for link in own]).withColumn("table_name", F.lit(table.name))
+        value_counts(read(table), [link.column for link in own]).withColumn("table_name", F.lit(table.name))
         for table, own in links.items()
     )
-    # A column name stands for the same link in every table that has it.
-    by_column = {link.column: link for own in links.values() for link in own}
-    present = stack(
-        star.raw(link.parent).selectExpr(f"'{column}' AS column_name", f"string({link.parent_column}) AS value")
-        for column, link in by_column.items()
-    )
-    parent = lookup("column_name", {column: link.parent.name for column, link in by_column.items()})
-    missing = used.dropna(subset="value").join(present, ["column_name", "value"], "left_anti")
-    return missing.select(
+    every_link = [link for own in links.values() for link in own]
+    return without_parent(used.dropna(subset="value"), every_link, read).select(
         "table_name",
         "column_name",
         F.col("value").alias("missing_key"),
-        parent.alias("parent_table"),
+        lookup("column_name", {link.column: link.parent.name for link in every_link}).alias("parent_table"),
         F.col("rows").alias("orphan_rows"),
     )
+
+
+def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Every missing key of every link with the delivered rows that hold it: the repair list for the sources.
+
+    Each table is scanned once and reduced to its distinct keys before these meet the parents. In a
+    normalised dump, the links of its code lists count too.
+    """
+    star = open_star(spark, source)
+    missing = missing_keys({table: links_of(table) for table in TABLES if links_of(table)}, star.raw)
+    return missing.unionByName(missing_keys(CODE_LINKS, star.dumped)) if star.dumped else missing

@@ -7,11 +7,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxbeat.functions.arithmetic import sum_or_zero
 from rxbeat.operators.cleaning import has_valid_measures
-from rxbeat.operators.combine import stack
-from rxbeat.operators.skew import aggregate_within
+from rxbeat.operators.combine import literal_rows, stack
+from rxbeat.operators.profiling import per_value
 from rxbeat.quality.constraints import CROSS_COLUMN
-from rxbeat.quality.links import is_orphan, with_parents
+from rxbeat.quality.links import without_parent
 from rxbeat.sources.schema import CALLS, COMPETITOR_RX, DOCTOR, HOSPITAL, PRESCRIPTIONS, REP, SPEND, Table, links_of
 from rxbeat.sources.star import Source, Star, open_star
 
@@ -50,30 +51,39 @@ def after_cleaning(table: Table, violations: Column) -> Column:
     return F.min_by(violations, F.when(has_valid_measures(table), F.col(table.key)))
 
 
-def _table_violations(star: Star, table: Table, tallies: Mapping[str, Tally]) -> DataFrame:
-    """All checks of one table. Rows are first counted per grain, and only grains look up their parents."""
-    row_checks = ROW_CHECKS.get(table, {})
-    counts = [
-        tally(table, F.expr(sql)).alias(f"{name}_{column}")
+def _check_names(table: Table) -> list[str]:
+    grain = [f"grain:{table.name}"] if table.is_fact else []
+    return [*(f"fk:{table.name}.{column}" for column in GATED_LINKS[table]), *grain, *ROW_CHECKS.get(table, ())]
+
+
+def _suspects(star: Star, table: Table, tallies: Mapping[str, Tally]) -> DataFrame:
+    """A table's rows, counted per grain and then per key, so that only distinct keys look up their parents.
+
+    The counts of a link are violations if their ``value`` has no parent. Those of other checks have no value.
+    """
+    links, row_checks = GATED_LINKS[table], ROW_CHECKS.get(table, {})
+    counts = {
+        f"{name}_{column}": tally(table, F.expr(sql))
         for name, sql in {"copies": "1", **row_checks}.items()
         for column, tally in tallies.items()
-    ]
-    if table.is_fact:
-        grains = aggregate_within(star.raw(table), table.owner, lambda rows: rows.groupBy(*table.grain).agg(*counts))
-    else:
-        grains = star.raw(table).groupBy(*GATED_LINKS[table]).agg(*counts)
-
-    links = [link for link in links_of(table) if link.column in GATED_LINKS[table]]
-    checks = {name: [f"{name}_{column}" for column in tallies] for name in row_checks}
-    for link in links:
-        checks[f"fk:{table.name}.{link.column}"] = [f"if({is_orphan(link)}, copies_{column}, 0)" for column in tallies]
+    }
+    names = {name: name for name in row_checks}
     if table.is_fact:
-        checks[f"grain:{table.name}"] = [f"copies_{column} - 1" for column in tallies]
-    records = ", ".join(
-        f"('{name}', {', '.join(f'coalesce(sum({sql}), 0)' for sql in columns)})" for name, columns in checks.items()
-    )
-    linked = with_parents(grains, links, star.raw)
-    return linked.selectExpr(f"inline(array({records})) AS (check_name, {', '.join(tallies)})")
+        counts |= {f"grain_{column}": counts[f"copies_{column}"] - 1 for column in tallies}
+        names["grain"] = f"grain:{table.name}"
+    grains = star.raw(table).groupBy(*table.grain or links).agg(*(counts[name].alias(name) for name in counts))
+    keys = per_value(grains, links, **{name: F.sum(name) for name in counts})
+
+    # Every link's keys cover all rows, so the other checks are taken from those of the last one alone.
+    pointing = [f"if(value IS NULL, 0, copies_{column})" for column in tallies]
+    records = [[f"'fk:{table.name}.' || column_name", "value", *pointing]]
+    records += [
+        [f"'{label}'", "string(NULL)", *(f"if(column_name = '{links[-1]}', {name}_{column}, 0)" for column in tallies)]
+        for name, label in names.items()
+    ]
+    cells = ", ".join(cell for record in records for cell in record)
+    stacked = f"stack({len(records)}, {cells}) AS (check_name, value, {', '.join(tallies)})"
+    return keys.selectExpr("column_name", stacked)
 
 
 def _entity_violations(star: Star, tallies: Mapping[str, Tally]) -> DataFrame:
@@ -87,8 +97,12 @@ def _entity_violations(star: Star, tallies: Mapping[str, Tally]) -> DataFrame:
 
 def count_violations(star: Star, **tallies: Tally) -> DataFrame:
     """One row per ``check_name``, with a column for each named tally. They all share one shuffle per fact."""
-    tables = [_table_violations(star, table, tallies) for table in GATED_LINKS]
-    return stack([*tables, _entity_violations(star, tallies)])
+    links = [link for table, gated in GATED_LINKS.items() for link in links_of(table) if link.column in gated]
+    found = without_parent(stack(_suspects(star, table, tallies) for table in GATED_LINKS), links, star.raw)
+    declared = [{"check_name": name} for table in GATED_LINKS for name in _check_names(table)]
+    checks = stack([found, literal_rows(star.spark, declared, "check_name string")]).groupBy("check_name")
+    counted = checks.agg(*(sum_or_zero(column).alias(column) for column in tallies))
+    return stack([counted, _entity_violations(star, tallies)])
 
 
 def structural_checks(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxbeat.sources.csv_format import read_csv
 from rxbeat.sources.folders import Folder
@@ -23,3 +24,11 @@ def read_extract(spark: SparkSession, folder: Folder, table: Table, *, strict: b
     if strict and (missing := table.columns.keys() - spark.read.parquet(path).columns):
         raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
     return spark.read.schema(table.ddl).parquet(path)
+
+
+def with_file(rows: DataFrame) -> DataFrame:
+    """Add to rows read from files their ``file``: its path, size and time, so that a rewritten file is another one."""
+    if not rows.inputFiles():
+        return rows.withColumn("file", F.lit(""))
+    written = F.unix_millis("_metadata.file_modification_time")
+    return rows.withColumn("file", F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", written))

@@ -6,68 +6,64 @@ columns have shorter names, and fact rows carry neither an id nor a time of arri
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxbeat.operators.combine import literal_rows
 from rxbeat.sources.csv_format import read_csv
+from rxbeat.sources.extracts import with_file
 from rxbeat.sources.folders import Folder
-from rxbeat.sources.schema import Table
+from rxbeat.sources.schema import AREA, CODE_LISTS, COMPETITOR_PRODUCT, MANAGER, ZONE, Table
 
-
-class CodeList(NamedTuple):
-    """A file that gives the name for each value of the column ``code``."""
-
-    file: str
-    code: str
-    ddl: str
-
-
-# The dump's code lists, by the name column that they provide, and its names for some other columns.
-CODE_LISTS = {
-    "zone_name": CodeList("dim_zone.csv", "zone_id", "zone_id bigint, zone_name string"),
-    "rm_name": CodeList(
-        "dim_regional_manager.csv", "rm_id", "rm_id bigint, region_id bigint, rm_name string, experience_years smallint"
-    ),
-    "ta_name": CodeList(
-        "dim_therapeutic_area.csv", "ta_id", "ta_id bigint, ta_name string, seasonality_profile string"
-    ),
-}
+# The code lists by the name column that they give the star, and the dump's names for some other columns.
+FOLDED_LISTS = {"zone_name": ZONE, "rm_name": MANAGER, "ta_name": AREA}
 DUMP_NAMES = {"cal_year": "year", "cal_quarter": "quarter", "state_name": "state"}
 
 
 def is_normalised(folder: Folder) -> bool:
-    return folder.exists(CODE_LISTS["zone_name"].file)
+    return folder.exists(f"{ZONE.name}.csv")
 
 
 def _dump_columns(table: Table) -> dict[str, str]:
+    if table in CODE_LISTS:
+        return dict(table.columns)
     columns = {}
     for name, kind in table.columns.items():
-        if name in CODE_LISTS:
-            columns.setdefault(CODE_LISTS[name].code, "bigint")
+        if name in FOLDED_LISTS:
+            columns.setdefault(FOLDED_LISTS[name].key, "bigint")
         elif not (table.is_fact and name in (table.key, "received_at")):
-            # Some tools write an id column that has gaps as decimals, such as 1403.0.
-            columns[DUMP_NAMES.get(name, name)] = "decimal(20,1)" if name in table.optional else kind
+            columns[DUMP_NAMES.get(name, name)] = kind
     return columns
 
 
-def read_normalised(spark: SparkSession, folder: Folder, table: Table) -> DataFrame:
-    """One table with its declared columns.
+def read_dumped(spark: SparkSession, folder: Folder, table: Table) -> DataFrame:
+    """One file of the dump, a code list or a table with its codes. The competitors' brands may be left out."""
+    columns, file = _dump_columns(table), f"{table.name}.csv"
+    # Some tools write an id column that has gaps as decimals, such as 1403.0.
+    gappy = {name: F.col(name).cast(kind) for name, kind in columns.items() if name in table.optional}
+    ddl = ", ".join(f"{name} {'decimal(20,1)' if name in gappy else kind}" for name, kind in columns.items())
+    if table is COMPETITOR_PRODUCT and not folder.exists(file):
+        return literal_rows(spark, [], ddl)
+    rows = read_csv(spark, folder.path(file), ddl)
+    return rows.withColumns(gappy) if gappy else rows
+
+
+def fold_lists(dumped: Callable[[Table], DataFrame], table: Table, keep_file: bool = False) -> DataFrame:
+    """One table with its declared columns, from the ``dumped`` files, and on request with each row's ``file``.
 
-    A code that its list lacks becomes a name like ``ta_id 99``, so the checks still see it. Fact
-    rows are numbered in file order, and they arrived when their file was written.
+    A code that its list lacks becomes a name like ``ta_id 99``, so its rows still count; the checks find
+    it in the dumped files. Fact rows are numbered in file order, and they arrived when their file was written.
     """
-    ddl = ", ".join(f"{name} {kind}" for name, kind in _dump_columns(table).items())
-    rows = read_csv(spark, folder.path(f"{table.name}.csv"), ddl)
+    rows = with_file(dumped(table)) if keep_file else dumped(table)
     if table.is_fact:
         arrival = F.col("_metadata.file_modification_time")
         rows = rows.withColumns({table.key: F.monotonically_increasing_id(), "received_at": arrival})
-    for name, codes in CODE_LISTS.items():
+    for name, codes in FOLDED_LISTS.items():
         if name in table.columns:
-            names = read_csv(spark, folder.path(codes.file), codes.ddl).groupBy(codes.code).agg(F.min(name).alias(name))
-            unlisted = F.concat(F.lit(f"{codes.code} "), F.col(codes.code).cast("bigint"))
-            rows = rows.join(names, codes.code, "left").withColumn(name, F.coalesce(name, unlisted))
-    return rows.selectExpr(
-        *(f"CAST({DUMP_NAMES.get(name, name)} AS {kind}) AS {name}" for name, kind in table.columns.items())
-    )
+            names = dumped(codes).groupBy(codes.key).agg(F.min(name).alias(name))
+            unlisted = F.concat(F.lit(f"{codes.key} "), codes.key)
+            rows = rows.join(names, codes.key, "left").withColumn(name, F.coalesce(name, unlisted))
+    typed = [f"CAST({DUMP_NAMES.get(name, name)} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+    return rows.selectExpr(*typed, *["file"] * keep_file)

@@ -47,6 +47,6 @@ class Calendar:
         return self.py + self.ttm
 
     def year_end(self) -> Column:
-        """For a row of TTM or PY, the last month of that year."""
+        """For a row of TTM or PY, the last month of that year; null for any other."""
         latest, earlier = max(self.ttm, default=None), max(self.py, default=None)
-        return F.when(in_months(self.ttm), latest).otherwise(earlier).cast("bigint")
+        return F.when(in_months(self.ttm), latest).when(in_months(self.py), earlier).cast("bigint")

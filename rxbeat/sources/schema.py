@@ -55,6 +55,7 @@ MONTH = Table(
         "fiscal_year": "string",
         "is_forecast": "boolean",
     },
+    defaults={"is_forecast": False},
 )
 REGION = Table(
     "dim_region",
@@ -218,6 +219,39 @@ DIMENSIONS = (MONTH, REGION, PRODUCT, TERRITORY, REP, HOSPITAL, DOCTOR, CAMPAIGN
 FACTS = (PRESCRIPTIONS, COMPETITOR_RX, CALLS, SPEND)
 TABLES = DIMENSIONS + FACTS
 
+# A normalised dump also has these lists. The star holds the names of the first three in its own tables.
+ZONE = Table("dim_zone", {"zone_id": "bigint", "zone_name": "string"})
+MANAGER = Table(
+    "dim_regional_manager",
+    {"rm_id": "bigint", "region_id": "bigint", "rm_name": "string", "experience_years": "smallint"},
+)
+AREA = Table("dim_therapeutic_area", {"ta_id": "bigint", "ta_name": "string", "seasonality_profile": "string"})
+COMPETITOR_PRODUCT = Table(
+    "dim_competitor_product",
+    {
+        "competitor_product_id": "bigint",
+        "ta_id": "bigint",
+        "competitor_brand": "string",
+        "company": "string",
+        "unit_price": "decimal(10,2)",
+    },
+)
+CODE_LISTS = (ZONE, MANAGER, AREA, COMPETITOR_PRODUCT)
+
+# Finance's assumptions, which may lie beside the extracts.
+SCENARIO = Table(
+    "plan_scenario",
+    {
+        "scenario_id": "bigint",
+        "scenario_name": "string",
+        "capture_rate": "decimal(4,2)",
+        "discount_rate": "decimal(4,2)",
+    },
+)
+REP_COST = Table(
+    "plan_rep_cost", {"territory_id": "bigint", "annual_rep_cost": "decimal(12,2)", "hiring_cost": "decimal(12,2)"}
+)
+
 # The values that the warehouse allows in its coded columns.
 URBANICITY_TIERS = ("Metro", "Tier-1", "Tier-2", "Tier-3")
 EMPLOYMENT_STATUSES = ("Active", "On-Leave", "Vacant")
@@ -241,6 +275,14 @@ _OTHER_LINKS = {
     CAMPAIGN: (Link("start_month_id", MONTH, "month_id"), Link("end_month_id", MONTH, "month_id")),
     COMPETITOR_RX: (Link("ta_name", PRODUCT, "ta_name"),),
 }
+# The links of a dump's files that are no longer there once the lists are folded in.
+CODE_LINKS = {
+    REGION: (Link("zone_id", ZONE, "zone_id"), Link("rm_id", MANAGER, "rm_id")),
+    MANAGER: (Link("region_id", REGION, "region_id"),),
+    REP: (Link("rm_id", MANAGER, "rm_id"),),
+    PRODUCT: (Link("ta_id", AREA, "ta_id"),),
+    COMPETITOR_PRODUCT: (Link("ta_id", AREA, "ta_id"),),
+}
 
 
 def links_of(table: Table) -> tuple[Link, ...]:

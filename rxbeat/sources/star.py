@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import hashlib
+from collections.abc import Callable, Collection, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxbeat.functions.arithmetic import sums
 from rxbeat.functions.dates import in_months
 from rxbeat.operators.cleaning import clean_table
+from rxbeat.operators.combine import stack
 from rxbeat.session import map_concurrently
 from rxbeat.settings import Settings
 from rxbeat.sources import schema
-from rxbeat.sources.extracts import read_extract
+from rxbeat.sources.extracts import extract_name, read_extract, with_file
 from rxbeat.sources.folders import Folder, Location
-from rxbeat.sources.normalised import is_normalised, read_normalised
+from rxbeat.sources.normalised import fold_lists, is_normalised, read_dumped
 from rxbeat.sources.periods import Calendar, Months
 from rxbeat.sources.schema import Table
 from rxbeat.sources.scratch import stage
@@ -27,7 +30,8 @@ class Star:
 
     Everything but ``raw`` gives cleaned rows. Raw extracts are cleaned on the fly, at the price of
     one shuffle per fact; tables listed in ``cleaned`` were processed before and are only scanned.
-    ``folder`` is where raw extracts keep arriving, if they do.
+    ``folder`` is where raw extracts keep arriving, if they do. If the source is a normalised dump,
+    ``dumped`` reads its files as they are, code lists included.
     """
 
     def __init__(
@@ -38,9 +42,11 @@ class Star:
         cleaned: Collection[Table] = (),
         settings: Settings | None = None,
         folder: Folder | None = None,
+        dumped: Callable[[Table], DataFrame] | None = None,
     ):
         self.spark = spark
         self.folder = folder
+        self.dumped = dumped
         self.settings = settings or Settings()
         self._read = read
         self._cleaned = frozenset(cleaned)
@@ -58,7 +64,8 @@ class Star:
         if folder.exists(RELEASES):
             return cls.from_release(Release(spark, location), settings)
         if is_normalised(folder):
-            return cls(spark, partial(read_normalised, spark, folder), settings=settings)
+            dumped = partial(read_dumped, spark, folder)
+            return cls(spark, partial(fold_lists, dumped), settings=settings, dumped=dumped)
         return cls(spark, partial(read_extract, spark, folder, strict=strict), settings=settings, folder=folder)
 
     @classmethod
@@ -73,38 +80,70 @@ class Star:
             self._opened[table] = self._read(table)
         return self._opened[table]
 
+    def raw_by_file(self, fact: Table) -> DataFrame:
+        """A fact as it is stored, with the ``file`` that each row lies in."""
+        return fold_lists(self.dumped, fact, keep_file=True) if self.dumped else with_file(self.raw(fact))
+
     def table(self, table: Table, months: Months | None = None) -> DataFrame:
         """A table's cleaned rows, of all time or of the given months."""
         rows = self.raw(table) if months is None else self.raw(table).where(in_months(months))
         return rows if table in self._cleaned else clean_table(rows, table)
 
-    def with_facts(self, facts: Collection[Table], prepare: Callable[[Table], DataFrame]) -> Star:
-        """This data set with some facts replaced by the cleaned rows that ``prepare`` gives, computed once."""
-        ready = dict(zip(facts, map_concurrently(self.spark, lambda fact: stage(prepare(fact)), facts), strict=True))
-        return Star(
+    @property
+    def is_processed(self) -> bool:
+        return self._cleaned.issuperset(schema.TABLES)
+
+    def planning_input(self, table: Table, location: Location | None = None) -> DataFrame | None:
+        """One of finance's tables: from ``location``, or else from beside the raw extracts if it lies there."""
+        folder = Folder(self.spark, location) if location else self.folder
+        if location or folder and folder.exists(extract_name(folder, table)):
+            return read_extract(self.spark, folder, table, strict=True)
+        return None
+
+    def fingerprint(self) -> str:
+        """A digest that changes with the settings, with any row of a dimension and with any file of a fact."""
+
+        def contents(table: Table) -> DataFrame:
+            rows = self.raw_by_file(table).groupBy("file").count() if table.is_fact else self.raw(table)
+            return rows.select(F.xxhash64(F.lit(table.name), F.to_json(F.struct("*"))).alias("hash"))
+
+        total = stack(map(contents, schema.TABLES)).agg(F.sum(F.col("hash").cast("decimal(38,0)"))).first()[0]
+        return hashlib.sha256(f"{total} {self.settings}".encode()).hexdigest()
+
+    def replacing(self, facts: Mapping[Table, DataFrame]) -> Star:
+        """This data set with some facts replaced by rows that need no cleaning."""
+        other = Star(
             self.spark,
-            lambda table: ready[table] if table in ready else self.raw(table),
+            lambda table: facts[table] if table in facts else self.raw(table),
             cleaned=self._cleaned.union(facts),
             settings=self.settings,
         )
+        other.calendar = self.calendar
+        return other
+
+    def with_facts(self, facts: Collection[Table], prepare: Callable[[Table], DataFrame]) -> Star:
+        """This data set with some facts replaced by the cleaned rows that ``prepare`` gives, computed once."""
+        ready = map_concurrently(self.spark, lambda fact: stage(prepare(fact)), facts)
+        return self.replacing(dict(zip(facts, ready, strict=True)))
 
     def staged(self, *facts: Table, months: Months | None = None) -> Star:
         """Clean some facts once, for a job that reads them several times and needs only ``months``."""
         pending = [fact for fact in facts if fact not in self._cleaned]
         return self.with_facts(pending, lambda fact: self.table(fact, months).drop(fact.key, "received_at"))
 
-    def summed_by_year(self, *facts: Table) -> Star:
-        """Sum some facts over TTM and over PY, and book each sum on the last month of its year.
+    def summed_by_year(self, *facts: Table, ttm_only: Collection[Table] = ()) -> Star:
+        """Sum some facts over TTM and over PY, others over TTM alone, and book each sum on its year's last month.
 
         A report that needs only the totals of those years gives the same answer, from far fewer rows.
         """
+        calendar = self.calendar
 
         def yearly(fact: Table) -> DataFrame:
-            rows = self.table(fact, self.calendar.two_years).withColumn("month_id", self.calendar.year_end())
+            rows = self.table(fact, calendar.ttm if fact in ttm_only else calendar.two_years)
             links = [name for name in fact.columns if name not in (fact.key, "received_at", *fact.measures)]
-            return rows.groupBy(*links).agg(*sums(*fact.measures))
+            return rows.withColumn("month_id", calendar.year_end()).groupBy(*links).agg(*sums(*fact.measures))
 
-        return self.with_facts(facts, yearly)
+        return self.with_facts([*facts, *ttm_only], yearly)
 
     @cached_property
     def calendar(self) -> Calendar:

@@ -11,13 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rxbeat.definitions import definition, has_definition
-from rxbeat.sources.schema import TABLES
+from rxbeat.sources.schema import REP_COST, SCENARIO, TABLES
 
 
 def run_sql(folder: Path, sql: str) -> pa.Table:
     """Run a query over views of the raw tables in a folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in (*TABLES, SCENARIO, REP_COST):
             path = Path(folder, f"{table.name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {table.name} AS SELECT * FROM '{files}'")

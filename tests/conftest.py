@@ -8,12 +8,10 @@ from pathlib import Path
 import pytest
 
 from rxbeat import build_session
-from rxbeat.operators.skew import LARGE_INPUT_SETTING
 from tests import factory
 
-# Gives small data the plans of large data: several partitions, a search for hot keys, no automatic broadcast.
+# Gives small data the plans of large data: several partitions and no automatic broadcast.
 AS_AT_SCALE = {
-    LARGE_INPUT_SETTING: "0",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -76,3 +74,9 @@ def silent(tmp_path_factory) -> Path:
 def extracts(tmp_path_factory):
     """Write raw extracts from a few rows per table; see ``factory.write_star``."""
     return lambda **tables: factory.write_star(tmp_path_factory.mktemp("extracts"), **tables)
+
+
+@pytest.fixture(scope="session")
+def healthy(tmp_path_factory) -> Path:
+    """Extracts that pass every check under ``factory.HEALTHY_SETTINGS``."""
+    return factory.write_star(tmp_path_factory.mktemp("healthy"), **factory.healthy_rows())

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from rxbeat import Settings
 from rxbeat.sources import schema
 from rxbeat.sources.schema import Table
 
@@ -19,7 +20,9 @@ ARROW_TYPES = {
     "smallint": pa.int16(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "decimal(4,2)": pa.decimal128(4, 2),
     "decimal(10,2)": pa.decimal128(10, 2),
+    "decimal(12,2)": pa.decimal128(12, 2),
     "decimal(14,2)": pa.decimal128(14, 2),
     "double": pa.float64(),
     "string": pa.string(),
@@ -101,9 +104,9 @@ def deliver(folder: Path, table: Table, rows: list[dict]) -> None:
 
 
 def write_star(folder: Path, **tables: list[dict]) -> Path:
-    """Write all twelve tables. Unless given, a dimension has one row, the calendar three years and a fact none."""
+    """Write all tables. Unless given, the calendar has three years, a fact no row and any other table one."""
     tables.setdefault(schema.MONTH.name, calendar())
-    for table in schema.DIMENSIONS:
+    for table in (*schema.DIMENSIONS, schema.SCENARIO, schema.REP_COST):
         write_rows(folder / f"{table.name}.parquet", table, tables.get(table.name, [{}]))
     for table in schema.FACTS:
         deliver(folder, table, tables.get(table.name, []))
@@ -227,4 +230,47 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
             leads=[0, 4, 10, 10, None],
             conversions=[0, 1, 5],
         ),
+        "plan_scenario": [
+            {"capture_rate": capture, "discount_rate": discount}
+            for capture, discount in ((0.5, 0.12), (0, 0), (9, 0.3), (-0.1, 0.1), (0.5, -1))
+        ],
+        "plan_rep_cost": draw(15, annual_rep_cost=[9000, 9000, 70000, 0, -1, None], hiring_cost=[0, 500, 500, None]),
+    }
+
+
+HEALTHY_SETTINGS = Settings(annual_revenue_target_cr=1.656, expected_doctors=16, expected_hospitals=1, expected_reps=1)
+
+
+def healthy_rows() -> dict[str, list[dict]]:
+    """Two years of a business that shows every pattern which the checks look for, in its first and last month.
+
+    Doctor n of 16 has territory n to themselves, gets n calls and has a panel of 100 * (17 - n). Each month
+    they prescribe 10 + n units of a growing brand, twice that of a declining one, or 1.5 times that of both.
+    That is 888 units a month in all, at 18,650 rupees each. Rivals hold half of the market, and in the end
+    three quarters of it in the North, where the doctors with odd numbers practise.
+    """
+    doctors, first, last = range(1, 17), 202407, 202606
+    sales = [(n, 1, first, 10 + n) for n in doctors] + [(n, 2, first, 20 + 2 * n) for n in doctors]
+    sales += [(n, 1, last, (31 + 3 * n) // 2) for n in doctors] + [(n, 2, last, (30 + 3 * n) // 2) for n in doctors]
+    return {
+        "dim_month": calendar(closed=24),
+        "dim_region": [{"zone_name": "North"}, {"zone_name": "South"}],
+        "dim_product": [{"brand_name": stage, "lifecycle_stage": stage} for stage in ("Growth", "Decline")],
+        "dim_territory": [{"region_id": 2 - n % 2} for n in doctors],
+        "dim_doctor": [{"territory_id": n, "patient_panel_size": 100 * (17 - n)} for n in doctors],
+        "dim_campaign": [{"channel": "Print & Conferences"}, {"channel": "Digital & CME"}],
+        "fact_prescriptions": [
+            {"doctor_id": n, "product_id": brand, "month_id": month, "units_prescribed": sold, "revenue": 18_650 * sold}
+            for n, brand, month, sold in sales
+        ],
+        "fact_competitor_rx": [
+            {"doctor_id": n, "month_id": month, "competitor_units": (30 + 3 * n) * times}
+            for n in doctors
+            for month, times in ((first, 1), (last, 3 if n % 2 else 1))
+        ],
+        "fact_sales_calls": [{"doctor_id": n, "calls_planned": n, "calls_made": n} for n in doctors],
+        "fact_marketing_spend": [
+            {"campaign_id": 1, "spend": 2_000_000, "leads": 1000, "conversions": 200},
+            {"campaign_id": 2, "spend": 1_000_000, "leads": 1000, "conversions": 600},
+        ],
     }

@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rxbeat import Release, Settings, Star
 from rxbeat.analytics.kpi import region_market_share
+from rxbeat.jobs.incremental import incremental_fact_load
+from rxbeat.quality.code_lists import code_list_checks
+from rxbeat.quality.constraints import constraint_violations
 from rxbeat.quality.links import orphan_keys
 from rxbeat.sources.csv_format import read_csv, write_csv
-from rxbeat.sources.schema import DOCTOR, TABLES
+from rxbeat.sources.schema import COMPETITOR_PRODUCT, DOCTOR, PRESCRIPTIONS, TABLES
 from rxbeat.sources.scratch import scratch_root
 from rxbeat.sources.store import Draft, publish
 from tests.compare import assert_same_rows, rows_by
 from tests.factory import calendar, frame_of
+from tests.faults import Outage
 
 # Text that is made up to trip a CSV reader.
 TRICKY_TEXT = ["", None, "NA", "null", "\\N", " ", " a ", '"', '""', '\\"', "a\\", "a,b", "\t", "#x", "﻿", "é𝒱"]
@@ -89,11 +94,16 @@ NORMALISED_DUMP = {
 }
 
 
+def write_dump(folder: Path, line_end: str = "\n", **more_lines: list[str]) -> Path:
+    for name in NORMALISED_DUMP | more_lines:
+        lines = NORMALISED_DUMP.get(name, []) + more_lines.get(name, [])
+        (folder / f"{name}.csv").write_text(line_end.join(lines) + line_end, newline="")
+    return folder
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_normalised_dump_reads_as_the_star(spark, tmp_path, line_end):
-    for name, lines in NORMALISED_DUMP.items():
-        (tmp_path / f"{name}.csv").write_text(line_end.join(lines) + line_end, newline="")
-    star = Star.open(spark, tmp_path)
+    star = Star.open(spark, write_dump(tmp_path, line_end))
     assert all(star.raw(table).dtypes == list(table.columns.items()) for table in TABLES)
     assert rows_by(star.doctors, "doctor_id", "hospital_id", "kol_flag") == {1: (1403, True), 2: (None, False)}
     assert rows_by(star.regions, "region_id", "rm_name") == {1: "Ann", 2: None}
@@ -101,6 +111,54 @@ def test_normalised_dump_reads_as_the_star(spark, tmp_path, line_end):
     assert orphan_keys(spark, star).collect() == [("fact_competitor_rx", "ta_name", "ta_id 99", "dim_product", 1)]
 
 
+def test_a_sound_dump_passes_its_list_checks_and_loads_incrementally(spark, silent, tmp_path):
+    assert code_list_checks(spark, write_dump(tmp_path)).where("NOT passed").isEmpty()
+    assert incremental_fact_load(spark, tmp_path, fact="fact_competitor_rx").first().rows_inserted == 2
+    assert Star.open(spark, tmp_path).fingerprint()
+    with pytest.raises(ValueError, match="only a normalised CSV dump"):
+        code_list_checks(spark, silent)
+
+
+def test_faults_in_the_code_lists_of_a_dump_are_reported(spark, tmp_path):
+    write_dump(
+        tmp_path,
+        dim_month=["202605,2026-05-01,2026,2,5,May,FY2026-27,"],
+        dim_zone=["8,North"],
+        dim_region=["3,70,Coast,Lowland,4", "4,7,Delta,Lowland,44"],
+        dim_regional_manager=["4,55,Ed,-2"],
+        dim_therapeutic_area=["6,Cardiology,"],
+        dim_product=["2,50,Calmex,calmine,Tablet,10.0,4.0,2020-01-01,Mature"],
+        dim_competitor_product=[",".join(COMPETITOR_PRODUCT.columns), "1,5,Rivex,Other,0", "2,51,Foex,Other,3"],
+    )
+    broken = {
+        ("dim_zone", "unique", "zone_name", 1),
+        ("dim_regional_manager", "range", "experience_years", 1),
+        ("dim_therapeutic_area", "unique", "ta_name", 1),
+        ("dim_therapeutic_area", "required", "seasonality_profile", 1),
+        ("dim_competitor_product", "range", "unit_price", 1),
+    }
+    orphans = {
+        ("dim_region", "zone_id", "70", "dim_zone", 1),
+        ("dim_region", "rm_id", "44", "dim_regional_manager", 1),
+        ("dim_regional_manager", "region_id", "55", "dim_region", 1),
+        ("dim_product", "ta_id", "50", "dim_therapeutic_area", 1),
+        ("dim_competitor_product", "ta_id", "51", "dim_therapeutic_area", 1),
+    }
+    assert set(constraint_violations(spark, tmp_path).collect()) == broken
+    assert set(orphan_keys(spark, tmp_path).where("table_name LIKE 'dim%'").collect()) == orphans
+    links = {(table, "link", column, 1) for table, column, *_ in orphans} | {("dim_region", "mutual", "rm_id", 1)}
+    assert set(code_list_checks(spark, tmp_path).where("NOT passed").drop("passed").collect()) == broken | links
+    assert rows_by(Star.open(spark, tmp_path).months, "month_id", "is_forecast") == {202605: False, 202606: False}
+
+
+def test_one_large_file_without_text_columns_is_read_by_many_tasks(session_with, tmp_path):
+    session = session_with({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"})
+    write_dump(tmp_path, fact_prescriptions=[f"{2 + n % 1000},1,202606,{n},1.0,0" for n in range(2000)])
+    star = Star.open(session, tmp_path)
+    assert star.raw(PRESCRIPTIONS).select(F.spark_partition_id()).distinct().count() > 10
+    assert sorted(row.units_prescribed for row in star.prescriptions().collect()) == sorted([30, *range(1000)])
+
+
 @pytest.mark.parametrize(("closed", "ttm", "py"), [(36, 12, 12), (20, 12, 8), (11, 11, 0), (0, 0, 0)])
 def test_periods_are_the_last_closed_months(spark, extracts, closed, ttm, py):
     periods = Star.open(spark, extracts(dim_month=calendar(closed)[::-1])).calendar
@@ -115,6 +173,39 @@ def test_a_rerun_replaces_tables_without_disturbing_readers(spark, tmp_path):
     assert (latest.read("a").count(), latest.read("b").count(), running_query.count()) == (5, 2, 1)
 
 
+def test_versions_lie_where_a_plain_read_cannot_merge_them(spark, tmp_path):
+    for rows in (1, 2):
+        publish(spark, tmp_path, {"a": spark.range(rows)})
+    assert {entry.name for entry in tmp_path.iterdir()} == {"_releases", "_versions"}
+
+
+def test_a_stop_between_commit_and_fixed_path_is_mended_by_the_next_release(spark, tmp_path):
+    def at_fixed_path():
+        return spark.read.csv(str(tmp_path / "a"), header=True).count()
+
+    first = publish(spark, tmp_path, {"a": spark.range(1)}, "csv")
+    with patch.object(Draft, "_show", side_effect=Outage), pytest.raises(Outage):
+        publish(spark, tmp_path, {"a": spark.range(2)}, "csv")
+    assert (at_fixed_path(), Release(spark, tmp_path).read("a").count()) == (1, 2)
+    publish(spark, tmp_path, {"b": spark.range(3)})
+    assert (at_fixed_path(), first.read("a").count()) == (2, 1)
+    publish(spark, tmp_path, {"a": spark.range(4)})
+    assert not (tmp_path / "a").exists()
+
+
+def test_a_folder_that_no_job_published_is_never_replaced(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    with pytest.raises(FileExistsError, match="not published by a job"):
+        publish(spark, tmp_path, {"a": spark.range(1)}, "csv")
+
+
+def test_partitions_are_replaced_only_in_a_table_that_is_recorded_by_them(spark, tmp_path):
+    draft, rows = Draft(spark, tmp_path), spark.sql("SELECT 1 AS month, 2 AS units")
+    draft.append("fact", rows, ["month"])
+    with pytest.raises(ValueError, match="not recorded by partitions"):
+        draft.replace_partitions("fact", rows, "month")
+
+
 def test_a_failed_table_publishes_none(spark, tmp_path):
     publish(spark, tmp_path, {"a": spark.range(1)})
     with pytest.raises(Exception, match="lost on the way"):
