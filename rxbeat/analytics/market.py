@@ -44,18 +44,22 @@ def weakest_share(spark: SparkSession, source: Source, below_pct: float = 45, li
     return weakest.drop("our_units", "competitor_units").withColumn("weakest_rank", rank)
 
 
+def share_lines(star: Star, rows: DataFrame) -> DataFrame:
+    """The rows of ``share_trend`` for own and competitor units by zone, area and month."""
+    totals = rows.groupBy("month_id", is_pressured(star.settings).alias("pressured"))
+    totals = totals.agg(*sums("our_units", "competitor_units"))
+    grid = star.closed_months.select("month_id", F.explode(F.lit([True, False])).alias("pressured"))
+    trend = grid.join(totals, ["month_id", "pressured"], "left")
+    return trend.withColumn("share_pct", share_pct("our_units", "competitor_units"))
+
+
 def share_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Share in every closed month, for the pressured zones and areas and for the rest of the market.
 
     A side without rows in a month has null units, and the share is then null rather than 0 or 100.
     """
     star = open_star(spark, source)
-    rows = activity.in_geography(star, activity.market_rows(star, star.calendar.closed))
-    totals = rows.groupBy("month_id", is_pressured(star.settings).alias("pressured"))
-    totals = totals.agg(*sums("our_units", "competitor_units"))
-    grid = star.closed_months.select("month_id", F.explode(F.lit([True, False])).alias("pressured"))
-    trend = grid.join(totals, ["month_id", "pressured"], "left")
-    return trend.withColumn("share_pct", share_pct("our_units", "competitor_units"))
+    return share_lines(star, activity.in_geography(star, activity.market_rows(star, star.calendar.closed)))
 
 
 def share_trend_summary(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,8 +9,9 @@ from rxbeat.analytics import activity
 from rxbeat.analytics.kpi import territory_kpi
 from rxbeat.functions.arithmetic import MONEY, lakh, or_zero, percent, ratio, sums
 from rxbeat.functions.buckets import even_bucket
-from rxbeat.operators.combine import with_totals
-from rxbeat.operators.ranking import leaders
+from rxbeat.functions.measures import coverage_rag
+from rxbeat.operators.combine import stack, with_totals
+from rxbeat.operators.ranking import leaders, ranked
 from rxbeat.sources.schema import CALLS
 from rxbeat.sources.star import Source, Star, open_star
 
@@ -63,6 +64,35 @@ def rep_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def rep_productivity(spark: SparkSession, source: Source) -> DataFrame:
+    """Every rep's TTM revenue, calls and units per call, the coverage of their own doctors, and their quartile.
+
+    A rep's doctors are those of the territories that name them. A colleague's visit covers nobody.
+    """
+    star = open_star(spark, source)
+    targets = star.doctors.join(star.territories, "territory_id")
+    targets = targets.join(activity.ttm_sales_by_doctor(star), "doctor_id", "left")
+    targets = targets.select("rep_id", "doctor_id", "ttm_revenue", "ttm_units", F.lit(1).alias("target_doctors"))
+    visits = star.calls(star.calendar.ttm).select("rep_id", "doctor_id", F.col("calls_made").alias("ttm_calls"))
+    totals = sums("target_doctors", "ttm_calls", "ttm_revenue", "ttm_units")
+    pairs = stack([targets, visits]).groupBy("rep_id", "doctor_id").agg(*totals)
+    covered = F.count_if((F.col("target_doctors") > 0) & (F.col("ttm_calls") > 0)).alias("targets_covered")
+    labels = ["rep_id", "rep_name", "region_id", "employment_status"]
+    reps = with_totals(star.reps.select(*labels), "rep_id", pairs.groupBy("rep_id").agg(*totals, covered))
+    coverage = percent("targets_covered", "target_doctors")
+    return ranked(reps, "ttm_revenue", descending=True, ties=["rep_id"]).select(
+        *labels,
+        "target_doctors",
+        "targets_covered",
+        coverage.alias("coverage_pct"),
+        coverage_rag(coverage).alias("coverage_rag"),
+        "ttm_calls",
+        F.col("ttm_revenue").cast(MONEY),
+        ratio("ttm_units", "ttm_calls").alias("rx_per_call"),
+        even_bucket(4).alias("performance_quartile"),
+    )
+
+
 def rep_monthly_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Plan adherence and call frequency of each known rep in each closed month with a call report."""
     star = open_star(spark, source)

@@ -5,13 +5,13 @@ Wherever two have the same revenue, the lower id comes first, so reruns give the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxbeat.analytics import activity
 from rxbeat.functions.arithmetic import MONEY, lakh, percent, ratio, sum_if
 from rxbeat.functions.buckets import even_bucket
-from rxbeat.operators.combine import with_totals
+from rxbeat.operators.combine import join_null_safe, with_totals
 from rxbeat.operators.ranking import leaders, ranked, short_list
 from rxbeat.sources.star import Source, Star, open_star
 
@@ -20,17 +20,23 @@ def _placed_values(star: Star) -> DataFrame:
     return with_totals(star.placed_doctors, "doctor_id", activity.ttm_sales_by_doctor(star))
 
 
-def _top_in_scopes(star: Star, scoped: DataFrame, limit: int) -> DataFrame:
-    """Rank doctors within each ``scope_region_id``. Names are fetched afterwards, for the few who are listed."""
-    values = scoped.select("scope_region_id", "doctor_id", "region_name", "ttm_revenue", "ttm_units")
-    order = ranked(
-        values, "ttm_revenue", descending=True, ties=["doctor_id"], within=["scope_region_id"], with_rank=True
-    )
-    listed = order.where(F.col("rank") <= limit).join(star.doctors, "doctor_id")
-    return listed.select(
+def _top_in_scopes(star: Star, doctors: DataFrame, scope: Column, limit: int) -> DataFrame:
+    """Rank placed ``doctors`` within each ``scope``.
+
+    Spark cuts a window with a limit on its rank in every task before the shuffle, so only the leaders of a
+    scope meet. Their decile needs no more than its size, and names are fetched for them alone.
+    """
+    sizes = doctors.select(scope.alias("scope_region_id")).groupBy("scope_region_id").count()
+    values = with_totals(doctors.select("doctor_id", "region_id"), "doctor_id", activity.ttm_sales_by_doctor(star))
+    in_scope = Window.partitionBy("scope_region_id")
+    rank = F.rank().over(in_scope.orderBy(F.desc("ttm_revenue")))
+    listed = values.withColumn("scope_region_id", scope).withColumn("rank", rank).where(F.col("rank") <= limit)
+    listed = listed.withColumn("position", F.row_number().over(in_scope.orderBy("rank", "doctor_id")))
+    listed = join_null_safe(listed, sizes.withColumnRenamed("count", "group_size"), ["scope_region_id"], "inner")
+    return listed.join(star.doctors, "doctor_id").join(star.regions, "region_id").select(
         "scope_region_id",
         "doctor_id",
-        F.col("rank").alias("rank_in_scope"),
+        F.col("rank").cast("bigint").alias("rank_in_scope"),
         "doctor_name",
         "specialty",
         "region_name",
@@ -46,10 +52,10 @@ def top_doctors_in(spark: SparkSession, source: Source, region_id: int | None =
     Rank and decile are taken within that scope. Doctors tied at the limit are all listed.
     """
     star = open_star(spark, source)
-    doctors = _placed_values(star)
+    doctors = star.placed_doctors
     if region_id is not None:
         doctors = doctors.where(F.col("region_id") == region_id)
-    return _top_in_scopes(star, doctors.withColumn("scope_region_id", F.lit(region_id).cast("bigint")), limit)
+    return _top_in_scopes(star, doctors, F.lit(region_id).cast("bigint"), limit)
 
 
 def top_doctors(spark: SparkSession, source: Source, region_id: int | None = None, limit: int = 20) -> DataFrame:
@@ -57,8 +63,7 @@ def top_doctors(spark: SparkSession, source: Source, region_id: int | None = Non
     if region_id is not None:
         return top_doctors_in(spark, source, region_id, limit)
     star = open_star(spark, source)
-    scopes = F.explode(F.array(F.lit(None), "region_id"))
-    return _top_in_scopes(star, _placed_values(star).withColumn("scope_region_id", scopes), limit)
+    return _top_in_scopes(star, star.placed_doctors, F.explode(F.array(F.lit(None), "region_id")), limit)
 
 
 def top_prescribers(spark: SparkSession, source: Source, limit: int = 25) -> DataFrame:

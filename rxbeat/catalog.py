@@ -17,6 +17,7 @@ from rxbeat.analytics import (
     marketing,
     reps,
     sketches,
+    slicer,
     targeting,
     trends,
 )
@@ -29,13 +30,14 @@ from rxbeat.jobs import (
     planning,
     processing,
     rebuild,
+    refresh,
     restatements,
     reviews,
     warehouse,
 )
 from rxbeat.models import clustering, forecast, marketing_mix, potential, referrals, response
 from rxbeat.plans import allocation, balancing, calls, finance, opportunity, recommendations, scoring, segments
-from rxbeat.quality import constraints, links, master_data, signals, structure, suite
+from rxbeat.quality import code_lists, constraints, links, master_data, signals, structure, suite
 from rxbeat.streaming import live_kpis, monitor
 
 Entry = Callable[..., DataFrame]
@@ -57,6 +59,7 @@ SECTIONS: dict[str, tuple[Entry, ...]] = {
         master_data.coerce_master_types,
         constraints.constraint_violations,
         links.orphan_keys,
+        code_lists.code_list_checks,
         structure.structural_checks,
         signals.plausibility_checks,
         signals.effort_signal_checks,
@@ -132,6 +135,7 @@ SECTIONS: dict[str, tuple[Entry, ...]] = {
         coverage.coverage_gap,
         reps.rep_scorecard,
         reps.rep_effectiveness,
+        reps.rep_productivity,
         reps.rep_monthly_activity,
         reps.call_to_rx_conversion,
         incentives.rep_incentives,
@@ -140,6 +144,9 @@ SECTIONS: dict[str, tuple[Entry, ...]] = {
         cubes.slicer_cube,
         cubes.product_calendar_drilldown,
         dashboard.dashboard_extracts,
+        refresh.dashboard_refresh,
+        dashboard.doctor_drillthrough,
+        slicer.region_product_slicer,
         reviews.diagnostic_report,
         reviews.opportunity_register,
     ),
@@ -172,6 +179,7 @@ SECTIONS: dict[str, tuple[Entry, ...]] = {
         opportunity.region_quadrant,
         opportunity.region_opportunity_top,
         finance.deployment_business_case,
+        finance.financial_model,
         recommendations.field_recommendations,
     ),
     "Models": (

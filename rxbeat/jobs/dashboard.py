@@ -1,4 +1,4 @@
-"""The four small CSV extracts that the executive dashboard reads."""
+"""The four small CSV extracts that the executive dashboard reads, and the table behind its doctor page."""
 
 from __future__ import annotations
 
@@ -9,10 +9,14 @@ from rxbeat.analytics import activity
 from rxbeat.functions.arithmetic import MONEY, crore, sum_or_zero, sums
 from rxbeat.functions.dates import in_months
 from rxbeat.operators.combine import stack
+from rxbeat.plans import calls
+from rxbeat.plans.segments import doctor_positions, segmented
+from rxbeat.session import map_concurrently
 from rxbeat.sources.folders import Location
+from rxbeat.sources.schema import PRESCRIPTIONS
 from rxbeat.sources.scratch import pin
 from rxbeat.sources.star import Source, Star, open_star
-from rxbeat.sources.store import publish
+from rxbeat.sources.store import publish, publish_table
 
 # The item, label and value column of each extract.
 _LISTED = {
@@ -23,7 +27,7 @@ _LISTED = {
 }
 
 
-def _extracts(star: Star) -> dict[str, DataFrame]:
+def extract_tables(star: Star) -> dict[str, DataFrame]:
     """All four extracts from a single pass over the prescriptions."""
     keys = ["month_id", "product_id", "doctor_id"]
     totals = pin(star.prescriptions().groupingSets([keys[:2], keys[2:]], *keys).agg(*sums("revenue")))
@@ -47,7 +51,7 @@ def _extracts(star: Star) -> dict[str, DataFrame]:
 
 def dashboard_extracts(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Publish revenue by month, brand and region and three headline figures as CSV, and list what they hold."""
-    release = publish(spark, target, _extracts(open_star(spark, source)), "csv")
+    release = publish(spark, target, extract_tables(open_star(spark, source)), "csv")
     return stack(
         release.read(name).select(
             F.lit(name).alias("extract_name"),
@@ -57,3 +61,57 @@ def dashboard_extracts(spark: SparkSession, source: Source, target: Location | N
         )
         for name, (item, label, value) in _LISTED.items()
     )
+
+
+def _doctor_details(star: Star) -> DataFrame:
+    positions = doctor_positions(star, with_calls=True)
+    steps = (lambda doctors, settings: pin(segmented(doctors, settings)), calls.prioritise)
+    doctors, scored = map_concurrently(star.spark, lambda step: step(positions, star.settings), steps)
+    plans = calls.with_planned_calls(scored).select("doctor_id", "opportunity_score", "priority_tier", "planned_calls")
+    # The catalogue of brands bounds each doctor's list.
+    brands = activity.brand_prescriptions(star, star.calendar.ttm).groupBy("doctor_id")
+    brands = brands.agg(F.collect_list(F.struct("product_id", F.col("revenue").cast(MONEY))).alias("brands"))
+    doctors = doctors.join(star.doctors.select("doctor_id", "doctor_name"), "doctor_id")
+    doctors = doctors.join(plans, "doctor_id", "left").join(brands, "doctor_id", "left")
+    pages = f"array<struct<product_id: bigint, revenue: {MONEY}>>"
+    overall = F.array(F.struct(F.lit(None), "ttm_revenue")).cast(pages)
+    return doctors.select("*", F.inline(F.coalesce(F.concat(overall, F.col("brands").cast(pages)), overall))).select(
+        "doctor_id",
+        "product_id",
+        "doctor_name",
+        "specialty",
+        "territory_id",
+        "region_id",
+        "potential_tier",
+        "value_tier",
+        F.col("segment").alias("segment_name"),
+        "action",
+        "opportunity_score",
+        "priority_tier",
+        F.col("revenue").alias("ttm_revenue"),
+        "ttm_calls",
+        "planned_calls",
+        "white_space_value",
+    )
+
+
+def doctor_drillthrough(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    region_id: int | None = None,
+    segment_name: str | None = None,
+    product_id: int | None = None,
+) -> DataFrame:
+    """Publish ``doctor_detail``: every doctor's segment, action, score, tier, calls and white space.
+
+    A doctor has a row with a null product for all their TTM revenue, and one for each known brand that they
+    prescribed. Region, score, tier and planned calls are null unless they are placed. The whole table is
+    published; a region, segment or product only selects the rows that are returned.
+    """
+    star = open_star(spark, source).summed_by_year(PRESCRIPTIONS)
+    details = publish_table(target, "doctor_detail", _doctor_details(star))
+    for column, value in {"region_id": region_id, "segment_name": segment_name, "product_id": product_id}.items():
+        if value is not None:
+            details = details.where(F.col(column) == value)
+    return details

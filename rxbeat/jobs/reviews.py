@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from rxbeat.analytics import activity, brands, coverage, effort, market, marketing, targeting, trends
 from rxbeat.functions.arithmetic import crore, or_zero, quotient, sums
 from rxbeat.functions.measures import growth_pct, roi
-from rxbeat.operators.combine import as_rows, with_scalars, with_totals
+from rxbeat.operators.combine import stack, with_scalars, with_totals
 from rxbeat.plans import opportunity
 from rxbeat.plans.segments import doctor_positions, segments_table
+from rxbeat.session import map_concurrently
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import COMPETITOR_RX, PRESCRIPTIONS, SPEND
-from rxbeat.sources.scratch import pin
+from rxbeat.sources.scratch import pin, stage
 from rxbeat.sources.star import Source, Star, open_star
 from rxbeat.sources.store import Draft, Release
 
@@ -38,17 +39,32 @@ def _headline(star: Star, figures: Release) -> DataFrame:
     )
 
 
+def _sales_summary(star: Star) -> DataFrame:
+    """The prescriptions summed in one pass: ``per_doctor`` and year, and per brand, month and zone."""
+    rows = star.prescriptions().join(star.placed_doctors.select("doctor_id", "zone_name"), "doctor_id", "left")
+    by_doctor, by_brand = ["doctor_id", "year_end"], ["product_id", "month_id", "zone_name"]
+    rows = rows.withColumn("year_end", star.calendar.year_end())
+    groups = rows.groupingSets([by_doctor, by_brand], *by_doctor, *by_brand)
+    return groups.agg((F.grouping("doctor_id") == 0).alias("per_doctor"), *sums(*PRESCRIPTIONS.measures))
+
+
+def _rival_summary(star: Star) -> DataFrame:
+    rows = activity.in_geography(star, activity.rival_rows(star, star.calendar.closed))
+    return rows.groupBy("zone_name", "ta_name", "month_id").agg(*sums("competitor_units"))
+
+
 def diagnostic_report(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Publish the tables behind the ten figures of the commercial diagnostic, and return its ``headline`` row.
 
-    Each fact is cleaned once. The figures about doctors share one summary of them, and those about
-    the portfolio one summary by brand and month.
+    Each fact is read once, and only its summary is stored for the figures to share.
     """
-    star = open_star(spark, source).staged(PRESCRIPTIONS, SPEND)
-    doctors = pin(activity.doctor_history(star))
-    portfolio = star.with_facts(
-        [PRESCRIPTIONS], lambda fact: star.table(fact).groupBy("product_id", "month_id").agg(*sums(*fact.measures))
-    )
+    star = open_star(spark, source)
+    campaigns = star.spend().groupBy("campaign_id").agg(*sums(*SPEND.measures))
+    sales, rivals, spend = map_concurrently(spark, stage, [_sales_summary(star), _rival_summary(star), campaigns])
+    by_doctor = sales.where("per_doctor").withColumn("month_id", F.col("year_end"))
+    doctors = pin(activity.doctor_history(star.replacing({PRESCRIPTIONS: by_doctor})))
+    portfolio = star.replacing({PRESCRIPTIONS: sales.where("NOT per_doctor"), SPEND: spend})
+    own = activity.brand_prescriptions(portfolio).withColumnRenamed("units_prescribed", "our_units")
     figures = {
         "revenue_trend": lambda: trends.revenue_trend(spark, portfolio),
         "brand_growth": lambda: brands.brand_growth(spark, portfolio),
@@ -58,8 +74,8 @@ def diagnostic_report(spark: SparkSession, source: Source, target: Location | No
         "effort_correlation": lambda: effort.call_correlations(doctors),
         "diminishing_returns": lambda: effort.returns_by_quantile(doctors, "ttm_calls", "ttm_units"),
         "territory_coverage": lambda: coverage.coverage_map(doctors),
-        "channel_roi": lambda: marketing.channel_roi(spark, star),
-        "share_trend": lambda: market.share_trend(spark, star),
+        "channel_roi": lambda: marketing.channel_roi(spark, portfolio),
+        "share_trend": lambda: market.share_lines(star, stack([own.dropna(subset="zone_name"), rivals])),
     }
     draft = Draft(spark, target)
     draft.replace_each(figures)
@@ -68,21 +84,6 @@ def diagnostic_report(spark: SparkSession, source: Source, target: Location | No
     return draft.read("headline")
 
 
-def _register(star: Star, segments: DataFrame) -> DataFrame:
-    values = with_scalars(
-        opportunity.white_space_total(segments),
-        opportunity.share_recapture(star.spark, star).select("recapture_cr"),
-        opportunity.reallocation_gain(star),
-    )
-    levers = (
-        ("white_space", "Revenue", "white_space_cr"),
-        ("share_recapture", "Revenue", "recapture_cr"),
-        ("marketing_reallocation", "Margin", "reallocation_cr"),
-    )
-    records = [{"lever": lever, "lever_type": kind, "value_cr": F.round(value, 1)} for lever, kind, value in levers]
-    return as_rows(values, records)
-
-
 def opportunity_register(
     spark: SparkSession, source: Source, target: Location | None = None, segments: Location | None = None
 ) -> DataFrame:
@@ -92,14 +93,14 @@ def opportunity_register(
     that register and regions agree with what the field was given. Without one, the segments are
     built first and published along with the register.
     """
-    star = open_star(spark, source).summed_by_year(PRESCRIPTIONS, COMPETITOR_RX, SPEND)
+    star = open_star(spark, source).summed_by_year(PRESCRIPTIONS, ttm_only=[COMPETITOR_RX, SPEND])
     doctors, draft = doctor_positions(star), Draft(spark, target)
     if segments is None:
         draft.replace("doctor_segments", segments_table(doctors, star.settings))
     stored = (draft if segments is None else Release(spark, segments)).read("doctor_segments")
     doctors = with_totals(doctors, "doctor_id", stored.select("doctor_id", "white_space_value"))
     tables = {
-        "opportunity_register": lambda: _register(star, stored),
+        "opportunity_register": lambda: opportunity.register_of(opportunity.lever_values(star, stored)),
         "market_by_area": lambda: market.market_by_area(spark, star),
         "region_quadrant": lambda: opportunity.regions_by_opportunity(star, doctors),
         "product_matrix": lambda: brands.product_matrix(spark, star),

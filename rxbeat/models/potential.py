@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from rxbeat.analytics import activity
 from rxbeat.functions.arithmetic import or_zero, ratio
 from rxbeat.functions.measures import usable_panel
+from rxbeat.operators.combine import broadcast_if_few
 from rxbeat.operators.scaling import with_min_max
+from rxbeat.session import map_concurrently
 from rxbeat.sources.scratch import pin
 from rxbeat.sources.star import Source, Star, open_star
 
@@ -64,8 +66,13 @@ def doctor_potential_model(spark: SparkSession, source: Source) -> DataFrame:
     doctors = doctors.withColumns({"slope": slope, "intercept": mean_units - slope * mean_panel})
 
     expected = F.col("intercept") + F.col("slope") * panel
-    for attribute in (*_TEXT_ATTRIBUTES, "has_panel"):
-        doctors = doctors.join(_other_folds(examples, [attribute], f"{attribute}_peers", **terms), [attribute, "fold"])
+    attributes = (*_TEXT_ATTRIBUTES, "has_panel")
+
+    def peers_by(attribute: str) -> DataFrame:
+        return broadcast_if_few(pin(_other_folds(examples, [attribute], f"{attribute}_peers", **terms)))
+
+    for attribute, groups in zip(attributes, map_concurrently(spark, peers_by, attributes), strict=True):
+        doctors = doctors.join(groups, [attribute, "fold"])
         peers = F.col(f"{attribute}_peers")
         residual = peers.units - F.col("intercept") * peers.doctors - F.col("slope") * peers.panel
         expected += residual / (peers.doctors + SHRINKAGE_DOCTORS)

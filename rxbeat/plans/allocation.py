@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxbeat.analytics import activity
 from rxbeat.functions.arithmetic import CRORE, clamp, or_zero, ratio, sum_or_zero
 from rxbeat.functions.measures import lookup
-from rxbeat.operators.combine import with_group_stats, with_totals
+from rxbeat.operators.combine import broadcast_if_few, with_group_stats, with_totals
 from rxbeat.operators.ranking import short_list
 from rxbeat.operators.scaling import with_softmax, with_z_scores
 from rxbeat.sources.scratch import pin, stage
@@ -65,7 +65,8 @@ def budget_split(spark: SparkSession, source: Source) -> DataFrame:
     regions = star.placed_doctors.groupBy("region_id").count()
     regions = regions.withColumn("weight", ratio("count", F.sum("count").over(short_list())))
     weights = regions.agg(F.collect_list(F.struct("region_id", "weight"))).scalar()
-    cells = campaigns.join(budgets, "channel").withColumn("weights", weights).select("*", F.inline("weights"))
+    funded = campaigns.join(broadcast_if_few(pin(budgets)), "channel")
+    cells = funded.withColumn("weights", weights).select("*", F.inline("weights"))
     planned = (F.col("campaign_budget") * F.col("weight")).alias("planned_spend")
     plan = cells.select("campaign_id", "region_id", "channel", planned)
     return with_totals(plan, ["campaign_id", "region_id"], actual)

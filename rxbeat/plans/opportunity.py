@@ -61,6 +61,23 @@ def reallocation_gain(star: Star) -> DataFrame:
     return activity.channel_totals(star, star.calendar.ttm).agg(gain.alias("reallocation_cr"))
 
 
+def lever_values(star: Star, doctors: DataFrame) -> DataFrame:
+    """One row with all three levers, unrounded. White space is that of the frame ``doctors``."""
+    recapture = share_recapture(star.spark, star).select("recapture_cr")
+    return with_scalars(white_space_total(doctors), recapture, reallocation_gain(star))
+
+
+def register_of(values: DataFrame) -> DataFrame:
+    """The rows of ``opportunity_register`` for a row of ``lever_values``."""
+    levers = (
+        ("white_space", "Revenue", "white_space_cr"),
+        ("share_recapture", "Revenue", "recapture_cr"),
+        ("marketing_reallocation", "Margin", "reallocation_cr"),
+    )
+    records = [{"lever": lever, "lever_type": kind, "value_cr": F.round(value, 1)} for lever, kind, value in levers]
+    return as_rows(values, records)
+
+
 def revenue_levers(star: Star) -> DataFrame:
     """One row with ``white_space_cr`` and ``recapture_cr``."""
     doctors = with_white_space(doctor_values(star), star.settings)
@@ -71,7 +88,7 @@ def opportunity_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """The four bars of a waterfall from TTM revenue, over white space and share recapture, to what is addressable."""
     star = open_star(spark, source)
     ttm = star.calendar.ttm
-    star = star.staged(PRESCRIPTIONS, months=ttm)
+    star = star.summed_by_year(ttm_only=[PRESCRIPTIONS])
     today = star.prescriptions(ttm).agg(crore(sum_or_zero("revenue")).alias("current_cr"))
     current, white_space, recapture = F.col("current_cr"), F.col("white_space_cr"), F.col("recapture_cr")
     bars = {

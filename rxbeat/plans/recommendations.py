@@ -7,6 +7,8 @@ that receives budget carries the reallocation gain. Other actions are worth 0 by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +55,8 @@ def _fact(template: str, value: Column | str) -> Column:
     return F.when(F.isnotnull(value), F.format_string(template, value))
 
 
-def _for_territories(star: Star) -> DataFrame:
-    plans = planned_territories(star, prioritised_doctors(star)).join(star.territories, "territory_id")
+def _for_territories(star: Star, planned: DataFrame) -> DataFrame:
+    plans = planned.join(star.territories, "territory_id")
     evidence = F.format_string(
         "%d of %d doctors are top priority; %d calls made, %d required",
         "p1_doctors",
@@ -106,13 +108,18 @@ def _for_channels(star: Star) -> DataFrame:
     return _recommend(channels, "channel", ("channel", "channel"), "marketing_reallocation", action, value, evidence)
 
 
+def ranked_actions(star: Star, plan_territories: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``field_recommendations``. Brands and channels are valued while the territories are planned."""
+    scopes = (lambda star: _for_territories(star, plan_territories()), _for_brands, _for_channels)
+    actions = stack(map_concurrently(star.spark, lambda recommend: pin(recommend(star)), scopes))
+    order = ranked(actions, "value_cr", descending=True, ties=["scope", "subject_id"])
+    return order.select(F.col("position").alias("priority"), *actions.columns)
+
+
 def field_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     """What to do in each territory, brand and channel, with its value in crore and the figures behind it.
 
     ``priority`` numbers all actions from the most valuable down.
     """
-    star = open_star(spark, source).summed_by_year(PRESCRIPTIONS, COMPETITOR_RX, SPEND)
-    scopes = (_for_territories, _for_brands, _for_channels)
-    actions = stack(map_concurrently(spark, lambda recommend: pin(recommend(star)), scopes))
-    order = ranked(actions, "value_cr", descending=True, ties=["scope", "subject_id"])
-    return order.select(F.col("position").alias("priority"), *actions.columns)
+    star = open_star(spark, source).summed_by_year(PRESCRIPTIONS, ttm_only=[COMPETITOR_RX, SPEND])
+    return ranked_actions(star, lambda: planned_territories(star, prioritised_doctors(star)))

@@ -103,14 +103,15 @@ def with_nine_box(doctors: DataFrame, everybody: DataFrame) -> DataFrame:
     return tiered.withColumns({"segment": _box_entry(0), "action": _box_entry(1)})
 
 
-def _segmented(doctors: DataFrame, settings: Settings) -> DataFrame:
+def segmented(doctors: DataFrame, settings: Settings) -> DataFrame:
+    """All doctors with their white space and their box."""
     doctors = doctors.fillna(0, "ttm_revenue")
     return with_nine_box(with_white_space(doctors, settings), doctors)
 
 
 def segments_table(doctors: DataFrame, settings: Settings) -> DataFrame:
     """The rows of ``doctor_segments`` for a frame of ``doctor_values`` or ``doctor_positions``."""
-    return _segmented(doctors, settings).select(
+    return segmented(doctors, settings).select(
         "doctor_id",
         "panel",
         "ttm_revenue",
@@ -130,7 +131,7 @@ def doctor_segments(spark: SparkSession, source: Source, target: Location | None
 
 
 def _summary_by(star: Star, *keys: str) -> DataFrame:
-    doctors = _segmented(doctor_values(star, "ttm_calls"), star.settings)
+    doctors = segmented(doctor_values(star, "ttm_calls"), star.settings)
     revenue = F.sum("ttm_revenue")
     return doctors.groupBy(*keys).agg(
         F.count("*").alias("doctors"),
@@ -151,7 +152,8 @@ def white_space_by_action(spark: SparkSession, source: Source) -> DataFrame:
     return _summary_by(open_star(spark, source), "action")
 
 
-def _tiered_hospitals(star: Star) -> DataFrame:
+def tiered_hospitals(star: Star) -> DataFrame:
+    """The rows of ``hospital_segments``."""
     hospitals = hospital_values(star).select("hospital_id", "hospital_type", "affiliated_doctors", "ttm_revenue")
     order = ranked(hospitals, "ttm_revenue", descending=True, ties=["hospital_id"])
     tier = F.element_at(F.lit(list(HOSPITAL_TIERS)), even_bucket(len(HOSPITAL_TIERS)))
@@ -160,12 +162,12 @@ def _tiered_hospitals(star: Star) -> DataFrame:
 
 def hospital_segments(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Publish the placed hospitals in four equal tiers by their doctors' TTM revenue as ``hospital_segments``."""
-    return publish_table(target, "hospital_segments", _tiered_hospitals(open_star(spark, source)))
+    return publish_table(target, "hospital_segments", tiered_hospitals(open_star(spark, source)))
 
 
 def hospital_tier_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Hospitals, affiliated doctors and their TTM revenue for each tier and type of hospital."""
-    hospitals = _tiered_hospitals(open_star(spark, source))
+    hospitals = tiered_hospitals(open_star(spark, source))
     return hospitals.groupBy("tier", "hospital_type").agg(
         F.count("*").alias("hospitals"),
         F.sum("affiliated_doctors").alias("affiliated_doctors"),

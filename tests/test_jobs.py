@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
-from rxbeat import Release, Star
+from rxbeat import Release, Settings, Star
 from rxbeat.analytics.kpi import doctor_kpi
 from rxbeat.briefs import brief
 from rxbeat.jobs import rebuild as rebuild_job
@@ -16,14 +18,16 @@ from rxbeat.jobs.extracts import export_csv
 from rxbeat.jobs.incremental import incremental_fact_load
 from rxbeat.jobs.planning import field_planning
 from rxbeat.jobs.processing import clean_all_tables, data_quality_report
-from rxbeat.jobs.restatements import merge_prescriptions
+from rxbeat.jobs.refresh import dashboard_refresh
+from rxbeat.jobs.restatements import merge_prescriptions, restatement_upsert
 from rxbeat.jobs.reviews import diagnostic_report, opportunity_register
 from rxbeat.jobs.warehouse import KPI_VIEWS, warehouse_load
 from rxbeat.quality.links import orphan_keys
-from rxbeat.sources.schema import PRESCRIPTIONS, TABLES
+from rxbeat.sources.csv_format import write_csv
+from rxbeat.sources.schema import DOCTOR, PRESCRIPTIONS, TABLES
 from rxbeat.sources.store import publish
 from tests.compare import assert_same_rows, defined, rows_by
-from tests.factory import deliver
+from tests.factory import HEALTHY_SETTINGS, awkward_rows, deliver, write_rows
 from tests.faults import Outage, outage_at_commit
 
 
@@ -95,7 +99,7 @@ def statuses(log, attempt):
 
 def test_a_failed_gate_blocks_the_load_and_a_restart_redoes_nothing(spark, silent, tmp_path, monkeypatch):
     def attempt(**options):
-        return rebuild_job.rebuild(spark, silent, tmp_path, run_id="monday", **options)
+        return rebuild_job.rebuild(spark, silent, tmp_path, **options)
 
     def stop(*_):
         raise Outage
@@ -111,21 +115,83 @@ def test_a_failed_gate_blocks_the_load_and_a_restart_redoes_nothing(spark, silen
     assert [Release(spark, tmp_path / stage).number for stage in ("processed", "quality", "warehouse")] == [1, 1, 1]
 
 
-def test_a_passed_gate_loads_if_asked_and_a_new_run_starts_afresh(spark, silent, tmp_path, monkeypatch):
-    monkeypatch.setattr(rebuild_job, "validate", lambda *_: (None, []))
-    monday = rebuild_job.rebuild(spark, silent, tmp_path, run_id="monday", load=False)
-    assert statuses(monday, 1) == ["done", "done", "skipped"]
-    assert statuses(rebuild_job.rebuild(spark, silent, tmp_path, run_id="tuesday"), 1) == ["done", "done", "done"]
+def test_healthy_data_passes_the_gate_and_is_loaded_on_request(spark, healthy, tmp_path):
+    star = Star.open(spark, healthy, HEALTHY_SETTINGS)
+    assert statuses(rebuild_job.rebuild(spark, star, tmp_path, load=False), 1) == ["done", "done", "skipped"]
+    log = rebuild_job.rebuild(spark, star, tmp_path)
+    assert statuses(log, 2) == ["reused", "reused", "done"]
+    counts = rows_by(log.where("attempt = 2"), "stage", "row_count")
+    assert (counts["validate"], counts["load"]) == (0, counts["clean"])
+    assert Release(spark, tmp_path / "quality").read("quality_checks").where("passed").count() == 28
 
 
-def test_a_rerun_replaces_the_dashboard_files(spark, extracts, tmp_path):
+def test_a_source_that_was_corrected_after_a_failed_gate_is_cleaned_and_checked_again(spark, extracts, tmp_path):
+    folder = extracts(fact_prescriptions=[{"revenue": 1}])
+    assert statuses(rebuild_job.rebuild(spark, folder, tmp_path), 1) == ["done", "failed", "skipped"]
+    write_rows(folder / "fact_prescriptions.parquet" / "part-000.parquet", PRESCRIPTIONS, [{"revenue": 999}])
+    assert statuses(rebuild_job.rebuild(spark, folder, tmp_path, waive_gate=True), 1) == ["done", "waived", "done"]
+    assert Star.open(spark, tmp_path / "warehouse").prescriptions().first().revenue == 999
+
+
+def test_a_run_is_known_by_its_source_and_settings_and_not_by_the_day(spark, extracts):
+    folder = extracts(fact_prescriptions=[{}])
+    first = Star.open(spark, folder).fingerprint()
+    assert Star.open(spark, folder).fingerprint() == first
+    seen = {first, Star.open(spark, folder, Settings(expected_doctors=1)).fingerprint()}
+    deliver(folder, PRESCRIPTIONS, [{}])
+    seen.add(Star.open(spark, folder).fingerprint())
+    write_rows(folder / "dim_doctor.parquet", DOCTOR, [{"territory_id": 2}])
+    assert len(seen | {Star.open(spark, folder).fingerprint()}) == 4
+
+
+def test_a_run_that_starts_strikes_out_the_stages_of_the_one_before(spark, tmp_path):
+    rebuild_job.RunLog(spark, tmp_path, "old").record("clean", "done", 5)
+    assert rebuild_job.RunLog(spark, tmp_path, "old").earlier_count("clean") == 5
+    rebuild_job.RunLog(spark, tmp_path, "new")
+    assert rebuild_job.RunLog(spark, tmp_path, "old").earlier_count("clean") is None
+
+
+def test_a_load_that_loses_a_row_is_not_published(spark, extracts, tmp_path, monkeypatch):
+    monkeypatch.setattr("rxbeat.jobs.warehouse.with_defaults", lambda rows, _: rows.limit(1))
+    with pytest.raises(RuntimeError, match="does not add up"):
+        warehouse_load(spark, extracts(), tmp_path)
+    assert not Release(spark, tmp_path).tables
+
+
+def plain_csv(folder: Path) -> list[dict[str, str]]:
+    """What a reader finds that knows nothing of Spark or of releases."""
+    texts = (file.read_bytes().decode() for file in folder.rglob("*.csv"))
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
+def test_a_rerun_replaces_the_extracts_and_the_register_at_their_fixed_paths(spark, extracts, tmp_path):
     for revenue in (1e7, 3e7):
-        dashboard_extracts(spark, extracts(fact_prescriptions=[{"revenue": revenue}]), tmp_path)
-    (file,) = Path(*Release(spark, tmp_path).paths("region_summary")).glob("*.csv")
-    assert file.read_text().splitlines() == [
-        "region_id,region_name,zone_name,revenue,revenue_cr",
-        "1,region_name,North,30000000.00,3.0",
-    ]
+        folder = extracts(fact_prescriptions=[{"revenue": revenue}])
+        dashboard_extracts(spark, folder, tmp_path)
+        opportunity_register(spark, folder, tmp_path)
+    (region,) = plain_csv(tmp_path / "region_summary")
+    assert list(region.values()) == ["1", "region_name", "North", "30000000.00", "3.0"]
+    for name in ("kpis", "opportunity_register"):
+        assert len(plain_csv(tmp_path / name)) == spark.read.csv(str(tmp_path / name), header=True).count() == 3
+
+
+def test_the_refresh_replaces_all_files_with_what_the_single_jobs_give(spark, awkward, healthy, tmp_path, monkeypatch):
+    dashboard_refresh(spark, healthy, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="nothing is published"):
+        patch.setattr("rxbeat.sources.store.write_csv", lambda frame, folder: write_csv(frame.limit(2), folder))
+        dashboard_refresh(spark, awkward, tmp_path)
+    assert len(plain_csv(tmp_path / "dim_doctor")) == 16
+
+    totals = rows_by(dashboard_refresh(spark, awkward, tmp_path), "table_name", "row_count", "control_total")
+    assert {name: len(plain_csv(tmp_path / name)) for name in totals} == {name: totals[name][0] for name in totals}
+    sales = defined(awkward, "clean_prescriptions")["revenue"].to_pylist()
+    assert (len(totals), totals["fact_prescriptions"], totals["kpis"]) == (23, (len(sales), sum(sales)), (3, None))
+    names = {row["doctor_name"] for row in plain_csv(tmp_path / "dim_doctor")}
+    assert names == {row["doctor_name"] or "" for row in awkward_rows()["dim_doctor"]}
+    definitions = {"doctor_opportunity_score": "opportunity_score", "doctor_call_plan": "call_plan"}
+    definitions |= {"fact_prescriptions": "clean_prescriptions"}
+    for name in (*definitions, "doctor_segments", "hospital_segments", "territory_plan", "opportunity_register"):
+        assert_same_rows(Release(spark, tmp_path).read(name), defined(awkward, definitions.get(name, name)))
 
 
 def test_the_diagnostic_publishes_the_table_of_every_figure(spark, awkward, tmp_path):
@@ -188,10 +254,31 @@ def test_a_month_that_keeps_arriving_is_loaded_again_without_doubles(spark, extr
     assert Release(spark, tmp_path).read("quarantine").count() == 2
 
 
-def test_archiving_files_that_were_loaded_leaves_the_log_alone(spark, extracts, tmp_path):
-    rows = [{"doctor_id": doctor} for doctor in (1, 2, 3)]
-    log = incremental_fact_load(spark, extracts(fact_prescriptions=rows), tmp_path)
-    assert_same_rows(incremental_fact_load(spark, extracts(fact_prescriptions=rows[:1]), tmp_path), log)
+@pytest.mark.parametrize("later_rows", [2, 3, 4])
+def test_new_files_are_loaded_whole_after_the_loaded_ones_were_archived(spark, extracts, tmp_path, later_rows):
+    folder = extracts(fact_prescriptions=[{"doctor_id": 1}, {"doctor_id": 2}, {"revenue": -1}])
+    feed, target = folder / "fact_prescriptions.parquet", tmp_path / "fact"
+    log = incremental_fact_load(spark, folder, target).collect()
+    (feed / "part-000.parquet").rename(tmp_path / "archived.parquet")
+    assert incremental_fact_load(spark, folder, target).collect() == log == [(202607, 3, 1, 0, 2, 1, 2)]
+
+    # The new file takes the archived one's name, and its first row repeats a stored grain.
+    deliver(folder, PRESCRIPTIONS, [{"rx_id": 10 + n, "doctor_id": 2 + n} for n in range(later_rows)])
+    stored = later_rows + 1
+    assert incremental_fact_load(spark, folder, target).collect() == [(202607, 3 + later_rows, 1, 1, stored, 1, stored)]
+    loaded = Release(spark, target)
+    assert sorted(row.doctor_id for row in loaded.read(PRESCRIPTIONS.name).collect()) == list(range(1, stored + 1))
+    assert loaded.read("quarantine").count() == 1
+
+
+def test_no_other_job_writes_to_the_target_of_an_incremental_load(spark, extracts, tmp_path):
+    folder = extracts(fact_prescriptions=[{"doctor_id": doctor} for doctor in (1, 2, 3)])
+    incremental_fact_load(spark, folder, tmp_path)
+    files = set(tmp_path.rglob("*"))
+    for job in (restatement_upsert, clean_all_tables):
+        with pytest.raises(ValueError, match="needs its own target"):
+            job(spark, folder, tmp_path)
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_any_fact_loads_incrementally_into_a_target_of_its_own(spark, extracts, tmp_path):

@@ -1,15 +1,16 @@
-"""Territory balancing by its laws, recommendations by their totals, and an appraisal worked by hand."""
+"""Territory balancing by its laws, recommendations by their totals, and appraisals worked by hand."""
 
 from __future__ import annotations
 
 import random
+from unittest.mock import ANY
 
 import pandas as pd
 import pytest
 
-from rxbeat import Settings
+from rxbeat import Release, Settings, Star
 from rxbeat.plans.balancing import balance, territory_balancing
-from rxbeat.plans.finance import appraise
+from rxbeat.plans.finance import appraise, deployment_business_case, financial_model
 from rxbeat.plans.recommendations import field_recommendations
 from tests.compare import rows_by, table_of
 from tests.factory import frame_of
@@ -93,8 +94,51 @@ def test_recommendations_cover_everything_once_and_add_up_to_the_levers(spark, s
 
 def test_a_rep_pays_back_once_the_ramped_up_margin_has_covered_the_cost(spark):
     # The rep costs 100 a month and money halves in value each month. At 120 a month the flows are -40, 20, 20, 20.
-    settings = Settings(annual_rep_cost=1200, annual_discount_rate=2**12 - 1, ramp_up_months=2, appraisal_months=4)
-    cases = appraise(frame_of(spark, {"annual_margin": "double"}, [(1440.0,), (0.0,)]), settings)
+    columns = dict.fromkeys(["annual_margin", "annual_rep_cost", "hiring_cost", "discount_rate"], "double")
+    rows = [(1440, 1200, 0, 2**12 - 1), (0, 1200, 0, 2**12 - 1), (2400, 1200, 150, 0), (1, 1200, None, 0)]
+    cases = appraise(frame_of(spark, columns, rows), Settings(ramp_up_months=2, appraisal_months=4))
     found = rows_by(cases, "annual_margin", "npv", "roi", "payback_month")
     assert found[1440] == pytest.approx((-40 / 2 + 20 / 4 + 20 / 8 + 20 / 16, 1.05, 3))
     assert found[0] == (pytest.approx(-93.75), 0, None)
+    assert found[2400] == pytest.approx((150, 700 / 550, 3))
+    assert found[1] == (None, None, None)
+
+
+def overlapping_pools() -> dict[str, list[dict]]:
+    """Doctor 1 has 2 crore of white space and all 3 crore of the recapture; doctor 4 has 4 crore of white space.
+
+    The North's share is 20% of 2,000 units against 50% elsewhere, so 300 units at 1 lakh can be won back.
+    """
+    sold = {1: 400, 2: 800, 3: 800}
+    return {
+        "dim_region": [{"zone_name": "North"}, {"zone_name": "South"}],
+        "dim_product": [{"unit_price": 100_000, "cost_per_unit": 40_000}],
+        "dim_territory": [{"rep_id": None}, {"region_id": 2}, {"rep_id": 99}],
+        "dim_doctor": [{"territory_id": territory} for territory in (1, 2, 2, 2)],
+        "fact_prescriptions": [{"doctor_id": n, "units_prescribed": sold[n], "revenue": sold[n] * 1e5} for n in sold],
+        "fact_competitor_rx": [{"doctor_id": doctor, "competitor_units": 1600} for doctor in (1, 2)],
+        "plan_scenario": [{"scenario_name": "base", "capture_rate": 0.5, "discount_rate": 0}, {"capture_rate": -1}],
+        "plan_rep_cost": [{"annual_rep_cost": 6e6, "hiring_cost": 2e6}, {"annual_rep_cost": 1e9}],
+    }
+
+
+def test_the_financial_model_counts_overlapping_pools_once(spark, extracts, tmp_path):
+    model = financial_model(spark, extracts(**overlapping_pools()), tmp_path)
+    found = rows_by(model, "sensitivity", *model.columns[2:])
+    # 7 crore at a margin of 60%, half of it won, for (1 + 2 + ... + 12) / 144 + 2 years.
+    margin = 7 * 0.6 * 0.5 * (78 / 144 + 2)
+    assert found["none"] == pytest.approx((7, 4.2, 1, margin, 2, margin - 2, margin / 2, 9))
+    assert found["capture_down"][3:5] == pytest.approx((0.8 * margin, 2))
+    assert found["cost_up"][3:5] == pytest.approx((margin, 2.4))
+    published = Release(spark, tmp_path)
+    assert published.read("margin_bridge").first() == pytest.approx((6, 3, 2, 7, 0.6, 0, 4.2))
+    assert published.read("cash_flows").count() == 5 * 37
+    assert published.read("financial_scenarios").first().scenario_name == "base"
+
+
+def test_the_settings_stand_in_for_planning_inputs_that_are_not_given(spark, extracts):
+    folder = extracts(**overlapping_pools())
+    bare = Star(spark, Star.open(spark, folder).raw, settings=Settings(annual_rep_cost=5e6))
+    by_default = rows_by(deployment_business_case(spark, bare), "scenario_name", "annual_margin", "total_cost")
+    assert by_default == {"conservative": (3e6, pytest.approx(15e6)), "base": (6e6, ANY), "aggressive": (9e6, ANY)}
+    assert rows_by(deployment_business_case(spark, bare, folder), "scenario_name", "total_cost") == {"base": 2e7}

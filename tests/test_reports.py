@@ -6,10 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from rxbeat import Settings, Star
-from rxbeat.analytics import brands, cubes, kpi, marketing, reps, targeting, trends
+from rxbeat import Release, Settings, Star
+from rxbeat.analytics import brands, coverage, cubes, kpi, market, marketing, reps, slicer, targeting, trends
+from rxbeat.jobs.dashboard import doctor_drillthrough
 from rxbeat.jobs.incentives import rep_incentives
-from rxbeat.plans import calls, opportunity, segments
+from rxbeat.plans import calls, opportunity, scoring, segments
 from rxbeat.quality import signals
 from rxbeat.quality.constraints import constraint_violations
 from rxbeat.quality.structure import structural_checks
@@ -202,3 +203,169 @@ def test_cleaning_mends_repeats_and_negatives_but_not_orphans(spark, extracts):
         "non_negative": 0,
         "fk:fact_prescriptions.doctor_id": 1,
     }
+
+
+@pytest.fixture
+def five_doctors(extracts):
+    """Panels of 100 to 500 at 10, 10, 5, 0 and 2 rupees a patient, so white spaces of 0, 0, 750, 2000 and 2000."""
+    return extracts(
+        dim_product=[{}, {}],
+        dim_territory=[{"urbanicity_tier": "Tier-2", "rep_id": None}, {"urbanicity_tier": "Metro"}],
+        dim_sales_rep=[{"monthly_call_target": 2}],
+        dim_doctor=[{"patient_panel_size": 100 * n, "territory_id": 1 + (n > 2)} for n in range(1, 6)],
+        fact_prescriptions=[
+            *sales(1000, 2000, 1500, 0, 600),
+            {"doctor_id": 5, "product_id": 2, "revenue": 300},
+            {"doctor_id": 5, "product_id": 99, "revenue": 100},
+            {"doctor_id": 1, "revenue": 3000, "month_id": 202506},
+        ],
+        fact_competitor_rx=[{"doctor_id": 2, "competitor_units": 3}, {"doctor_id": 4}],
+        fact_sales_calls=[{"doctor_id": 1, "calls_made": 4}, {"doctor_id": 3, "calls_made": 10}],
+    )
+
+
+def test_the_score_weighs_five_shares_of_doctors_who_lie_lower(spark, five_doctors):
+    assert sorted(scoring.opportunity_score(spark, five_doctors).collect()) == [
+        (1, 0, 0, 0, 0, 0, 0, "P3"),
+        (2, 25, 0, 100, 0, 100, 32.5, "P3"),
+        (3, 50, 50, 75, 50, 0, 48.75, "P3"),
+        (4, 75, 75, 25, 50, 75, 63.75, "P2"),
+        (5, 100, 75, 50, 50, 0, 67.5, "P1"),
+    ]
+
+
+def test_a_vacant_territory_gets_a_rep_and_a_neglected_one_more_calls(spark, five_doctors):
+    # The 10 calls of territory 2 are re-split 3 : 9 : 18, so 9 of them move.
+    assert sorted(calls.territory_plan(spark, five_doctors).collect()) == [
+        (1, 2, 0, 2, 6, 2, 0, True, None, "deploy"),
+        (2, 3, 1, pytest.approx(10 / 3), 30, 9, pytest.approx(4750 / 1e7), False, 30 / 24, "reinforce"),
+    ]
+
+
+def test_the_doctor_page_has_a_row_for_all_brands_and_one_for_each_known(spark, five_doctors, tmp_path):
+    chosen = doctor_drillthrough(spark, five_doctors, tmp_path, region_id=1, segment_name="Hidden Gems", product_id=2)
+    described = ("doctor_name", "specialty", 2, 1, "High", "Low", "Hidden Gems", "Increase", 67.5, "P1")
+    assert chosen.collect() == [(5, 2, *described, 300, 0, 6, 2000)]
+    stored = Release(spark, tmp_path).read("doctor_detail")
+    assert rows_by(stored.where("doctor_id = 5"), "product_id", "ttm_revenue") == {None: 1000, 1: 600, 2: 300}
+    assert stored.count() == 11
+
+
+def test_the_scorecard_ranks_only_active_reps_and_ties_share_a_percentile(spark, extracts):
+    folder = extracts(
+        dim_sales_rep=[{"employment_status": status} for status in ("Active", None, "Active", "Active", "On-Leave")],
+        dim_territory=[{"rep_id": rep} for rep in range(1, 6)],
+        dim_doctor=[{"territory_id": territory} for territory in range(1, 6)],
+        fact_prescriptions=sales(125_000, 400_000, 125_000, 0, 900_000),
+    )
+    figures = ["ttm_rev_lakh", "performance_quartile", "revenue_percentile"]
+    found = rows_by(reps.rep_scorecard(spark, folder), "rep_id", *figures)
+    assert found == {2: (4.0, 1, 100), 1: (1.3, 2, 33), 3: (1.3, 3, 33), 4: (0, 4, 0)}
+
+
+def test_only_a_reps_own_visits_cover_their_doctors(spark, extracts):
+    visits = [(1, 1, 2), (1, 2, 0), (2, 2, 4), (2, 3, 1), (1, 99, 3)]
+    folder = extracts(
+        dim_sales_rep=[{}, {"employment_status": None}, {"employment_status": "Vacant"}],
+        dim_territory=[{}, {"rep_id": 2, "region_id": 99}],
+        dim_doctor=[{}, {}, {"territory_id": 2}],
+        fact_prescriptions=sales(10, 20, 70),
+        fact_sales_calls=[{"rep_id": rep, "doctor_id": doctor, "calls_made": made} for rep, doctor, made in visits],
+    )
+    assert sorted(reps.rep_productivity(spark, folder).drop("rep_name", "region_id").collect()) == [
+        (1, "Active", 2, 1, 50, "red", 5, 30, 0.4, 2),
+        (2, "Active", 1, 1, 100, "green", 5, 70, 0.2, 1),
+        (3, "Vacant", 0, 0, None, "red", 0, 0, None, 3),
+    ]
+
+
+def test_the_watchlist_needs_low_coverage_and_a_large_panel_at_once(spark, extracts):
+    # Of nine territories, 1 and 2 have no call, so the lower quartile of coverage is 100. The median panel is 500.
+    panels = [12_350, 100, 200, 300, 400, 500, 600, 700, 800]
+    folder = extracts(
+        dim_territory=[{}] * 9,
+        dim_doctor=[{"territory_id": n, "patient_panel_size": panel} for n, panel in enumerate(panels, start=1)],
+        fact_sales_calls=[{"doctor_id": doctor} for doctor in range(3, 10)],
+    )
+    (found,) = coverage.coverage_gap(spark, folder).collect()
+    assert found == (1, "region_name", "North", "rep_name", "Active", 1, 0, 12.4, 1)
+
+
+def test_the_ladder_adds_rounded_shares_from_the_worst_return_up(spark, extracts):
+    spent = {"Print": (1e7, 1000), "Radio": (1e7, 1001), "Web": (1e7, 6000), "Free": (0, 5)}
+    folder = extracts(
+        dim_campaign=[{"channel": channel} for channel in spent],
+        fact_marketing_spend=[
+            {"campaign_id": n, "spend": spend, "conversions": won} for n, (spend, won) in enumerate(spent.values(), 1)
+        ],
+    )
+    assert sorted(marketing.roi_ladder(spark, folder).collect()) == [
+        ("Free", 0, None, 0, 99.9),
+        ("Print", 1, 0.5, 33.3, 66.6),
+        ("Radio", 1, 0.5, 33.3, 66.6),
+        ("Web", 1, 3, 33.3, 99.9),
+    ]
+
+
+def test_a_launch_curve_starts_at_launch_and_counts_each_prescriber_once(spark, extracts):
+    rows = [(9, 202603, 50), (1, 202604, 2), (2, 202604, 0), (1, 202606, 3), (2, 202606, 4), (None, 202606, 1)]
+    folder = extracts(
+        dim_product=[{"launch_date": " 2026-04 "}, {"launch_date": "2026-02-30"}],
+        fact_prescriptions=[{"doctor_id": d, "month_id": month, "units_prescribed": units} for d, month, units in rows],
+    )
+    curve = sorted(trends.launch_curve(spark, folder).collect())
+    assert curve == [(1, 202604, 0, 2, 1, 1), (1, 202605, 1, 0, 0, 1), (1, 202606, 2, 8, 2, 2)]
+
+
+def test_share_moves_in_basis_points_and_a_region_pools_its_territories(spark, extracts):
+    folder = extracts(
+        dim_territory=[{}, {}],
+        dim_doctor=[{}, {"territory_id": 2}],
+        fact_prescriptions=[{"units_prescribed": 30}, {"units_prescribed": 10, "month_id": 202506}],
+        fact_competitor_rx=[
+            {"competitor_units": 10},
+            {"competitor_units": 10, "month_id": 202506},
+            {"competitor_units": 80, "doctor_id": 2},
+        ],
+    )
+    moves = market.share_movement(spark, folder)
+    found = rows_by(moves, "territory_id", *moves.columns[3:])
+    assert found == {1: (75, 50, 2500, 0.25), 2: (0, None, None, 1), None: (25, 50, -2500, 0.75)}
+
+
+def test_only_a_first_prescription_in_the_trailing_year_wins_a_prescriber(spark, extracts):
+    rows = [(1, 202506, 5), (1, 202606, 6), (2, 202506, 0), (2, 202606, 4)]
+    folder = extracts(
+        dim_product=[{}, {}],
+        dim_doctor=[{}, {}],
+        fact_prescriptions=[{"doctor_id": d, "month_id": month, "units_prescribed": units} for d, month, units in rows],
+        fact_marketing_spend=[{"spend": 500}, {"spend": 70, "campaign_id": 2, "product_id": 2}],
+    )
+    assert sorted(marketing.acquisition_cost(spark, folder).collect()) == [
+        (1, 1, 500, 10, 2, 1, 50, 250, 500),
+        (2, 1, 70, 0, 0, 0, None, None, None),
+    ]
+
+
+def test_a_selection_in_the_slicer_takes_its_ratios_from_its_own_sums(spark, extracts):
+    rows = [(1, 1, 202506, 4), (1, 1, 202507, 2), (1, 2, 202606, 4), (1, 3, 202606, 10), (2, 1, 202606, 99)]
+    folder = extracts(
+        dim_region=[{}, {"zone_name": "South"}],
+        dim_product=[{}, {}, {}, {"ta_name": "Oncology"}],
+        dim_territory=[{}, {"region_id": 2}],
+        dim_doctor=[{}, {"territory_id": 2}],
+        fact_prescriptions=[
+            {"doctor_id": doctor, "product_id": brand, "month_id": month, "units_prescribed": n, "revenue": 10 * n}
+            for doctor, brand, month, n in rows
+        ],
+        fact_competitor_rx=[{"competitor_units": 8}, {"ta_name": "Oncology", "competitor_units": 500}],
+        fact_marketing_spend=[{"spend": 2000, "month_id": 202601}],
+    )
+    slices = slicer.region_product_slicer(spark, folder, first_month=202606, zones=["North"], product_ids=[1, 2])
+    figures = ["revenue", "margin", "ttm_revenue", "ttm_prescribers", "ttm_roi", "ttm_share_pct", "ttm_yoy_pct"]
+    assert slices.count() == 2 * 3
+    assert rows_by(slices.where("region_id IS NULL"), "product_id", *figures) == {
+        1: (0, 0, 20, 1, 2.5, pytest.approx(100 * 2 / 24), -50),
+        2: (40, 24, 40, 1, None, pytest.approx(100 * 4 / 24), None),
+        None: (40, 24, 60, 1, 2.5, 25, 50),
+    }

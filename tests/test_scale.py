@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
 from pyspark import SparkConf
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from rxbeat import Star, size_shuffles
 from rxbeat.analytics import brands, effort, kpi, market, targeting
-from rxbeat.analytics.activity import ttm_sales_by_doctor
+from rxbeat.jobs.reviews import diagnostic_report
 from rxbeat.jobs.warehouse import warehouse_load
 from rxbeat.operators import history
 from rxbeat.sources.schema import COMPETITOR_RX, PRESCRIPTIONS, SPEND
 from rxbeat.sources.scratch import pin, stage
 from tests.compare import assert_same_rows, defined, plan_of, rows_by
-from tests.factory import frame_of
+from tests.factory import calendar, frame_of
 from tests.faults import lose_executors
 
 
@@ -33,7 +34,7 @@ def test_months_and_columns_are_cut_in_every_scan_of_a_raw_fact(at_scale, awkwar
     assert not scans_of(plan, "received_at")
 
 
-def test_copies_in_a_small_fact_collapse_before_its_only_shuffle(spark, awkward):
+def test_copies_collapse_before_the_only_shuffle_of_cleaning(spark, awkward):
     plan = plan_of(Star.open(spark, awkward).prescriptions())
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
     assert steps == ["Scan", "Filter", "HashAggregate", "Exchange", "HashAggregate", "AdaptiveSparkPlan"]
@@ -43,25 +44,41 @@ def evenly_spread() -> list[dict]:
     return [{"doctor_id": doctor, "product_id": product % 3} for doctor in range(1000) for product in range(4)]
 
 
-def test_a_large_fact_is_cleaned_and_summed_by_doctor_in_one_shuffle(at_scale, extracts):
-    totals = ttm_sales_by_doctor(Star.open(at_scale, extracts(fact_prescriptions=evenly_spread())))
-    assert [row.ttm_units for row in totals.collect()] == [3] * 1000
-    executed = plan_of(totals).partition("== Initial Plan ==")[0]
+def test_cleaning_stays_one_scan_and_one_shuffle_with_many_partitions_and_null_doctors(session_with, extracts):
+    session = session_with({"spark.sql.shuffle.partitions": "200"})
+    cleaned = Star.open(session, extracts(fact_prescriptions=evenly_spread() + [{"doctor_id": None}] * 40))
+    cleaned = cleaned.prescriptions()
+    assert len(cleaned.collect()) == 3001
+    executed = plan_of(cleaned).partition("== Initial Plan ==")[0]
     assert (executed.count("Exchange"), executed.count("Scan parquet")) == (1, 1)
 
 
 @pytest.mark.parametrize("hot_doctor", [-1, None])
 @pytest.mark.parametrize("products", [1, 500])
-def test_a_doctor_with_a_third_of_a_large_fact_is_spread_by_grain(at_scale, extracts, hot_doctor, products):
+def test_a_doctor_with_a_third_of_a_fact_is_spread_by_grain(at_scale, extracts, hot_doctor, products):
     crowd = [{"doctor_id": hot_doctor, "product_id": n % products, "revenue": n} for n in range(2000)]
     folder = extracts(fact_prescriptions=evenly_spread() + crowd)
     cleaned = Star.open(at_scale, folder).prescriptions()
     assert_same_rows(cleaned, defined(folder, "clean_prescriptions"))
-    assert "Union" in plan_of(cleaned).partition("== Initial Plan ==")[0]
     tasks = cleaned.select("doctor_id", F.spark_partition_id()).distinct().groupBy("doctor_id").count()
     assert rows_by(tasks, "doctor_id", "count")[hot_doctor] == min(products, 4)
 
 
+def test_priority_lists_are_cut_in_every_task_before_their_shuffle(at_scale, awkward):
+    assert re.search(r"rank\(.*\), 20, Partial", plan_of(targeting.top_doctors(at_scale, awkward)))
+
+
+def test_the_diagnostic_stores_no_copy_of_the_prescriptions(session_with, extracts, tmp_path):
+    months = [month["month_id"] for month in calendar(forecast=0)]
+    rows = [{"doctor_id": doctor, "month_id": month} for doctor in range(20) for month in months]
+    session = session_with({})
+    with patch("rxbeat.sources.scratch.new_folder", lambda _, label: f"{tmp_path}/{label}-{uuid4().hex}"):
+        diagnostic_report(session, extracts(fact_prescriptions=rows), tmp_path / "report")
+    stored = [session.read.parquet(str(folder)).count() for folder in tmp_path.glob("staged-*")]
+    # Three periods for each doctor, and each month for the one placed doctor's zone and for no zone.
+    assert max(stored) == 20 * 3 + 2 * len(months)
+
+
 def test_the_warehouse_is_pruned_by_month_and_not_cleaned_again(spark, extracts, tmp_path):
     session = spark.newSession()
     warehouse_load(session, extracts(fact_prescriptions=[{}, {"month_id": 202307}]), tmp_path)
