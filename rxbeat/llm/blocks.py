@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxbeat.llm.corpus import other_columns
+from rxbeat.operators.combine import columns_named
 
 Columns = Mapping[str, Any]
 
@@ -46,8 +47,7 @@ def with_computed(
         return pa.concat_arrays([pa.record_batch(part, schema=arrow_schema).to_struct_array() for part in parts])
 
     # Behind a generator, a later filter on the new columns cannot make Spark evaluate them a second time.
-    kept = [F.col(f"`{name.replace('`', '``')}`") for name in other_columns(rows, schema.names)]
-    return rows.select(*kept, F.inline(F.array(by_block(*inputs))))
+    return rows.select(*columns_named(other_columns(rows, schema.names)), F.inline(F.array(by_block(*inputs))))
 
 
 def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str) -> DataFrame:

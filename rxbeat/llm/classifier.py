@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from rxbeat.llm.arrays import as_lists, hash_ngrams, hash_strings, opens_run, scramble, sorted_distinct, split_words
 from rxbeat.llm.blocks import Columns, with_computed
-from rxbeat.llm.corpus import broadcast_if_few, packed, text_or_empty
+from rxbeat.llm.corpus import packed, text_or_empty
 from rxbeat.llm.counting import Counts, for_each_shard, text_runs
+from rxbeat.operators.combine import broadcast_if_few
 from rxbeat.operators.ranking import short_list
 from rxbeat.session import shuffle_partitions
 from rxbeat.sources.scratch import stage

@@ -12,8 +12,6 @@ from rxbeat.sources.folders import Location
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 LAST_ID = 2**63 - 1
-# About 100 MB as a hash table, for rows of a few numbers.
-MAX_BROADCAST_ROWS = 2**20
 
 
 def read_table(spark: SparkSession, folder: Location, name: str) -> DataFrame:
@@ -66,8 +64,3 @@ def attach(
 def packed(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with each whole ``row`` beside them, where no added column can replace a part."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
-
-
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count a frame of narrow rows and have it broadcast if they are few, which spares the texts a shuffle."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

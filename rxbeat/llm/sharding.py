@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxbeat.llm.corpus import MAX_BROADCAST_ROWS, attach, text_or_empty
-from rxbeat.operators.combine import stack
+from rxbeat.llm.corpus import attach, text_or_empty
+from rxbeat.operators.combine import MAX_BROADCAST_ROWS, stack
 from rxbeat.sources.folders import Location
 from rxbeat.sources.scratch import stage
 from rxbeat.sources.store import Draft, Release
