@@ -16,6 +16,7 @@ BOXES = {"html", "body", "main", "article", "section", "div", "center", "address
 BLOCKS = PROSE | TABLE_PARTS | FURNITURE | BOXES | {"br", "hr"}
 UNSEEN = {"title", "script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "audio", "video"}
 CONTROLS = {"button", "select", "datalist", "textarea", "label"}
+PHRASES = {"a", "span", "small", "ins"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # An element whose end tag may be left out ends where one of these starts.
 ENDED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "a": {"a"}}
@@ -31,6 +32,7 @@ FURNITURE_WORDS = {
     *("newsletter", "subscribe", "signup", "login", "search"),
     *("comment", "comments", "reply", "replies", "respond", "discussion"),
 }
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -67,13 +69,16 @@ class Line:
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element, start: int) -> Element:
     classes, name, role = (attributes.get(key) or "" for key in ("class", "id", "role"))
-    named = FURNITURE_WORDS.intersection(map(str.lower, NAME_PARTS.findall(f"{classes} {name} {role}")))
-    named |= FURNITURE.intersection([tag])
-    is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
+    words = set(map(str.lower, NAME_PARTS.findall(f"{classes} {name} {role}")))
+    named = words & FURNITURE_WORDS | FURNITURE & {tag}
     # The header of an article holds its title; only that of the page is furniture.
-    furniture = bool(named - {"header"} if parent.article else named) and not is_main and tag not in ("html", "body")
+    if parent.article or words & ARTICLE_WORDS:
+        named.discard("header")
+    is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
+    furniture = bool(named) and not is_main and tag not in ("html", "body")
     hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "")
-    unseen = parent.unseen or tag in UNSEEN or tag in CONTROLS or bool(hidden)
+    within_line = furniture and tag in PHRASES and parent.block.tag != "pre"
+    unseen = parent.unseen or tag in UNSEEN or tag in CONTROLS or bool(hidden) or within_line
     element = Element(tag, classes, parent, start, start, furniture, unseen, parent.in_link or "href" in attributes)
     element.article = element if is_main or tag == "article" or role == "article" else parent.article
     element.block = element if tag in BLOCKS else parent.block

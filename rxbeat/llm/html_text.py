@@ -21,10 +21,12 @@ from rxbeat.llm.html_lines import HEADINGS, PROSE, TABLE_PARTS, Element, Line, r
 
 # The standard deviation of the smoothing, in lines.
 SIGMA = 1.0
-# A region weighs this many times more if the page marks it as an article, and again if it follows the headline.
+# Text weighs this many times more for each of: lying in an article, sharing the headline's box, and coming next.
 MARKUP_BONUS = 4
-# A line with a greater share of its text in links is a menu entry, unless it stands alone among content.
+# A line with a greater share of its text in links is a menu entry, unless it is a paragraph or stands alone.
 LINK_SHARE = 0.6
+# The headline, lead and byline of an article may stand in a box of their own before it.
+HEAD_LINES = 3
 
 
 def smooth(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -60,7 +62,9 @@ def _outside_furniture(lines: list[Line], elements: list[Element], plain: np.nda
         if element.furniture and start < stop:
             share = (before[stop] - before[start]) / max(before[-1], 1)
             leads = headlines[stop] > headlines[start] or element.tag == "form" and share == 1
-            if not (leads and share > 0.5 and stop - start > 1 or main and start <= main.start and main.stop < stop):
+            holds_most = (share > 0.5 or element.tag == "article") and stop - start > 1
+            holds_main = main and start <= main.start and main.stop <= stop and not element.article
+            if not (leads and holds_most and element.tag != "header" or holds_main):
                 depth[start] += 1
                 depth[stop] -= 1
     return np.cumsum(depth[:-1]) == 0
@@ -75,13 +79,16 @@ def _heaviest_region(lines: list[Line], weights: dict[int, int], headline: int |
             return box.article, None
         return (box.parent, box.tag, box.classes) if box.classes or box.tag == "section" else (box, None)
 
+    body = [] if headline is None else [n for n in weights if n > headline and lines[n].block.tag not in HEADINGS]
+    # A box with no more than a lead paragraph under the headline is the article's head, not the article.
+    head = [n for n in body if n < lines[headline].block.box.stop]
+    body = body[1:] if len(head) == 1 and not lines[headline].block.article else body
     totals: Counter[tuple] = Counter()
     for number, weight in weights.items():
-        totals[region(number)] += weight * (MARKUP_BONUS if lines[number].block.article else 1)
-    if headline is not None:
-        body = [number for number in weights if number > headline and lines[number].block.tag not in HEADINGS]
-        for number in body[:1]:
-            totals[region(number)] *= MARKUP_BONUS
+        beside_headline = len(head) > 1 and headline <= number <= head[-1]
+        comes_next = bool(body) and region(number) == region(body[0])
+        signs = bool(lines[number].block.article) + beside_headline + comes_next
+        totals[region(number)] += weight * MARKUP_BONUS**signs
     best = max(totals, key=totals.get)
     own = [number for number in weights if region(number) == best]
     holder = best[0] if best[1] is None else lines[own[0]].block.box
@@ -100,7 +107,7 @@ def _widened(lines: list[Line], holder: Element, region: list[int], usable: np.n
         return beside or block.box is holder and block.tag in PROSE
 
     inside = [number for number in range(holder.start, holder.stop) if usable[number] and belongs(number)]
-    first, last = min(region[0], *inside[:1], region[0]), max(region[-1], *inside[-1:], region[-1])
+    first, last = min(region + inside), max(region + inside)
     return range(headline if headline is not None and holder.start <= headline < first else first, last + 1)
 
 
@@ -118,19 +125,23 @@ def main_text(html: str) -> str:
     # On a log scale, one huge paragraph cannot lift the threshold above the ordinary ones.
     density = smooth(np.log1p(np.where(allowed, plain / np.maximum(tags, 1), 0)))
     dense = upper_cluster(np.where(usable, density, 0))
-    weights = {int(number): int(plain[number]) for number in np.flatnonzero(dense)}
     headlines = [number for number, line in enumerate(lines) if line.block.tag == "h1" and usable[number]]
+    # However sparse a short article is beside long comments, the paragraphs of the headline's box take part.
+    home = lines[headlines[0]].block.box if headlines else None
+    dense |= usable & [line.block.box is home and line.block.tag == "p" for line in lines]
+    weights = {int(number): int(plain[number]) for number in np.flatnonzero(dense)}
     holder, region = _heaviest_region(lines, weights, headlines[0] if headlines else None)
     headline = max((number for number in headlines if number <= region[0]), default=None)
     article = _widened(lines, holder, region, usable, headline)
 
-    def stands_alone(number: int) -> bool:
-        alone = is_links[max(number - 1, article.start) : min(number + 2, article.stop)].sum() == 1
-        return alone and allowed[number] and lines[number].block.tag in PROSE
+    def is_citation(number: int) -> bool:
+        tag, alone = lines[number].block.tag, is_links[max(number - 1, article.start) : number + 2].sum() == 1
+        return allowed[number] and (tag == "p" or tag in HEADINGS or alone and tag in PROSE | TABLE_PARTS)
 
-    kept = [number for number in article if usable[number] or stands_alone(number)]
-    if headline is not None and headline < article.start and usable[headline : article.start].all():
-        kept = [*range(headline, article.start), *kept]
+    kept = [number for number in article if usable[number] or is_citation(number)]
+    untitled = headline is not None and lines[kept[0]].block.tag not in HEADINGS
+    if untitled and 0 < article.start - headline <= HEAD_LINES:
+        kept = [number for number in range(headline, article.start) if usable[number]] + kept
     return "\n".join(lines[number].text for number in kept)
 
 

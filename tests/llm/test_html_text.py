@@ -29,12 +29,14 @@ LAYOUTS = {
     "in a form": "<form><div>{menu}</div><div>{title}{body}</div><label>Name</label><input></form>",
     "flat": "{menu}{title}{body}<div>{note}</div>",
     "main": "<div>{note}</div><main>{title}{body}{menu}<form><p>{note}</form><div>{comments}</div></main>",
+    "head box": "<div>{menu}</div><div class=post-header>{title}</div><div class=text>{body}</div><div>{note}</div>",
+    "tagged": "<article class='post has-comments'>{title}{start}<span class=ad>{note}</span>{end}</article>{comments}",
     "teasers": "<article><p>{note}</article><article>{title}{body}</article><article><p>{long}</article>",
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-@pytest.mark.parametrize("lengths", [(8, 1, 5, 0, 12, 0), (3, 2), (0, 200, 1, 1, 0, 0, 0, 2)])
+@pytest.mark.parametrize("lengths", [(8, 1, 5, 0, 12, 0), (3, 2), (9,), (0, 200, 1, 1, 0, 0, 0, 2)])
 def test_the_whole_article_and_nothing_else(layout, lengths):
     writer = Writer(len(lengths))
     title, paragraphs = writer.sentence(5), [writer.prose(length) or "Yes." for length in lengths]
@@ -54,6 +56,20 @@ def test_the_whole_article_and_nothing_else(layout, lengths):
     assert main_text(page).split("\n") == [title, *paragraphs]
 
 
+def test_a_very_short_article_is_not_lost_among_long_nameless_comments():
+    comments = "".join(f"<div><p>{Writer(n).prose(4)}</div>" for n in range(6))
+    page = f"<div><h1>Closed today</h1><p>The shop is closed.<p>Back on Monday.</div><div>{comments}</div>"
+    assert main_text(page) == "Closed today\nThe shop is closed.\nBack on Monday."
+
+
+def test_a_lead_in_the_headlines_box_stays_with_the_body_and_the_name_of_the_site_does_not():
+    lead, *body = (Writer(n).prose(4) for n in range(4))
+    text = "<div><p>" + "<p>".join(body) + "</div>"
+    assert main_text(f"<div><h1>Title</h1><p>{lead}</div>{text}").split("\n") == ["Title", lead, *body]
+    titled = text.replace("<p>", "<h2>Title</h2><p>", 1)
+    assert main_text(f"<div><h1>Site</h1></div>{titled}").split("\n") == ["Title", *body]
+
+
 def test_blocks_references_and_white_space():
     page = """<article><h1>Caf&eacute; &amp; bar</h1><p>One <b>bo</b>ld,\n\t <a href=x>linked</a> word &#8364;5 &lt;b&gt;
         <p hidden>unseen<p>Two<br>lines<!-- no --><script>no()</script><ul><li>first<li>second</ul>
