@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rxbeat.analytics import kpi
 from rxbeat.functions.arithmetic import sums
-from rxbeat.jobs.processing import row_counts
 from rxbeat.operators.cleaning import with_defaults
 from rxbeat.operators.combine import stack
 from rxbeat.operators.profiling import count_rows
