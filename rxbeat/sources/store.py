@@ -65,7 +65,9 @@ class Release:
             return no_rows(self.spark, schema)
         if entry["format"] == "csv":
             return read_csv(self.spark, paths, schema)
-        base = self.folder.path(entry["folders"][0].partition("/version=")[0])
+        # Spark takes the folder names below the base for columns, so the base lies no higher than it must.
+        table, _, version = entry["folders"][0].partition("/version=")
+        base = paths[0] if len(paths) == 1 and "/" not in version else self.folder.path(table)
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
         return rows.select(columns_named(schema.names))
 
