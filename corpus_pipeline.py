@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rxbeat import build_session, size_shuffles
 from rxbeat.llm import bpe
 from rxbeat.llm.classifier import keep_accepted
-from rxbeat.llm.corpus import read_table
+from rxbeat.llm.corpus import read_table, text_or_empty
 from rxbeat.llm.minhash import drop_near_duplicates
 from rxbeat.llm.queries import MIN_QUALITY_SCORE, quality_classifier, weighted_mix
 from rxbeat.llm.substrings import drop_repeated_spans
@@ -45,15 +45,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document of the mix as token ids, and whether they decode to its text."""
-    ranks = bpe.read_ranks()
-    digest = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")
-    return bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text", digest), ranks), ranks).select(
+    return bpe.round_trip(docs, bpe.read_ranks()).select(
         "doc_id",
         "lang",
         "source",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "token_ids",
-        (F.xxhash64("decoded") == F.col("digest")).alias("lossless"),
+        (F.col("decoded") == text_or_empty().cast("binary")).alias("lossless"),
     )
 
 

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-# The increment and the two multipliers of the SplitMix64 generator.
+# The increment, shifts and multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
-MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+MIXERS = (30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB))
 
 
 class Words(NamedTuple):
@@ -46,10 +46,13 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash 64-bit numbers one to one."""
-    values = values.astype(np.uint64) + GOLDEN_GAMMA
-    values = (values ^ (values >> 30)) * MIXERS[0]
-    values = (values ^ (values >> 27)) * MIXERS[1]
-    return values ^ (values >> 31)
+    values = values.astype(np.uint64)
+    values += GOLDEN_GAMMA
+    for shift, multiplier in MIXERS:
+        values ^= values >> shift
+        values *= multiplier
+    values ^= values >> 31
+    return values
 
 
 def hash_ngrams(tokens: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,14 @@ Columns = Mapping[str, Any]
 
 # Work on words takes about twenty times the memory of their text.
 BLOCK_BYTES = 2 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 2**20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """A worker holds a whole batch and its result, so unless the session says otherwise they are kept small."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def block_slices(values: pa.Array, limit: int) -> list[slice]:
@@ -31,13 +39,14 @@ def block_slices(values: pa.Array, limit: int) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *np.flatnonzero(np.diff(block)) + 1, len(values)])]
 
 
-def with_computed(
-    rows: DataFrame, compute: Callable[..., Columns], ddl: str, *inputs: Column, block_size: int = BLOCK_BYTES
-) -> DataFrame:
-    """Add the columns ``ddl``, which ``compute`` derives row by row from one Arrow array per input.
+def computed(
+    spark: SparkSession, compute: Callable[..., Columns], ddl: str, *inputs: Column, block_size: int = BLOCK_BYTES
+) -> Column:
+    """A struct of the fields ``ddl``, which ``compute`` derives row by row from one Arrow array per input.
 
-    Blocks are measured by the first input. The other columns of ``rows`` never leave the JVM.
+    Blocks are measured by the first input. Several such columns of one frame share a Python worker.
     """
+    _limit_batches(spark)
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
@@ -46,12 +55,21 @@ def with_computed(
         parts = (compute(*(column[part] for column in columns)) for part in block_slices(columns[0], block_size))
         return pa.concat_arrays([pa.record_batch(part, schema=arrow_schema).to_struct_array() for part in parts])
 
+    return by_block(*inputs)
+
+
+def with_computed(
+    rows: DataFrame, compute: Callable[..., Columns], ddl: str, *inputs: Column, block_size: int = BLOCK_BYTES
+) -> DataFrame:
+    """Add the fields of ``computed`` as columns. The other columns of ``rows`` never leave the JVM."""
+    fields = computed(rows.sparkSession, compute, ddl, *inputs, block_size=block_size)
     # Behind a generator, a later filter on the new columns cannot make Spark evaluate them a second time.
-    return rows.select(*columns_named(other_columns(rows, schema.names)), F.inline(F.array(by_block(*inputs))))
+    return rows.select(*columns_named(other_columns(rows, StructType.fromDDL(ddl).names)), F.inline(F.array(fields)))
 
 
 def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str) -> DataFrame:
     """``mapInArrow`` for a task that yields its columns by name, as arrays or lists."""
+    _limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 

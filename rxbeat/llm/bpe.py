@@ -151,6 +151,22 @@ def encode_block(texts: Sequence[str], merges: Merges, pattern: str = SPLIT_PATT
     return pa.ListArray.from_arrays(by_word.offsets.take(ends), by_word.values)
 
 
+def token_table(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The bytes of each id, and a null behind the last."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def decode_block(lists: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The bytes of each list of ids; null if it is null or holds an id that the table lacks."""
+    unknown, parts = len(table) - 1, []
+    for part in block_slices(lists, DECODE_TOKENS):
+        ids = lists[part].flatten().fill_null(unknown).to_numpy()
+        tokens = table.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        parts.append(pc.binary_join(as_lists(tokens, lists[part].value_lengths().fill_null(0).to_numpy()), b""))
+    return pc.if_else(lists.is_valid(), pa.concat_arrays(parts), None)
+
+
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, to every row.
 
@@ -170,15 +186,22 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     They are bytes because a slice of ids may end within a character. They are null if the list is
     null or holds a null or unknown id.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    table = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    shared = encoded.sparkSession.sparkContext.broadcast(token_table(ranks))
 
     def compute(lists: pa.Array) -> Columns:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        joined = pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
-        return {"decoded": pc.if_else(lists.is_valid(), joined, None)}
+        return {"decoded": decode_block(lists, shared.value)}
+
+    return with_computed(encoded, compute, "decoded binary", F.col("token_ids"))
+
+
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, from one Python worker per task where they would take two."""
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(merges_of(ranks)), token_table(ranks)))
+
+    def compute(texts: pa.Array) -> Columns:
+        merges, table = shared.value
+        ids = encode_block(texts.to_pylist(), Merges(*merges), pattern)
+        return {"token_ids": ids, "decoded": decode_block(ids, table)}
 
-    return with_computed(encoded, compute, "decoded binary", F.col("token_ids"), block_size=DECODE_TOKENS)
+    ddl = "token_ids array<int>, decoded binary"
+    return with_computed(docs, compute, ddl, text_or_empty(), block_size=REPLAY_BYTES)

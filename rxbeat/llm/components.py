@@ -9,23 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxbeat.operators.combine import as_rows
+from rxbeat.operators.combine import as_rows, join_null_safe
 from rxbeat.sources.scratch import stage
 
 
-def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
+def _with_lowest(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` of the lower neighbours of one end of each link.
+
+    A plain join would reuse the partitions of the aggregate, and Spark splits a hot key only in a join
+    whose sides are both shuffled for it. The keys of the null-safe one see to that.
+    """
+    lowest = links.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
+    return join_null_safe(links, lowest, [end], "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end to that node's own lowest neighbour."""
-    moved = links.join(_lowest_neighbours(links, "root"), "root", "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
+    return _with_lowest(links, "root").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
-    moved = links.join(_lowest_neighbours(links, "node"), "node")
+    moved = _with_lowest(links, "node")
     higher = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return moved.select(higher.alias("node"), F.col("lowest").alias("root")).distinct()
 

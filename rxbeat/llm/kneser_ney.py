@@ -2,31 +2,35 @@
 
 Spark counts every n-gram of every document. All n-grams of one context meet in one shard, which sums the
 context and passes the distinct suffixes on; their numbers are the continuation counts of the order below.
-The model is a table of hashes and values, kept as sorted arrays. The value of an n-gram is its discounted
-probability, and that of a context is the weight that it leaves to the order below.
 
-While counting, an n-gram is one number: its language and up to three token ids, the last in the lowest bits.
+The model's entries are terms of a log probability. That of a context is the log of the weight that it leaves to
+the order below, and that of an n-gram is the log of the factor by which its own discounted count then raises
+the result. They are kept as sorted arrays of hashes and values, the most frequent first to get a place.
+
+The key of an n-gram is one number: its language and up to three token ids, the last in the lowest bits.
 Shorter n-grams have zeros in front, and a context is an n-gram whose last token is zero.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxbeat.llm.arrays import as_lists, hash_strings, look_up, offsets_of, opens_run, run_start, scramble, split_words
 from rxbeat.llm.blocks import Columns, map_batches
 from rxbeat.llm.corpus import text_or_empty
 from rxbeat.llm.counting import RUNS, Counts, count_keys, for_each_shard, runs_of, text_runs
-from rxbeat.operators.combine import stack
+from rxbeat.operators.combine import as_rows, broadcast_if_few, stack
 from rxbeat.sources.scratch import stage
 
 MAX_ORDER = 3
@@ -43,6 +47,8 @@ SIGN = r"([^\p{L}\p{M}\p{N}])"
 SHARD_TEXT_BYTES = 16 * 2**20
 # The discounts of counts of 1, 2 and more, where a language has too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# An entry of the arrays takes 12 bytes, in each Python worker.
+MAX_ARRAY_ENTRIES = 10_000_000
 COUNTED = "keys array<bigint>, counts array<bigint>, totals array<bigint>, spectrum array<bigint>"
 
 
@@ -55,23 +61,35 @@ class Vocabulary(NamedTuple):
     common: np.ndarray
     rare: np.ndarray
 
+    def log_uniform(self) -> np.ndarray:
+        """Each language's log probability below order 1: even over its common tokens, the rare class and the end."""
+        return -np.log(self.common + 2)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``table`` holds the ``entries`` of all languages and orders, in rows of sorted ``hashes`` and ``values``."""
+    """The entries of all languages and orders, as sorted ``hashes`` of keys with their ``values``.
+
+    Those that the arrays have no room for are the rows of ``overflow``, by ``key`` and ``value``.
+    """
 
     order: int
     vocabulary: Vocabulary
-    table: DataFrame
-    entries: int
+    hashes: np.ndarray
+    values: np.ndarray
+    overflow: DataFrame | None
+
+
+def _suffix_mask(order: int) -> int:
+    return 2**63 - 2**LANGUAGE_SHIFT + 2 ** (order * ID_BITS) - 1
 
 
 def suffix(keys: np.ndarray, order: int) -> np.ndarray:
     """The last ``order`` tokens of n-grams."""
-    return keys & ~np.uint64(2**LANGUAGE_SHIFT - 2 ** (order * ID_BITS))
+    return keys & _suffix_mask(order)
 
 
-def context(keys: np.ndarray) -> np.ndarray:
+def context(keys: np.ndarray | int) -> np.ndarray | int:
     return keys >> ID_BITS << ID_BITS
 
 
@@ -156,8 +174,8 @@ def discounts_for(spectrum: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _entries(counted: DataFrame) -> DataFrame:
-    """The table rows of one order. A context leaves to the order below all that its stored n-grams do not take."""
+def _discounted(counted: DataFrame) -> DataFrame:
+    """Each stored n-gram's ``weight``, and the ``backoff`` of its context: all that the stored ones do not take."""
     cells = counted.select(F.posexplode("spectrum")).groupBy("pos").sum("col").collect()
     discounts = np.array([discounts_for(own) for own in np.reshape([total for _, total in sorted(cells)], (-1, 4))])
 
@@ -165,22 +183,62 @@ def _entries(counted: DataFrame) -> DataFrame:
         for shard in (shard for batch in batches for shard in zip(*batch.columns, strict=True)):
             keys, counts, totals = (column.values.to_numpy() for column in shard)
             weights = (counts - discounts[language(keys), np.minimum(counts, 3) - 1]) / totals
-            starts = np.flatnonzero(opens_run(context(keys)))
-            hashes = scramble(np.concatenate([keys, context(keys[starts])])).view(np.int64)
-            values = np.concatenate([weights, 1 - np.add.reduceat(weights, starts)]).astype(np.float32)
-            order = np.argsort(hashes)
-            yield {"hashes": [hashes[order]], "values": [values[order]], "entries": [len(order)]}
+            opens = opens_run(context(keys))
+            backoff = 1 - np.add.reduceat(weights, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+            yield {"key": keys, "count": counts, "total": totals * opens, "weight": weights, "backoff": backoff}
 
-    ddl = "hashes array<bigint>, values array<float>, entries bigint"
+    # Only the first n-gram of a context carries its total.
+    ddl = "key bigint, count bigint, total bigint, weight double, backoff double"
     return map_batches(counted.select("keys", "counts", "totals"), task, ddl)
 
 
-def train_language_model(docs: DataFrame, order: int = MAX_ORDER, min_count: int = 5) -> LanguageModel:
+def _entries(orders: list[DataFrame], vocabulary: Vocabulary) -> DataFrame:
+    """The ``key``, ``value`` and ``count`` of every entry, from the counts of each order, the lowest first."""
+    key, stored, terms = F.col("key"), [], {}
+
+    def entry(kind: str, own_key: Column, value: Column, count: str) -> dict[str, object]:
+        return {"kind": kind, "key": own_key, "value": value.cast("float"), "count": F.col(count)}
+
+    for order, counted in enumerate(orders, start=1):
+        uniform = F.lit(vocabulary.log_uniform().tolist())[F.shiftright(key, LANGUAGE_SHIFT).cast("int")]
+        # The log of the n-gram's weight over what backing off gives it. The lower orders' terms are taken off in turn.
+        grams = _discounted(counted).withColumn("gain", F.log(F.col("weight") / F.col("backoff")) - uniform)
+        for mask, lower in terms.items():
+            grams = grams.join(broadcast_if_few(lower), key.bitwiseAND(mask) == F.col("part"), "left")
+            grams = grams.withColumn("gain", F.col("gain") - F.coalesce("value", F.lit(0))).drop("part", "value")
+        records = [
+            entry("context", key.bitwiseAND(context(_suffix_mask(order))), F.log("backoff"), "total"),
+            entry("gram", key, F.log1p(F.exp("gain")), "count"),
+        ]
+        stored.append(stage(as_rows(grams, records).where("count > 0")))
+        for kind, mask in (("context", context(_suffix_mask(order))), ("gram", _suffix_mask(order))):
+            terms[mask] = stored[-1].where(F.col("kind") == kind).select(key.alias("part"), "value")
+    return stack(stored).drop("kind")
+
+
+def _as_arrays(entries: DataFrame, max_entries: int) -> tuple[np.ndarray, np.ndarray, DataFrame | None]:
+    """The sorted hashes and values of the most frequent entries, ``max_entries`` at most, and the other entries."""
+    grade = F.floor(8 * F.log2("count"))
+    sizes = sorted(entries.groupBy(grade).count().collect(), reverse=True)
+    fitting = bisect_right(list(accumulate(size for _, size in sizes)), max_entries)
+    fits = grade > sizes[fitting][0] if fitting < len(sizes) else F.lit(True)
+    keys, values = (column.to_numpy() for column in entries.where(fits).select("key", "value").toArrow().columns)
+    hashes = scramble(keys)
+    order = np.argsort(hashes)
+    return hashes[order], values[order], entries.where(~fits).drop("count") if fitting < len(sizes) else None
+
+
+def train_language_model(
+    docs: DataFrame, order: int = MAX_ORDER, min_count: int = 5, max_entries: int = MAX_ARRAY_ENTRIES
+) -> LanguageModel:
     """Count a model for each ``lang``, null included, over every row's whole ``text``.
 
     Tokens that occur once or are rare in their language form one class, whose probability they share evenly.
     Above order 1, n-grams seen fewer than ``min_count`` times count towards their context, the discounts and
     the lower orders, but are not stored; their probability goes to the order below.
+
+    The model grows with the corpus. ``max_entries`` changes no result: it bounds the part that is broadcast,
+    and scoring has to shuffle the n-grams that may lie in the rest.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
@@ -195,11 +253,10 @@ def train_language_model(docs: DataFrame, order: int = MAX_ORDER, min_count: int
     def keys_of(block: pa.RecordBatch) -> np.ndarray:
         return ngrams(block["text"], block["lang"], Vocabulary(*shared.value), order)[0]
 
-    runs, parts = text_runs(texts, keys_of, shards, ID_BITS), []
+    runs, orders = text_runs(texts, keys_of, shards, ID_BITS), []
     for level in range(order, 0, -1):
         finish = partial(_sum_contexts, order=level, min_count=min_count, languages=len(sizes), shards=shards)
         counted = stage(for_each_shard(runs, finish, f"{COUNTED}, lower array<struct<{RUNS}>>"))
         runs = counted.select(F.inline("lower"))
-        parts.append(_entries(counted))
-    table = stage(stack(parts))
-    return LanguageModel(order, vocabulary, table.drop("entries"), table.agg(F.sum("entries")).first()[0] or 0)
+        orders.insert(0, counted)
+    return LanguageModel(order, vocabulary, *_as_arrays(_entries(orders, vocabulary), max_entries))

@@ -1,7 +1,12 @@
-"""Score texts with a Kneser-Ney model: in place if its table is small enough to broadcast, else by joins."""
+"""Score texts with a Kneser-Ney model.
+
+A text's log probability is a sum of the model's entries, so each can be added wherever it is kept: those in
+the sorted arrays where the text lies, and those of the overflow table, if there is one, by a join.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -10,99 +15,73 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxbeat.llm.arrays import look_up, scramble
-from rxbeat.llm.blocks import Columns, map_texts, with_computed
+from rxbeat.llm.arrays import look_up, opens_run, scramble
+from rxbeat.llm.blocks import Columns, computed, map_texts
 from rxbeat.llm.corpus import attach, document_key, named, text_or_empty
 from rxbeat.llm.kneser_ney import RARE, LanguageModel, Vocabulary, context, language, ngrams, suffix
+from rxbeat.operators.combine import stack
 
-# An entry takes 12 bytes, in each Python worker.
-MAX_BROADCAST_ENTRIES = 10_000_000
-
-
-def _hashed(keys: np.ndarray) -> np.ndarray:
-    return scramble(keys).view(np.int64)
-
-
-def _uniform(keys: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """The probability below the lowest order, even over the common tokens, the rare class and the end."""
-    return 1 / (vocabulary.common[language(keys)] + 2)
-
-
-def _spelling(keys: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """The log probability of which rare token it is, for the n-grams that end in one."""
-    return np.where(keys - context(keys) == RARE, -np.log1p(vocabulary.rare)[language(keys)], 0)
-
-
-def _known_ngrams(texts: pa.Array, langs: pa.Array, vocabulary: Vocabulary, order: int) -> tuple[np.ndarray, ...]:
-    keys, rows = ngrams(texts, langs, vocabulary, order)
-    known = language(keys) < len(vocabulary.languages)
-    return keys[known], rows[known]
-
-
-def _sorted_table(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    hashes, values = (column.combine_chunks().flatten().to_numpy() for column in model.table.toArrow().columns)
-    order = np.argsort(hashes)
-    return hashes[order], values[order]
-
-
-def _by_broadcast(docs: DataFrame, model: LanguageModel, vocabulary: Broadcast) -> DataFrame:
-    table, top = docs.sparkSession.sparkContext.broadcast(_sorted_table(model)), model.order
 
-    def probability(keys: np.ndarray, order: int, words: Vocabulary) -> np.ndarray:
-        if order == 0:
-            return _uniform(keys, words)
-        distinct, places = np.unique(suffix(keys, order), return_inverse=True)
-        backoff = look_up(*table.value, _hashed(context(distinct)), 1)
-        return (look_up(*table.value, _hashed(distinct), 0) + backoff * probability(distinct, order - 1, words))[places]
+class _Block:
+    """The n-grams of those texts of a block whose language the model knows."""
 
-    def compute(texts: pa.Array, langs: pa.Array) -> Columns:
-        words = Vocabulary(*vocabulary.value)
-        keys, rows = _known_ngrams(texts, langs, words, top)
-        surprise = -np.bincount(rows, np.log(probability(keys, top, words)) + _spelling(keys, words), len(texts))
-        tokens = np.bincount(rows, minlength=len(texts))
-        return {"perplexity": pa.array(np.exp(surprise / np.maximum(tokens, 1)), mask=tokens == 0)}
+    def __init__(self, texts: pa.Array, langs: pa.Array, model: Broadcast):
+        self.order, vocabulary, self.hashes, self.values = model.value
+        self.vocabulary = Vocabulary(*vocabulary)
+        keys, rows = ngrams(texts, langs, self.vocabulary, self.order)
+        known = language(keys) < len(self.vocabulary.languages)
+        self.keys, self.rows = keys[known], rows[known]
 
-    return with_computed(docs, compute, "perplexity double", text_or_empty(), F.col("lang").cast("string"))
+    def entries(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For the n-grams and the contexts of each order: the distinct keys, their values, and each token's key.
 
+        A value is NaN where the arrays have none.
+        """
+        grams, places = self.keys, np.arange(len(self.keys))
+        for order in range(self.order, 0, -1):
+            grams, shortened = np.unique(suffix(grams, order), return_inverse=True)
+            places, opens = shortened[places], opens_run(context(grams))
+            for keys, own in ((grams, places), (context(grams[opens]), (np.cumsum(opens) - 1)[places])):
+                yield keys, look_up(self.hashes, self.values, scramble(keys), np.nan), own
 
-def _requests(block: pa.RecordBatch, vocabulary: Broadcast, top: int) -> Columns:
-    """A row for each token, with the hashes of the entries that its probability is made of."""
-    words = Vocabulary(*vocabulary.value)
-    keys, rows = _known_ngrams(block["text"], block["lang"], words, top)
-    columns = {name: block[name].to_numpy()[rows] for name in ("doc", "version")}
-    columns |= {"probability": _uniform(keys, words), "spelling": _spelling(keys, words)}
-    for order in range(1, top + 1):
-        gram = suffix(keys, order)
-        columns |= {f"context_{order}": _hashed(context(gram)), f"gram_{order}": _hashed(gram)}
-    return columns
 
+def _sum_in_place(texts: pa.Array, langs: pa.Array, model: Broadcast) -> Columns:
+    block = _Block(texts, langs, model)
+    numbers, is_rare = language(block.keys), block.keys - context(block.keys) == RARE
+    logs = block.vocabulary.log_uniform()[numbers] - is_rare * np.log1p(block.vocabulary.rare)[numbers]
+    for _, values, places in block.entries():
+        logs += np.nan_to_num(values)[places]
+    return {"log": np.bincount(block.rows, logs, len(texts)), "tokens": np.bincount(block.rows, minlength=len(texts))}
 
-def _by_joins(docs: DataFrame, model: LanguageModel, vocabulary: Broadcast) -> DataFrame:
-    """Work out each distinct n-gram once, and join the result to the tokens. Spark splits the frequent ones."""
-    key = document_key() | {"version": F.xxhash64(text_or_empty(), "lang")}
-    texts = docs.select(*named(key), F.col("lang").cast("string"), text_or_empty().alias("text"))
-    steps = [f"{kind}_{order}" for order in range(1, model.order + 1) for kind in ("context", "gram")]
-    ddl = "doc bigint, version bigint, probability double, spelling double, " + ", ".join(f"{s} bigint" for s in steps)
-    tokens = map_texts(texts, partial(_requests, vocabulary=vocabulary, top=model.order), ddl)
-    entries = model.table.select(F.inline(F.arrays_zip("hashes", "values")))
 
-    grams = tokens.drop("doc", "version").distinct().withColumn("gram", F.col(steps[-1]))
-    for step in steps:
-        so_far, value = F.col("probability"), F.col("values").cast("double")
-        updated = F.coalesce(so_far * value if step.startswith("context") else so_far + value, so_far)
-        grams = grams.join(entries.withColumnRenamed("hashes", step), step, "left")
-        grams = grams.withColumn("probability", updated).drop(step, "values")
-    grams = grams.select("gram", (-F.log("probability") - F.col("spelling")).alias("surprise"))
-    scored = tokens.select(*key, F.col(steps[-1]).alias("gram")).join(grams, "gram")
-    return attach(docs, scored.groupBy(*key).agg(F.exp(F.avg("surprise")).alias("perplexity")), key)
+def _unresolved(rows: pa.RecordBatch, model: Broadcast) -> Columns:
+    """A row for each use of a key that the arrays lack. They hold the frequent keys, so none of these is hot."""
+    block, wanted, owners = _Block(rows["text"], rows["lang"], model), [], []
+    for keys, values, places in block.entries():
+        missing = np.isnan(values)[places]
+        wanted.append(keys[places[missing]])
+        owners.append(block.rows[missing])
+    owners = np.concatenate(owners)
+    return {"doc": rows["doc"].take(owners), "version": rows["version"].take(owners), "key": np.concatenate(wanted)}
 
 
-def with_perplexity(docs: DataFrame, model: LanguageModel, max_broadcast: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
+def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the ``perplexity`` of each row's whole ``text`` under the model of its ``lang``.
 
-    It is null for a text without tokens and for a language that the model has not seen. A model of more
-    than ``max_broadcast`` entries gives the same values by joins, which shuffle every token. That costs
-    far more, so for a large corpus consider a higher ``min_count`` or more memory for the workers.
+    It is null for a text without tokens and for a language that the model has not seen.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(model.vocabulary))
-    return (_by_broadcast if model.entries <= max_broadcast else _by_joins)(docs, model, vocabulary)
+    spark, text, lang = docs.sparkSession, text_or_empty(), F.col("lang").cast("string")
+    shared = spark.sparkContext.broadcast((model.order, tuple(model.vocabulary), model.hashes, model.values))
+    sums = computed(spark, partial(_sum_in_place, model=shared), "log double, tokens bigint", text, lang)
+    if model.overflow is None:
+        return docs.withColumn("perplexity", F.exp(-F.try_divide(sums["log"], sums["tokens"])))
+
+    key = document_key() | {"version": F.xxhash64(text, lang)}
+    texts = docs.select(*named(key), lang, text.alias("text"))
+    wanted = map_texts(texts, partial(_unresolved, model=shared), "doc bigint, version bigint, key bigint")
+    parts = [
+        texts.select(*key, sums["log"].alias("log"), sums["tokens"].alias("tokens")),
+        wanted.join(model.overflow, "key").select(*key, F.col("value").cast("double").alias("log")),
+    ]
+    perplexity = F.exp(-F.try_divide(F.sum("log"), F.sum("tokens")))
+    return attach(docs, stack(parts).groupBy(*key).agg(perplexity.alias("perplexity")), key)

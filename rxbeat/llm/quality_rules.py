@@ -14,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxbeat.llm.arrays import Words, opens_run, split_words, utf8_bytes
-from rxbeat.llm.blocks import Columns, with_computed
+from rxbeat.llm.arrays import Words, opens_run, scramble, split_words, utf8_bytes
+from rxbeat.llm.blocks import Columns, computed
 from rxbeat.llm.corpus import text_or_empty
 from rxbeat.llm.kneser_ney import LanguageModel
-from rxbeat.llm.perplexity import MAX_BROADCAST_ENTRIES, with_perplexity
+from rxbeat.llm.perplexity import with_perplexity
 from rxbeat.operators.combine import join_null_safe
 from rxbeat.operators.quantiles import quantiles
 from rxbeat.sources.scratch import stage
@@ -46,7 +46,7 @@ def _repeat_words(words: Words) -> np.ndarray:
     starts = np.flatnonzero(words.rows[:-2] == words.rows[2:])
     head = words.rows[starts] << 32 | words.codes[starts]
     tail = words.codes[starts + 1].astype(np.int64) << 32 | words.codes[starts + 2]
-    order = np.lexsort([tail, head])
+    order = np.argsort(scramble(head).view(np.int64) ^ tail)
     again = ~opens_run(head[order], tail[order])
     covered = np.zeros(len(words.rows), bool)
     covered[starts[order[again | np.roll(again, -1)], None] + np.arange(3)] = True
@@ -77,12 +77,12 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     ``n_dup_lines``, the lines with a word that equal an earlier line; and ``n_repeat_words``, the words
     in windows of three that occur twice or more.
     """
-    return with_computed(docs, _statistics, ", ".join(f"{name} bigint" for name in STATISTICS), text_or_empty())
+    ddl = ", ".join(f"{name} bigint" for name in STATISTICS)
+    counts = computed(docs.sparkSession, _statistics, ddl, text_or_empty())
+    return docs.withColumns({name: counts[name] for name in STATISTICS})
 
 
-def judge_quality(
-    docs: DataFrame, model: LanguageModel, rules: Rules = Rules(), max_broadcast: int = MAX_BROADCAST_ENTRIES
-) -> DataFrame:
+def judge_quality(docs: DataFrame, model: LanguageModel, rules: Rules = Rules()) -> DataFrame:
     """Per row: ``doc_id``, the counts of ``with_statistics``, ``base_failed`` and ``kept``, and what decided that.
 
     A document is kept if it passes the base rules and its ``perplexity`` lies from ``band_low`` to
@@ -91,7 +91,7 @@ def judge_quality(
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    measured = with_perplexity(with_statistics(docs.select("doc_id", "lang", "text")), model, max_broadcast)
+    measured = with_perplexity(with_statistics(docs.select("doc_id", "lang", "text")), model)
     measured = stage(measured.select("doc_id", *STATISTICS, base_failed.alias("base_failed"), "lang", "perplexity"))
 
     # Rounded, the values of any number of documents make a short histogram.

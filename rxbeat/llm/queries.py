@@ -45,8 +45,7 @@ def weighted_mix(docs: DataFrame) -> Mix:
 
 def token_round_trip(spark: SparkSession, folder: Location, rank_file: Location | None = None) -> DataFrame:
     """Encode every document and decode it again; give the number of tokens and digests of both results."""
-    ranks = bpe.read_ranks(rank_file)
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), ranks), ranks).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), bpe.read_ranks(rank_file)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

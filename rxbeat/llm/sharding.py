@@ -128,7 +128,9 @@ def write_shards(docs: DataFrame, target: Location | None, max_bytes: int = SHAR
     An empty corpus gives two empty tables.
     """
     shards = plan_shards(docs, max_bytes, seed)
-    assigned = assign_shards(docs, shards, seed).repartition(max(shards.count(), 1), "shard_id")
+    # The ids of one depth are consecutive, so their remainders give nearly every shard a task of its own.
+    tasks = max(shards.count(), 1)
+    assigned = assign_shards(docs, shards, seed).repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
     draft = Draft(docs.sparkSession, target)
     draft.replace("documents", assigned, partition_by=["shard_id"])
     draft.replace("shards", shards)

@@ -1,5 +1,6 @@
 WITH windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS n, unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS w
+    SELECT doc_id, unnest(range(1, len(words) - 1)) AS n,
+           unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS w
     FROM document_words
 ), repeated AS (
     SELECT doc_id, n FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, w) > 1

@@ -1,14 +1,13 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003), as column expressions.
 
-Every run of ``k`` tokens is hashed, and of every ``window`` consecutive hashes the smallest is kept with its
-position. Two texts that share ``k + window - 1`` tokens in a row are certain to share a mark within them,
+Every run of ``k`` tokens gets a rolling hash, and of every ``window`` consecutive hashes the smallest is kept with
+its position. Two texts that share ``k + window - 1`` tokens in a row are certain to share a mark within them,
 and fewer than ``k`` tokens never match. Each text is handled in its own row, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,43 +24,41 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _rotate(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+def _over_runs(items: Column, width: int, join: Callable[[Column, Column, int], Column]) -> Column:
+    """A value for every run of ``width`` items; if they are fewer, zeros go in front.
 
+    ``join`` gives the value of two adjacent runs from theirs and the length of the second. Runs double
+    in length with each pass over the array, so a wide one costs little more than a narrow one.
+    """
 
-def _starts(items: Column, width: int) -> Column:
-    """The index from 0 of every run of ``width`` items. Fewer items make one short run."""
-    return F.sequence(F.lit(0), F.greatest(F.size(items) - width, F.lit(0)))
-
+    def joined(left: Column, left_width: int, right: Column, right_width: int) -> Column:
+        count = F.size(right) - left_width
+        pairs = F.slice(left, 1, count), F.slice(right, left_width + 1, count)
+        return F.zip_with(*pairs, lambda first, second: join(first, second, right_width))
 
-def _rolling_hashes(tokens: Column, k: int) -> Column:
-    """The cyclic polynomial hash of each k-gram of token hashes.
+    def runs(padded: Column, length: int) -> Column:
+        if length == 1:
+            return padded
+        if length % 2:
+            return joined(runs(padded, length - 1), length - 1, padded, 1)
+        return _let(runs(padded, length // 2), lambda half: joined(half, length // 2, half, length // 2))
 
-    It rolls by h' = rotate(h, 1) ^ rotate(leaving, k) ^ entering. An array expression carries no state from
-    one element to the next, so the recurrence is unrolled into its k terms.
-    """
+    return _let(F.concat(F.array_repeat(F.lit(0), width - F.size(items)), items), lambda padded: runs(padded, width))
 
-    def hashes(padded: Column) -> Column:
-        def at(start: Column) -> Column:
-            return reduce(lambda a, b: a.bitwiseXOR(b), (_rotate(padded[start + n], k - 1 - n) for n in range(k)))
 
-        return F.transform(_starts(padded, k), at)
-
-    return _let(F.concat(F.array_repeat(F.lit(0).cast("bigint"), k - F.size(tokens)), tokens), hashes)
+def _roll(earlier: Column, later: Column, steps: int) -> Column:
+    """Roll a cyclic polynomial hash on over ``steps`` more tokens, whose own hash is ``later``."""
+    return F.shiftleft(earlier, steps).bitwiseOR(F.shiftrightunsigned(earlier, 64 - steps)).bitwiseXOR(later)
 
 
 def _window_minima(hashes: Column, window: int) -> Column:
-    """The smallest hash of each window, once each. Read backwards, the first of a tie is its rightmost."""
-
-    def marks(backwards: Column) -> Column:
-        def chosen(start: Column) -> Column:
-            seen = F.slice(backwards, start + 1, window)
-            return F.size(hashes) - start - F.array_position(seen, F.array_min(seen)).cast("int")
+    """The smallest hash of each window, the rightmost of a tie, once each."""
 
-        positions = F.reverse(F.array_distinct(F.transform(_starts(hashes, window), chosen)))
-        return F.transform(positions, lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")))
+    def smaller(left: Column, right: Column, _: int) -> Column:
+        return F.when(F.get(hashes, left) < F.get(hashes, right), left).otherwise(right)
 
-    return _let(F.reverse(hashes), marks)
+    positions = F.array_distinct(_over_runs(F.sequence(F.lit(0), F.size(hashes) - 1), window, smaller))
+    return F.transform(positions, lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")))
 
 
 def winnow(text: Column, k: int = GRAM_TOKENS, window: int = WINDOW, token_pattern: str = WORD) -> Column:
@@ -74,7 +71,7 @@ def winnow(text: Column, k: int = GRAM_TOKENS, window: int = WINDOW, token_patte
         raise ValueError("k must be from 1 to 63 and window at least 1")
 
     def marks(tokens: Column) -> Column:
-        found = _let(_rolling_hashes(tokens, k), lambda hashes: _window_minima(hashes, window))
+        found = _let(_over_runs(tokens, k, _roll), lambda hashes: _window_minima(hashes, window))
         return F.when(F.size(tokens) > 0, found).otherwise(F.array().cast(MARKS))
 
     words = F.regexp_extract_all(F.lower(text), F.lit(token_pattern), 0)

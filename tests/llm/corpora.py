@@ -23,8 +23,8 @@ SYLLABLES = {
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two words"]
 ODD_TEXTS += ["a\x00b \x1c\x85 c d", "🙂 é 𝒱 日本語。", "... 42 ###"]
 # Names that the operators use for results or along the way, and some that are hard to refer to.
-CLASHING = {"token_ids", "removed", "shard_id", "Score", "fingerprint", "margin", "perplexity", "label", "size", "count"}
-CLASHING |= {"doc", "version", "row", "repeat", "origin", "copies", "slot", "node", "group", "cut", "a.b", "`"}
+CLASHING = {"token_ids", "removed", "shard_id", "Score", "fingerprint", "margin", "perplexity", "label", "size"}
+CLASHING |= {"count", "doc", "version", "row", "repeat", "origin", "copies", "slot", "node", "group", "cut", "a.b", "`"}
 
 
 def words_of(text: str | None) -> list[str]:

@@ -24,7 +24,7 @@ LAYOUTS = {
     "scrambled": "<div class=x1>{menu}</div><div class=k9>{note}<button>OK</button></div><div class=q2><div class=z4>"
     "{title}<div class=m5>{body}</div></div><div class=c7><h3>More</h3>{menu}<p>{note}</div></div>"
     "<div class=r3>{comments}</div><div class=f8>{note}</div>",
-    "sections": "<div>{menu}</div><div>{title}<section>{start}</section><section>{end}</section></div><div>{note}</div>",
+    "sections": "<div>{menu}</div><div>{title}<section>{start}</section><section>{end}</section></div>{note}",
     "table": "<table><tr><td colspan=2>{note}<tr><td>{menu}<td>{title}{body}<tr><td colspan=2>{note}</table>",
     "in a form": "<form><div>{menu}</div><div>{title}{body}</div><label>Name</label><input></form>",
     "flat": "{menu}{title}{body}<div>{note}</div>",
@@ -71,7 +71,8 @@ def test_a_lead_in_the_headlines_box_stays_with_the_body_and_the_name_of_the_sit
 
 
 def test_blocks_references_and_white_space():
-    page = """<article><h1>Caf&eacute; &amp; bar</h1><p>One <b>bo</b>ld,\n\t <a href=x>linked</a> word &#8364;5 &lt;b&gt;
+    page = """<article><h1>Caf&eacute; &amp; bar</h1>
+        <p>One <b>bo</b>ld,\n\t <a href=x>linked</a> word &#8364;5 &lt;b&gt;
         <p hidden>unseen<p>Two<br>lines<!-- no --><script>no()</script><ul><li>first<li>second</ul>
         <p><a href=y>A source</a></p><table><tr><td>a<td>b</table><blockquote><p>Quoted.</blockquote></article>"""
     lines = ["Café & bar", "One bold, linked word €5 <b>", "Two", "lines", "first", "second", "A source", "a", "b"]

@@ -46,7 +46,7 @@ OPERATORS = {
     "minhash": (near_duplicate_classes, None),
     "html": (lambda docs: extract_text(docs.withColumn("html", F.col("text"))), set()),
     "language": (lambda docs: identify_language(docs, train_dictionaries(docs)), {"margin"}),
-    "perplexity": (lambda docs: with_perplexity(docs, train_language_model(docs, 2), 0), {"perplexity"}),
+    "perplexity": (lambda docs: with_perplexity(docs, train_language_model(docs, 2, max_entries=9)), {"perplexity"}),
     "rules": (lambda docs: judge_quality(docs, train_language_model(docs)), None),
 }
 
@@ -73,4 +73,5 @@ def test_every_row_gets_a_result_and_other_columns_pass_untouched(spark, name):
     rows = operator(docs).collect()
     assert sorted(str(row.doc_id) for row in rows) == sorted(str(row.doc_id) for row in docs.collect())
     if replaced is not None:
-        assert all({key for key, value in row.asDict().items() if value == "mine"} == CLASHING - replaced for row in rows)
+        untouched = [{column for column, value in row.asDict().items() if value == "mine"} for row in rows]
+        assert untouched == [CLASHING - replaced] * len(rows)

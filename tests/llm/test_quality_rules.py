@@ -57,22 +57,23 @@ class Textbook:
         return math.exp(-sum(logs) / len(logs))
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(3, 1), (2, 3)])
-def test_perplexity_is_that_of_the_textbook_by_broadcast_and_by_joins(at_scale, order, min_count):
+@pytest.mark.parametrize(("order", "min_count", "max_entries"), [(3, 1, 10**6), (3, 2, 300), (2, 3, 0)])
+def test_perplexity_is_that_of_the_textbook_however_much_overflows(at_scale, order, min_count, max_entries):
     writers = {"north": Writer(1), None: Writer(1, "south")}
     training = {lang: [writer.prose(4) for _ in range(60)] for lang, writer in writers.items()}
     langs = [lang for lang, texts in training.items() for _ in texts]
-    model = train_language_model(corpus(at_scale, sum(training.values(), []), lang=langs), order, min_count)
+    texts = corpus(at_scale, sum(training.values(), []), lang=langs)
+    model = train_language_model(texts, order, min_count, max_entries)
+    assert len(model.hashes) <= max_entries
 
     cases = [(lang, text) for lang in writers for text in (training[lang][0], writers[lang].prose(3), "Zzz, qq!")]
     expected = [Textbook(training[lang], order, min_count).perplexity(text) for lang, text in cases]
     cases += [("west", "A language without a model."), ("north", None), ("north", " ")]
     docs = corpus(at_scale, [text for _, text in cases], lang=[lang for lang, _ in cases])
-    for max_broadcast in (model.entries, model.entries - 1):
-        scored = with_perplexity(docs, model, max_broadcast)
-        assert ("Join" in plan_of(scored)) == (max_broadcast < model.entries)
-        found = [row.perplexity for row in sorted(scored.collect())]
-        assert (found[:-3], found[-3:]) == (pytest.approx(expected, rel=1e-5), [None] * 3)
+    scored = with_perplexity(docs.union(docs), model)
+    assert ("Join" in plan_of(scored)) == (max_entries < 10**6)
+    found = [row.perplexity for row in scored.orderBy("doc_id").collect()[::2]]
+    assert (found[:-3], found[-3:]) == (pytest.approx(expected, rel=1e-5), [None] * 3)
 
 
 def test_packed_runs_sum_to_the_plain_counts_however_often_a_task_flushes(at_scale, monkeypatch):

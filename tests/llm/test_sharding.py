@@ -20,7 +20,8 @@ TEXTS = [*ODD_TEXTS, "x" * 2001, "y" * 2000, *("é" * random.Random(n).randrange
 def split_until_fit(entries: list[tuple[int, int, int]], shard_id: int = 1) -> dict[int, int]:
     if len(entries) < 2 or sum(size for _, _, size in entries) <= LIMIT:
         return {doc_id: shard_id for doc_id, _, _ in entries}
-    halves = [[entry for entry in entries if entry[1] >> HASH_BITS - shard_id.bit_length() & 1 == bit] for bit in (0, 1)]
+    shift = HASH_BITS - shard_id.bit_length()
+    halves = [[entry for entry in entries if entry[1] >> shift & 1 == bit] for bit in (0, 1)]
     return split_until_fit(halves[0], 2 * shard_id) | split_until_fit(halves[1], 2 * shard_id + 1)
 
 
