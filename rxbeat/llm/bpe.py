@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxbeat.llm.arrays import as_lists, offsets_of, opens_run, run_start, sorted_distinct
-from rxbeat.llm.blocks import Columns, with_computed
+from rxbeat.llm.blocks import Columns, block_slices, with_computed
 from rxbeat.llm.corpus import text_or_empty
 from rxbeat.sources.folders import Location
 
