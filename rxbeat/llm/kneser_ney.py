@@ -52,6 +52,15 @@ MAX_ARRAY_ENTRIES = 10_000_000
 COUNTED = "keys array<bigint>, counts array<bigint>, totals array<bigint>, spectrum array<bigint>"
 
 
+class Tokens(NamedTuple):
+    """The lower-cased tokens of a block of texts, in order."""
+
+    hashes: np.ndarray  # Each token's hash, behind the bits of its language.
+    rows: np.ndarray  # Each token's text.
+    marks: np.ndarray  # The bits of each text's language.
+    signs: np.ndarray  # How many of each text's tokens are signs.
+
+
 class Vocabulary(NamedTuple):
     """The languages by number, their tokens as sorted hashes with ids, and how many common and rare ones each has."""
 
@@ -97,20 +106,22 @@ def language(keys: np.ndarray) -> np.ndarray:
     return (keys >> LANGUAGE_SHIFT).astype(np.intp)
 
 
-def _tokens(texts: pa.Array, langs: pa.Array, languages: list[str | None]) -> tuple[np.ndarray, ...]:
-    """The hash of each lower-cased token behind its language's bits, the token's text, and those bits per text."""
+def tokenize(texts: pa.Array, langs: pa.Array, languages: list[str | None]) -> Tokens:
     words = split_words(texts)
     parts = split_words(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), SIGN, r" \1 "))
     hashes = as_lists(hash_strings(parts.vocabulary)[parts.codes], parts.counts).take(words.codes).flatten().to_numpy()
     rows = np.repeat(words.rows, parts.counts[words.codes])
     numbers = pc.index_in(langs, pa.array(languages, langs.type)).fill_null(len(languages))
     marks = numbers.to_numpy().astype(np.uint64) << LANGUAGE_SHIFT
-    return marks[rows] | hashes >> 64 - LANGUAGE_SHIFT, rows, marks
+    is_sign = pc.match_substring_regex(parts.vocabulary, f"^{SIGN}").to_numpy(zero_copy_only=False)
+    in_word = np.bincount(parts.rows, is_sign[parts.codes], len(parts.counts))
+    signs = np.bincount(words.rows, in_word[words.codes], len(texts))
+    return Tokens(marks[rows] | hashes >> 64 - LANGUAGE_SHIFT, rows, marks, signs)
 
 
-def ngrams(texts: pa.Array, langs: pa.Array, vocabulary: Vocabulary, order: int) -> tuple[np.ndarray, np.ndarray]:
+def ngrams(tokens: Tokens, vocabulary: Vocabulary, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each token and at the end of each text with tokens, and the row of its text."""
-    hashes, rows, marks = _tokens(texts, langs, vocabulary.languages)
+    hashes, rows, marks, _ = tokens
     distinct = pa.array(hashes).dictionary_encode()
     ids = look_up(vocabulary.hashes, vocabulary.ids, distinct.dictionary.to_numpy(), RARE)[distinct.indices.to_numpy()]
     ends = np.flatnonzero(np.roll(opens_run(rows), -1))
@@ -134,7 +145,7 @@ def _learn_vocabulary(texts: DataFrame, languages: list[str | None], shards: int
             "count": as_lists(counts[again], repeated),
         }
 
-    runs = text_runs(texts, lambda block: _tokens(block["text"], block["lang"], languages)[0], shards)
+    runs = text_runs(texts, lambda block: tokenize(block["text"], block["lang"], languages).hashes, shards)
     ddl = "number int, types bigint, tokens bigint, hash array<bigint>, count array<bigint>"
     counted = stage(for_each_shard(runs, by_language, ddl))
     types, tokens = np.zeros((2, len(languages) + 1), np.int64)
@@ -251,7 +262,8 @@ def train_language_model(
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def keys_of(block: pa.RecordBatch) -> np.ndarray:
-        return ngrams(block["text"], block["lang"], Vocabulary(*shared.value), order)[0]
+        known = Vocabulary(*shared.value)
+        return ngrams(tokenize(block["text"], block["lang"], known.languages), known, order)[0]
 
     runs, orders = text_runs(texts, keys_of, shards, ID_BITS), []
     for level in range(order, 0, -1):

@@ -6,21 +6,26 @@ the sorted arrays where the text lies, and those of the overflow table, if there
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxbeat.llm.arrays import look_up, opens_run, scramble
 from rxbeat.llm.blocks import Columns, computed, map_texts
 from rxbeat.llm.corpus import attach, document_key, named, text_or_empty
-from rxbeat.llm.kneser_ney import RARE, LanguageModel, Vocabulary, context, language, ngrams, suffix
+from rxbeat.llm.kneser_ney import RARE, LanguageModel, Vocabulary, context, language, ngrams, suffix, tokenize
 from rxbeat.operators.combine import stack
 
+# Signs are easy to predict. Counted as whole words, they would let a text padded with them pass for fluent.
+WORDS_PER_SIGN = 0.1
+# A text's length in words, and its log probability in two parts: the terms of the top order, and the others.
+SUMS = ("words", "top", "lower")
+
 
 class _Block:
     """The n-grams of those texts of a block whose language the model knows."""
@@ -28,12 +33,13 @@ class _Block:
     def __init__(self, texts: pa.Array, langs: pa.Array, model: Broadcast):
         self.order, vocabulary, self.hashes, self.values = model.value
         self.vocabulary = Vocabulary(*vocabulary)
-        keys, rows = ngrams(texts, langs, self.vocabulary, self.order)
+        tokens = tokenize(texts, langs, self.vocabulary.languages)
+        keys, rows = ngrams(tokens, self.vocabulary, self.order)
         known = language(keys) < len(self.vocabulary.languages)
-        self.keys, self.rows = keys[known], rows[known]
+        self.keys, self.rows, self.signs = keys[known], rows[known], tokens.signs
 
-    def entries(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the n-grams and the contexts of each order: the distinct keys, their values, and each token's key.
+    def entries(self) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+        """For the n-grams and the contexts of each order: their part, distinct keys and values, and each token's key.
 
         A value is NaN where the arrays have none.
         """
@@ -41,47 +47,59 @@ class _Block:
         for order in range(self.order, 0, -1):
             grams, shortened = np.unique(suffix(grams, order), return_inverse=True)
             places, opens = shortened[places], opens_run(context(grams))
+            part = "top" if order == self.order else "lower"
             for keys, own in ((grams, places), (context(grams[opens]), (np.cumsum(opens) - 1)[places])):
-                yield keys, look_up(self.hashes, self.values, scramble(keys), np.nan), own
+                yield part, keys, look_up(self.hashes, self.values, scramble(keys), np.nan), own
 
 
 def _sum_in_place(texts: pa.Array, langs: pa.Array, model: Broadcast) -> Columns:
     block = _Block(texts, langs, model)
     numbers, is_rare = language(block.keys), block.keys - context(block.keys) == RARE
-    logs = block.vocabulary.log_uniform()[numbers] - is_rare * np.log1p(block.vocabulary.rare)[numbers]
-    for _, values, places in block.entries():
-        logs += np.nan_to_num(values)[places]
-    return {"log": np.bincount(block.rows, logs, len(texts)), "tokens": np.bincount(block.rows, minlength=len(texts))}
+    uniform = block.vocabulary.log_uniform()[numbers] - is_rare * np.log1p(block.vocabulary.rare)[numbers]
+    logs = {"top": np.zeros(len(uniform)), "lower": uniform}
+    for part, _, values, places in block.entries():
+        logs[part] += np.nan_to_num(values)[places]
+    tokens = np.bincount(block.rows, minlength=len(texts))
+    words = np.where(tokens > 0, tokens - (1 - WORDS_PER_SIGN) * block.signs, 0)
+    return {"words": words} | {part: np.bincount(block.rows, terms, len(texts)) for part, terms in logs.items()}
 
 
 def _unresolved(rows: pa.RecordBatch, model: Broadcast) -> Columns:
     """A row for each use of a key that the arrays lack. They hold the frequent keys, so none of these is hot."""
-    block, wanted, owners = _Block(rows["text"], rows["lang"], model), [], []
-    for keys, values, places in block.entries():
+    block, found = _Block(rows["text"], rows["lang"], model), []
+    for part, keys, values, places in block.entries():
         missing = np.isnan(values)[places]
-        wanted.append(keys[places[missing]])
-        owners.append(block.rows[missing])
-    owners = np.concatenate(owners)
-    return {"doc": rows["doc"].take(owners), "version": rows["version"].take(owners), "key": np.concatenate(wanted)}
+        found.append((block.rows[missing], keys[places[missing]], np.full(missing.sum(), part == "top")))
+    owners, keys, is_top = map(np.concatenate, zip(*found, strict=True))
+    return {"doc": rows["doc"].take(owners), "version": rows["version"].take(owners), "key": keys, "is_top": is_top}
+
+
+def _perplexities(total: Callable[[str], Column]) -> dict[str, Column]:
+    logs = {"perplexity": total("top") + total("lower"), "backoff_perplexity": total("lower")}
+    return {name: F.exp(-F.try_divide(log, total("words"))) for name, log in logs.items()}
 
 
 def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the ``perplexity`` of each row's whole ``text`` under the model of its ``lang``.
+    """Add the ``perplexity`` per word of each row's whole ``text`` under the model of its ``lang``.
 
-    It is null for a text without tokens and for a language that the model has not seen.
+    ``backoff_perplexity`` is that without the model's top order. The orders below count distinct contexts
+    and not occurrences, so it stays about the same however many copies of the text the model has learned.
+    Both are null for a text without tokens and for a language that the model has not seen.
     """
     spark, text, lang = docs.sparkSession, text_or_empty(), F.col("lang").cast("string")
     shared = spark.sparkContext.broadcast((model.order, tuple(model.vocabulary), model.hashes, model.values))
-    sums = computed(spark, partial(_sum_in_place, model=shared), "log double, tokens bigint", text, lang)
+    ddl = ", ".join(f"{name} double" for name in SUMS)
+    sums = computed(spark, partial(_sum_in_place, model=shared), ddl, text, lang)
     if model.overflow is None:
-        return docs.withColumn("perplexity", F.exp(-F.try_divide(sums["log"], sums["tokens"])))
+        return docs.withColumns(_perplexities(sums.getField))
 
     key = document_key() | {"version": F.xxhash64(text, lang)}
     texts = docs.select(*named(key), lang, text.alias("text"))
-    wanted = map_texts(texts, partial(_unresolved, model=shared), "doc bigint, version bigint, key bigint")
+    ddl = "doc bigint, version bigint, key bigint, is_top boolean"
+    joined = map_texts(texts, partial(_unresolved, model=shared), ddl).join(model.overflow, "key")
+    is_top, value = F.col("is_top"), F.col("value").cast("double")
     parts = [
-        texts.select(*key, sums["log"].alias("log"), sums["tokens"].alias("tokens")),
-        wanted.join(model.overflow, "key").select(*key, F.col("value").cast("double").alias("log")),
+        texts.select(*key, *(sums[name].alias(name) for name in SUMS)),
+        joined.select(*key, F.when(is_top, value).alias("top"), F.when(~is_top, value).alias("lower")),
     ]
-    perplexity = F.exp(-F.try_divide(F.sum("log"), F.sum("tokens")))
-    return attach(docs, stack(parts).groupBy(*key).agg(perplexity.alias("perplexity")), key)
+    return attach(docs, stack(parts).groupBy(*key).agg(*named(_perplexities(F.sum))), key)

@@ -1,7 +1,8 @@
 """Keep or reject documents by their length, their repetition and how usual their perplexity is for their language.
 
-Perplexity fails on both sides: templates, tables and mass copies are too easy to predict, and gibberish or
-text in the wrong language is too hard.
+Perplexity fails on both sides: stuffing with a few common words is too easy to predict, and gibberish, menus or
+text in the wrong language are too hard. A model of the corpus itself also knows every much-copied text by heart.
+That is no fault of the text, and deduplication will keep one copy, so it is judged without the model's top order.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxbeat.llm.arrays import Words, opens_run, scramble, split_words, utf8_bytes
@@ -25,6 +26,8 @@ from rxbeat.sources.scratch import stage
 
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Each band, and the column that it bounds.
+BANDS = {"band": "perplexity", "backoff_band": "backoff_perplexity"}
 
 
 @dataclass(frozen=True)
@@ -82,26 +85,39 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     return docs.withColumns({name: counts[name] for name in STATISTICS})
 
 
+def perplexity_bands(measured: DataFrame, rules: Rules) -> DataFrame:
+    """Per ``lang``, the ``_low`` and ``_high`` end of each of the ``BANDS``."""
+    # Rounded, the values of any number of documents make a short histogram.
+    logs = measured.select("lang", *(F.round(F.log(column), 3).alias(band) for band, column in BANDS.items()))
+    wanted = {f"{band}_q{quartile}": (band, quartile / 4) for band in BANDS for quartile in (1, 3)}
+
+    def ends(band: str) -> list[Column]:
+        lower, upper = F.col(f"{band}_q1"), F.col(f"{band}_q3")
+        reach = F.greatest(rules.fence * (upper - lower), F.log(F.lit(rules.min_reach)))
+        return [F.exp(lower - reach).alias(f"{band}_low"), F.exp(upper + reach).alias(f"{band}_high")]
+
+    return quantiles(logs, ["lang"], **wanted).select("lang", *(end for band in BANDS for end in ends(band)))
+
+
 def judge_quality(docs: DataFrame, model: LanguageModel, rules: Rules = Rules()) -> DataFrame:
     """Per row: ``doc_id``, the counts of ``with_statistics``, ``base_failed`` and ``kept``, and what decided that.
 
-    A document is kept if it passes the base rules and its ``perplexity`` lies from ``band_low`` to
-    ``band_high`` of its ``lang``. Null is a language of its own. One that the model does not know has no
-    band, and only the base rules apply. Every row counts towards the bands, repeated or not.
+    A document is kept if it passes the base rules and its ``perplexity`` lies in the band of its ``lang``,
+    or below it with a ``backoff_perplexity`` in the band for those. Null is a language of its own. One that
+    the model does not know has no bands, and only the base rules apply. Every row that passes these counts
+    towards the bands, repeated or not.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
+    base_failed = ((F.col("n_words") < rules.min_words) | too_repetitive).alias("base_failed")
     measured = with_perplexity(with_statistics(docs.select("doc_id", "lang", "text")), model)
-    measured = stage(measured.select("doc_id", *STATISTICS, base_failed.alias("base_failed"), "lang", "perplexity"))
+    measured = stage(measured.select("doc_id", *STATISTICS, base_failed, "lang", *BANDS.values()))
+    bands = perplexity_bands(measured.where("NOT base_failed"), rules)
 
-    # Rounded, the values of any number of documents make a short histogram.
-    logs = measured.where("NOT base_failed").select("lang", F.round(F.log("perplexity"), 3).alias("log"))
-    reach = F.greatest(rules.fence * (F.col("upper") - F.col("lower")), F.log(F.lit(rules.min_reach)))
-    bands = quantiles(logs, ["lang"], lower=("log", 0.25), upper=("log", 0.75)).select(
-        "lang", F.exp(F.col("lower") - reach).alias("band_low"), F.exp(F.col("upper") + reach).alias("band_high")
-    )
-    # Only the model's languages have a band, and it has a few hundred at most.
+    def within(band: str) -> Column:
+        return F.col(BANDS[band]).between(F.col(f"{band}_low"), F.col(f"{band}_high"))
+
+    is_usual = F.when(F.col("perplexity") < F.col("band_low"), within("backoff_band")).otherwise(within("band"))
+    kept = (~F.col("base_failed") & F.coalesce(is_usual, F.lit(True))).alias("kept")
+    # Only the model's languages have bands, and it has a few hundred at most.
     banded = join_null_safe(measured, F.broadcast(bands), ["lang"], "left")
-    in_band = F.coalesce(F.col("perplexity").between(F.col("band_low"), F.col("band_high")), F.lit(True))
-    kept = (~F.col("base_failed") & in_band).alias("kept")
-    return banded.select("doc_id", *STATISTICS, "base_failed", kept, "lang", "perplexity", "band_low", "band_high")
+    return banded.select("doc_id", *STATISTICS, "base_failed", kept, *BANDS.values(), *bands.columns)

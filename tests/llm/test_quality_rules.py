@@ -12,7 +12,7 @@ import pytest
 
 from rxbeat.llm import counting
 from rxbeat.llm.kneser_ney import FALLBACK_DISCOUNTS, train_language_model
-from rxbeat.llm.perplexity import with_perplexity
+from rxbeat.llm.perplexity import WORDS_PER_SIGN, with_perplexity
 from rxbeat.llm.queries import quality_verdicts
 from tests.compare import assert_same_rows, plan_of, rows_by
 from tests.llm.corpora import ODD_TEXTS, Writer, corpus, defined, documents, write_tables
@@ -51,10 +51,12 @@ class Textbook:
         stored = {token: (n - discounts[min(n, 3) - 1]) / total for token, n in counts.items() if n >= least}
         return stored.get(gram[-1], 0) + (1 - sum(stored.values())) * self.probability(gram[1:])
 
-    def perplexity(self, text: str) -> float:
+    def perplexity(self, text: str, orders_left_out: int = 0) -> float:
         rare = 1 + sum(count == 1 for count in self.seen.values())
-        logs = [math.log(self.probability(gram) / (rare if gram[-1] == "<rare>" else 1)) for gram in self.grams(text)]
-        return math.exp(-sum(logs) / len(logs))
+        grams = [gram[orders_left_out:] for gram in self.grams(text)]
+        logs = [math.log(self.probability(gram) / (rare if gram[-1] == "<rare>" else 1)) for gram in grams]
+        words = 1 + sum(1 if token.isalnum() else WORDS_PER_SIGN for token in self.tokens(text))
+        return math.exp(-sum(logs) / words)
 
 
 @pytest.mark.parametrize(("order", "min_count", "max_entries"), [(3, 1, 10**6), (3, 2, 300), (2, 3, 0)])
@@ -67,13 +69,15 @@ def test_perplexity_is_that_of_the_textbook_however_much_overflows(at_scale, ord
     assert len(model.hashes) <= max_entries
 
     cases = [(lang, text) for lang in writers for text in (training[lang][0], writers[lang].prose(3), "Zzz, qq!")]
-    expected = [Textbook(training[lang], order, min_count).perplexity(text) for lang, text in cases]
+    textbooks = {lang: Textbook(training[lang], order, min_count) for lang in writers}
+    expected = [textbooks[lang].perplexity(text, left_out) for lang, text in cases for left_out in (0, 1)]
     cases += [("west", "A language without a model."), ("north", None), ("north", " ")]
     docs = corpus(at_scale, [text for _, text in cases], lang=[lang for lang, _ in cases])
     scored = with_perplexity(docs.union(docs), model)
     assert ("Join" in plan_of(scored)) == (max_entries < 10**6)
-    found = [row.perplexity for row in scored.orderBy("doc_id").collect()[::2]]
-    assert (found[:-3], found[-3:]) == (pytest.approx(expected, rel=1e-5), [None] * 3)
+    rows = scored.orderBy("doc_id").select("perplexity", "backoff_perplexity").collect()[::2]
+    found = [value for row in rows for value in row]
+    assert (found[:-6], found[-6:]) == (pytest.approx(expected, rel=1e-5), [None] * 6)
 
 
 def test_packed_runs_sum_to_the_plain_counts_however_often_a_task_flushes(at_scale, monkeypatch):
@@ -99,7 +103,8 @@ def test_prose_is_kept_and_both_bands_and_both_base_rules_reject(spark, tmp_path
     odd = [*ODD_TEXTS, "a b\n\na b\n \n \na b \na b\r\n<a> & #1", "x x x x", " ".join(numbered[:49])]
     odd += [" ".join(numbered[:repeated] * 2 + north.words(60 - 2 * repeated)) for repeated in (15, 16)]
     rejected = {
-        "too easy": " ".join(f"{word}###" for word in north.words(80)),
+        "too easy": " ".join(rng.choices(sorted(set(north.lexicon[:12])), k=80)),
+        "padded with signs": " ".join(f"{word}###" for word in north.words(80)),
         "too hard": " ".join("".join(rng.choices("qxzjkvw", k=7)) for _ in range(80)),
         "wrong language": south.prose(),
     }
@@ -110,8 +115,15 @@ def test_prose_is_kept_and_both_bands_and_both_base_rules_reject(spark, tmp_path
 
     found = sorted(verdicts.collect())
     assert sum(row.kept for row in found[:250]) >= 240
-    easy, hard, foreign = found[250:253]
-    assert not any(row.base_failed or row.kept for row in (easy, hard, foreign))
-    assert easy.perplexity < easy.band_low < hard.band_high < min(hard.perplexity, foreign.perplexity)
+    easy, *hard = found[250:254]
+    assert not any(row.base_failed or row.kept for row in (easy, *hard))
+    assert easy.perplexity < easy.band_low < easy.band_high < min(row.perplexity for row in hard)
     assert not any(row.kept for row in found if row.base_failed)
     assert len({(row.band_low, row.band_high) for row in found}) == 2
+
+
+def test_good_prose_is_kept_however_often_it_is_copied(spark, tmp_path):
+    writer = Writer(6)
+    texts = [*(writer.prose(15) for _ in range(200)), *[writer.prose(15)] * 30]
+    copies = quality_verdicts(spark, write_tables(tmp_path, documents(texts))).where("doc_id >= 200").collect()
+    assert [(row.perplexity < row.band_low, row.kept) for row in copies] == [(True, True)] * 30
