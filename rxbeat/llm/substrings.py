@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from rxbeat.llm.corpus import WORD, attach, document_key, named, packed, text_or
 
 # A sentence ends after a stop and its closing quotes, or at a line break. It owns the white space that follows.
 SENTENCE_END = re.compile(r"[.!?…][\"'”’»)\]]*\s+|\n\s*")
+SPACED_WORD = re.compile(r"(?<!\S)(\S++)\s++(?=\S)")
+# A run-on is divided after one in so many words. They are picked by hash, so alike wherever a passage stands.
+WORDS_PER_CLAUSE = 6
 CUTS = "array<struct<start: int, stop: int>>"
 
 
@@ -33,7 +37,8 @@ class SpanRule:
     """When a run of sentences is too long to repeat by chance.
 
     It needs ``sentences`` sentences and ``words`` words, so that "Yes. No. Thanks." is left alone.
-    With ``long_words`` words, fewer sentences will do.
+    With ``long_words`` words, fewer sentences will do. A sentence of even more is a run-on and counts as
+    several, so that passages are found in text without stops, too.
     """
 
     sentences: int = 3
@@ -58,15 +63,17 @@ class SpanRule:
         return {(start, stop) for start, stop in found if start >= 0 and stop < len(words_before)}
 
 
-def sentence_edges(text: str) -> list[int]:
-    """The offset at which each sentence starts, and the length of the text."""
+def sentence_edges(text: str, max_words: int) -> list[int]:
+    """The offset at which each sentence starts, and the length of the text. Those over ``max_words`` are divided."""
     first = len(text) - len(text.lstrip())
-    edges = [first, *(end.end() for end in SENTENCE_END.finditer(text, first))]
-    return edges if edges[-1] == len(text) else [*edges, len(text)]
+    edges = sorted({first, *(end.end() for end in SENTENCE_END.finditer(text, first)), len(text)})
+    run_ons = ((start, stop) for start, stop in pairwise(edges) if len(text[start:stop].split()) > max_words)
+    words = (word for run_on in run_ons for word in SPACED_WORD.finditer(text, *run_on))
+    return sorted([*edges, *(word.end() for word in words if crc32(word[1].encode()) % WORDS_PER_CLAUSE == 0)])
 
 
 def _hashed_spans(text: str, rule: SpanRule) -> Iterator[tuple[bytes, int, int]]:
-    edges = sentence_edges(text)
+    edges = sentence_edges(text, rule.long_words)
     sentences = [text[start:stop].split() for start, stop in pairwise(edges)]
     digests = [xxh3_128_digest(" ".join(words).encode()) for words in sentences]
     for start, stop in rule.spans([0, *accumulate(map(len, sentences))]):

@@ -16,7 +16,7 @@ def brute_force(texts: list[str], rule: SpanRule) -> list[str]:
     """Tries every run of sentences that is long enough, not only the shortest."""
     seen, results = set(), []
     for text in texts:
-        edges = sentence_edges(text)
+        edges = sentence_edges(text, rule.long_words)
         sentences, gone = [text[start:stop] for start, stop in pairwise(edges)], set()
         for start, stop in combinations(range(len(edges)), 2):
             run = tuple(tuple(sentence.split()) for sentence in sentences[start:stop])
@@ -53,6 +53,15 @@ def test_a_shared_passage_is_cut_whole_and_short_phrases_stay(spark):
     }
 
 
+def test_a_passage_is_found_in_text_without_stops(spark):
+    writer = Writer(5)
+    passage, *own = (" ".join(writer.words(80)) for _ in range(5))
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}"]
+    first, second = texts_after(corpus(spark, texts))
+    assert first == texts[0] and second.startswith(own[2]) and second.endswith(own[3])
+    assert len(second.split()) <= 3 * 80 - 50
+
+
 def test_a_passage_in_every_document_stays_once(at_scale):
     passage = Writer().prose(8)
     assert texts_after(corpus(at_scale, [passage] * 500).repartition(7)) == [passage] + [""] * 499
