@@ -43,5 +43,6 @@ def coerce_master_types(spark: SparkSession, source: Source) -> DataFrame:
         _audit(star.raw(table), table, name)
         for table in DIMENSIONS
         for name in dict.fromkeys([*table.flags, *table.dates, *table.defaults])
+        if table.columns[name] == "string"
     )
     return audits.select("table_name", "column_name", "row_id", "flag_value", "date_value", "text_value", "outcome")
