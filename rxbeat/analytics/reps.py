@@ -10,7 +10,7 @@ from rxbeat.analytics.kpi import territory_kpi
 from rxbeat.functions.arithmetic import MONEY, lakh, or_zero, percent, ratio, sums
 from rxbeat.functions.buckets import even_bucket
 from rxbeat.functions.measures import coverage_rag
-from rxbeat.operators.combine import stack, with_totals
+from rxbeat.operators.combine import join_null_safe, stack, with_totals
 from rxbeat.operators.ranking import leaders, ranked
 from rxbeat.sources.schema import CALLS
 from rxbeat.sources.star import Source, Star, open_star
@@ -109,7 +109,8 @@ def call_to_rx_conversion(spark: SparkSession, source: Source) -> DataFrame:
     # Some prescription follows a visit exactly when the last one does, so no range join is needed.
     sales = star.prescriptions(ttm).where("units_prescribed > 0")
     last_sales = sales.groupBy("doctor_id").agg(F.max("month_id").alias("last_sale"))
-    outcomes = first_visits.join(last_sales, "doctor_id", "left")
+    # Unlike a plain join, this one does not reuse the partitions of the aggregate, so Spark can split a hot doctor.
+    outcomes = join_null_safe(first_visits, last_sales, ["doctor_id"], "left")
     reps = outcomes.groupBy("rep_id").agg(
         F.count("*").alias("doctors_called"),
         F.count_if(F.col("last_sale") >= F.col("first_visit")).alias("doctors_converted"),

@@ -11,13 +11,14 @@ from pyspark import SparkConf
 from pyspark.sql import functions as F
 
 from rxbeat import Star, size_shuffles
-from rxbeat.analytics import brands, effort, kpi, market, targeting
+from rxbeat.analytics import brands, effort, kpi, market, reps, targeting
 from rxbeat.jobs.reviews import diagnostic_report
 from rxbeat.jobs.warehouse import warehouse_load
 from rxbeat.operators import history
 from rxbeat.sources.schema import COMPETITOR_RX, PRESCRIPTIONS, SPEND
 from rxbeat.sources.scratch import pin, stage
 from tests.compare import assert_same_rows, defined, plan_of, rows_by
+from tests.conftest import AS_AT_SCALE
 from tests.factory import calendar, frame_of
 from tests.faults import lose_executors
 
@@ -64,6 +65,16 @@ def test_a_doctor_with_a_third_of_a_fact_is_spread_by_grain(at_scale, extracts,
     assert rows_by(tasks, "doctor_id", "count")[hot_doctor] == min(products, 4)
 
 
+def test_the_reps_of_a_doctor_whom_all_visit_are_split_over_tasks(session_with, extracts):
+    sizes = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    session = session_with(AS_AT_SCALE | {f"spark.sql.adaptive.{size}": "1k" for size in sizes})
+    visits = [{"rep_id": rep, "doctor_id": 1, "month_id": 202603} for rep in range(2000)]
+    folder = extracts(fact_sales_calls=visits, fact_prescriptions=[{"doctor_id": 1, "month_id": 202603}])
+    conversion = reps.call_to_rx_conversion(session, folder)
+    assert conversion.collect() == [(1, 1, 1, 100.0)]
+    assert "Join(skew=true) LeftOuter" in plan_of(conversion)
+
+
 def test_priority_lists_are_cut_in_every_task_before_their_shuffle(at_scale, awkward):
     assert re.search(r"rank\(.*\), 20, Partial", plan_of(targeting.top_doctors(at_scale, awkward)))
 
