@@ -42,7 +42,8 @@ def placed_sales(folder) -> pd.DataFrame:
 
 
 def test_everything_without_a_definition_copes_with_empty_facts(spark, silent):
-    names = [name for name in CATALOG if not has_definition(name)]
+    # The code list checks read no fact, and refuse any source but a dump.
+    names = [name for name in CATALOG if not has_definition(name) and name != "code_list_checks"]
     for name, rows in zip(names, map_concurrently(spark, lambda name: CATALOG[name](spark, silent).collect(), names)):
         assert all(np.isfinite(value) for row in rows for value in row if isinstance(value, float)), name
 
