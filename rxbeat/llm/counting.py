@@ -1,7 +1,9 @@
-"""Count 64-bit keys over a corpus, for n-grams: so many that a shuffle row for each would outweigh the text.
+"""Count keys over a corpus, for n-grams: so many that a shuffle row for each would outweigh the text.
 
 A task sums its own keys first and sends each shard one compressed run of sorted keys with their counts.
 Spark shuffles the runs, and each shard's are merged. A key that is everywhere is one entry per run.
+
+A key is one 64-bit number, or has several such parts. An array of the latter has a row for each part.
 """
 
 from __future__ import annotations
@@ -15,55 +17,96 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from rxbeat.llm.arrays import opens_run, scramble
+from rxbeat.llm.arrays import opens_run, run_start, scramble
 from rxbeat.llm.blocks import Columns, map_batches, text_blocks
 
 # Sorted distinct keys, and how often each occurs.
 Counts = tuple[np.ndarray, np.ndarray]
 
 RUNS = "shard int, run binary"
-# A task sums this many keys at a time, in about 100 MB.
+# A task sums this many keys, or parts of keys, at a time, in about 100 MB.
 KEYS_AT_ONCE = 3_000_000
 
 
+def _bits(numbers: np.ndarray) -> int:
+    return int(numbers.max(initial=0)).bit_length()
+
+
+def _ranks(numbers: np.ndarray) -> np.ndarray:
+    return np.unique(numbers, return_inverse=True)[1].astype(np.uint64)
+
+
+def _sortable(keys: np.ndarray) -> np.ndarray:
+    """One number for each key, which compares with the others as the key does. Ranks stand in for too wide parts."""
+    joined, *others = np.atleast_2d(keys)
+    for part in others:
+        if _bits(joined) + _bits(part) > 64:
+            joined = _ranks(joined)
+        if _bits(joined) + _bits(part) > 64:
+            part = _ranks(part)
+        joined = joined << _bits(part) | part
+    return joined
+
+
+def hash_keys(keys: np.ndarray, seed: np.ndarray | int = 0) -> np.ndarray:
+    for part in np.atleast_2d(keys):
+        seed = scramble(part ^ seed)
+    return seed
+
+
 def count_keys(keys: np.ndarray) -> Counts:
-    keys = np.sort(keys)
-    starts = np.flatnonzero(opens_run(keys))
-    return keys[starts], np.diff(starts, append=len(keys))
+    keys = np.sort(keys) if keys.ndim == 1 else keys.take(np.argsort(_sortable(keys)), -1)
+    starts = np.flatnonzero(opens_run(*np.atleast_2d(keys)))
+    return keys.take(starts, -1), np.diff(starts, append=keys.shape[-1])
 
 
 def _merged(parts: list[Counts]) -> Counts:
-    keys, counts = map(np.concatenate, zip(*parts, strict=True))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(opens_run(keys))
-    return keys[starts], np.add.reduceat(counts[order], starts)
+    keys, counts = (np.concatenate(arrays, -1) for arrays in zip(*parts, strict=True))
+    numbers = _sortable(keys)
+    order = np.argsort(numbers, kind="stable")
+    starts = np.flatnonzero(opens_run(numbers[order]))
+    return keys.take(order[starts], -1), np.add.reduceat(counts[order], starts)
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """The gaps between the keys and then the counts, byte plane by byte plane, which leaves long runs of zeros."""
-    numbers = np.concatenate([np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint64)])
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """The gaps between the keys and then the counts, byte plane by byte plane, which leaves long runs of zeros.
 
-
-def _unpacked(run: bytes) -> Counts:
-    planes = np.frombuffer(zstandard.decompress(run), np.uint8).reshape(8, -1)
-    gaps, counts = np.ascontiguousarray(planes.T).view("<u8").reshape(2, -1)
-    return np.cumsum(gaps), counts.astype(np.int64)
+    A part starts from zero again where one before it changes. The head gives the number of planes of each.
+    """
+    columns, opens = [], np.zeros(len(counts), bool)
+    for part in np.atleast_2d(keys):
+        gaps = np.diff(part, prepend=np.uint64(0))
+        columns.append(np.where(opens, part, gaps))
+        opens |= gaps != 0
+    columns.append(counts)
+    planes = [column.astype("<u8").view(np.uint8).reshape(-1, 8).T[: (_bits(column) + 7) // 8] for column in columns]
+    return bytes([len(planes), *map(len, planes)]) + zstandard.compress(b"".join(own.tobytes() for own in planes), 1)
 
 
-def runs_of(counted: Counts, shards: int, group_bits: int = 0) -> Columns:
-    """Deal counts to their shards. Keys that differ only in their last ``group_bits`` bits share a shard."""
+def _unpacked(run: bytes) -> Counts:
+    widths = list(run[1 : 1 + run[0]])
+    planes = np.frombuffer(zstandard.decompress(run[1 + run[0] :]), np.uint8).reshape(sum(widths), -1)
+    numbers = np.zeros((len(widths), planes.shape[1]), "<u8")
+    for column, own in zip(numbers, np.split(planes, np.cumsum(widths[:-1])), strict=True):
+        column.view(np.uint8).reshape(-1, 8)[:, : len(own)] = own.T
+    keys = np.cumsum(numbers[:-1], axis=1)
+    for part in range(1, len(keys)):
+        keys[part] -= (keys[part] - numbers[part])[run_start(opens_run(*keys[:part]))]
+    return keys if len(keys) > 1 else keys[0], numbers[-1].astype(np.int64)
+
+
+def runs_of(counted: Counts, shards: int, grouped: bool = False) -> Columns:
+    """Deal counts to their shards. If ``grouped``, keys that differ only in their last part share a shard."""
     keys, counts = counted
-    shard = (scramble(keys >> group_bits) % shards).astype(np.min_scalar_type(shards))
+    shard = (hash_keys(keys[:-1] if grouped else keys) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     starts = np.flatnonzero(opens_run(shard[order]))
     parts = (order[start:stop] for start, stop in pairwise([*starts, len(order)]))
-    return {"shard": shard[order[starts]], "run": [_packed(keys[part], counts[part]) for part in parts]}
+    return {"shard": shard[order[starts]], "run": [_packed(keys.take(part, -1), counts[part]) for part in parts]}
 
 
 def text_runs(
-    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], shards: int, group_bits: int = 0
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], shards: int, grouped: bool = False
 ) -> DataFrame:
     """The runs of the keys that ``keys_of`` finds in each block of texts."""
 
@@ -71,13 +114,13 @@ def text_runs(
         waiting: list[np.ndarray] = []
 
         def flush() -> Columns:
-            keys = np.concatenate(waiting)
+            keys = np.concatenate(waiting, -1)
             waiting.clear()
-            return runs_of(count_keys(keys), shards, group_bits)
+            return runs_of(count_keys(keys), shards, grouped)
 
         for block in text_blocks(batches):
             waiting.append(keys_of(block))
-            if sum(map(len, waiting)) >= KEYS_AT_ONCE:
+            if sum(keys.size for keys in waiting) >= KEYS_AT_ONCE:
                 yield flush()
         if waiting:
             yield flush()
@@ -89,8 +132,8 @@ def _total(runs: Iterable[bytes]) -> Counts:
     parts, waiting = [], 0
     for run in runs:
         parts.append(_unpacked(run))
-        waiting += len(parts[-1][0])
-        if waiting >= max(KEYS_AT_ONCE, len(parts[0][0])):
+        waiting += parts[-1][0].size
+        if waiting >= max(KEYS_AT_ONCE, parts[0][0].size):
             parts, waiting = [_merged(parts)], 0
     return _merged(parts)
 

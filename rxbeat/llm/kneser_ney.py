@@ -2,13 +2,14 @@
 
 Spark counts every n-gram of every document. All n-grams of one context meet in one shard, which sums the
 context and passes the distinct suffixes on; their numbers are the continuation counts of the order below.
+Only order 1, whose one context holds a language's whole vocabulary, is spread over all shards.
 
 The model's entries are terms of a log probability. That of a context is the log of the weight that it leaves to
 the order below, and that of an n-gram is the log of the factor by which its own discounted count then raises
 the result. They are kept as sorted arrays of hashes and values, the most frequent first to get a place.
 
-The key of an n-gram is one number: its language and up to three token ids, the last in the lowest bits.
-Shorter n-grams have zeros in front, and a context is an n-gram whose last token is zero.
+An n-gram is counted under a key of several 64-bit parts: its language, and then the id of each token. So the
+vocabulary can have any size. The entries are stored under 64-bit hashes of these keys.
 """
 
 from __future__ import annotations
@@ -23,24 +24,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxbeat.llm.arrays import as_lists, hash_strings, look_up, offsets_of, opens_run, run_start, scramble, split_words
-from rxbeat.llm.blocks import Columns, map_batches
+from rxbeat.llm.blocks import Columns, map_batches, map_texts
 from rxbeat.llm.corpus import text_or_empty
-from rxbeat.llm.counting import RUNS, Counts, count_keys, for_each_shard, runs_of, text_runs
+from rxbeat.llm.counting import RUNS, Counts, count_keys, for_each_shard, hash_keys, runs_of, text_runs
 from rxbeat.operators.combine import as_rows, broadcast_if_few, stack
 from rxbeat.sources.scratch import stage
 
 MAX_ORDER = 3
-ID_BITS = 18
-LANGUAGE_SHIFT = MAX_ORDER * ID_BITS
+# A token's hash has its language above this bit.
+LANGUAGE_SHIFT = 54
 # The highest language number stands for the languages that a model has not seen.
 MAX_LANGUAGES = 2 ** (63 - LANGUAGE_SHIFT) - 1
 BEGIN, END, RARE, FIRST_WORD = 1, 2, 3, 4
-# A token is rare if it is less than one in so many of its language's. The others cannot outnumber the ids.
-RARE_BELOW_ONE_IN = 250_000
+# The id of a word that the arrays have no room for is its hash with this bit set.
+HASHED_ID = np.uint64(2**63)
 # Each character that is no letter, mark or digit is a token by itself.
 SIGN = r"([^\p{L}\p{M}\p{N}])"
 # The text whose n-grams one task sums, in about 200 MB.
@@ -50,6 +52,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # An entry of the arrays takes 12 bytes, in each Python worker.
 MAX_ARRAY_ENTRIES = 10_000_000
 COUNTED = "keys array<bigint>, counts array<bigint>, totals array<bigint>, spectrum array<bigint>"
+# Per language: the n-grams seen 1, 2, 3, 4 and more times, and the sum of their counts.
+SPECTRUM_CELLS = 6
 
 
 class Tokens(NamedTuple):
@@ -57,12 +61,15 @@ class Tokens(NamedTuple):
 
     hashes: np.ndarray  # Each token's hash, behind the bits of its language.
     rows: np.ndarray  # Each token's text.
-    marks: np.ndarray  # The bits of each text's language.
+    numbers: np.ndarray  # The number of each text's language.
     signs: np.ndarray  # How many of each text's tokens are signs.
 
 
 class Vocabulary(NamedTuple):
-    """The languages by number, their tokens as sorted hashes with ids, and how many common and rare ones each has."""
+    """The languages by number, and their most frequent tokens as sorted hashes with ids.
+
+    ``common`` counts all tokens that each language has more than once, and ``rare`` the others.
+    """
 
     languages: list[str | None]
     hashes: np.ndarray
@@ -80,6 +87,7 @@ class LanguageModel:
     """The entries of all languages and orders, as sorted ``hashes`` of keys with their ``values``.
 
     Those that the arrays have no room for are the rows of ``overflow``, by ``key`` and ``value``.
+    Likewise, ``overflow_words`` has the ``hash`` of each common token that the vocabulary's arrays lack.
     """
 
     order: int
@@ -87,23 +95,27 @@ class LanguageModel:
     hashes: np.ndarray
     values: np.ndarray
     overflow: DataFrame | None
-
-
-def _suffix_mask(order: int) -> int:
-    return 2**63 - 2**LANGUAGE_SHIFT + 2 ** (order * ID_BITS) - 1
+    overflow_words: DataFrame | None
 
 
 def suffix(keys: np.ndarray, order: int) -> np.ndarray:
     """The last ``order`` tokens of n-grams."""
-    return keys & _suffix_mask(order)
+    return keys[[0, *range(len(keys) - order, len(keys))]]
 
 
-def context(keys: np.ndarray | int) -> np.ndarray | int:
-    return keys >> ID_BITS << ID_BITS
+def language(keys: np.ndarray) -> np.ndarray:
+    return keys[0].astype(np.intp)
 
 
-def language(keys: np.ndarray) -> np.ndarray:
-    return (keys >> LANGUAGE_SHIFT).astype(np.intp)
+def entry_hashes(keys: np.ndarray, order: int) -> dict[str, np.ndarray]:
+    """Where the model keeps the entries for the last ``order`` tokens of n-grams, and for the context of those."""
+    grams = suffix(keys, order)
+    contexts = hash_keys(grams[:-1], scramble(np.array([order])))
+    return {"context": contexts.view(np.int64), "gram": hash_keys(grams[-1], contexts).view(np.int64)}
+
+
+def _token_language(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> LANGUAGE_SHIFT).astype(np.intp)
 
 
 def tokenize(texts: pa.Array, langs: pa.Array, languages: list[str | None]) -> Tokens:
@@ -112,65 +124,107 @@ def tokenize(texts: pa.Array, langs: pa.Array, languages: list[str | None]) -> T
     hashes = as_lists(hash_strings(parts.vocabulary)[parts.codes], parts.counts).take(words.codes).flatten().to_numpy()
     rows = np.repeat(words.rows, parts.counts[words.codes])
     numbers = pc.index_in(langs, pa.array(languages, langs.type)).fill_null(len(languages))
-    marks = numbers.to_numpy().astype(np.uint64) << LANGUAGE_SHIFT
+    numbers = numbers.to_numpy().astype(np.uint64)
     is_sign = pc.match_substring_regex(parts.vocabulary, f"^{SIGN}").to_numpy(zero_copy_only=False)
     in_word = np.bincount(parts.rows, is_sign[parts.codes], len(parts.counts))
     signs = np.bincount(words.rows, in_word[words.codes], len(texts))
-    return Tokens(marks[rows] | hashes >> 64 - LANGUAGE_SHIFT, rows, marks, signs)
+    return Tokens(numbers[rows] << LANGUAGE_SHIFT | hashes >> 64 - LANGUAGE_SHIFT, rows, numbers, signs)
+
 
+def ngrams(tokens: Tokens, vocabulary: Vocabulary, listed: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each token and at the end of each text with tokens, and the row of its text.
 
-def ngrams(tokens: Tokens, vocabulary: Vocabulary, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each token and at the end of each text with tokens, and the row of its text."""
-    hashes, rows, marks, _ = tokens
-    distinct = pa.array(hashes).dictionary_encode()
-    ids = look_up(vocabulary.hashes, vocabulary.ids, distinct.dictionary.to_numpy(), RARE)[distinct.indices.to_numpy()]
+    ``listed`` is the column that ``with_listed_words`` gave the texts.
+    """
+    hashes, rows, numbers, _ = tokens
+    encoded = pa.array(hashes).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    ids = look_up(vocabulary.hashes, vocabulary.ids, distinct, RARE).astype(np.uint64)
+    is_listed = np.isin(distinct, listed.flatten().to_numpy().view(np.uint64))
+    ids = np.where(is_listed, distinct | HASHED_ID, ids)[encoded.indices.to_numpy()]
     ends = np.flatnonzero(np.roll(opens_run(rows), -1))
-    ids, rows = np.insert(ids, ends + 1, END).astype(np.uint64), np.insert(rows, ends + 1, rows[ends])
-    keys, place = marks[rows] | ids, np.arange(len(rows)) - run_start(opens_run(rows))
-    for back in range(1, order):
-        keys |= np.where(place >= back, np.roll(ids, back), BEGIN) << back * ID_BITS
-    return keys, rows
+    ids, rows = np.insert(ids, ends + 1, END), np.insert(rows, ends + 1, rows[ends])
+    place = np.arange(len(rows)) - run_start(opens_run(rows))
+    earlier = (np.where(place >= back, np.roll(ids, back), BEGIN) for back in range(order - 1, 0, -1))
+    return np.stack([numbers[rows], *earlier, ids]), rows
+
 
+def with_listed_words(texts: DataFrame, vocabulary: Broadcast, overflow_words: DataFrame | None) -> DataFrame:
+    """Add ``listed``: the hashes of those tokens of each ``text`` that ``overflow_words`` has for its ``lang``."""
+    if overflow_words is None:
+        return texts.withColumn("listed", F.array().cast("array<bigint>"))
+
+    def lacking(block: pa.RecordBatch) -> Columns:
+        known = Vocabulary(*vocabulary.value)
+        hashes, rows, _, _ = tokenize(block["text"], block["lang"], known.languages)
+        missing = look_up(known.hashes, known.ids, hashes, RARE) == RARE
+        (rows, hashes), _ = count_keys(np.stack([rows[missing].astype(np.uint64), hashes[missing]]))
+        return {"digest": block["digest"].take(rows), "hash": hashes.view(np.int64)}
+
+    texts = texts.withColumn("digest", F.xxhash64("text", "lang"))
+    found = map_texts(texts, lacking, "digest bigint, hash bigint").join(overflow_words, "hash", "semi")
+    # Against a stored table, Spark can split the join where one text has very many copies.
+    lists = stage(found.groupBy("digest").agg(F.collect_set("hash").alias("listed")))
+    return texts.join(lists, "digest", "left").drop("digest")
+
+
+def _most_frequent(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the highest ``count``, ``limit`` at most, and the others, if there are any, without their count."""
+    grade = F.floor(8 * F.log2("count"))
+    sizes = sorted(rows.groupBy(grade).count().collect(), reverse=True)
+    fitting = bisect_right(list(accumulate(size for _, size in sizes)), limit)
+    if fitting == len(sizes):
+        return rows, None
+    fits = grade > sizes[fitting][0]
+    return rows.where(fits), rows.where(~fits).drop("count")
+
+
+def _learn_vocabulary(
+    texts: DataFrame, languages: list[str | None], shards: int, max_entries: int
+) -> tuple[Vocabulary, DataFrame | None]:
+    """The vocabulary, and the common tokens that its arrays have no room for."""
 
-def _learn_vocabulary(texts: DataFrame, languages: list[str | None], shards: int) -> Vocabulary:
     def by_language(counted: Counts) -> Columns:
         hashes, counts = counted
-        starts, again = np.flatnonzero(opens_run(language(hashes))), counts > 1
+        starts, again = np.flatnonzero(opens_run(_token_language(hashes))), counts > 1
         repeated = np.add.reduceat(again.astype(int), starts)
         return {
-            "number": language(hashes[starts]),
+            "number": _token_language(hashes[starts]),
             "types": np.diff(starts, append=len(hashes)),
-            "tokens": np.add.reduceat(counts, starts),
+            "common": repeated,
             "hash": as_lists(hashes[again].view(np.int64), repeated),
             "count": as_lists(counts[again], repeated),
         }
 
     runs = text_runs(texts, lambda block: tokenize(block["text"], block["lang"], languages).hashes, shards)
-    ddl = "number int, types bigint, tokens bigint, hash array<bigint>, count array<bigint>"
+    ddl = "number int, types bigint, common bigint, hash array<bigint>, count array<bigint>"
     counted = stage(for_each_shard(runs, by_language, ddl))
-    types, tokens = np.zeros((2, len(languages) + 1), np.int64)
-    for number, *sums in counted.groupBy("number").sum("types", "tokens").collect():
-        types[number], tokens[number] = sums
-    is_common = F.col("count") * RARE_BELOW_ONE_IN >= F.lit(tokens.tolist())[F.col("number")]
-    common = counted.select("number", F.inline(F.arrays_zip("hash", "count"))).where(is_common).select("hash")
-    hashes = np.sort(common.toArrow()["hash"].to_numpy().view(np.uint64))
-    sizes = np.bincount(language(hashes), minlength=len(types))
-    ids = FIRST_WORD + np.arange(len(hashes)) - offsets_of(sizes)[language(hashes)]
-    return Vocabulary(languages, hashes, ids.astype(np.int32), sizes, types - sizes)
+    types, common = np.zeros((2, len(languages) + 1), np.int64)
+    for number, *sums in counted.groupBy("number").sum("types", "common").collect():
+        types[number], common[number] = sums
+    frequent, others = _most_frequent(counted.select(F.inline(F.arrays_zip("hash", "count"))), max_entries)
+    hashes, counts = (column.to_numpy() for column in frequent.toArrow().sort_by("hash").columns)
+    numbers = _token_language(hashes)
+    # Small ids for the most frequent tokens make the runs of n-grams short.
+    ids, first = np.empty(len(hashes), np.int32), offsets_of(np.bincount(numbers))
+    ids[np.lexsort((-counts, numbers))] = FIRST_WORD + np.arange(len(hashes)) - first[numbers]
+    return Vocabulary(languages, hashes.view(np.uint64), ids, common, types - common), others
 
 
 def _sum_contexts(counted: Counts, order: int, min_count: int, languages: int, shards: int) -> Columns:
-    """One row for a shard: its stored n-grams, how many it has of each count up to 4, and their suffixes."""
+    """One row for a shard: its stored n-grams, its part of each language's spectrum, and the suffixes."""
     keys, counts = counted
-    opens = opens_run(context(keys))
+    opens, cells = opens_run(*keys[:-1]), language(keys) * SPECTRUM_CELLS
     stored = counts >= (min_count if order > 1 else 1)
+    spectrum = np.bincount(cells + np.minimum(counts, 5) - 1, minlength=SPECTRUM_CELLS * languages)
+    np.add.at(spectrum, cells + SPECTRUM_CELLS - 1, counts)
     columns = {
-        "keys": keys[stored].view(np.int64),
+        "keys": keys[:, stored].ravel().view(np.int64),
         "counts": counts[stored],
         "totals": np.add.reduceat(counts, np.flatnonzero(opens))[np.cumsum(opens)[stored] - 1],
-        "spectrum": np.bincount((language(keys) * 4 + counts - 1)[counts <= 4], minlength=4 * languages),
+        "spectrum": spectrum,
     }
-    lower = runs_of(count_keys(suffix(keys, order - 1)), shards, ID_BITS)
+    lower = runs_of(count_keys(suffix(keys, order - 1)), shards, grouped=order > 2)
     columns["lower"] = pa.StructArray.from_arrays([lower["shard"].astype(np.int32), lower["run"]], list(lower))
     return {name: as_lists(values, [len(values)]) for name, values in columns.items()}
 
@@ -185,58 +239,69 @@ def discounts_for(spectrum: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _discounted(counted: DataFrame) -> DataFrame:
-    """Each stored n-gram's ``weight``, and the ``backoff`` of its context: all that the stored ones do not take."""
+def _discounted(counted: DataFrame, order: int) -> DataFrame:
+    """Each stored n-gram's ``weight``, and the ``backoff`` of its context: all that the stored ones do not take.
+
+    ``context_1``, ``gram_1`` and so on are the hashes of its entries, up to its own order.
+    """
     cells = counted.select(F.posexplode("spectrum")).groupBy("pos").sum("col").collect()
-    discounts = np.array([discounts_for(own) for own in np.reshape([total for _, total in sorted(cells)], (-1, 4))])
+    spectra = np.array([total for _, total in sorted(cells)], np.int64).reshape(-1, SPECTRUM_CELLS)
+    discounts = np.reshape([discounts_for(own[:4]) for own in spectra], (-1, 3))
+    taken_off = (spectra[:, :-1] * discounts[:, [0, 1, 2, 2, 2]]).sum(axis=1)
+    levels = range(1, order + 1)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in (shard for batch in batches for shard in zip(*batch.columns, strict=True)):
             keys, counts, totals = (column.values.to_numpy() for column in shard)
-            weights = (counts - discounts[language(keys), np.minimum(counts, 3) - 1]) / totals
-            opens = opens_run(context(keys))
-            backoff = 1 - np.add.reduceat(weights, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-            yield {"key": keys, "count": counts, "total": totals * opens, "weight": weights, "backoff": backoff}
-
-    # Only the first n-gram of a context carries its total.
-    ddl = "key bigint, count bigint, total bigint, weight double, backoff double"
+            keys = keys.view(np.uint64).reshape(order + 1, -1)
+            numbers = language(keys)
+            kept = counts - discounts[numbers, np.minimum(counts, 3) - 1]
+            if order > 1:
+                carries = opens_run(*keys[:-1])
+                left = totals - np.add.reduceat(kept, np.flatnonzero(carries))[np.cumsum(carries) - 1]
+            else:
+                carries, totals, left = keys[-1] == END, spectra[numbers, -1], taken_off[numbers]
+            hashes = {f"{kind}_{level}": own for level in levels for kind, own in entry_hashes(keys, level).items()}
+            shares = {"weight": kept / totals, "backoff": left / totals}
+            yield {"number": numbers, "count": counts, "total": totals * carries} | shares | hashes
+
+    # Only one n-gram of a context carries its total.
+    ddl = "number int, count bigint, total bigint, weight double, backoff double"
+    ddl += "".join(f", context_{level} bigint, gram_{level} bigint" for level in levels)
     return map_batches(counted.select("keys", "counts", "totals"), task, ddl)
 
 
 def _entries(orders: list[DataFrame], vocabulary: Vocabulary) -> DataFrame:
     """The ``key``, ``value`` and ``count`` of every entry, from the counts of each order, the lowest first."""
-    key, stored, terms = F.col("key"), [], {}
+    stored, terms = [], {}
 
-    def entry(kind: str, own_key: Column, value: Column, count: str) -> dict[str, object]:
-        return {"kind": kind, "key": own_key, "value": value.cast("float"), "count": F.col(count)}
+    def entry(kind: str, order: int, value: Column, count: str) -> dict[str, object]:
+        return {"kind": kind, "key": F.col(f"{kind}_{order}"), "value": value.cast("float"), "count": F.col(count)}
 
     for order, counted in enumerate(orders, start=1):
-        uniform = F.lit(vocabulary.log_uniform().tolist())[F.shiftright(key, LANGUAGE_SHIFT).cast("int")]
+        uniform = F.lit(vocabulary.log_uniform().tolist())[F.col("number")]
         # The log of the n-gram's weight over what backing off gives it. The lower orders' terms are taken off in turn.
-        grams = _discounted(counted).withColumn("gain", F.log(F.col("weight") / F.col("backoff")) - uniform)
-        for mask, lower in terms.items():
-            grams = grams.join(broadcast_if_few(lower), key.bitwiseAND(mask) == F.col("part"), "left")
-            grams = grams.withColumn("gain", F.col("gain") - F.coalesce("value", F.lit(0))).drop("part", "value")
+        grams = _discounted(counted, order).withColumn("gain", F.log(F.col("weight") / F.col("backoff")) - uniform)
+        for name, lower in terms.items():
+            grams = grams.join(broadcast_if_few(lower), name, "left")
+            grams = grams.withColumn("gain", F.col("gain") - F.coalesce("value", F.lit(0))).drop(name, "value")
         records = [
-            entry("context", key.bitwiseAND(context(_suffix_mask(order))), F.log("backoff"), "total"),
-            entry("gram", key, F.log1p(F.exp("gain")), "count"),
+            entry("context", order, F.log("backoff"), "total"),
+            entry("gram", order, F.log1p(F.exp("gain")), "count"),
         ]
         stored.append(stage(as_rows(grams, records).where("count > 0")))
-        for kind, mask in (("context", context(_suffix_mask(order))), ("gram", _suffix_mask(order))):
-            terms[mask] = stored[-1].where(F.col("kind") == kind).select(key.alias("part"), "value")
+        for kind in ("context", "gram"):
+            name = f"{kind}_{order}"
+            terms[name] = stored[-1].where(F.col("kind") == kind).select(F.col("key").alias(name), "value")
     return stack(stored).drop("kind")
 
 
 def _as_arrays(entries: DataFrame, max_entries: int) -> tuple[np.ndarray, np.ndarray, DataFrame | None]:
     """The sorted hashes and values of the most frequent entries, ``max_entries`` at most, and the other entries."""
-    grade = F.floor(8 * F.log2("count"))
-    sizes = sorted(entries.groupBy(grade).count().collect(), reverse=True)
-    fitting = bisect_right(list(accumulate(size for _, size in sizes)), max_entries)
-    fits = grade > sizes[fitting][0] if fitting < len(sizes) else F.lit(True)
-    keys, values = (column.to_numpy() for column in entries.where(fits).select("key", "value").toArrow().columns)
-    hashes = scramble(keys)
+    frequent, others = _most_frequent(entries, max_entries)
+    hashes, values = (column.to_numpy() for column in frequent.select("key", "value").toArrow().columns)
     order = np.argsort(hashes)
-    return hashes[order], values[order], entries.where(~fits).drop("count") if fitting < len(sizes) else None
+    return hashes[order], values[order], others
 
 
 def train_language_model(
@@ -244,12 +309,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Count a model for each ``lang``, null included, over every row's whole ``text``.
 
-    Tokens that occur once or are rare in their language form one class, whose probability they share evenly.
+    Tokens that occur only once in their language form one class, whose probability they share evenly.
     Above order 1, n-grams seen fewer than ``min_count`` times count towards their context, the discounts and
     the lower orders, but are not stored; their probability goes to the order below.
 
-    The model grows with the corpus. ``max_entries`` changes no result: it bounds the part that is broadcast,
-    and scoring has to shuffle the n-grams that may lie in the rest.
+    The model grows with the corpus. ``max_entries`` changes no result: it bounds the words and the entries that
+    are broadcast, and the tokens and n-grams that may lie in the rest have to be shuffled.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
@@ -258,17 +323,18 @@ def train_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     shards = max(sum(sizes.values()) // SHARD_TEXT_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    vocabulary = _learn_vocabulary(texts, sorted(sizes, key=lambda lang: (lang is None, lang)), shards)
+    languages = sorted(sizes, key=lambda lang: (lang is None, lang))
+    vocabulary, overflow_words = _learn_vocabulary(texts, languages, shards, max_entries)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def keys_of(block: pa.RecordBatch) -> np.ndarray:
         known = Vocabulary(*shared.value)
-        return ngrams(tokenize(block["text"], block["lang"], known.languages), known, order)[0]
+        return ngrams(tokenize(block["text"], block["lang"], known.languages), known, block["listed"], order)[0]
 
-    runs, orders = text_runs(texts, keys_of, shards, ID_BITS), []
+    runs, orders = text_runs(with_listed_words(texts, shared, overflow_words), keys_of, shards, grouped=order > 1), []
     for level in range(order, 0, -1):
         finish = partial(_sum_contexts, order=level, min_count=min_count, languages=len(sizes), shards=shards)
         counted = stage(for_each_shard(runs, finish, f"{COUNTED}, lower array<struct<{RUNS}>>"))
         runs = counted.select(F.inline("lower"))
         orders.insert(0, counted)
-    return LanguageModel(order, vocabulary, *_as_arrays(_entries(orders, vocabulary), max_entries))
+    return LanguageModel(order, vocabulary, *_as_arrays(_entries(orders, vocabulary), max_entries), overflow_words)

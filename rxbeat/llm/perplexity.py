@@ -15,10 +15,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxbeat.llm.arrays import look_up, opens_run, scramble
+from rxbeat.llm.arrays import look_up
 from rxbeat.llm.blocks import Columns, computed, map_texts
 from rxbeat.llm.corpus import attach, document_key, named, text_or_empty
-from rxbeat.llm.kneser_ney import RARE, LanguageModel, Vocabulary, context, language, ngrams, suffix, tokenize
+from rxbeat.llm.kneser_ney import (
+    RARE,
+    LanguageModel,
+    Vocabulary,
+    entry_hashes,
+    language,
+    ngrams,
+    tokenize,
+    with_listed_words,
+)
 from rxbeat.operators.combine import stack
 
 # Signs are easy to predict. Counted as whole words, they would let a text padded with them pass for fluent.
@@ -30,46 +39,43 @@ SUMS = ("words", "top", "lower")
 class _Block:
     """The n-grams of those texts of a block whose language the model knows."""
 
-    def __init__(self, texts: pa.Array, langs: pa.Array, model: Broadcast):
-        self.order, vocabulary, self.hashes, self.values = model.value
-        self.vocabulary = Vocabulary(*vocabulary)
+    def __init__(self, texts: pa.Array, langs: pa.Array, listed: pa.Array, vocabulary: Broadcast, model: Broadcast):
+        self.order, self.hashes, self.values = model.value
+        self.vocabulary = Vocabulary(*vocabulary.value)
         tokens = tokenize(texts, langs, self.vocabulary.languages)
-        keys, rows = ngrams(tokens, self.vocabulary, self.order)
+        keys, rows = ngrams(tokens, self.vocabulary, listed, self.order)
         known = language(keys) < len(self.vocabulary.languages)
-        self.keys, self.rows, self.signs = keys[known], rows[known], tokens.signs
+        self.keys, self.rows, self.signs = keys.compress(known, -1), rows[known], tokens.signs
 
-    def entries(self) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-        """For the n-grams and the contexts of each order: their part, distinct keys and values, and each token's key.
+    def entries(self) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """For the n-grams and the contexts of each order: their part, and each token's key and value.
 
         A value is NaN where the arrays have none.
         """
-        grams, places = self.keys, np.arange(len(self.keys))
         for order in range(self.order, 0, -1):
-            grams, shortened = np.unique(suffix(grams, order), return_inverse=True)
-            places, opens = shortened[places], opens_run(context(grams))
             part = "top" if order == self.order else "lower"
-            for keys, own in ((grams, places), (context(grams[opens]), (np.cumsum(opens) - 1)[places])):
-                yield part, keys, look_up(self.hashes, self.values, scramble(keys), np.nan), own
+            for keys in entry_hashes(self.keys, order).values():
+                yield part, keys, look_up(self.hashes, self.values, keys, np.nan)
 
 
-def _sum_in_place(texts: pa.Array, langs: pa.Array, model: Broadcast) -> Columns:
-    block = _Block(texts, langs, model)
-    numbers, is_rare = language(block.keys), block.keys - context(block.keys) == RARE
+def _sum_in_place(texts: pa.Array, langs: pa.Array, listed: pa.Array, shared: tuple[Broadcast, Broadcast]) -> Columns:
+    block = _Block(texts, langs, listed, *shared)
+    numbers, is_rare = language(block.keys), block.keys[-1] == RARE
     uniform = block.vocabulary.log_uniform()[numbers] - is_rare * np.log1p(block.vocabulary.rare)[numbers]
     logs = {"top": np.zeros(len(uniform)), "lower": uniform}
-    for part, _, values, places in block.entries():
-        logs[part] += np.nan_to_num(values)[places]
+    for part, _, values in block.entries():
+        logs[part] += np.nan_to_num(values)
     tokens = np.bincount(block.rows, minlength=len(texts))
     words = np.where(tokens > 0, tokens - (1 - WORDS_PER_SIGN) * block.signs, 0)
     return {"words": words} | {part: np.bincount(block.rows, terms, len(texts)) for part, terms in logs.items()}
 
 
-def _unresolved(rows: pa.RecordBatch, model: Broadcast) -> Columns:
+def _unresolved(rows: pa.RecordBatch, shared: tuple[Broadcast, Broadcast]) -> Columns:
     """A row for each use of a key that the arrays lack. They hold the frequent keys, so none of these is hot."""
-    block, found = _Block(rows["text"], rows["lang"], model), []
-    for part, keys, values, places in block.entries():
-        missing = np.isnan(values)[places]
-        found.append((block.rows[missing], keys[places[missing]], np.full(missing.sum(), part == "top")))
+    block, found = _Block(rows["text"], rows["lang"], rows["listed"], *shared), []
+    for part, keys, values in block.entries():
+        missing = np.isnan(values)
+        found.append((block.rows[missing], keys[missing], np.full(missing.sum(), part == "top")))
     owners, keys, is_top = map(np.concatenate, zip(*found, strict=True))
     return {"doc": rows["doc"].take(owners), "version": rows["version"].take(owners), "key": keys, "is_top": is_top}
 
@@ -87,16 +93,19 @@ def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Both are null for a text without tokens and for a language that the model has not seen.
     """
     spark, text, lang = docs.sparkSession, text_or_empty(), F.col("lang").cast("string")
-    shared = spark.sparkContext.broadcast((model.order, tuple(model.vocabulary), model.hashes, model.values))
+    vocabulary = spark.sparkContext.broadcast(tuple(model.vocabulary))
+    shared = vocabulary, spark.sparkContext.broadcast((model.order, model.hashes, model.values))
     ddl = ", ".join(f"{name} double" for name in SUMS)
-    sums = computed(spark, partial(_sum_in_place, model=shared), ddl, text, lang)
+    sums_with = partial(computed, spark, partial(_sum_in_place, shared=shared), ddl, text, lang)
+    # Every word has an entry, so the words overflow only if the entries do.
     if model.overflow is None:
-        return docs.withColumns(_perplexities(sums.getField))
+        return docs.withColumns(_perplexities(sums_with(F.array().cast("array<bigint>")).getField))
 
     key = document_key() | {"version": F.xxhash64(text, lang)}
-    texts = docs.select(*named(key), lang, text.alias("text"))
+    texts = with_listed_words(docs.select(*named(key), lang, text.alias("text")), vocabulary, model.overflow_words)
+    sums = sums_with(F.col("listed"))
     ddl = "doc bigint, version bigint, key bigint, is_top boolean"
-    joined = map_texts(texts, partial(_unresolved, model=shared), ddl).join(model.overflow, "key")
+    joined = map_texts(texts, partial(_unresolved, shared=shared), ddl).join(model.overflow, "key")
     is_top, value = F.col("is_top"), F.col("value").cast("double")
     parts = [
         texts.select(*key, *(sums[name].alias(name) for name in SUMS)),

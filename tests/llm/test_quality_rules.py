@@ -80,6 +80,31 @@ def test_perplexity_is_that_of_the_textbook_however_much_overflows(at_scale, ord
     assert (found[:-6], found[-6:]) == (pytest.approx(expected, rel=1e-5), [None] * 6)
 
 
+@pytest.mark.parametrize("max_entries", [10**6, 1000])
+def test_a_word_seen_twice_keeps_its_own_entries_in_a_large_corpus(at_scale, max_entries):
+    writer = Writer(4)
+    training = [*(writer.prose(100) for _ in range(550)), "Quince jam.", "Quince jam."]
+    textbook = Textbook(training, 3, 2)
+    assert textbook.seen.total() > 500_000
+    model = train_language_model(corpus(at_scale, training), 3, 2, max_entries)
+    assert model.vocabulary.common[0] == sum(count > 1 for count in textbook.seen.values())
+    assert len(model.vocabulary.hashes) <= max_entries
+
+    texts = ["Quince jam.", "Zzz qq.", writer.prose(3)]
+    found = [row.perplexity for row in with_perplexity(corpus(at_scale, texts), model).orderBy("doc_id").collect()]
+    assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-5)
+    assert found[0] < found[1]
+
+
+def test_keys_of_several_parts_are_counted_exactly_however_wide():
+    rng = random.Random(6)
+    numbers = [0, 1, 2**18, 2**18 + 1, 2**40, 2**64 - 1]
+    blocks = [[(0, *rng.choices(numbers, k=3)) for _ in range(size)] for size in (1, 300, 500)]
+    runs = [counting.runs_of(counting.count_keys(np.array(block, np.uint64).T), 3, grouped=True) for block in blocks]
+    keys, counts = counting._total(run for own in runs for run in own["run"])
+    assert list(zip(map(tuple, keys.T.tolist()), counts, strict=True)) == sorted(Counter(sum(blocks, [])).items())
+
+
 def test_packed_runs_sum_to_the_plain_counts_however_often_a_task_flushes(at_scale, monkeypatch):
     def keys_of(block):
         return np.array([int(word) for text in block["text"].to_pylist() for word in text.split()], np.uint64)
