@@ -1,7 +1,11 @@
-"""Remove repeated passages: of every run of sentences that the corpus holds several times, the first stays.
+"""Remove repeated passages: of every long run of sentences or words that the corpus repeats, the first stays.
 
-Runs of sentences ("spans") are hashed where the texts lie, and only hashes and offsets meet in the
+These runs ("spans") are hashed where the texts lie, and only hashes and offsets meet in the
 corpus-wide match. The cuts are then joined back to the texts.
+
+A window of words starts at every word, which is too many to shuffle. So each has an anchor, the shingle in it
+with the least hash, and neighbouring windows with the same anchor travel as one stretch. Equal windows have
+equal anchors. Only where different stretches share an anchor do their windows have to be matched one by one.
 """
 
 from __future__ import annotations
@@ -18,11 +22,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from rxbeat.llm.arrays import opens_run
+from rxbeat.llm.arrays import hash_ngrams, hash_strings, offsets_of, opens_run, run_start, scramble
 from rxbeat.llm.blocks import Columns, map_texts
 from rxbeat.llm.corpus import WORD, attach, document_key, named, packed, text_or_empty
+from rxbeat.operators.combine import broadcast_if_few, stack
+from rxbeat.sources.scratch import stage
 
 # A sentence ends after a stop and its closing quotes, or at a line break. It owns the white space that follows.
 SENTENCE_END = re.compile(r"[.!?…][\"'”’»)\]]*\s+|\n\s*")
@@ -30,6 +36,11 @@ SPACED_WORD = re.compile(r"(?<!\S)(\S++)\s++(?=\S)")
 # A run-on is divided after one in so many words. They are picked by hash, so alike wherever a passage stands.
 WORDS_PER_CLAUSE = 6
 CUTS = "array<struct<start: int, stop: int>>"
+SPANS = "high bigint, low bigint, doc bigint, version bigint, start int, stop int, seen boolean"
+# This changes no result. Shorter anchors are fewer, but more of them repeat outside any long passage.
+ANCHOR_WORDS = 16
+# Marks the code points at which ``str.split`` splits. The last cell stands for all higher ones.
+IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 
 
 @dataclass(frozen=True)
@@ -39,15 +50,20 @@ class SpanRule:
     It needs ``sentences`` sentences and ``words`` words, so that "Yes. No. Thanks." is left alone.
     With ``long_words`` words, fewer sentences will do. A sentence of even more is a run-on and counts as
     several, so that passages are found in text without stops, too.
+
+    Any ``window_words`` words in a row are a span as well, wherever in a sentence they start and end.
     """
 
     sentences: int = 3
     words: int = 30
     long_words: int = 40
+    window_words: int = 51
 
     def __post_init__(self):
         if self.sentences < 1 or not 1 <= self.words <= self.long_words:
             raise ValueError("a span needs at least one sentence and 1 <= words <= long_words")
+        if self.window_words < 1:
+            raise ValueError("a window needs at least one word")
 
     def spans(self, words_before: list[int]) -> set[tuple[int, int]]:
         """The shortest such run that starts at each sentence, and the shortest that ends at each.
@@ -80,30 +96,108 @@ def _hashed_spans(text: str, rule: SpanRule) -> Iterator[tuple[bytes, int, int]]
         yield xxh3_128_digest(b"".join(digests[start:stop])), edges[start], edges[stop]
 
 
+def _hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, row, start and stop of each word. Like a sentence, it owns the white space that follows."""
+    joined, lengths = " ".join(texts), np.array([len(text) for text in texts], np.int64)
+    is_space = IS_SPACE.take(np.frombuffer(f" {joined}".encode("utf-32-le"), "<u4"), mode="clip")
+    starts, firsts = np.flatnonzero(is_space[:-1] & ~is_space[1:]), offsets_of(lengths + 1)
+    rows = np.searchsorted(firsts, starts, "right") - 1
+    stops = np.minimum(np.append(starts, len(joined))[1:] - firsts[rows], lengths[rows])
+    words = pa.array(joined.split(), pa.large_string()).dictionary_encode()
+    return hash_strings(words.dictionary)[words.indices.to_numpy()], rows, starts - firsts[rows], stops
+
+
+def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each ``width`` hashes in a row, the place of the first that is least in its upper half."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return (least & 2**32 - 1).astype(np.intp)
+
+
+def _stretches_of_block(block: pa.RecordBatch, window: int) -> Columns:
+    """A row per stretch, with the hash of its anchor as ``high`` and that of all its words as ``low``.
+
+    It is ``mixed`` if the block holds different stretches of that anchor. One row of each anchor ``leads``.
+    """
+    words, rows, starts, stops = _hashed_words(block["text"].to_pylist())
+    size = min(ANCHOR_WORDS, window)
+    shingles, places = hash_ngrams(words, rows, size)
+    anchors = _least_places(scramble(shingles), window - size + 1)
+    whole = np.flatnonzero(rows[places[: len(anchors)]] == rows[places[window - size :]])
+    opens = opens_run(anchors[whole])
+    first, last = places[whole[opens]], places[whole[np.roll(opens, -1)]] + window - 1
+    digests = (xxh3_64_intdigest(words[a : b + 1]) for a, b in zip(first.tolist(), last.tolist(), strict=True))
+    high, low = shingles[anchors[whole[opens]]].view(np.int64), np.fromiter(digests, np.uint64).view(np.int64)
+    columns = _in_order(block, high, low, rows[first], starts[first], stops[last])
+    leads = opens_run(columns["high"])
+    anchor = run_start(leads)
+    return columns | {"leads": leads, "mixed": np.bincount(anchor, ~columns["seen"])[anchor] > 1}
+
+
+def _windows_of_block(block: pa.RecordBatch, window: int) -> Columns:
+    """A row per window of the stretches that lie between each text's ``starts`` and ``stops``."""
+    texts = enumerate(zip(*(block[name].to_pylist() for name in ("text", "starts", "stops")), strict=True))
+    stretches = [(text[a:b], row, a) for row, (text, *ends) in texts for a, b in zip(*ends, strict=True)]
+    words, own, starts, stops = _hashed_words([text for text, _, _ in stretches])
+    first = np.flatnonzero(own[: max(len(own) - window + 1, 0)] == own[window - 1 :])
+    rows, offsets = np.array([place for _, *place in stretches], np.int64).reshape(-1, 2)[own[first]].T
+    digests = b"".join(xxh3_128_digest(words[a : a + window]) for a in first.tolist())
+    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    return _in_order(block, high, low, rows, offsets + starts[first], offsets + stops[first + window - 1])
+
+
 def _spans_of_block(block: pa.RecordBatch, rule: SpanRule) -> Columns:
-    """A row per span, marked as ``seen`` if the block itself holds an earlier occurrence."""
+    """A row per span of sentences."""
     texts = enumerate(block["text"].to_pylist())
     found = ((*span, row) for row, text in texts for span in _hashed_spans(text, rule))
     spans = np.fromiter(found, [("hash", "V16"), ("start", "i4"), ("stop", "i4"), ("row", "i4")])
     high, low = np.frombuffer(spans["hash"].tobytes(), np.int64).reshape(-1, 2).T
-    doc, version = (block[name].to_numpy()[spans["row"]] for name in ("doc", "version"))
-    columns = {"high": high, "low": low, "doc": doc, "version": version, "start": spans["start"], "stop": spans["stop"]}
+    return _in_order(block, high, low, spans["row"], spans["start"], spans["stop"])
+
+
+def _in_order(
+    block: pa.RecordBatch, high: np.ndarray, low: np.ndarray, rows: np.ndarray, start: np.ndarray, stop: np.ndarray
+) -> Columns:
+    """The spans sorted by hash, each marked as ``seen`` if the block itself holds an earlier occurrence."""
+    doc, version = (block[name].to_numpy()[rows] for name in ("doc", "version"))
+    columns = {"high": high, "low": low, "doc": doc, "version": version, "start": start, "stop": stop}
     order = np.lexsort(list(columns.values())[::-1])
     order = order[opens_run(*(values[order] for values in columns.values()))]
     seen = ~opens_run(high[order], low[order])
     return {name: values[order] for name, values in columns.items()} | {"seen": seen}
 
 
+def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
+    """The stretches that are ``repeated`` whole, and those that may have some windows in common with another."""
+    stretches = map_texts(texts, partial(_stretches_of_block, window=window), f"{SPANS}, leads boolean, mixed boolean")
+    # The rows that do not lead are seen or mixed, so they are settled and can be salted away from a common anchor.
+    salt = F.when(~F.col("leads"), F.hash("doc", "version", "start"))
+    occurrences = Window.partitionBy("high", "salt").orderBy("doc", "version", "start")
+    everywhere = occurrences.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_copy = (F.rank().over(occurrences) > 1) & (F.col("low") == F.first("low").over(everywhere))
+    differ = F.max("mixed").over(everywhere) | (F.min("low").over(everywhere) != F.max("low").over(everywhere))
+    marked = stretches.withColumn("salt", salt).withColumns({"repeated": F.col("seen") | is_copy, "differ": differ})
+    return marked.where("repeated OR differ").select("doc", "version", "start", "stop", "repeated")
+
+
 def _repeated_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """Every occurrence of a span but its first in the corpus, by id and then by offset."""
     texts = docs.select(*named(document_key()), text_or_empty().alias("text"))
-    ddl = "high bigint, low bigint, doc bigint, version bigint, start int, stop int, seen boolean"
-    spans = map_texts(texts, partial(_spans_of_block, rule=rule), ddl)
+    stretches = stage(_shared_stretches(texts, rule.window_words))
+    # A repeated stretch holds the first occurrence of none of its windows, so the match can do without them.
+    ends = (F.collect_list(end).alias(f"{end}s") for end in ("start", "stop"))
+    unsettled = stretches.where("NOT repeated").groupBy("doc", "version").agg(*ends)
+    candidates = texts.join(broadcast_if_few(unsettled), ["doc", "version"])
+    windows = map_texts(candidates, partial(_windows_of_block, window=rule.window_words), SPANS)
+    spans = stack([map_texts(texts, partial(_spans_of_block, rule=rule), SPANS), windows])
     # A span that its own block has seen is settled, and is salted away from the match. So a passage that is
     # everywhere brings one row per block to its task, not one per document.
     salt = F.when(F.col("seen"), F.hash("doc", "version", "start"))
     occurrences = Window.partitionBy("high", "low", salt).orderBy("doc", "version", "start")
-    return spans.withColumn("rank", F.rank().over(occurrences)).where("seen OR rank > 1")
+    repeated = spans.withColumn("rank", F.rank().over(occurrences)).where("seen OR rank > 1")
+    return stack([repeated, stretches.where("repeated")]).select("doc", "version", "start", "stop")
 
 
 def _cuts(spans: DataFrame) -> DataFrame:
@@ -121,7 +215,7 @@ def _without(text: Column, cuts: Column) -> Column:
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from each ``text`` the sentences of all spans that occur earlier, in it or under a lower ``doc_id``.
+    """Cut from each ``text`` all spans that occur earlier, in it or under a lower ``doc_id``.
 
     Spans match if their words do, whatever the white space. Every row stays, if need be with an empty
     text. ``n_chars`` becomes the new length, ``removed`` lists the cuts as ``start`` and ``stop`` in code

@@ -62,6 +62,39 @@ def test_a_passage_is_found_in_text_without_stops(spark):
     assert len(second.split()) <= 3 * 80 - 50
 
 
+@pytest.mark.parametrize("length", [50, 51])
+def test_a_passage_of_over_fifty_words_goes_though_it_starts_and_ends_inside_sentences(at_scale, length):
+    writer, texts, expected = Writer(9, "south"), [], []
+    for number in range(40):
+        passage = f"{writer.sentence(17)} {writer.sentence(17)} {' '.join(writer.words(length - 34))}"
+        for copy, space in enumerate([" ", "  ", "\u00a0"]):
+            before, after = f"🙂 before{number}-{copy} ", f"after{number}-{copy}."
+            texts.append(f"{before}{passage.replace(' ', space)} {after}")
+            expected.append(before + after if copy and length > 50 else texts[-1])
+    assert texts_after(corpus(at_scale, texts).repartition(3)) == expected
+
+
+@pytest.mark.parametrize(("window", "partitions"), [(51, 1), (51, 5), (9, 3)])
+def test_windows_match_brute_force_on_overlapping_and_periodic_texts(at_scale, window, partitions):
+    rng, seen, expected = random.Random(4), set(), []
+    stock = [Writer(4).words(600), Writer(5).words(600), ["buy"] * 200, Writer(6).words(7) * 30]
+
+    def piece() -> list[str]:
+        words = rng.choice(stock)
+        return words[rng.randrange(len(words)) :][: rng.randint(20, 90)]
+
+    texts = [[word for _ in range(number % 4) for word in piece()] for number in range(80)]
+    for words in texts:
+        gone = set()
+        for start in range(len(words) - window + 1):
+            run = tuple(words[start : start + window])
+            gone.update(range(start, start + window) if run in seen else ())
+            seen.add(run)
+        expected.append([word for place, word in enumerate(words) if place not in gone])
+    docs = corpus(at_scale, [" ".join(words) for words in texts]).repartition(partitions)
+    assert [text.split() for text in texts_after(docs, SpanRule(1, 1000, 1000, window))] == expected
+
+
 def test_a_passage_in_every_document_stays_once(at_scale):
     passage = Writer().prose(8)
     assert texts_after(corpus(at_scale, [passage] * 500).repartition(7)) == [passage] + [""] * 499
