@@ -3,12 +3,13 @@
 Content has much text for its tags. Each line's ratio is smoothed with its neighbours' by a Gaussian, and
 two-means clustering sets the page's threshold between dense and sparse lines. The dense lines of one box
 form a region. The heaviest region is the article, and is widened to the element that holds it, so that its
-title and short paragraphs stay.
+title and short paragraphs stay. Dense boxes that adjoin it under the same parent continue it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ MARKUP_BONUS = 4
 LINK_SHARE = 0.6
 # The headline, lead and byline of an article may stand in a box of their own before it.
 HEAD_LINES = 3
+# A box beside the article is a mere note if it has fewer characters than this, and than half of the article.
+NOTE_CHARS = 150
 
 
 def smooth(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -111,6 +114,52 @@ def _widened(lines: list[Line], holder: Element, region: list[int], usable: np.n
     return range(headline if headline is not None and holder.start <= headline < first else first, last + 1)
 
 
+def _with_siblings(
+    lines: list[Line], holder: Element, article: range, allowed: np.ndarray, usable: np.ndarray, weights: dict[int, int]
+) -> range:
+    """The article with the dense boxes that adjoin it, as far as a headline, a menu or a list of boxes.
+
+    Notes, subheadings and furniture in between do not end it. Where each paragraph under a headline is a box,
+    the short ones of that kind count, too.
+    """
+
+    @cache
+    def wrapper(box: Element) -> Element:
+        while box.parent and (box.parent.start, box.parent.stop) == (box.start, box.stop):
+            box = box.parent
+        return box
+
+    own = wrapper(lines[max(article, key=lambda number: weights.get(number, 0))].block.box)
+    parent = own.parent
+    if parent is None or holder is holder.article and (holder.tag != "main" or own is wrapper(holder)):
+        return article
+    sizes: Counter[Element] = Counter()
+    for number, weight in weights.items():
+        if lines[number].block.tag not in HEADINGS:
+            sizes[wrapper(lines[number].block.box)] += weight
+    least = min(NOTE_CHARS, sum(weights.get(number, 0) for number in article) / 2)
+    blocks = (line.block for line in lines[parent.start : own.start])
+    by_paragraph = own.stop - own.start == 1 and any(b.tag == "h1" and wrapper(b).parent is parent for b in blocks)
+
+    def reach(edge: int, numbers: range) -> int:
+        links = 0
+        for number in (number for number in numbers if allowed[number]):
+            block, box = lines[number].block, wrapper(lines[number].block.box)
+            links = 0 if usable[number] else links + 1
+            is_nested = box.parent is not parent and block.box is not parent.box
+            if block.tag == "h1" or links > 1 or is_nested and number in weights:
+                break
+            is_paragraph = by_paragraph and (box.tag, box.classes) == (own.tag, own.classes)
+            if usable[number] and box.parent is parent and (is_paragraph or sizes[box] >= least):
+                edge = number
+        return edge
+
+    first, last = article[0], article[-1]
+    if not any(lines[number].block.tag == "h1" for number in article):
+        first = reach(first, range(first - 1, parent.start - 1, -1))
+    return range(first, reach(last, range(last + 1, parent.stop)) + 1)
+
+
 def main_text(html: str) -> str:
     """The article of one page, a line for each block."""
     lines, elements = read_lines(html)
@@ -133,6 +182,7 @@ def main_text(html: str) -> str:
     holder, region = _heaviest_region(lines, weights, headlines[0] if headlines else None)
     headline = max((number for number in headlines if number <= region[0]), default=None)
     article = _widened(lines, holder, region, usable, headline)
+    article = _with_siblings(lines, holder, article, allowed, usable, weights)
 
     def is_citation(number: int) -> bool:
         tag, alone = lines[number].block.tag, is_links[max(number - 1, article.start) : number + 2].sum() == 1

@@ -56,6 +56,17 @@ def test_the_whole_article_and_nothing_else(layout, lengths):
     assert main_text(page).split("\n") == [title, *paragraphs]
 
 
+@pytest.mark.parametrize("box", ["<div>{1}</div>", "<div class=c{0}><p>{1}</div>", "<div><div><p>{1}</div></div>"])
+@pytest.mark.parametrize("lengths", [(40, 40, 40), (40, 400, 2, 40)])
+def test_an_article_with_a_box_for_each_paragraph_is_kept_whole(box, lengths):
+    writer = Writer(3)
+    paragraphs = [writer.sentence(length) for length in lengths]
+    first, *others = (box.format(*numbered) for numbered in enumerate(paragraphs))
+    advert, comments = f"<div class=ad>{writer.prose(4)}</div>", f"<div><p>{writer.prose(3)}</div>" * 3
+    page = f"<div><h1>Title</h1>{first}{advert}{''.join(others)}<div>{comments}</div></div><div>{writer.prose(3)}</div>"
+    assert main_text(page).split("\n") == ["Title", *paragraphs]
+
+
 def test_a_very_short_article_is_not_lost_among_long_nameless_comments():
     comments = "".join(f"<div><p>{Writer(n).prose(4)}</div>" for n in range(6))
     page = f"<div><h1>Closed today</h1><p>The shop is closed.<p>Back on Monday.</div><div>{comments}</div>"
