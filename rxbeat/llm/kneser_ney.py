@@ -14,11 +14,9 @@ vocabulary can have any size. The entries are stored under 64-bit hashes of thes
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +30,8 @@ from rxbeat.llm.arrays import as_lists, hash_strings, look_up, offsets_of, opens
 from rxbeat.llm.blocks import Columns, map_batches, map_texts
 from rxbeat.llm.corpus import text_or_empty
 from rxbeat.llm.counting import RUNS, Counts, count_keys, for_each_shard, hash_keys, runs_of, text_runs
-from rxbeat.operators.combine import as_rows, broadcast_if_few, stack
+from rxbeat.llm.entries import Entries, Sums, most_frequent, search, share_entries, sum_entries
+from rxbeat.operators.combine import as_rows
 from rxbeat.sources.scratch import stage
 
 MAX_ORDER = 3
@@ -84,19 +83,24 @@ class Vocabulary(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The entries of all languages and orders, as sorted ``hashes`` of keys with their ``values``.
+    """The ``entries`` of all languages for each order, the lowest first, and the broadcast ``words``.
 
-    Those that the arrays have no room for are the rows of ``overflow``, by ``key`` and ``value``.
-    Likewise, ``overflow_words`` has the ``hash`` of each common token that the vocabulary's arrays lack.
+    ``overflow_words`` has the ``hash`` of each common token that the vocabulary's arrays lack.
     """
 
-    order: int
-    vocabulary: Vocabulary
-    hashes: np.ndarray
-    values: np.ndarray
-    overflow: DataFrame | None
+    words: Broadcast
+    entries: list[Entries]
     overflow_words: DataFrame | None
 
+    @property
+    def vocabulary(self) -> Vocabulary:
+        return Vocabulary(*self.words.value)
+
+    @property
+    def hashes(self) -> np.ndarray:
+        """The keys of the entries that are broadcast."""
+        return np.concatenate([own.hashes for own in self.entries])
+
 
 def suffix(keys: np.ndarray, order: int) -> np.ndarray:
     """The last ``order`` tokens of n-grams."""
@@ -114,6 +118,19 @@ def entry_hashes(keys: np.ndarray, order: int) -> dict[str, np.ndarray]:
     return {"context": contexts.view(np.int64), "gram": hash_keys(grams[-1], contexts).view(np.int64)}
 
 
+def terms_of(keys: np.ndarray, order: int, shared: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each n-gram's sum of the broadcast entries of one order; then the n-gram and the hash of each open entry."""
+    hashes = entry_hashes(keys, order)
+    found, values, is_open = search(shared, hashes["context"])
+    # An n-gram has an entry only if its context has one.
+    possible = np.flatnonzero(found | is_open)
+    grams, terms = hashes["gram"][possible], values.astype(float)
+    _, gains, gram_is_open = search(shared, grams)
+    terms[possible] += gains
+    places = np.concatenate([np.flatnonzero(is_open), possible[gram_is_open]])
+    return terms, places, np.concatenate([hashes["context"][is_open], grams[gram_is_open]])
+
+
 def _token_language(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> LANGUAGE_SHIFT).astype(np.intp)
 
@@ -168,17 +185,6 @@ def with_listed_words(texts: DataFrame, vocabulary: Broadcast, overflow_words: D
     return texts.join(lists, "digest", "left").drop("digest")
 
 
-def _most_frequent(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the highest ``count``, ``limit`` at most, and the others, if there are any, without their count."""
-    grade = F.floor(8 * F.log2("count"))
-    sizes = sorted(rows.groupBy(grade).count().collect(), reverse=True)
-    fitting = bisect_right(list(accumulate(size for _, size in sizes)), limit)
-    if fitting == len(sizes):
-        return rows, None
-    fits = grade > sizes[fitting][0]
-    return rows.where(fits), rows.where(~fits).drop("count")
-
-
 def _learn_vocabulary(
     texts: DataFrame, languages: list[str | None], shards: int, max_entries: int
 ) -> tuple[Vocabulary, DataFrame | None]:
@@ -202,7 +208,7 @@ def _learn_vocabulary(
     types, common = np.zeros((2, len(languages) + 1), np.int64)
     for number, *sums in counted.groupBy("number").sum("types", "common").collect():
         types[number], common[number] = sums
-    frequent, others = _most_frequent(counted.select(F.inline(F.arrays_zip("hash", "count"))), max_entries)
+    frequent, others = most_frequent(counted.select(F.inline(F.arrays_zip("hash", "count"))), max_entries)
     hashes, counts = (column.to_numpy() for column in frequent.toArrow().sort_by("hash").columns)
     numbers = _token_language(hashes)
     # Small ids for the most frequent tokens make the runs of n-grams short.
@@ -239,18 +245,18 @@ def discounts_for(spectrum: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _discounted(counted: DataFrame, order: int) -> DataFrame:
+def _discounted(counted: DataFrame, lower: Sequence[Entries], uniform: np.ndarray) -> DataFrame:
     """Each stored n-gram's ``weight``, and the ``backoff`` of its context: all that the stored ones do not take.
 
-    ``context_1``, ``gram_1`` and so on are the hashes of its entries, up to its own order.
+    ``context`` and ``gram`` are the hashes of its entries; ``value`` is its log probability by the ``lower`` orders.
     """
     cells = counted.select(F.posexplode("spectrum")).groupBy("pos").sum("col").collect()
     spectra = np.array([total for _, total in sorted(cells)], np.int64).reshape(-1, SPECTRUM_CELLS)
     discounts = np.reshape([discounts_for(own[:4]) for own in spectra], (-1, 3))
     taken_off = (spectra[:, :-1] * discounts[:, [0, 1, 2, 2, 2]]).sum(axis=1)
-    levels = range(1, order + 1)
+    order, shared = len(lower) + 1, [own.shared for own in lower]
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Sums]:
         for shard in (shard for batch in batches for shard in zip(*batch.columns, strict=True)):
             keys, counts, totals = (column.values.to_numpy() for column in shard)
             keys = keys.view(np.uint64).reshape(order + 1, -1)
@@ -261,47 +267,32 @@ def _discounted(counted: DataFrame, order: int) -> DataFrame:
                 left = totals - np.add.reduceat(kept, np.flatnonzero(carries))[np.cumsum(carries) - 1]
             else:
                 carries, totals, left = keys[-1] == END, spectra[numbers, -1], taken_off[numbers]
-            hashes = {f"{kind}_{level}": own for level in levels for kind, own in entry_hashes(keys, level).items()}
-            shares = {"weight": kept / totals, "backoff": left / totals}
-            yield {"number": numbers, "count": counts, "total": totals * carries} | shares | hashes
+            owners = {"count": counts, "total": totals * carries, "weight": kept / totals, "backoff": left / totals}
+            below = [(uniform[numbers], *np.empty((2, 0), np.int64))]
+            below += [terms_of(keys, level, own) for level, own in enumerate(shared, start=1)]
+            terms, *still_open = zip(*below, strict=True)
+            yield Sums(owners | entry_hashes(keys, order), sum(terms), *map(np.concatenate, still_open))
 
     # Only one n-gram of a context carries its total.
-    ddl = "number int, count bigint, total bigint, weight double, backoff double"
-    ddl += "".join(f", context_{level} bigint, gram_{level} bigint" for level in levels)
-    return map_batches(counted.select("keys", "counts", "totals"), task, ddl)
-
-
-def _entries(orders: list[DataFrame], vocabulary: Vocabulary) -> DataFrame:
-    """The ``key``, ``value`` and ``count`` of every entry, from the counts of each order, the lowest first."""
-    stored, terms = [], {}
-
-    def entry(kind: str, order: int, value: Column, count: str) -> dict[str, object]:
-        return {"kind": kind, "key": F.col(f"{kind}_{order}"), "value": value.cast("float"), "count": F.col(count)}
-
-    for order, counted in enumerate(orders, start=1):
-        uniform = F.lit(vocabulary.log_uniform().tolist())[F.col("number")]
-        # The log of the n-gram's weight over what backing off gives it. The lower orders' terms are taken off in turn.
-        grams = _discounted(counted, order).withColumn("gain", F.log(F.col("weight") / F.col("backoff")) - uniform)
-        for name, lower in terms.items():
-            grams = grams.join(broadcast_if_few(lower), name, "left")
-            grams = grams.withColumn("gain", F.col("gain") - F.coalesce("value", F.lit(0))).drop(name, "value")
-        records = [
-            entry("context", order, F.log("backoff"), "total"),
-            entry("gram", order, F.log1p(F.exp("gain")), "count"),
-        ]
-        stored.append(stage(as_rows(grams, records).where("count > 0")))
-        for kind in ("context", "gram"):
-            name = f"{kind}_{order}"
-            terms[name] = stored[-1].where(F.col("kind") == kind).select(F.col("key").alias(name), "value")
-    return stack(stored).drop("kind")
-
-
-def _as_arrays(entries: DataFrame, max_entries: int) -> tuple[np.ndarray, np.ndarray, DataFrame | None]:
-    """The sorted hashes and values of the most frequent entries, ``max_entries`` at most, and the other entries."""
-    frequent, others = _most_frequent(entries, max_entries)
-    hashes, values = (column.to_numpy() for column in frequent.select("key", "value").toArrow().columns)
-    order = np.argsort(hashes)
-    return hashes[order], values[order], others
+    ddl = "count bigint, total bigint, weight double, backoff double, context bigint, gram bigint"
+    return sum_entries(counted.select("keys", "counts", "totals"), task, ddl, lower)
+
+
+def _entries(orders: list[DataFrame], vocabulary: Vocabulary, max_entries: int) -> list[Entries]:
+    """The entries of each order from its counts, the lowest first. They share the room in the arrays evenly."""
+    tables, room = [], max_entries
+
+    def entry(kind: str, value: Column, count: str) -> dict[str, object]:
+        return {"key": F.col(kind), "value": value.cast("float"), "count": F.col(count)}
+
+    # The log of the n-gram's weight over what backing off gives it.
+    gain = F.log(F.col("weight") / F.col("backoff")) - F.col("value")
+    records = [entry("context", F.log("backoff"), "total"), entry("gram", F.log1p(F.exp(gain)), "count")]
+    for counted in orders:
+        stored = stage(as_rows(_discounted(counted, tables, vocabulary.log_uniform()), records).where("count > 0"))
+        tables.append(share_entries(stored, room // (len(orders) - len(tables))))
+        room -= len(tables[-1].hashes)
+    return tables
 
 
 def train_language_model(
@@ -337,4 +328,4 @@ def train_language_model(
         counted = stage(for_each_shard(runs, finish, f"{COUNTED}, lower array<struct<{RUNS}>>"))
         runs = counted.select(F.inline("lower"))
         orders.insert(0, counted)
-    return LanguageModel(order, vocabulary, *_as_arrays(_entries(orders, vocabulary), max_entries), overflow_words)
+    return LanguageModel(shared, _entries(orders, vocabulary, max_entries), overflow_words)

@@ -1,7 +1,7 @@
 """Score texts with a Kneser-Ney model.
 
 A text's log probability is a sum of the model's entries, so each can be added wherever it is kept: those in
-the sorted arrays where the text lies, and those of the overflow table, if there is one, by a join.
+the sorted arrays where the text lies, and those of the overflow tables, if there are any, in their shards.
 """
 
 from __future__ import annotations
@@ -15,20 +15,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxbeat.llm.arrays import look_up
-from rxbeat.llm.blocks import Columns, computed, map_texts
+from rxbeat.functions.arithmetic import sum_if
+from rxbeat.llm.blocks import Columns, computed, text_blocks
 from rxbeat.llm.corpus import attach, document_key, named, text_or_empty
+from rxbeat.llm.entries import Sums, sum_entries
 from rxbeat.llm.kneser_ney import (
     RARE,
     LanguageModel,
     Vocabulary,
-    entry_hashes,
     language,
     ngrams,
+    terms_of,
     tokenize,
     with_listed_words,
 )
-from rxbeat.operators.combine import stack
 
 # Signs are easy to predict. Counted as whole words, they would let a text padded with them pass for fluent.
 WORDS_PER_SIGN = 0.1
@@ -36,48 +36,29 @@ WORDS_PER_SIGN = 0.1
 SUMS = ("words", "top", "lower")
 
 
-class _Block:
-    """The n-grams of those texts of a block whose language the model knows."""
+def _sums(
+    texts: pa.Array, langs: pa.Array, listed: pa.Array, words: Broadcast, entries: list[Broadcast]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row for each of the ``SUMS`` by the broadcast entries; then the flat place in it and the hash of each open one.
 
-    def __init__(self, texts: pa.Array, langs: pa.Array, listed: pa.Array, vocabulary: Broadcast, model: Broadcast):
-        self.order, self.hashes, self.values = model.value
-        self.vocabulary = Vocabulary(*vocabulary.value)
-        tokens = tokenize(texts, langs, self.vocabulary.languages)
-        keys, rows = ngrams(tokens, self.vocabulary, listed, self.order)
-        known = language(keys) < len(self.vocabulary.languages)
-        self.keys, self.rows, self.signs = keys.compress(known, -1), rows[known], tokens.signs
-
-    def entries(self) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        """For the n-grams and the contexts of each order: their part, and each token's key and value.
-
-        A value is NaN where the arrays have none.
-        """
-        for order in range(self.order, 0, -1):
-            part = "top" if order == self.order else "lower"
-            for keys in entry_hashes(self.keys, order).values():
-                yield part, keys, look_up(self.hashes, self.values, keys, np.nan)
-
-
-def _sum_in_place(texts: pa.Array, langs: pa.Array, listed: pa.Array, shared: tuple[Broadcast, Broadcast]) -> Columns:
-    block = _Block(texts, langs, listed, *shared)
-    numbers, is_rare = language(block.keys), block.keys[-1] == RARE
-    uniform = block.vocabulary.log_uniform()[numbers] - is_rare * np.log1p(block.vocabulary.rare)[numbers]
-    logs = {"top": np.zeros(len(uniform)), "lower": uniform}
-    for part, _, values in block.entries():
-        logs[part] += np.nan_to_num(values)
-    tokens = np.bincount(block.rows, minlength=len(texts))
-    words = np.where(tokens > 0, tokens - (1 - WORDS_PER_SIGN) * block.signs, 0)
-    return {"words": words} | {part: np.bincount(block.rows, terms, len(texts)) for part, terms in logs.items()}
-
-
-def _unresolved(rows: pa.RecordBatch, shared: tuple[Broadcast, Broadcast]) -> Columns:
-    """A row for each use of a key that the arrays lack. They hold the frequent keys, so none of these is hot."""
-    block, found = _Block(rows["text"], rows["lang"], rows["listed"], *shared), []
-    for part, keys, values in block.entries():
-        missing = np.isnan(values)
-        found.append((block.rows[missing], keys[missing], np.full(missing.sum(), part == "top")))
-    owners, keys, is_top = map(np.concatenate, zip(*found, strict=True))
-    return {"doc": rows["doc"].take(owners), "version": rows["version"].take(owners), "key": keys, "is_top": is_top}
+    They are 0 for a text whose language the model does not know.
+    """
+    vocabulary, count = Vocabulary(*words.value), len(texts)
+    tokens = tokenize(texts, langs, vocabulary.languages)
+    keys, rows = ngrams(tokens, vocabulary, listed, len(entries))
+    known = language(keys) < len(vocabulary.languages)
+    keys, rows = keys.compress(known, -1), rows[known]
+    numbers, lengths = language(keys), np.bincount(rows, minlength=count)
+    uniform = vocabulary.log_uniform()[numbers] - (keys[-1] == RARE) * np.log1p(vocabulary.rare)[numbers]
+    sums, still_open = np.zeros((len(SUMS), count)), []
+    sums[SUMS.index("words")] = np.where(lengths > 0, lengths - (1 - WORDS_PER_SIGN) * tokens.signs, 0)
+    sums[SUMS.index("lower")] = np.bincount(rows, uniform, count)
+    for order, shared in enumerate(entries, start=1):
+        part = SUMS.index("top" if order == len(entries) else "lower")
+        terms, places, hashes = terms_of(keys, order, shared)
+        sums[part] += np.bincount(rows, terms, count)
+        still_open.append((part * count + rows[places], hashes))
+    return sums, *map(np.concatenate, zip(*still_open, strict=True))
 
 
 def _perplexities(total: Callable[[str], Column]) -> dict[str, Column]:
@@ -93,22 +74,26 @@ def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Both are null for a text without tokens and for a language that the model has not seen.
     """
     spark, text, lang = docs.sparkSession, text_or_empty(), F.col("lang").cast("string")
-    vocabulary = spark.sparkContext.broadcast(tuple(model.vocabulary))
-    shared = vocabulary, spark.sparkContext.broadcast((model.order, model.hashes, model.values))
-    ddl = ", ".join(f"{name} double" for name in SUMS)
-    sums_with = partial(computed, spark, partial(_sum_in_place, shared=shared), ddl, text, lang)
+    sums_of = partial(_sums, words=model.words, entries=[own.shared for own in model.entries])
+
+    def in_place(*columns: pa.Array) -> Columns:
+        return dict(zip(SUMS, sums_of(*columns)[0], strict=True))
+
+    def begin_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Sums]:
+        for block in text_blocks(batches):
+            sums, *still_open = sums_of(block["text"], block["lang"], block["listed"])
+            parts, rows = np.indices(sums.shape).reshape(2, -1)
+            owners = {"doc": block["doc"].take(rows), "version": block["version"].take(rows), "part": parts}
+            yield Sums(owners, sums.ravel(), *still_open)
+
     # Every word has an entry, so the words overflow only if the entries do.
-    if model.overflow is None:
-        return docs.withColumns(_perplexities(sums_with(F.array().cast("array<bigint>")).getField))
+    if not any(own.overflow_size for own in model.entries):
+        ddl = ", ".join(f"{name} double" for name in SUMS)
+        totals = computed(spark, in_place, ddl, text, lang, F.array().cast("array<bigint>"))
+        return docs.withColumns(_perplexities(totals.getField))
 
     key = document_key() | {"version": F.xxhash64(text, lang)}
-    texts = with_listed_words(docs.select(*named(key), lang, text.alias("text")), vocabulary, model.overflow_words)
-    sums = sums_with(F.col("listed"))
-    ddl = "doc bigint, version bigint, key bigint, is_top boolean"
-    joined = map_texts(texts, partial(_unresolved, shared=shared), ddl).join(model.overflow, "key")
-    is_top, value = F.col("is_top"), F.col("value").cast("double")
-    parts = [
-        texts.select(*key, *(sums[name].alias(name) for name in SUMS)),
-        joined.select(*key, F.when(is_top, value).alias("top"), F.when(~is_top, value).alias("lower")),
-    ]
-    return attach(docs, stack(parts).groupBy(*key).agg(*named(_perplexities(F.sum))), key)
+    texts = with_listed_words(docs.select(*named(key), lang, text.alias("text")), model.words, model.overflow_words)
+    totals = sum_entries(texts, begin_sums, "doc bigint, version bigint, part tinyint", model.entries)
+    perplexities = _perplexities(lambda name: sum_if(F.col("part") == SUMS.index(name), "value"))
+    return attach(docs, totals.groupBy(*key).agg(*named(perplexities)), key)
