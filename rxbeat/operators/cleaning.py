@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxbeat.functions.parsing import parse_date, parse_flag
+from rxbeat.operators.layout import Layout, by_grain
 from rxbeat.sources.schema import Table
 
 
@@ -18,29 +19,31 @@ def has_valid_measures(fact: Table) -> Column:
     return reduce(and_, (F.col(name).isNotNull() & (F.col(name) >= 0) for name in fact.measures))
 
 
-def one_per_grain(rows: DataFrame, grain: Sequence[str], row_id: str, *, latest: bool = False) -> DataFrame:
+def one_per_grain(
+    rows: DataFrame, grain: Sequence[str], row_id: str, *, latest: bool = False, layout: Layout = by_grain
+) -> DataFrame:
     """Keep each grain's row with the lowest id, or the highest. Null grain values equal each other.
 
-    Rows of one id must be copies. An aggregate does the work, not a window: copies collapse before
-    the shuffle, nothing is sorted, and columns that the caller never uses are not carried along.
+    Rows of one id must be copies. An aggregate does the work, not a window: copies take no
+    memory, nothing is sorted, and columns that the caller never uses are not carried along.
     """
     extreme, value_at_extreme = (F.max, F.max_by) if latest else (F.min, F.min_by)
     carried = [value_at_extreme(name, row_id).alias(name) for name in rows.columns if name not in (row_id, *grain)]
-    return rows.groupBy(*grain).agg(extreme(row_id).alias(row_id), *carried).select(*rows.columns)
+    return layout(rows, grain).groupBy(*grain).agg(extreme(row_id).alias(row_id), *carried).select(*rows.columns)
 
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
     return rows.fillna(dict(table.defaults)) if table.defaults else rows
 
 
-def clean_table(rows: DataFrame, table: Table) -> DataFrame:
+def clean_table(rows: DataFrame, table: Table, layout: Layout = by_grain) -> DataFrame:
     """Clean a table as delivered. Dimensions lose no row, and rows with unknown keys always stay.
 
     Invalid fact rows go first, so a correction replaces an invalid delivery while a restatement
     of a valid one is ignored.
     """
     if table.is_fact:
-        return one_per_grain(rows.where(has_valid_measures(table)), table.grain, table.key)
+        return one_per_grain(rows.where(has_valid_measures(table)), table.grain, table.key, layout=layout)
     typed = {name: parse_flag(F.col(name)) for name in table.flags}
     typed |= {name: parse_date(F.col(name)) for name in table.dates}
     return with_defaults(rows.withColumns(typed) if typed else rows, table)

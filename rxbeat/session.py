@@ -17,6 +17,8 @@ MAX_CONCURRENT_ACTIONS = 12
 INPUT_BYTES_PER_PARTITION = 16 * 2**20
 # Beyond this, shuffle blocks get so small and many that spilling is the lesser cost.
 MAX_SHUFFLE_PARTITIONS = 50_000
+# Spark takes a size that it does not know for exabytes.
+UNKNOWN_BYTES = 2**56
 
 # No result depends on these options, so the jobs also run on a session made elsewhere.
 SESSION_OPTIONS = {
@@ -45,6 +47,13 @@ def stored_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that a frame is computed from. Inputs of unknown size count as 0, and no job is run."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
+    return sum(size for size in sizes if size < UNKNOWN_BYTES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, before Spark merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

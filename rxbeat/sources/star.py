@@ -13,6 +13,7 @@ from rxbeat.functions.arithmetic import sums
 from rxbeat.functions.dates import in_months
 from rxbeat.operators.cleaning import clean_table
 from rxbeat.operators.combine import stack
+from rxbeat.operators.layout import Layout, by_grain
 from rxbeat.session import map_concurrently
 from rxbeat.settings import Settings
 from rxbeat.sources import schema
@@ -84,10 +85,10 @@ class Star:
         """A fact as it is stored, with the ``file`` that each row lies in."""
         return fold_lists(self.dumped, fact, keep_file=True) if self.dumped else with_file(self.raw(fact))
 
-    def table(self, table: Table, months: Months | None = None) -> DataFrame:
-        """A table's cleaned rows, of all time or of the given months."""
+    def table(self, table: Table, months: Months | None = None, layout: Layout = by_grain) -> DataFrame:
+        """A table's cleaned rows, of all time or of the given months. Cleaning leaves a raw fact in ``layout``."""
         rows = self.raw(table) if months is None else self.raw(table).where(in_months(months))
-        return rows if table in self._cleaned else clean_table(rows, table)
+        return rows if table in self._cleaned else clean_table(rows, table, layout)
 
     @property
     def is_processed(self) -> bool:
