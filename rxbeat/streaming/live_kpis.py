@@ -14,6 +14,7 @@ from rxbeat.functions.arithmetic import percent, sum_or_zero, sums
 from rxbeat.functions.measures import share_pct
 from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import stack
+from rxbeat.operators.layout import by_doctor
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import CALLS, COMPETITOR_RX, PRESCRIPTIONS, Table
 from rxbeat.sources.star import Source, Star, open_star
@@ -64,9 +65,9 @@ def stream_market_share(
     known_areas = star.products.select(F.col("ta_name").alias("rival_area"), "ta_name").distinct()
 
     def with_area_and_region(rows: DataFrame) -> DataFrame:
-        named = rows.join(own_areas, "product_id", "left").join(known_areas, "rival_area", "left")
-        named = named.select(*rows.columns, F.coalesce("own_area", "ta_name").alias("ta_name"))
-        return _with_place(star, named, "region_id")
+        placed = _with_place(star, rows, "region_id")
+        named = placed.join(own_areas, "product_id", "left").join(known_areas, "rival_area", "left")
+        return named.select(*placed.columns, F.coalesce("own_area", "ta_name").alias("ta_name"))
 
     totals = RunningTotals(
         name="market_share",
@@ -80,6 +81,7 @@ def stream_market_share(
         months=star.calendar.months,
         enrich=with_area_and_region,
         finish=lambda cells: cells.withColumn("share_pct", share_pct("our_units", "competitor_units")),
+        layout=by_doctor,
     )
     own = _valid_feed(star, PRESCRIPTIONS, files_per_batch)
     rivals = _valid_feed(star, COMPETITOR_RX, files_per_batch).withColumnRenamed("ta_name", "rival_area")

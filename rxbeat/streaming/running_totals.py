@@ -19,6 +19,7 @@ from rxbeat.functions.dates import in_months
 from rxbeat.operators.cleaning import one_per_grain
 from rxbeat.operators.combine import stack
 from rxbeat.operators.history import rows_matching
+from rxbeat.operators.layout import Layout, by_grain
 from rxbeat.sources.folders import Location
 from rxbeat.sources.periods import Months
 from rxbeat.sources.scratch import pin
@@ -40,7 +41,7 @@ class RunningTotals:
     The feed holds valid rows. ``enrich`` adds dimension columns to them, null where it knows none. A row
     counts once all its keys are there and it lies in ``months``, and keeps those keys from then on. The
     measures must add up across doctors and months, as sums and counts of distinct doctors do. ``finish``
-    adds the columns that do not, such as percentages.
+    adds the columns that do not, such as percentages. Rows reach ``enrich`` in ``layout``.
     """
 
     name: str
@@ -50,6 +51,7 @@ class RunningTotals:
     months: Months
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals
+    layout: Layout = by_grain
 
     def update(self, feed: DataFrame, target: Location | None) -> DataFrame:
         """Take in the rows that waited and the files that have arrived since the last run, and return the table."""
@@ -101,7 +103,7 @@ class RunningTotals:
         return parts.agg(*(F.sum(field.name).cast(field.dataType).alias(field.name) for field in fields))
 
     def _cleaned(self, rows: DataFrame) -> DataFrame:
-        return one_per_grain(rows, self.grain, "row_id")
+        return one_per_grain(rows, self.grain, "row_id", layout=self.layout)
 
     def _summary(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self.measures)

@@ -9,6 +9,7 @@ import pytest
 from rxbeat.catalog import CATALOG
 from rxbeat.definitions import has_definition
 from rxbeat.operators import layout
+from rxbeat.sources.store import Draft
 from tests.compare import assert_same_rows, defined, plan_of
 
 WHOLE_FACT_REPORTS = [
@@ -22,6 +23,19 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(layout, "MAX_TASK_BYTES", 3000)
 
 
+@pytest.fixture
+def appended(monkeypatch):
+    """The frames that jobs route to several tables, by the first table's name."""
+    frames, append = {}, Draft.append_several
+
+    def record(draft, columns, frame, *rest):
+        frames[next(iter(columns))] = frame
+        append(draft, columns, frame, *rest)
+
+    monkeypatch.setattr(Draft, "append_several", record)
+    return frames
+
+
 def shuffles_of(frame, column: str) -> list[str]:
     """The details of the shuffles that move a column."""
     nodes = plan_of(frame).split("\n\n")
@@ -41,3 +55,9 @@ def test_no_task_collects_the_grains_of_a_whole_split_of_a_large_fact(at_scale,
     assert all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
     if has_definition(name):
         assert_same_rows(result, defined(awkward, name))
+
+
+def test_the_market_stream_cleans_and_places_its_rows_in_one_shuffle(at_scale, awkward, small_tasks, appended):
+    assert_same_rows(CATALOG["stream_market_share"](at_scale, awkward), defined(awkward, "stream_market_share"))
+    by_doctor = [own for own in shuffles_of(appended["seen_rows"], "month_id") if "partitioning(doctor_id" in own]
+    assert len(by_doctor) == 1
