@@ -13,9 +13,10 @@ from rxbeat.analytics import kpi
 from rxbeat.functions.arithmetic import sums
 from rxbeat.operators.cleaning import with_defaults
 from rxbeat.operators.combine import stack
+from rxbeat.operators.layout import by_month
 from rxbeat.operators.profiling import count_rows
 from rxbeat.quality.constraints import rules_of
-from rxbeat.quality.links import is_orphan, with_parents
+from rxbeat.quality.links import is_orphan, with_parents, with_parents_in_place
 from rxbeat.session import map_concurrently
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import REP, TABLES, TERRITORY, Link, Table, links_of
@@ -56,13 +57,21 @@ def load_waves() -> Iterator[tuple[Table, ...]]:
         order.done(*wave)
 
 
-def _load_table(draft: Draft, table: Table, offered: DataFrame) -> None:
+def _with_loaded_parents(draft: Draft, table: Table, star: Star) -> DataFrame:
+    def read(other: Table) -> DataFrame:
+        return star.raw(table) if other is table else draft.read(other.name)
+
+    rows, links = with_defaults(star.table(table, layout=by_month), table), enforced_links(table)
+    return with_parents_in_place(rows, table, links, read) if table.is_fact else with_parents(rows, links, read)
+
+
+def _load_table(draft: Draft, table: Table, star: Star) -> None:
     """Send each row to the table or to its quarantine in one pass. Links must find a parent that was loaded."""
     links, columns = enforced_links(table), list(table.columns)
     faults = {f"{rule.kind}:{rule.column}": rule.broken for rule in rules_of(table)}
     faults |= {f"link:{link.column}": is_orphan(link) for link in links}
     reasons = ", ".join(f"if({found}, '{reason}', NULL)" for reason, found in faults.items())
-    screened = with_parents(with_defaults(offered, table), links, lambda parent: draft.read(parent.name))
+    screened = _with_loaded_parents(draft, table, star)
     screened = screened.withColumn("reject_reason", F.expr(f"concat_ws(', ', {reasons})"))
     screened = screened.withColumn("accepted", F.col("reject_reason") == "")
     # A rejected row travels inside ``record``, so that an impossible month cannot become a partition.
@@ -73,7 +82,8 @@ def _load_table(draft: Draft, table: Table, offered: DataFrame) -> None:
         f"if(accepted, NULL, struct({', '.join(columns)})) AS record",
     )
     partitions = ["month_id"] if table.is_fact else []
-    if partitions:
+    # Cleaning leaves a raw fact in ranges of months already.
+    if partitions and star.is_processed:
         routed = routed.hint("rebalance", *partitions)
     outputs = {table.name: columns, quarantine_name(table): ["reject_reason", "record"]}
     for name in outputs:
@@ -114,7 +124,7 @@ def warehouse_load(spark: SparkSession, source: Source, target: Location | None
     star = open_star(spark, source, strict=True)
     draft = Draft(spark, target)
     for wave in load_waves():
-        map_concurrently(spark, lambda table: _load_table(draft, table, star.table(table)), wave)
+        map_concurrently(spark, lambda table: _load_table(draft, table, star), wave)
     counts = _reconciled_counts(star, draft)
     draft.commit(cleaned=True)
 

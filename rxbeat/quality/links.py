@@ -11,6 +11,7 @@ from rxbeat.functions.measures import lookup
 from rxbeat.operators.combine import broadcast_if_few, stack
 from rxbeat.operators.profiling import value_counts
 from rxbeat.sources.schema import CODE_LINKS, TABLES, Link, Table, links_of
+from rxbeat.sources.scratch import stage
 from rxbeat.sources.star import Source, open_star
 
 
@@ -58,6 +59,23 @@ def missing_keys(links: Mapping[Table, Sequence[Link]], read: Callable[[Table],
     )
 
 
+def with_parents_in_place(
+    rows: DataFrame, table: Table, links: Sequence[Link], read: Callable[[Table], DataFrame]
+) -> DataFrame:
+    """Like ``with_parents``, for rows of ``table`` that are too many to shuffle once for each link.
+
+    Only the distinct keys of the table meet the parents. The rows look up those that are missing, usually few.
+    """
+    missing = stage(missing_keys({table: links}, read))
+    for link in links:
+        key, parent = F.col(link.column), f"_parent_{link.column}"
+        keys = missing.where(F.col("column_name") == link.column)
+        keys = keys.select(F.col("missing_key").try_cast(table.columns[link.column]).alias(parent))
+        rows = rows.join(broadcast_if_few(keys), key == F.col(parent), "left")
+        rows = rows.withColumn(parent, F.when(F.col(parent).isNull(), key))
+    return rows
+
+
 def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every missing key of every link with the delivered rows that hold it: the repair list for the sources.
 

@@ -61,3 +61,9 @@ def test_the_market_stream_cleans_and_places_its_rows_in_one_shuffle(at_scale, a
     assert_same_rows(CATALOG["stream_market_share"](at_scale, awkward), defined(awkward, "stream_market_share"))
     by_doctor = [own for own in shuffles_of(appended["seen_rows"], "month_id") if "partitioning(doctor_id" in own]
     assert len(by_doctor) == 1
+
+
+def test_the_warehouse_shuffles_a_raw_fact_once_however_large_its_parents(at_scale, extracts, tmp_path, appended):
+    CATALOG["warehouse_load"](at_scale, extracts(fact_prescriptions=[{}, {"doctor_id": -1}]), tmp_path)
+    (shuffle,) = shuffles_of(appended["fact_prescriptions"], "doctor_id")
+    assert "rangepartitioning(month_id" in shuffle
