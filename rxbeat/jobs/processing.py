@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rxbeat.functions.arithmetic import sums
 from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import stack
+from rxbeat.operators.layout import by_month
 from rxbeat.operators.profiling import count_rows
 from rxbeat.quality.suite import quality_checks, summarise_checks
 from rxbeat.sources.folders import Location
@@ -24,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 def _processed(star: Star, table: Table) -> DataFrame:
     """A cleaned table. Each file of a fact is ordered by month, so readers skip months without a shuffle here."""
-    rows = star.table(table)
+    rows = star.table(table, layout=by_month)
     return rows.sortWithinPartitions("month_id", table.owner) if table.is_fact else rows
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from rxbeat import Star
 from rxbeat.catalog import CATALOG
 from rxbeat.definitions import has_definition
+from rxbeat.jobs.processing import publish_processed
 from rxbeat.operators import layout
 from rxbeat.sources.store import Draft
 from tests.compare import assert_same_rows, defined, plan_of
@@ -67,3 +71,16 @@ def test_the_warehouse_shuffles_a_raw_fact_once_however_large_its_parents(at_sca
     CATALOG["warehouse_load"](at_scale, extracts(fact_prescriptions=[{}, {"doctor_id": -1}]), tmp_path)
     (shuffle,) = shuffles_of(appended["fact_prescriptions"], "doctor_id")
     assert "rangepartitioning(month_id" in shuffle
+
+
+def assert_files_are_ranges_of_months(rows) -> None:
+    files = rows.dropna(subset="month_id").withColumn("file", F.input_file_name()).groupBy("file")
+    ranges = sorted(files.agg(F.min("month_id"), F.max("month_id")).drop("file").collect())
+    assert len(ranges) > 1
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+
+
+def test_processed_facts_lie_in_ranges_of_months(at_scale, awkward, small_tasks, tmp_path):
+    rows = publish_processed(Star.open(at_scale, awkward), tmp_path).prescriptions()
+    assert_files_are_ranges_of_months(rows)
+    assert_same_rows(rows, defined(awkward, "clean_prescriptions"))
