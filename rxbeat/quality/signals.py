@@ -15,6 +15,7 @@ from rxbeat.functions.arithmetic import CRORE, exact, or_zero, percent, ratio, s
 from rxbeat.functions.dates import in_months
 from rxbeat.functions.measures import BREAK_EVEN_ROI, GOOD_ROI, correlation, growth_pct, is_pressured, roi, share_pct
 from rxbeat.operators.combine import as_rows, with_scalars
+from rxbeat.operators.layout import spread
 from rxbeat.sources.scratch import pin
 from rxbeat.sources.star import Source, open_star
 
@@ -151,7 +152,8 @@ def share_erosion_check(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     closed = star.calendar.closed
     windows = {"first": closed[:EROSION_WINDOW_MONTHS], "last": closed[-EROSION_WINDOW_MONTHS:]}
-    rows = activity.in_geography(star, activity.market_rows(star, windows["first"] + windows["last"]))
+    rows = spread(activity.market_rows(star, windows["first"] + windows["last"]), "doctor_id")
+    rows = activity.in_geography(star, rows)
     cells = rows.groupBy("doctor_id", "zone_name", "ta_name", "month_id").agg(*sums("our_units", "competitor_units"))
 
     def pooled_share(chosen: Column) -> Column:

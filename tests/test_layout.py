@@ -84,3 +84,13 @@ def test_processed_facts_lie_in_ranges_of_months(at_scale, awkward, small_tasks,
     rows = publish_processed(Star.open(at_scale, awkward), tmp_path).prescriptions()
     assert_files_are_ranges_of_months(rows)
     assert_same_rows(rows, defined(awkward, "clean_prescriptions"))
+
+
+def assert_market_rows_are_dealt_by_size(session, folder, name: str) -> None:
+    result = CATALOG[name](session, folder)
+    assert any("REPARTITION_BY_NUM" in own for own in shuffles_of(result, "our_units"))
+    assert_same_rows(result, defined(folder, name))
+
+
+def test_the_erosion_check_sums_its_cells_in_tasks_sized_by_the_input(at_scale, awkward, small_tasks):
+    assert_market_rows_are_dealt_by_size(at_scale, awkward, "share_erosion_check")
