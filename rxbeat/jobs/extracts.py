@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxbeat.functions.arithmetic import or_zero, sum_if, sum_or_zero
 from rxbeat.operators.combine import literal_rows, stack
-from rxbeat.operators.profiling import value_counts
+from rxbeat.operators.profiling import value_groups
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import TABLES, Table
 from rxbeat.sources.star import Source, Star, open_star
@@ -31,10 +31,12 @@ def export_csv(star: Star, target: Location | None = None) -> Star:
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, nulls, exact distinct values and, for text, characters in every column as it is stored."""
     star = open_star(spark, source)
-    counts = stack(
-        value_counts(star.raw(table), list(table.columns)).withColumn("table_name", F.lit(table.name))
-        for table in TABLES
-    )
+
+    def groups_of(table: Table) -> DataFrame:
+        texts = [name for name, kind in table.columns.items() if kind == "string"]
+        return value_groups(_declared_columns(star, table), texts).withColumn("table_name", F.lit(table.name))
+
+    counts = stack(map(groups_of, TABLES))
     # The declared columns take part as rows without a count, so that an empty table is reported too.
     declared = [
         {"table_name": table.name, "column_name": name, "is_text": kind == "string"}
@@ -44,9 +46,9 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     columns = stack([counts, literal_rows(spark, declared, "table_name string, column_name string, is_text boolean")])
     return columns.groupBy("table_name", "column_name").agg(
         sum_or_zero("rows").alias("row_count"),
-        or_zero(sum_if(F.col("value").isNull(), "rows")).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.when(F.max("is_text"), sum_or_zero(F.length("value") * F.col("rows"))).alias("total_chars"),
+        or_zero(sum_if(F.col("distinct") == 0, "rows")).alias("null_count"),
+        sum_or_zero("distinct").alias("distinct_count"),
+        F.when(F.max("is_text"), sum_or_zero(F.length("text") * F.col("rows"))).alias("total_chars"),
     )
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, TimestampType
 
 from rxbeat.operators.combine import as_rows, stack
 
@@ -33,3 +34,30 @@ def per_value(frame: DataFrame, columns: Sequence[str], **measures: Column) -> D
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``rows`` that hold each distinct ``value`` of each ``column_name``."""
     return per_value(frame, columns, rows=F.count("*"))
+
+
+def _as_number(name: str, kind: DataType) -> str | None:
+    """SQL that maps the values of a column one to one to whole numbers, if its type allows that."""
+    if isinstance(kind, DecimalType) and kind.precision <= 18:
+        return f"bigint({name} * {10**kind.scale})"
+    if isinstance(kind, TimestampType):
+        return f"unix_micros({name})"
+    return f"bigint({name})" if isinstance(kind, IntegralType) else None
+
+
+def value_groups(frame: DataFrame, as_text: Collection[str]) -> DataFrame:
+    """The ``rows`` and the exact number of ``distinct`` values in groups that divide each ``column_name``'s values.
+
+    64 neighbouring numbers form one group, in which each is a bit, so ids and amounts need far fewer shuffled rows.
+    Any other value, and each of the columns ``as_text``, is a group with its ``text``. The group of nulls has no value.
+    """
+    cells = []
+    for place, field in enumerate(frame.schema):
+        number = None if field.name in as_text else _as_number(field.name, field.dataType)
+        cells.append(f"{place}, {number}, string(NULL)" if number else f"{place}, bigint(NULL), string({field.name})")
+    values = frame.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, number, text)")
+    groups = values.groupBy("place", F.shiftright("number", 6), "text").agg(
+        F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, int(number & 63))) AS bits")
+    )
+    distinct = F.coalesce(F.bit_count("bits"), F.col("text").isNotNull().cast("int")).alias("distinct")
+    return groups.select(F.lit(frame.columns)[F.col("place")].alias("column_name"), "text", "rows", distinct)

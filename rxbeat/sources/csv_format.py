@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from rxbeat.operators.combine import columns_named
+
 # Bounds the task that reads a file which cannot be split.
 ROWS_PER_FILE = 2_000_000
 
@@ -24,11 +27,17 @@ _DIALECT = {
 }
 
 
+def _time_as_text(time: Column) -> Column:
+    """ISO 8601 with the offset, and with microseconds unless they are zero."""
+    whole, exact = (F.date_format(time, f"yyyy-MM-dd'T'HH:mm:ss{fraction}XXXXX") for fraction in ("", ".SSSSSS"))
+    return F.when(F.unix_micros(time) % 10**6 == 0, whole).otherwise(exact)
+
+
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files that ``read_csv`` reads back without loss."""
-    frame.write.options(
-        **_DIALECT, lineSep="\n", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX", maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(folder)
+    times = [name for name, kind in frame.dtypes if kind == "timestamp"]
+    rows = frame.withColumns(dict(zip(times, map(_time_as_text, columns_named(times)), strict=True)))
+    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
 def reading_options(schema: StructType | str) -> dict[str, str | bool]:
