@@ -10,8 +10,10 @@ from rxbeat.functions.arithmetic import MONEY, crore, percent, ratio, sums
 from rxbeat.functions.dates import in_months, month_number
 from rxbeat.functions.measures import gross_margin, growth_pct, roi, roi_status, share_pct
 from rxbeat.operators.combine import with_scalars, with_totals
+from rxbeat.operators.layout import by_doctor
 from rxbeat.operators.ranking import short_list
 from rxbeat.sources.periods import Calendar
+from rxbeat.sources.schema import PRESCRIPTIONS
 from rxbeat.sources.star import Source, open_star
 
 
@@ -33,8 +35,9 @@ def rx_enriched(spark: SparkSession, source: Source) -> DataFrame:
     not placed, have nothing to be sliced by and are left out.
     """
     star = open_star(spark, source)
-    rows = star.prescriptions().join(star.products, "product_id").join(star.months, "month_id")
-    return rows.join(star.placed_doctors, "doctor_id").select(
+    rows = star.table(PRESCRIPTIONS, layout=by_doctor).join(star.placed_doctors, "doctor_id")
+    rows = rows.join(star.products, "product_id")
+    return rows.join(star.months, "month_id").select(
         "rx_id",
         "doctor_id",
         "product_id",

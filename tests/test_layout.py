@@ -94,3 +94,9 @@ def assert_market_rows_are_dealt_by_size(session, folder, name: str) -> None:
 
 def test_the_erosion_check_sums_its_cells_in_tasks_sized_by_the_input(at_scale, awkward, small_tasks):
     assert_market_rows_are_dealt_by_size(at_scale, awkward, "share_erosion_check")
+
+
+def test_enriched_prescriptions_are_cleaned_and_placed_in_one_shuffle(at_scale, awkward, small_tasks):
+    result = CATALOG["rx_enriched"](at_scale, awkward)
+    assert sum("partitioning(doctor_id" in own for own in shuffles_of(result, "month_id")) == 1
+    assert_same_rows(result, defined(awkward, "rx_enriched"))
