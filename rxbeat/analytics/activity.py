@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rxbeat.functions.arithmetic import MONEY, sum_if, sums
 from rxbeat.functions.dates import in_months
 from rxbeat.operators.combine import stack, with_totals
+from rxbeat.operators.layout import spread
 from rxbeat.sources.periods import Months
 from rxbeat.sources.star import Star
 
@@ -115,7 +116,8 @@ def yearly_market(star: Star, months: Months, *keys: str) -> DataFrame:
 
     ``months`` is TTM, PY or both. Each sum is booked on the last month of its year.
     """
-    cells = market_rows(star, months).groupBy("doctor_id", "ta_name", *keys, star.calendar.year_end().alias("month_id"))
+    rows = spread(market_rows(star, months).where("doctor_id IS NOT NULL"), "doctor_id")
+    cells = rows.groupBy("doctor_id", "ta_name", *keys, star.calendar.year_end().alias("month_id"))
     return in_geography(star, cells.agg(*sums("our_units", "revenue", "competitor_units")))
 
 

@@ -100,3 +100,7 @@ def test_enriched_prescriptions_are_cleaned_and_placed_in_one_shuffle(at_scale,
     result = CATALOG["rx_enriched"](at_scale, awkward)
     assert sum("partitioning(doctor_id" in own for own in shuffles_of(result, "month_id")) == 1
     assert_same_rows(result, defined(awkward, "rx_enriched"))
+
+
+def test_the_yearly_market_is_summed_in_tasks_sized_by_the_input(at_scale, awkward, small_tasks):
+    assert_market_rows_are_dealt_by_size(at_scale, awkward, "share_recapture")
