@@ -19,6 +19,7 @@ from tests.compare import assert_same_rows, defined, plan_of
 WHOLE_FACT_REPORTS = [
     "clean_prescriptions",
     "approx_rx_quantiles",
+    "brand_region_forecast",
 ]
 
 
