@@ -20,6 +20,7 @@ WHOLE_FACT_REPORTS = [
     "clean_prescriptions",
     "approx_rx_quantiles",
     "brand_region_forecast",
+    "data_summary",
 ]
 
 
