@@ -21,6 +21,7 @@ WHOLE_FACT_REPORTS = [
     "approx_rx_quantiles",
     "brand_region_forecast",
     "data_summary",
+    "plausibility_checks",
 ]
 
 
