@@ -13,7 +13,7 @@ from rxbeat.functions.arithmetic import sums
 from rxbeat.functions.dates import in_months
 from rxbeat.operators.cleaning import clean_table
 from rxbeat.operators.combine import stack
-from rxbeat.operators.layout import Layout, by_grain
+from rxbeat.operators.layout import Layout, by_grain, by_month
 from rxbeat.session import map_concurrently
 from rxbeat.settings import Settings
 from rxbeat.sources import schema
@@ -130,7 +130,7 @@ class Star:
     def staged(self, *facts: Table, months: Months | None = None) -> Star:
         """Clean some facts once, for a job that reads them several times and needs only ``months``."""
         pending = [fact for fact in facts if fact not in self._cleaned]
-        return self.with_facts(pending, lambda fact: self.table(fact, months).drop(fact.key, "received_at"))
+        return self.with_facts(pending, lambda fact: self.table(fact, months, by_month).drop(fact.key, "received_at"))
 
     def summed_by_year(self, *facts: Table, ttm_only: Collection[Table] = ()) -> Star:
         """Sum some facts over TTM and over PY, others over TTM alone, and book each sum on its year's last month.

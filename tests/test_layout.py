@@ -13,6 +13,7 @@ from rxbeat.catalog import CATALOG
 from rxbeat.definitions import has_definition
 from rxbeat.jobs.processing import publish_processed
 from rxbeat.operators import layout
+from rxbeat.sources.schema import PRESCRIPTIONS
 from rxbeat.sources.store import Draft
 from tests.compare import assert_same_rows, defined, plan_of
 
@@ -108,3 +109,7 @@ def test_enriched_prescriptions_are_cleaned_and_placed_in_one_shuffle(at_scale,
 
 def test_the_yearly_market_is_summed_in_tasks_sized_by_the_input(at_scale, awkward, small_tasks):
     assert_market_rows_are_dealt_by_size(at_scale, awkward, "share_recapture")
+
+
+def test_staged_facts_lie_in_ranges_of_months(at_scale, awkward):
+    assert_files_are_ranges_of_months(Star.open(at_scale, awkward).staged(PRESCRIPTIONS).prescriptions())
