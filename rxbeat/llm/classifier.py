@@ -10,8 +10,8 @@ There are two families of n-grams, each scaled to unit length: those of words, a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from math import sqrt
 from typing import NamedTuple
 
@@ -106,8 +106,9 @@ def log_count_ratios(examples: DataFrame, training: Training) -> np.ndarray:
         return {"cell": counted[0], "documents": counted[1]}
 
     runs = text_runs(examples.select("label", "text"), keys_of, min(shuffle_partitions(examples.sparkSession), 1024))
-    cells = for_each_shard(runs, as_rows, "cell int, documents bigint").toArrow()
-    counts = np.bincount(cells["cell"].to_numpy(), cells["documents"].to_numpy(), 2 * FEATURES).reshape(2, FEATURES)
+    counts = np.zeros((2, FEATURES))
+    for cells in for_each_shard(runs, as_rows, "cell int, documents bigint").toArrow().to_batches():
+        counts.put(cells["cell"].to_numpy(), cells["documents"].to_numpy())
     used = counts.sum(axis=0) >= training.min_documents
     smoothed = counts[:, used] + training.smoothing
     negative, positive = smoothed / smoothed.sum(axis=1, keepdims=True)
@@ -157,7 +158,14 @@ def _steepness(margins: np.ndarray, signs: np.ndarray) -> float:
     return low
 
 
-def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def _in_order(sample: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each row's label and features, sorted by ``keys``. The features are most of the table, and are not copied."""
+    order = pc.sort_indices(sample.select(keys), [(name, "ascending") for name in keys]).to_numpy()
+    features = [own.values.to_numpy() for own in sample["features"]]
+    return sample["label"].to_numpy()[order], [features[row] for row in order]
+
+
+def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> tuple[np.ndarray, list[np.ndarray]]:
     """The label and the features of the examples that the support vectors are sought among."""
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     order = draw, "doc_id", "label", "version"
@@ -174,7 +182,7 @@ def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table
     fits = (F.sum("entries").over(so_far) <= training.sample_entries) & (F.rank().over(so_far) <= training.sample_rows)
     chosen = found.drop("features").distinct().withColumn("fits", fits).where("fits")
     sample = found.join(F.broadcast(chosen), list(order[1:]), "left_semi").dropDuplicates(order[1:])
-    return sample.toArrow().sort_by([(name, "ascending") for name in order[1:]])
+    return _in_order(sample.toArrow(), order[1:])
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Classifier:
@@ -186,12 +194,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int")).distinct()
     ratios = log_count_ratios(texts.join(broadcast_if_few(labels), "doc_id"), training)
-    sample = _sample(texts, labels, training)
-    lists = sample["features"].combine_chunks()
-    flat = lists.values.to_numpy()
-    features = (flat[start:stop] for start, stop in pairwise(lists.offsets.to_pylist()))
+    classes, features = _sample(texts, labels, training)
     vectors = [(own, scaled(np.zeros_like(own), own, ratios)) for own in features]
-    signs = 2.0 * sample["label"].to_numpy() - 1
+    signs = 2.0 * classes - 1
     weights, bias = fit_hinge(vectors, signs, training)
     steepness = _steepness(np.array([weights[own] @ values + bias for own, values in vectors]), signs)
     return Classifier(ratios, (weights * steepness).astype(np.float32), float(bias * steepness))

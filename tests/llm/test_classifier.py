@@ -78,3 +78,10 @@ def test_without_two_classes_every_text_falls_on_one_side(spark, labels, side):
     docs = corpus(spark, TEXTS[:4] + ODD_TEXTS)
     scored = with_score(docs, train_classifier(docs, labelled(spark, labels)))
     assert {np.sign(row.score - 0.5) for row in scored.collect()} == {side}
+
+
+def test_the_sample_is_put_in_order_without_a_copy_of_its_features():
+    parts = [pa.table({"doc_id": [n], "label": [n % 2], "features": [[n, n + 1]]}) for n in (2, 1)]
+    labels, features = classifier._in_order(pa.concat_tables(parts), ["doc_id"])
+    assert (labels.tolist(), [own.tolist() for own in features]) == ([1, 0], [[1, 2], [2, 3]])
+    assert np.shares_memory(features[0], parts[1]["features"].chunk(0).values.to_numpy())
