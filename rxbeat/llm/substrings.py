@@ -145,7 +145,7 @@ def _windows_of_block(block: pa.RecordBatch, window: int) -> Columns:
     rows, offsets = np.array([place for _, *place in stretches], np.int64).reshape(-1, 2)[own[first]].T
     digests = b"".join(xxh3_128_digest(words[a : a + window]) for a in first.tolist())
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    return _in_order(block, high, low, rows, offsets + starts[first], offsets + stops[first + window - 1])
+    return _compact(_in_order(block, high, low, rows, offsets + starts[first], offsets + stops[first + window - 1]))
 
 
 def _spans_of_block(block: pa.RecordBatch, rule: SpanRule) -> Columns:
@@ -154,7 +154,7 @@ def _spans_of_block(block: pa.RecordBatch, rule: SpanRule) -> Columns:
     found = ((*span, row) for row, text in texts for span in _hashed_spans(text, rule))
     spans = np.fromiter(found, [("hash", "V16"), ("start", "i4"), ("stop", "i4"), ("row", "i4")])
     high, low = np.frombuffer(spans["hash"].tobytes(), np.int64).reshape(-1, 2).T
-    return _in_order(block, high, low, spans["row"], spans["start"], spans["stop"])
+    return _compact(_in_order(block, high, low, spans["row"], spans["start"], spans["stop"]))
 
 
 def _in_order(
@@ -169,6 +169,14 @@ def _in_order(
     return {name: values[order] for name, values in columns.items()} | {"seen": seen}
 
 
+def _compact(spans: Columns) -> Columns:
+    """The spans by document, which compresses better. Those ``seen`` need no match, so overlapping ones become one."""
+    order = np.lexsort([spans[name] for name in ("start", "seen", "version", "doc")])
+    doc, version, seen, start, stop = (spans[name][order] for name in ("doc", "version", "seen", "start", "stop"))
+    firsts = np.flatnonzero(opens_run(doc, version, seen) | ~seen | (start > np.roll(stop, 1)))
+    return {name: values[order[firsts]] for name, values in spans.items()} | {"stop": np.maximum.reduceat(stop, firsts)}
+
+
 def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The stretches that are ``repeated`` whole, and those that may have some windows in common with another."""
     stretches = map_texts(texts, partial(_stretches_of_block, window=window), f"{SPANS}, leads boolean, mixed boolean")

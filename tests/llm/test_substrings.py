@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
+from rxbeat.llm import substrings
 from rxbeat.llm.substrings import SpanRule, drop_repeated_spans, remove_repeated_spans, sentence_edges
 from tests.compare import rows_by
 from tests.llm.corpora import ODD_TEXTS, Writer, corpus
@@ -109,3 +111,11 @@ def test_repeats_of_a_row_do_not_cut_each_other_and_a_null_id_comes_last(spark):
     for partitions in (1, 3):
         found = remove_repeated_spans(corpus(spark, [passage] * 3, doc_id=[None, 4, 4]).coalesce(partitions))
         assert found.orderBy("doc_id").select("doc_id", "text").collect() == [(None, ""), (4, passage), (4, passage)]
+
+
+def test_overlapping_windows_that_a_block_has_seen_travel_as_one_row():
+    # A made-up text of one word over and over.
+    text = "buy " * 500
+    block = pa.record_batch({"doc": [1], "version": [1], "text": [text], "starts": [[0]], "stops": [[len(text)]]})
+    rows = substrings._windows_of_block(block, 51)
+    assert list(zip(rows["start"], rows["stop"], rows["seen"], strict=True)) == [(0, 204, False), (4, 2000, True)]
