@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rxbeat.functions.arithmetic import sums
 from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import stack
-from rxbeat.operators.layout import by_month
+from rxbeat.operators.layout import Layout, by_month
 from rxbeat.operators.profiling import count_rows
 from rxbeat.quality.suite import quality_checks, summarise_checks
 from rxbeat.sources.folders import Location
@@ -23,16 +23,16 @@ from rxbeat.sources.store import Draft, publish
 logger = logging.getLogger(__name__)
 
 
-def _processed(star: Star, table: Table) -> DataFrame:
+def _processed(star: Star, table: Table, layout: Layout) -> DataFrame:
     """A cleaned table. Each file of a fact is ordered by month, so readers skip months without a shuffle here."""
-    rows = star.table(table, layout=by_month)
+    rows = star.table(table, layout=layout)
     return rows.sortWithinPartitions("month_id", table.owner) if table.is_fact else rows
 
 
-def publish_processed(star: Star, target: Location | None = None) -> Star:
-    """Publish the twelve cleaned tables as one release and open it."""
+def publish_processed(star: Star, target: Location | None = None, layout: Layout = by_month) -> Star:
+    """Publish the twelve cleaned tables as one release and open it. ``layout`` divides a fact into files."""
     draft = Draft(star.spark, target)
-    draft.replace_each({table.name: partial(_processed, star, table) for table in TABLES})
+    draft.replace_each({table.name: partial(_processed, star, table, layout) for table in TABLES})
     draft.commit(cleaned=True)
     return Star.from_release(draft, star.settings)
 

@@ -11,6 +11,7 @@ from rxbeat.functions.arithmetic import MONEY, sum_or_zero
 from rxbeat.jobs.dashboard import extract_tables
 from rxbeat.jobs.processing import publish_processed
 from rxbeat.operators.combine import stack
+from rxbeat.operators.layout import bounded_scans, by_doctor_range
 from rxbeat.plans import calls
 from rxbeat.plans.opportunity import lever_values, register_of
 from rxbeat.plans.recommendations import ranked_actions
@@ -76,8 +77,9 @@ def dashboard_refresh(spark: SparkSession, source: Source, target: Location | No
     """
     draft = Draft(spark, target)
     star = open_star(spark, source, strict=True)
-    star = star if star.is_processed else publish_processed(star)
-    tables = {table.name: star.table(table) for table in TABLES} | _derived_tables(star)
+    star = star if star.is_processed else publish_processed(star, layout=by_doctor_range)
+    with bounded_scans(spark):
+        tables = {table.name: star.table(table) for table in TABLES} | _derived_tables(star)
     map_concurrently(spark, lambda name: draft.replace(name, tables[name], "csv"), tables)
 
     def read_back() -> DataFrame:

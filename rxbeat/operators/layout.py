@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from rxbeat.session import MAX_SHUFFLE_PARTITIONS, input_bytes
+from rxbeat.session import MAX_SHUFFLE_PARTITIONS, input_bytes, setting_bytes
 
 # Partitions rows so that those of one grain meet.
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -16,6 +17,7 @@ USUAL_TASK_BYTES = 4 * 2**20
 MAX_TASK_BYTES = 20 * 2**20
 # Spark writes up to so many shuffle partitions without holding the rows in memory, so tasks first grow at this number.
 UNBUFFERED_PARTITIONS = 200
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def task_count(size: int) -> int:
@@ -24,6 +26,20 @@ def task_count(size: int) -> int:
     return min(tasks, MAX_SHUFFLE_PARTITIONS)
 
 
+@contextmanager
+def bounded_scans(spark: SparkSession) -> Iterator[None]:
+    """Have the actions within read files in splits whose rows a task can sum or sort without spilling."""
+    if setting_bytes(spark, SPLIT_SETTING) <= MAX_TASK_BYTES:
+        yield
+        return
+    earlier = spark.conf.get(SPLIT_SETTING)
+    spark.conf.set(SPLIT_SETTING, MAX_TASK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(SPLIT_SETTING, earlier)
+
+
 def spread(rows: DataFrame, *keys: str, in_order: bool = False) -> DataFrame:
     """Partition by ``keys``, into as many tasks as the files behind the rows call for. Spark decides for small ones."""
     size, partition = input_bytes(rows), rows.repartitionByRange if in_order else rows.repartition
@@ -46,6 +62,16 @@ def by_month(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
     return spread(rows, "month_id", *(key for key in grain if key != "month_id"), in_order=True)
 
 
+def by_doctor_range(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """In even ranges that begin with the doctor, so that a later sum per doctor shrinks before its shuffle.
+
+    Ranges cut through a doctor with very many grains. Small facts and those without doctors go ``by_grain``.
+    """
+    if "doctor_id" not in grain or input_bytes(rows) <= MAX_TASK_BYTES:
+        return by_grain(rows, grain)
+    return spread(rows, "doctor_id", *(key for key in grain if key != "doctor_id"), in_order=True)
+
+
 def by_doctor(rows: DataFrame, _: Sequence[str]) -> DataFrame:
     """The rows that name a doctor, each doctor's in one task, so that a join with the doctors moves none again."""
     return spread(rows.where("doctor_id IS NOT NULL"), "doctor_id")

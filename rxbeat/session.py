@@ -54,6 +54,11 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(size for size in sizes if size < UNKNOWN_BYTES)
 
 
+def setting_bytes(spark: SparkSession, name: str) -> int:
+    """A size that the session sets, such as ``128m``, in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, before Spark merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -36,6 +36,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
+def _write_parquet(frame: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    frame.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
+
+
 class Release:
     """The tables of a target folder at one moment, with the ``notes`` that their job recorded."""
 
@@ -121,7 +125,7 @@ class Draft(Release):
             write_csv(frame, self.folder.path(version))
             self.folder.create_text(f"{version}/_{version.rpartition('=')[2]}", "")
         else:
-            frame.write.partitionBy(*partition_by).parquet(self.folder.path(version))
+            _write_parquet(frame, self.folder.path(version), partition_by)
         self._record(name, frame, [version], file_format)
 
     def replace_each(self, tables: Mapping[str, Callable[[], DataFrame]], file_format: FileFormat = "parquet") -> None:
@@ -131,7 +135,7 @@ class Draft(Release):
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, and return just those rows as they were written."""
         version = self._new_version(name)
-        frame.write.partitionBy(*partition_by).parquet(self.folder.path(version))
+        _write_parquet(frame, self.folder.path(version), partition_by)
         self._record(name, frame, [*self._folders(name), version])
         return self.spark.read.schema(frame.schema).parquet(self.folder.path(version)).select(*frame.columns)
 
@@ -140,7 +144,7 @@ class Draft(Release):
         if not all(folder.rpartition("/")[2].startswith(f"{column}=") for folder in self._folders(name)):
             raise ValueError(f"{name} in {self.folder.root} is not recorded by partitions of {column}")
         version = self._new_version(name)
-        frame.write.partitionBy(column).parquet(self.folder.path(version))
+        _write_parquet(frame, self.folder.path(version), [column])
         written = self.folder.names(f"{version}/{column}=*")
         kept = [folder for folder in self._folders(name) if folder.rpartition("/")[2] not in written]
         self._record(name, frame, kept + [f"{version}/{partition}" for partition in written])
@@ -150,7 +154,7 @@ class Draft(Release):
     ) -> None:
         """Add rows to several tables in one pass: column ``route`` names each row's table, a key of ``columns``."""
         version = self._new_version(next(iter(columns)))
-        frame.write.partitionBy(route, *partition_by).parquet(self.folder.path(version))
+        _write_parquet(frame, self.folder.path(version), [route, *partition_by])
         for name, names in columns.items():
             part = f"{version}/{route}={name}"
             self._record(name, frame.select(*names), self._folders(name) + ([part] if self.folder.exists(part) else []))

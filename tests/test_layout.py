@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rxbeat import Star
 from rxbeat.catalog import CATALOG
 from rxbeat.definitions import has_definition
+from rxbeat.jobs import refresh
 from rxbeat.jobs.processing import publish_processed
 from rxbeat.operators import layout
 from rxbeat.sources.schema import PRESCRIPTIONS
@@ -113,3 +114,41 @@ def test_the_yearly_market_is_summed_in_tasks_sized_by_the_input(at_scale, awkwa
 
 def test_staged_facts_lie_in_ranges_of_months(at_scale, awkward):
     assert_files_are_ranges_of_months(Star.open(at_scale, awkward).staged(PRESCRIPTIONS).prescriptions())
+
+
+def record_split_sizes(monkeypatch, session, owner, step: str) -> list[str]:
+    """The size of file splits at each call of a step."""
+    sizes, run = [], getattr(owner, step)
+
+    def record(*arguments, **options):
+        sizes.append(session.conf.get(layout.SPLIT_SETTING))
+        return run(*arguments, **options)
+
+    monkeypatch.setattr(owner, step, record)
+    return sizes
+
+
+@pytest.mark.parametrize(("given", "used"), [("1g", str(layout.MAX_TASK_BYTES)), ("1m", "1m")])
+def test_bounded_scans_only_lower_the_split_size_and_give_it_back(session_with, given, used):
+    session = session_with({layout.SPLIT_SETTING: given})
+    with pytest.raises(LookupError), layout.bounded_scans(session):
+        assert session.conf.get(layout.SPLIT_SETTING) == used
+        raise LookupError
+    assert session.conf.get(layout.SPLIT_SETTING) == given
+
+
+def test_the_refresh_sums_facts_that_lie_in_ranges_of_doctors(at_scale, awkward, small_tasks, tmp_path, monkeypatch):
+    sizes = record_split_sizes(monkeypatch, at_scale, refresh, "_derived_tables")
+    refresh.dashboard_refresh(at_scale, awkward, tmp_path)
+    rows = Star.open(at_scale, tmp_path).prescriptions()
+    files = rows.dropna(subset="doctor_id").withColumn("file", F.input_file_name()).groupBy("file")
+    ranges = sorted(files.agg(F.min("doctor_id"), F.max("doctor_id")).drop("file").collect())
+    assert len(ranges) > 1
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+    assert sizes == [str(layout.MAX_TASK_BYTES)]
+    assert_same_rows(rows, defined(awkward, "clean_prescriptions"))
+
+
+def test_published_tables_are_compressed_with_zstandard(spark, tmp_path):
+    Draft(spark, tmp_path).replace("numbers", spark.range(10))
+    assert {file.suffixes[-2] for file in tmp_path.rglob("part-*.parquet")} == {".zstd"}
