@@ -33,7 +33,7 @@ def publish_processed(star: Star, target: Location | None = None, layout: Layout
     """Publish the twelve cleaned tables as one release and open it. ``layout`` divides a fact into files."""
     draft = Draft(star.spark, target)
     draft.replace_each({table.name: partial(_processed, star, table, layout) for table in TABLES})
-    draft.commit(cleaned=True)
+    draft.commit(cleaned=True, in_month_ranges=layout is by_month)
     return Star.from_release(draft, star.settings)
 
 

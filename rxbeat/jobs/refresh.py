@@ -88,5 +88,5 @@ def dashboard_refresh(spark: SparkSession, source: Source, target: Location | No
     computed, written = map_concurrently(spark, lambda side: set(side.collect()), [control_totals(tables), read_back()])
     if computed != written:
         raise RuntimeError(f"nothing is published: wrote {written - computed}, but computed {computed - written}")
-    draft.commit(cleaned=True)
+    draft.commit(cleaned=True, in_month_ranges=False)
     return read_back()

@@ -13,7 +13,7 @@ from rxbeat.analytics import kpi
 from rxbeat.functions.arithmetic import sums
 from rxbeat.operators.cleaning import with_defaults
 from rxbeat.operators.combine import stack
-from rxbeat.operators.layout import by_month
+from rxbeat.operators.layout import bounded_scans, by_month
 from rxbeat.operators.profiling import count_rows
 from rxbeat.quality.constraints import rules_of
 from rxbeat.quality.links import is_orphan, with_parents, with_parents_in_place
@@ -83,7 +83,7 @@ def _load_table(draft: Draft, table: Table, star: Star) -> None:
     )
     partitions = ["month_id"] if table.is_fact else []
     # Cleaning leaves a raw fact in ranges of months already.
-    if partitions and star.is_processed:
+    if partitions and star.is_processed and not star.in_month_ranges:
         routed = routed.hint("rebalance", *partitions)
     outputs = {table.name: columns, quarantine_name(table): ["reject_reason", "record"]}
     for name in outputs:
@@ -123,10 +123,11 @@ def warehouse_load(spark: SparkSession, source: Source, target: Location | None
     """
     star = open_star(spark, source, strict=True)
     draft = Draft(spark, target)
-    for wave in load_waves():
-        map_concurrently(spark, lambda table: _load_table(draft, table, star), wave)
+    with bounded_scans(spark):
+        for wave in load_waves():
+            map_concurrently(spark, lambda table: _load_table(draft, table, star), wave)
     counts = _reconciled_counts(star, draft)
-    draft.commit(cleaned=True)
+    draft.commit(cleaned=True, in_month_ranges=True)
 
     warehouse = Star.from_release(draft, star.settings)
     register_views(spark, warehouse)

@@ -32,7 +32,8 @@ class Star:
     Everything but ``raw`` gives cleaned rows. Raw extracts are cleaned on the fly, at the price of
     one shuffle per fact; tables listed in ``cleaned`` were processed before and are only scanned.
     ``folder`` is where raw extracts keep arriving, if they do. If the source is a normalised dump,
-    ``dumped`` reads its files as they are, code lists included.
+    ``dumped`` reads its files as they are, code lists included. With ``in_month_ranges``, each file of
+    a fact holds a range of months of its own.
     """
 
     def __init__(
@@ -44,10 +45,12 @@ class Star:
         settings: Settings | None = None,
         folder: Folder | None = None,
         dumped: Callable[[Table], DataFrame] | None = None,
+        in_month_ranges: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.dumped = dumped
+        self.in_month_ranges = in_month_ranges
         self.settings = settings or Settings()
         self._read = read
         self._cleaned = frozenset(cleaned)
@@ -73,7 +76,13 @@ class Star:
     def from_release(cls, release: Release, settings: Settings | None = None) -> Star:
         """The tables of one release. Later releases of the same target do not show through."""
         cleaned = schema.TABLES if release.notes.get("cleaned") else ()
-        return cls(release.spark, lambda table: release.read(table.name), cleaned=cleaned, settings=settings)
+        return cls(
+            release.spark,
+            lambda table: release.read(table.name),
+            cleaned=cleaned,
+            settings=settings,
+            in_month_ranges=release.notes.get("in_month_ranges", False),
+        )
 
     def raw(self, table: Table) -> DataFrame:
         """A table exactly as it is stored."""

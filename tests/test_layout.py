@@ -16,7 +16,7 @@ from rxbeat.jobs.processing import publish_processed
 from rxbeat.operators import layout
 from rxbeat.sources.schema import PRESCRIPTIONS
 from rxbeat.sources.store import Draft
-from tests.compare import assert_same_rows, defined, plan_of
+from tests.compare import assert_same_rows, defined, plan_of, rows_by
 
 WHOLE_FACT_REPORTS = [
     "clean_prescriptions",
@@ -152,3 +152,16 @@ def test_the_refresh_sums_facts_that_lie_in_ranges_of_doctors(at_scale, awkward,
 def test_published_tables_are_compressed_with_zstandard(spark, tmp_path):
     Draft(spark, tmp_path).replace("numbers", spark.range(10))
     assert {file.suffixes[-2] for file in tmp_path.rglob("part-*.parquet")} == {".zstd"}
+
+
+@pytest.mark.parametrize(("stored", "shuffles"), [(layout.by_month, 0), (layout.by_doctor_range, 1)])
+def test_the_warehouse_shuffles_a_processed_fact_only_if_its_months_are_mixed(
+    at_scale, extracts, tmp_path, appended, monkeypatch, stored, shuffles
+):
+    folder = extracts(fact_prescriptions=[{}, {"month_id": 202307}, {"doctor_id": -1}])
+    publish_processed(Star.open(at_scale, folder), tmp_path / "processed", stored)
+    sizes = record_split_sizes(monkeypatch, at_scale, Draft, "append_several")
+    counts = CATALOG["warehouse_load"](at_scale, tmp_path / "processed", tmp_path / "warehouse")
+    assert len(shuffles_of(appended["fact_prescriptions"], "doctor_id")) == shuffles
+    assert set(sizes) == {str(layout.MAX_TASK_BYTES)}
+    assert rows_by(counts, "table_name", "rows_loaded", "rows_rejected")["fact_prescriptions"] == (2, 1)
