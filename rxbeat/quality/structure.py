@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxbeat.functions.arithmetic import sum_or_zero
 from rxbeat.operators.cleaning import has_valid_measures
 from rxbeat.operators.combine import literal_rows, stack
+from rxbeat.operators.layout import by_doctor_range
 from rxbeat.operators.profiling import per_value
 from rxbeat.quality.constraints import CROSS_COLUMN
 from rxbeat.quality.links import without_parent
@@ -48,7 +49,7 @@ def after_cleaning(table: Table, violations: Column) -> Column:
     """Count only the row that cleaning keeps: of a fact's grain, the valid one with the lowest id."""
     if not table.is_fact:
         return F.sum(violations)
-    return F.min_by(violations, F.when(has_valid_measures(table), F.col(table.key)))
+    return F.min_by(violations, "valid_id")
 
 
 def _check_names(table: Table) -> list[str]:
@@ -56,6 +57,18 @@ def _check_names(table: Table) -> list[str]:
     return [*(f"fk:{table.name}.{column}" for column in GATED_LINKS[table]), *grain, *ROW_CHECKS.get(table, ())]
 
 
+def _checked_rows(star: Star, table: Table) -> DataFrame:
+    """The stored rows. Those of a fact are checked before they are dealt to tasks, so no measure is shuffled."""
+    rows = star.raw(table)
+    if not table.is_fact:
+        return rows
+    checks = {name: F.expr(sql) for name, sql in ROW_CHECKS.get(table, {}).items()}
+    # A staged fact has no ids.
+    if table.key in rows.columns:
+        checks["valid_id"] = F.when(has_valid_measures(table), F.col(table.key))
+    return by_doctor_range(rows.withColumns(checks), table.grain)
+
+
 def _suspects(star: Star, table: Table, tallies: Mapping[str, Tally]) -> DataFrame:
     """A table's rows, counted per grain and then per key, so that only distinct keys look up their parents.
 
@@ -63,15 +76,16 @@ def _suspects(star: Star, table: Table, tallies: Mapping[str, Tally]) -> DataFra
     """
     links, row_checks = GATED_LINKS[table], ROW_CHECKS.get(table, {})
     counts = {
-        f"{name}_{column}": tally(table, F.expr(sql))
-        for name, sql in {"copies": "1", **row_checks}.items()
+        f"{name}_{column}": tally(table, F.col(name) if name in row_checks else F.lit(1))
+        for name in ("copies", *row_checks)
         for column, tally in tallies.items()
     }
     names = {name: name for name in row_checks}
     if table.is_fact:
         counts |= {f"grain_{column}": counts[f"copies_{column}"] - 1 for column in tallies}
         names["grain"] = f"grain:{table.name}"
-    grains = star.raw(table).groupBy(*table.grain or links).agg(*(counts[name].alias(name) for name in counts))
+    rows = _checked_rows(star, table)
+    grains = rows.groupBy(*table.grain or links).agg(*(counts[name].alias(name) for name in counts))
     keys = per_value(grains, links, **{name: F.sum(name) for name in counts})
 
     # Every link's keys cover all rows, so the other checks are taken from those of the last one alone.
@@ -83,7 +97,8 @@ def _suspects(star: Star, table: Table, tallies: Mapping[str, Tally]) -> DataFra
     ]
     cells = ", ".join(cell for record in records for cell in record)
     stacked = f"stack({len(records)}, {cells}) AS (check_name, value, {', '.join(tallies)})"
-    return keys.selectExpr("column_name", stacked)
+    # Every key yields records of 0 without a value, which would all meet in one task of the look-up.
+    return keys.selectExpr("column_name", stacked).where(" OR ".join(f"{column} <> 0" for column in tallies))
 
 
 def _entity_violations(star: Star, tallies: Mapping[str, Tally]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxbeat.functions.measures import lookup
 from rxbeat.operators.combine import as_rows, stack
+from rxbeat.operators.layout import bounded_scans
 from rxbeat.operators.ranking import short_list
 from rxbeat.quality import signals
 from rxbeat.quality.structure import as_stored, count_violations
@@ -118,7 +119,8 @@ def quality_checks(spark: SparkSession, source: Source) -> DataFrame:
         lambda star, report=report: as_rows(report(spark, star), map(_signal_record, SIGNALS[report]))
         for report in SIGNALS
     ]
-    records = stack(map_concurrently(spark, lambda group: pin(group(star)), groups))
+    with bounded_scans(spark):
+        records = stack(map_concurrently(spark, lambda group: pin(group(star)), groups))
     detail = lookup(F.substring_index("name", ":", 1), DETAILS)
     return records.select("name", "category", "passed", detail.alias("detail"), "value", "target")
 

@@ -14,6 +14,7 @@ from rxbeat.definitions import has_definition
 from rxbeat.jobs import refresh
 from rxbeat.jobs.processing import publish_processed
 from rxbeat.operators import layout
+from rxbeat.quality import suite
 from rxbeat.sources.schema import PRESCRIPTIONS
 from rxbeat.sources.store import Draft
 from tests.compare import assert_same_rows, defined, plan_of, rows_by
@@ -165,3 +166,18 @@ def test_the_warehouse_shuffles_a_processed_fact_only_if_its_months_are_mixed(
     assert len(shuffles_of(appended["fact_prescriptions"], "doctor_id")) == shuffles
     assert set(sizes) == {str(layout.MAX_TASK_BYTES)}
     assert rows_by(counts, "table_name", "rows_loaded", "rows_rejected")["fact_prescriptions"] == (2, 1)
+
+
+def test_grains_are_checked_in_ranges_of_doctors_without_their_measures(at_scale, awkward, small_tasks):
+    result = CATALOG["structural_checks"](at_scale, awkward)
+    shuffles = [own for own in shuffles_of(result, "product_id") if "REPARTITION_BY_NUM" in own]
+    assert len(shuffles) == 1
+    assert "rangepartitioning(doctor_id" in shuffles[0]
+    assert not shuffles_of(result, "revenue")
+    assert_same_rows(result, defined(awkward, "structural_checks"))
+
+
+def test_the_quality_checks_read_the_facts_in_bounded_splits(at_scale, silent, monkeypatch):
+    sizes = record_split_sizes(monkeypatch, at_scale, suite, "pin")
+    assert suite.quality_checks(at_scale, silent).count() == 28
+    assert set(sizes) == {str(layout.MAX_TASK_BYTES)}

@@ -15,6 +15,7 @@ from rxbeat.analytics import brands, effort, kpi, market, reps, targeting
 from rxbeat.jobs.reviews import diagnostic_report
 from rxbeat.jobs.warehouse import warehouse_load
 from rxbeat.operators import history
+from rxbeat.quality import structure
 from rxbeat.sources.schema import COMPETITOR_RX, PRESCRIPTIONS, SPEND
 from rxbeat.sources.scratch import pin, stage
 from tests.compare import assert_same_rows, defined, plan_of, rows_by
@@ -154,3 +155,11 @@ def test_shuffles_follow_the_size_of_the_input_unless_their_size_was_submitted(s
         assert partitions() == (sample / f"{PRESCRIPTIONS.name}.parquet").stat().st_size // 10_000
         monkeypatch.setattr("rxbeat.session.MAX_SHUFFLE_PARTITIONS", 33)
         assert partitions() == 33
+
+
+def test_the_gates_look_up_no_record_without_a_key_for_each_doctor(spark, extracts):
+    folder = extracts(fact_prescriptions=[{"doctor_id": doctor} for doctor in (1, *range(50))])
+    with patch.object(structure, "without_parent", wraps=structure.without_parent) as look_up:
+        structure.structural_checks(spark, folder)
+    keyless = look_up.call_args.args[0].where("value IS NULL")
+    assert keyless.select("check_name", "raw_violations").collect() == [("grain:fact_prescriptions", 1)]
