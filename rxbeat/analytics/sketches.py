@@ -49,9 +49,12 @@ def approx_prescriber_reach(
 
 def approx_rx_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated quartiles and 97th percentile of each brand's monthly prescription values, as thresholds."""
-    rows = activity.brand_prescriptions(open_star(spark, source))
+    star = open_star(spark, source)
     estimates = F.percentile_approx("revenue", [pct / 100 for pct in VALUE_PERCENTILES], QUANTILE_ACCURACY)
-    brands = rows.groupBy("product_id").agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
+    brands = star.prescriptions().groupBy("product_id")
+    brands = brands.agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
+    # Joined before they are summarised, all rows of a brand would meet in one task unless the products are broadcast.
+    brands = brands.join(star.products.select("product_id"), "product_id")
     records = [
         {"pct": pct, "row_count": F.col("row_count"), "revenue_estimate": F.col("estimates")[n]}
         for n, pct in enumerate(VALUE_PERCENTILES)

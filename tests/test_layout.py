@@ -181,3 +181,9 @@ def test_the_quality_checks_read_the_facts_in_bounded_splits(at_scale, silent, m
     sizes = record_split_sizes(monkeypatch, at_scale, suite, "pin")
     assert suite.quality_checks(at_scale, silent).count() == 28
     assert set(sizes) == {str(layout.MAX_TASK_BYTES)}
+
+
+def test_only_summaries_of_a_brand_meet_in_one_task(at_scale, awkward, small_tasks):
+    shuffles = shuffles_of(CATALOG["approx_rx_quantiles"](at_scale, awkward), "revenue")
+    assert len(shuffles) == 1
+    assert "partitioning(doctor_id" in shuffles[0]
