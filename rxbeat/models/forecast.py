@@ -9,6 +9,7 @@ from rxbeat.analytics import activity
 from rxbeat.functions.arithmetic import crore, or_zero, percent, sum_if, sums
 from rxbeat.models.seasonal_trend import SeasonalTrend
 from rxbeat.operators.combine import as_rows, with_scalars
+from rxbeat.operators.layout import spread
 from rxbeat.plans.opportunity import revenue_levers
 from rxbeat.sources.folders import Location
 from rxbeat.sources.schema import PRESCRIPTIONS
@@ -29,8 +30,9 @@ def brand_region_forecast(spark: SparkSession, source: Source) -> DataFrame:
     closed, keys = star.calendar.closed, ["product_id", "region_id"]
     training, held_out = closed[:-BACKTEST_MONTHS], closed[-BACKTEST_MONTHS:]
     backtest, forecast = SeasonalTrend(training, len(held_out)), SeasonalTrend(closed, star.settings.forecast_months)
-    rows = activity.in_geography(star, activity.brand_prescriptions(star, closed))
+    rows = activity.in_geography(star, spread(star.prescriptions(closed), "doctor_id"))
     months = rows.groupBy(*keys, "month_id").agg(F.sum("units_prescribed").alias("units"))
+    months = months.join(star.products.select("product_id"), "product_id")
     actual = F.array(*(or_zero(sum_if(F.col("month_id") == month, "units")) for month in held_out))
     series = months.groupBy(*keys).agg(
         backtest.summarise("units").alias("backtest"),

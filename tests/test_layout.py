@@ -187,3 +187,13 @@ def test_only_summaries_of_a_brand_meet_in_one_task(at_scale, awkward, small_tas
     shuffles = shuffles_of(CATALOG["approx_rx_quantiles"](at_scale, awkward), "revenue")
     assert len(shuffles) == 1
     assert "partitioning(doctor_id" in shuffles[0]
+
+
+def test_the_forecast_places_its_rows_in_tasks_sized_by_the_input(at_scale, awkward, monkeypatch):
+    in_few_tasks = CATALOG["brand_region_forecast"](at_scale, awkward)
+    monkeypatch.setattr(layout, "MAX_TASK_BYTES", 3000)
+    result = CATALOG["brand_region_forecast"](at_scale, awkward)
+    shuffles = shuffles_of(result, "units_prescribed")
+    assert shuffles
+    assert all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
+    assert_same_rows(result, in_few_tasks)
